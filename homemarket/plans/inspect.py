@@ -1,0 +1,89 @@
+"""Reports on a folder of monthly exports. They read the files and store nothing."""
+
+from collections import defaultdict
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from homemarket.operators.aggregation import summarize
+from homemarket.operators.cleaning import parse_numbers
+from homemarket.operators.inference import column_types
+from homemarket.operators.tables import select_or_null
+from homemarket.schema import DATASETS
+from homemarket.session import literal_table
+from homemarket.sources.exports import ExportFolder, dataset_of_file, month_of_file
+
+
+def export_manifest(folder: ExportFolder, months: Sequence[str]) -> DataFrame:
+    """Per dataset and month, the ``variant`` that a load would take (``filled``, ``plain`` or ``missing``) and its size."""
+    chosen = {(file.dataset, file.month): file for file in folder.choose(months)}
+
+    def describe(dataset: str, month: str) -> tuple:
+        file = chosen.get((dataset, month))
+        if file is None:
+            return dataset, month, "missing", None, None
+        return dataset, month, "filled" if file.is_replacement else "plain", file.name, len(folder.columns(file))
+
+    listing = literal_table(
+        folder.spark,
+        [describe(dataset, month) for dataset in DATASETS for month in months],
+        "dataset string, file_month string, variant string, file_name string, column_count bigint",
+    )
+    counts = summarize(folder.scan(list(chosen.values())), ["file_name"], records="count(*)")
+    return listing.join(counts, "file_name", "left").selectExpr(*listing.columns, "coalesce(records, 0) AS record_count")
+
+
+def export_schema(folder: ExportFolder, months: Sequence[str]) -> DataFrame:
+    """Per dataset and header name, the files that have the column and what its values look like."""
+    files = folder.choose(months)
+    months_with = defaultdict(list)
+    for file in files:
+        for column, written in folder.columns(file).items():
+            months_with[file.dataset, written, column].append(file.month)
+    headers = literal_table(
+        folder.spark,
+        [(*key, len(found), min(found), max(found)) for key, found in months_with.items()],
+        "dataset string, written string, column_name string, file_count bigint, first_month string, last_month string",
+    )
+    records = folder.scan(files).withColumn("file_name", dataset_of_file())
+    types = column_types(records, keys=["file_name"]).withColumnRenamed("file_name", "dataset")
+    return headers.join(types, ["dataset", "column_name"], "left").selectExpr(
+        "dataset",
+        "written AS column_name",
+        "file_count",
+        "first_month",
+        "last_month",
+        "coalesce(value_count, 0) AS value_count",
+        "coalesce(number_count, 0) AS number_count",
+        "coalesce(inferred_type, 'empty') AS inferred_type",
+    )
+
+
+def replacement_changes(folder: ExportFolder, numbers: Sequence[str] = ("close_price", "latitude", "longitude")) -> DataFrame:
+    """For months with both files, each listing that the replacement ``added``, ``removed`` or ``changed`` in these numbers.
+
+    Where a file repeats a listing, its last record counts. Both versions meet in one aggregation, without a join.
+    """
+    by_month = defaultdict(list)
+    for file in folder.files():
+        by_month[file.dataset, file.month].append(file)
+    paired = [file for files in by_month.values() if len(files) == 2 for file in files]
+    records = select_or_null(folder.scan(paired, ordered=True), ["file_name", "record_order", "listing_key", *numbers])
+    records = (
+        parse_numbers(records, numbers)
+        .where("listing_key IS NOT NULL")
+        .withColumns({"dataset": dataset_of_file(), "file_month": month_of_file()})
+        .withColumn("is_new", F.col("file_name").isin([file.name for file in paired if file.is_replacement]))
+    )
+    last = f"max_by(struct({', '.join(numbers)}), record_order)"
+    keys = ["dataset", "file_month", "listing_key"]
+    return (
+        summarize(records, keys, old=f"{last} FILTER (WHERE NOT is_new)", new=f"{last} FILTER (WHERE is_new)")
+        .where("old IS DISTINCT FROM new")
+        .selectExpr(
+            *keys,
+            "CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'changed' END AS change_type",
+            *(f"{side}.{number} AS {side}_{number}" for number in numbers for side in ("old", "new")),
+        )
+    )

@@ -1,0 +1,89 @@
+"""Each query feeds the warehouse's history to a streaming job in several deliveries, and returns what the job stored."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from homemarket.operators.market import LISTING_INPUTS, SALE_INPUTS
+from homemarket.operators.quality import CHECKS, with_checks
+from homemarket.operators.tables import select_or_null
+from homemarket.queries import inputs
+from homemarket.queries.exports.restore import delivery_times, staged_exports
+from homemarket.schema import LISTING, SOLD
+from homemarket.sources.exports import ExportFolder
+from homemarket.sources.scratch import checkpoint, scratch_folder
+from homemarket.streaming.enrichment import OutlierScreen, SaleEnricher
+from homemarket.streaming.events import FirstReports, ListingSaleMatches, PriceChangeAlerts
+from homemarket.streaming.exports import ExportWatcher
+from homemarket.streaming.job import finish
+from homemarket.streaming.replay import DELIVERIES, replay
+from homemarket.streaming.summaries import LiveMarketSummary, SalesPace
+
+# Sales exported before this day set the fences that later ones are screened against.
+SCREENING_START = "2025-01-01"
+
+
+def _exports(spark: SparkSession, warehouse: str, dataset: str, *columns: str) -> DataFrame:
+    """All rows of a dataset as stored, with the columns that every job needs and these."""
+    return inputs.records(spark, warehouse, dataset).select(*inputs.VERSION_COLUMNS, "property_type", *columns)
+
+
+def stream_export_files(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The combined residential records after all files and their replacements have arrived in a watched folder."""
+    staged, names = staged_exports(spark, warehouse), list(delivery_times(spark, warehouse))
+    folder = ExportFolder(spark, scratch_folder(spark, "exports"))
+    watcher = ExportWatcher(spark, scratch_folder(spark, "export-watcher"), folder=folder)
+    for delivery in range(DELIVERIES):
+        staged.deliver(folder.path, [name for i, name in enumerate(names) if i * DELIVERIES // len(names) == delivery])
+        finish(watcher.start())
+    return select_or_null(watcher.store.read(), ["dataset", "file_name", "listing_key", "city", "close_price", "latitude"])
+
+
+def stream_clean_and_enrich_sales(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Every residential sale exactly once, with its quality checks, mortgage rate and school district."""
+    job, sales = SaleEnricher(spark, scratch_folder(spark, "sale-enricher")), inputs.records(spark, warehouse, SOLD)
+    rates, grid = checkpoint(inputs.monthly_rates(spark, warehouse)), inputs.district_grid(warehouse, sales)
+    replay(lambda stream: job.start(stream, rates, grid), sales)
+    return with_checks(job.sales()).select("row_id", *CHECKS, "yr_mo", "price_per_sq_ft", "rate_30yr_fixed", "school_district")
+
+
+def stream_market_summary(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The dashboard table as kept up to date from streams of listings and sales."""
+    job = LiveMarketSummary(spark, scratch_folder(spark, "live-market"))
+    replay(job.start, _exports(spark, warehouse, LISTING, *LISTING_INPUTS), _exports(spark, warehouse, SOLD, *SALE_INPUTS))
+    return job.summary()
+
+
+def stream_first_report_of_sales(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Each closed sale as it was first reported, without its repeats and later re-exports."""
+    job = FirstReports(spark, scratch_folder(spark, "first-reports"))
+    replay(job.start, _exports(spark, warehouse, SOLD, "close_date", "close_price"))
+    return job.reports()
+
+
+def stream_listing_sale_matches(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Open listings matched to their sales within 180 days, with the price paid over the price then asked."""
+    job = ListingSaleMatches(spark, scratch_folder(spark, "listing-sale-matches"))
+    listings = _exports(spark, warehouse, LISTING, "mls_status", "list_price")
+    replay(job.start, listings, _exports(spark, warehouse, SOLD, "close_price"))
+    return job.matches()
+
+
+def stream_price_change_alerts(spark: SparkSession, warehouse: str) -> DataFrame:
+    """An alert for every export in which a listing's asking price differs from the one before."""
+    job = PriceChangeAlerts(spark, scratch_folder(spark, "price-changes"))
+    replay(job.start, _exports(spark, warehouse, LISTING, "list_price"))
+    return job.alerts()
+
+
+def stream_outlier_alerts(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The values for which arriving sales were sent to review, by fences fixed from the sales of earlier years."""
+    job, sales = OutlierScreen(spark, scratch_folder(spark, "outlier-screen")), inputs.records(spark, warehouse, SOLD)
+    job.set_fences(sales.where(f"exported_at < TIMESTAMP_NTZ '{SCREENING_START}'"))
+    replay(job.start, sales.where(f"exported_at >= TIMESTAMP_NTZ '{SCREENING_START}'"))
+    return job.review().selectExpr("row_id", "inline(alerts)")
+
+
+def stream_sales_pace(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Sales and volume per county over four weeks from each Monday, from reports that came in time."""
+    job = SalesPace(spark, scratch_folder(spark, "sales-pace"))
+    replay(job.start, _exports(spark, warehouse, SOLD, "county_or_parish", "close_date", "close_price"))
+    return job.windows()
