@@ -5,7 +5,7 @@ from homemarket.functions.geometry import grid_cell, in_bounds, parse_polygons
 from homemarket.functions.logic import Expression, any_of, as_column, is_true, quoted, text_literal
 from homemarket.functions.numeric import finite, positive_ratio, round_half_even, safe_divide
 from homemarket.functions.parsing import parse_number, parse_timestamp
-from homemarket.functions.text import home_key, repair_encoding, squeeze_spaces
+from homemarket.functions.text import fingerprint, home_key, repair_encoding, squeeze_spaces
 
 __all__ = [
     "UNDATED",
@@ -14,6 +14,7 @@ __all__ = [
     "as_column",
     "as_instant",
     "days_between",
+    "fingerprint",
     "finite",
     "grid_cell",
     "home_key",

@@ -1,4 +1,4 @@
-"""Normal forms of names and addresses."""
+"""Normal forms of names, addresses and whole rows."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,7 +8,8 @@ from homemarket.functions.logic import Expression, as_column
 
 def squeeze_spaces(text: Expression) -> Column:
     """The text without outer spaces, and with each run of spaces reduced to one."""
-    return F.regexp_replace(F.trim(as_column(text)), " {2,}", " ")
+    trimmed = F.trim(as_column(text))
+    return F.when(trimmed.contains("  "), F.regexp_replace(trimmed, " +", " ")).otherwise(trimmed)
 
 
 def repair_encoding(text: Expression) -> Column:
@@ -25,3 +26,12 @@ def home_key(postal_code: Expression = "postal_code", address: Expression = "unp
     return F.when(
         identified, F.struct(postal_code.alias("postal_code"), F.lower(squeeze_spaces(address)).alias("address"))
     )
+
+
+def fingerprint(*values: str) -> dict[str, Column]:
+    """Two columns that hold a 128-bit hash of some SQL expressions, to group and join by in place of wide values.
+
+    Spark's hash skips nulls, so each value is preceded by whether it is one.
+    """
+    content = ", ".join(f"{value} IS NULL, {value}" for value in values)
+    return {f"fingerprint_{half}": F.expr(f"xxhash64('{half}', {content})") for half in ("high", "low")}

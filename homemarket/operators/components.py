@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from homemarket.functions import grid_cell, home_key, in_bounds
+from homemarket.functions import fingerprint, grid_cell, home_key, in_bounds
+from homemarket.operators.aggregation import summarize
 from homemarket.operators.sizing import join_lookup, materialize_if_large
 from homemarket.sources.scratch import materialize
 
@@ -58,15 +59,17 @@ def home_identities(records: DataFrame) -> DataFrame:
         F.struct("latitude", "longitude", "living_area", "year_built"),
     )
     keyed = records.where("listing_key IS NOT NULL")
+    sign = fingerprint("home", "building")
     signs = materialize_if_large(
         keyed.select("listing_key", home_key().alias("home"), building.alias("building"))
         .selectExpr("listing_key", "stack(2, home, NULL, NULL, building) AS (home, building)")
         .where("home IS NOT NULL OR building IS NOT NULL")
-        .selectExpr("listing_key", "struct(home, building) AS sign")
-        .distinct()
+        .withColumns(sign)
+        .select("listing_key", *sign)
     )
-    shared = signs.groupBy("sign").agg(F.expr("min(listing_key) AS lowest_key"), F.expr("count(*) AS keys")).where("keys > 1")
-    merged = connected_components(join_lookup(signs, shared, ["sign"], "inner").select("listing_key", "lowest_key"))
+    holders = summarize(signs, list(sign), lowest_key="min(listing_key)", highest_key="max(listing_key)")
+    shared = holders.where("lowest_key < highest_key").drop("highest_key")
+    merged = connected_components(join_lookup(signs, shared, list(sign), "inner").select("listing_key", "lowest_key"))
 
     sizes = merged.groupBy("component").agg(F.expr("count(*) + 1 AS listing_count"))
     members = join_lookup(merged, sizes, ["component"], "inner").unionByName(sizes.withColumn("node", F.col("component")))

@@ -1,12 +1,15 @@
 """Importance and communities in a weighted network, given as rows of ``source``, ``target`` and ``weight``."""
 
 import itertools
+from typing import Any
 
 import numpy as np
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from homemarket.operators.sizing import join_lookup, measure
+from homemarket.operators.aggregation import summarize
+from homemarket.operators.sizing import Measured, join_lookup, measure
+from homemarket.settings import MAX_GROUP_ROWS
 from homemarket.sources.scratch import materialize
 
 _STEPS_PER_CYCLE = 10
@@ -14,10 +17,10 @@ _MOST_CYCLES = 100
 _MOST_MOVES_PER_LEVEL = 30
 
 
-def _materialize_observed(table: DataFrame, measure: str):
+def _materialize_observed(table: DataFrame, aggregate: str) -> tuple[DataFrame, Any]:
     """The stored table, and an aggregate over it that was computed while it was written."""
     observation = Observation()
-    stored = materialize(table.observe(observation, F.expr(f"{measure} AS value")))
+    stored = materialize(table.observe(observation, F.expr(f"{aggregate} AS value")))
     return stored, observation.get["value"]
 
 
@@ -32,31 +35,29 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     iteration ends when one step changes no score by more than ``tolerance`` of itself.
     """
     links = materialize(links)
-    nodes = materialize(
-        links.selectExpr("stack(2, source, 0L, weight, target, weight, 0L) AS (node, weight_in, weight_out)")
-        .groupBy("node")
-        .agg(F.expr("sum(weight_in) AS weight_in"), F.expr("sum(weight_out) AS weight_out"))
-    )
+    ends = links.selectExpr("stack(2, source, 0L, weight, target, weight, 0L) AS (node, weight_in, weight_out)")
+    nodes = measure(summarize(ends, ["node"], weight_in="sum(weight_in)", weight_out="sum(weight_out)"))
     shares = join_lookup(links.withColumnRenamed("source", "node"), nodes, ["node"], "inner").selectExpr(
         "node", "target", f"{damping!r}D * weight / weight_out AS share"
     )
     # A link without a share from each node to itself carries its earlier scores through a step.
-    routes = measure(shares.unionByName(nodes.selectExpr("node", "node AS target", "double(NULL) AS share"))).for_join()
+    loops = nodes.table.selectExpr("node", "node AS target", "double(NULL) AS share")
+    routes = measure(shares.unionByName(loops).hint("rebalance", "target"))
 
     steps = range(1, _STEPS_PER_CYCLE + 1)
     changes = [f"(s{step} - s{step - 1})" for step in steps]
     products = ", ".join(f"sum({a} * {b})" for a, b in itertools.combinations_with_replacement(changes, 2))
     progress = f"array(max(abs({changes[-1]}) / greatest(s{steps[-1]}, 1)), {products})"
 
-    scores, least_change = nodes.selectExpr("node", "1D AS s0"), np.inf
+    scores, least_change = nodes.table.selectExpr("node", "1D AS s0"), np.inf
     for _ in range(_MOST_CYCLES):
         for step in steps:
-            scores = _pass_scores(scores, routes, step)
+            scores = _pass_scores(_on_routes(scores, nodes, routes), step)
         scores, (change, *sums) = _materialize_observed(scores, progress)
         if change is None or change <= tolerance:
             scores = scores.selectExpr("node", f"s{steps[-1]} AS score")
             ((total,),) = scores.selectExpr("sum(score)").collect()
-            return nodes.join(scores, "node").withColumn("score", F.col("score") / total)
+            return nodes.table.join(scores, "node").withColumn("score", F.col("score") / total)
         # Plain steps always converge, so they take over for a cycle whenever extrapolation has not helped.
         weights = _cancelling_weights(sums) if change < least_change else np.eye(len(steps))[-1]
         least_change = min(least_change, change)
@@ -65,11 +66,19 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     raise RuntimeError(f"PageRank did not reach a tolerance of {tolerance}")
 
 
-def _pass_scores(scores: DataFrame, routes: DataFrame, step: int) -> DataFrame:
-    """Add the column ``s{step}`` to the scores ``s0`` up to the step before."""
+def _on_routes(scores: DataFrame, nodes: Measured, routes: Measured) -> DataFrame:
+    """A few routes are broadcast once for a whole cycle. Many stay spread out, and the scores go to them."""
+    if routes.row_count <= MAX_GROUP_ROWS.of(scores.sparkSession):
+        return scores.join(routes.for_join(), "node")
+    size = nodes.byte_count + 8 * len(scores.columns) * nodes.row_count
+    return routes.table.join(Measured(scores, nodes.row_count, size).for_join(), "node")
+
+
+def _pass_scores(routed: DataFrame, step: int) -> DataFrame:
+    """Per node, its scores from ``s0`` up to the step before, and the new one as ``s{step}``."""
     kept = (F.expr(f"sum(s{earlier}) FILTER (WHERE share IS NULL) AS s{earlier}") for earlier in range(step))
     received = F.expr(f"1 + coalesce(sum(share * s{step - 1}), 0) AS s{step}")
-    return scores.join(routes, "node").groupBy(F.expr("target AS node")).agg(*kept, received)
+    return routed.groupBy(F.expr("target AS node")).agg(*kept, received)
 
 
 def _cancelling_weights(upper_triangle: list[float]) -> np.ndarray:
@@ -83,7 +92,7 @@ def _cancelling_weights(upper_triangle: list[float]) -> np.ndarray:
     return weights / weights.sum()
 
 
-def find_communities(links: DataFrame, least_gain: float = 0.005) -> DataFrame:
+def find_communities(links: DataFrame, least_gain: float = 0.01) -> DataFrame:
     """Each ``node`` with its ``community``, named after one of its members. The direction of links is ignored.
 
     This is the Louvain method (Blondel et al., 2008) with simultaneous moves: nodes join the neighbouring community
@@ -118,6 +127,7 @@ def _move_nodes(ties: DataFrame, least_gain: float) -> tuple[DataFrame, bool]:
         return labels.select("node", "community"), False
     ties = materialize(join_lookup(ties, labels.drop("community"), ["node"], "inner"))
 
+    best = "max(struct(gain, is_own, community))"
     for move in range(_MOST_MOVES_PER_LEVEL):
         volumes = labels.groupBy("community").agg(F.expr("sum(degree) AS volume"))
         neighbours = join_lookup(labels.selectExpr("node AS neighbour", "community"), volumes, ["community"], "inner")
@@ -128,11 +138,14 @@ def _move_nodes(ties: DataFrame, least_gain: float) -> tuple[DataFrame, bool]:
             .withColumn("gain", F.expr(f"tie - degree * (volume - IF(is_own, degree, 0)) / {total!r}D"))
             .groupBy("node", "degree")
             .agg(
-                F.expr("max(struct(gain, is_own, community)) AS best"),
-                F.expr("max(struct(gain, community)) FILTER (WHERE is_own) AS own"),
+                F.expr(f"{best} AS best"),
+                F.expr(f"{best} FILTER (WHERE is_own OR (volume, community) > (degree, node)) AS best_larger"),
+                F.expr("max(struct(gain, community, volume)) FILTER (WHERE is_own) AS own"),
             )
+            # Two lone nodes that chose each other would only swap places, so the smaller goes to the larger.
+            .withColumn("best", F.expr("IF(own.volume = degree, best_larger, best)"))
         )
-        # If all nodes moved at once, neighbours would keep swapping places. A hash lets two in three move each time.
+        # If all nodes moved at once, they would keep chasing each other. A hash lets two in three move each time.
         moved, gain = _materialize_observed(
             choices.selectExpr(
                 "node",

@@ -19,15 +19,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from homemarket.functions import finite
-from homemarket.operators.sizing import Measured, join_lookup, measure, reads_little
+from homemarket.operators.sizing import Measured, join_lookup, measure
 from homemarket.schema import require_columns
 
 OnOverlap = Literal["all", "first"]
 
-# A finer grid takes longer to build and leaves fewer edges to test per point.
-_COARSE_GRID = 8
-_FINE_GRID = 32
-
 # Positive if the point is west of the edge, which runs from its southern end (x1, y1) to its northern end (x2, y2).
 _SIDE = "((edge.x2 - edge.x1) * (point.y - edge.y1) - (edge.y2 - edge.y1) * (point.x - edge.x1))"
 
@@ -78,14 +74,12 @@ class DistrictGrid:
     cells_per_degree: int
 
     @classmethod
-    def build(cls, layer: DataFrame, cells_per_degree: int = _FINE_GRID) -> "DistrictGrid":
-        """``layer`` has a unique ``district_id``, a ``district_name`` and ``polygons`` in degrees."""
-        return cls(measure(_cells(_edges_by_cell(layer, cells_per_degree))), cells_per_degree)
+    def build(cls, layer: DataFrame, cells_per_degree: int = 32) -> "DistrictGrid":
+        """``layer`` has a unique ``district_id``, a ``district_name`` and ``polygons`` in degrees.
 
-    @classmethod
-    def for_points(cls, layer: DataFrame, points: DataFrame) -> "DistrictGrid":
-        """A grid as fine as the number of points pays for."""
-        return cls.build(layer, _COARSE_GRID if reads_little(points) else _FINE_GRID)
+        A finer grid is larger and leaves fewer edges to test per point. The matches are the same.
+        """
+        return cls(measure(_cells(_edges_by_cell(layer, cells_per_degree))), cells_per_degree)
 
     def locate(self, table: DataFrame) -> DataFrame:
         """Add ``districts``, the array of all districts that strictly contain the row's coordinates.

@@ -29,13 +29,13 @@ def run_to_market_summary(folder: ExportFolder, months: Sequence[str], output: s
     return stages.finish(stages.run("market", lambda to: publish_market_summary(spark, cleaned[LISTING], cleaned[SOLD], to)))
 
 
-def run_to_filtered_sales(folder: ExportFolder, months: Sequence[str], boundary_file: str, output: str) -> JobResult:
+def run_to_filtered_sales(folder: ExportFolder, months: Sequence[str], boundaries: str, output: str) -> JobResult:
     """Combine, clean, add features and remove outliers: from monthly exports to sales that are ready for analysis."""
     spark, stages = folder.spark, Stages(folder.spark, output)
-    boundaries = {boundary_file: Location(spark, boundary_file).version()}
+    version = {boundaries: Location(spark, boundaries).version()}
     combined = _combine(stages, folder, months, [SOLD]).datasets
     cleaned = stages.run("cleaned", lambda to: clean(spark, combined, to)).datasets
-    featured = stages.run("features", lambda to: features(spark, cleaned[SOLD], boundary_file, to), boundaries).datasets
+    featured = stages.run("features", lambda to: features(spark, cleaned[SOLD], boundaries, to), version).datasets
     return stages.finish(stages.run("outliers", lambda to: outliers(spark, featured[SOLD], to)))
 
 

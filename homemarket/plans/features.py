@@ -21,21 +21,21 @@ log = logging.getLogger(__name__)
 
 def features(
     spark: SparkSession,
-    cleaned_sales: Source,
+    sales: Source,
     boundaries: str | DataFrame,
     output: str,
     layer_store: str | None = None,
     on_overlap: OnOverlap = "all",
     file_format: FileFormat = "parquet",
 ) -> JobResult:
-    """Overwrite ``sold`` with the features added, and one summary per entry of ``SEGMENTS``.
+    """Overwrite ``sold`` with the cleaned sales and their features, and write the three segment summaries.
 
     ``boundaries`` is GeoJSON or a district table. It is converted into ``layer_store`` (by default under ``output``)
     on the first run and read from there later. By default a sale appears, and counts in the summaries, once per
     district that contains it; ``on_overlap="first"`` keeps one row per sale.
     """
     out = Output(spark, output, file_format)
-    sales = with_types(load_dataset(spark, cleaned_sales))
+    sales = with_types(load_dataset(spark, sales))
     grid = _grid_for(sales, boundaries, layer_store or f"{output.rstrip('/')}/layer")
     stored = out.save(SOLD, sale_features(sales, grid, on_overlap))
 
@@ -63,4 +63,4 @@ def _grid_for(sales: DataFrame, boundaries: str | DataFrame, layer_store: str) -
     stored = store_layer(sales.sparkSession, boundaries, layer_store)
     if stored.rejected:
         raise ValueError(f"the boundaries can't be used: {stored.rejected}")
-    return DistrictGrid.for_points(stored.layer, sales)
+    return DistrictGrid.build(stored.layer)

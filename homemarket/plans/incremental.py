@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from homemarket.operators.history import latest_rows
 from homemarket.operators.market import SUMMARY_KEYS, summarize_events
-from homemarket.operators.sizing import join_lookup
-from homemarket.operators.tables import filter_property_type, select_or_null, stack
+from homemarket.operators.sizing import join_lookup, measure
+from homemarket.operators.tables import filter_property_type, select_or_null, stack, union_by_name
 from homemarket.schema import DATASETS
 from homemarket.session import concurrently
 from homemarket.sources.exports import ExportFile, ExportFolder, month_of_file, standing_files
@@ -87,11 +87,17 @@ class CurrentListings:
     def _upsert(self, records: DataFrame) -> None:
         bucket = f"pmod(hash(listing_key), {self._buckets})"
         touched = [number for (number,) in records.selectExpr(bucket).distinct().collect()]
-        rows = records.withColumn("first_exported_at", F.col("exported_at"))
+        contenders, unchanged = [records.withColumn("first_exported_at", F.col("exported_at"))], []
         if self._table.exists:
-            rows = self._table.read(touched).unionByName(rows, allowMissingColumns=True)
-        merged = latest_rows(rows, first_exported_at="min(first_exported_at)")
-        self._table.replace(merged, bucket, replaced=touched, notes={"buckets": self._buckets})
+            stored = self._table.read(touched)
+            keys = measure(records.select("listing_key").distinct())
+            # With the batch's keys at hand in every task, the stored rows of all other keys need no shuffle.
+            if keys.fits_broadcast:
+                unchanged.append(stored.join(keys.for_join(), "listing_key", "anti"))
+                stored = stored.join(keys.for_join(), "listing_key", "semi")
+            contenders.append(stored)
+        merged = latest_rows(union_by_name(contenders), first_exported_at="min(first_exported_at)")
+        self._table.replace(union_by_name([merged, *unchanged]), bucket, touched, notes={"buckets": self._buckets})
 
     def read(self) -> DataFrame:
         return self._table.read()

@@ -95,6 +95,57 @@ from homemarket.queries.sales.outliers import (
     outlier_filter_impact,
     stage_row_counts,
 )
+from homemarket.queries.steps.cleaning import (
+    date_parse_failures,
+    fill_counts,
+    fill_defaults,
+    flag_any_outlier,
+    flag_coordinates,
+    flag_date_order,
+    flag_invalid_values,
+    flag_iqr_outliers,
+    flag_negative_durations,
+    high_missing_columns,
+    parse_dates,
+    parse_numbers,
+    row_counts,
+)
+from homemarket.queries.steps.deriving import (
+    core_metrics,
+    days_between,
+    join_back,
+    join_monthly_rate,
+    join_within,
+    make_points,
+    month_key,
+    month_label,
+    month_range,
+    positive_ratio,
+    round_half_even,
+    safe_divide,
+)
+from homemarket.queries.steps.reading import csv_scan, monthly_scan, union_by_name
+from homemarket.queries.steps.shaping import (
+    drop_listed_columns,
+    drop_null_rows,
+    drop_twin_columns,
+    filter_property_type,
+    filter_unflagged,
+    first_rows,
+    last_rows,
+    rename_columns,
+    select_present,
+    sort_by_keys,
+    sort_by_metric,
+)
+from homemarket.queries.steps.summarizing import (
+    dom_metrics,
+    join_metrics_outer,
+    new_listings,
+    price_metrics,
+    ratio_metrics,
+    zero_fill_counts,
+)
 from homemarket.queries.streams.backfills import (
     stream_clean_and_enrich_sales,
     stream_export_files,
@@ -115,11 +166,19 @@ __all__ = [
     "clean_and_flag_records",
     "cluster_postal_submarkets",
     "comparable_sales",
+    "core_metrics",
     "csv_handover_round_trip",
+    "csv_scan",
+    "date_parse_failures",
+    "days_between",
     "district_changes_between_layers",
     "district_double_counts",
     "district_market_summary",
     "district_match_rate",
+    "dom_metrics",
+    "drop_listed_columns",
+    "drop_null_rows",
+    "drop_twin_columns",
     "earliest_and_latest_sales",
     "engineer_sale_features",
     "enrich_with_mortgage_rates",
@@ -130,57 +189,92 @@ __all__ = [
     "exports_to_market_summary",
     "exports_to_rate_enriched",
     "fill_and_parse_audit",
+    "fill_counts",
+    "fill_defaults",
     "fill_missing_coordinates",
+    "filter_property_type",
+    "filter_unflagged",
+    "first_rows",
     "flag_and_filter_outliers",
+    "flag_any_outlier",
+    "flag_coordinates",
+    "flag_date_order",
+    "flag_invalid_values",
+    "flag_iqr_outliers",
+    "flag_negative_durations",
     "forecast_county_sales",
     "frequent_office_pairs",
     "hedonic_price_factors",
+    "high_missing_columns",
     "impute_living_area",
     "infer_export_schema",
     "ingest_monthly_exports",
     "inventory_and_supply",
     "iqr_fences",
+    "join_back",
+    "join_metrics_outer",
+    "join_monthly_rate",
+    "join_within",
+    "last_rows",
     "listing_cohort_conversion",
     "listing_version_history",
     "load_boundary_layers",
     "local_price_outliers",
+    "make_points",
     "market_rollup",
     "market_summary_without_repeats",
     "missing_coordinates_by_status",
     "missing_value_report",
+    "month_key",
+    "month_label",
+    "month_range",
     "monthly_market_summary",
     "monthly_mortgage_rates",
+    "monthly_scan",
     "mortgage_payment_by_city",
     "nearest_district_for_unmatched",
+    "new_listings",
     "office_communities",
     "office_market_share",
     "office_network_rank",
     "one_district_per_listing",
     "outlier_filter_impact",
+    "parse_dates",
+    "parse_numbers",
+    "positive_ratio",
     "predict_days_on_market",
     "predict_sale_above_list",
     "price_band_distribution",
     "price_map_grid",
+    "price_metrics",
     "profile_residential_records",
     "property_type_counts",
     "quality_flag_counts",
     "rate_at_contract",
     "rate_coverage_check",
     "rate_sensitivity_by_county",
+    "ratio_metrics",
     "reconcile_listings_with_sales",
     "refresh_market_summary",
     "relisting_spells",
+    "rename_columns",
     "repeat_sale_pairs",
     "repeat_sales_price_index",
     "replacement_file_changes",
     "resolve_home_identities",
     "review_sample_by_flag",
+    "round_half_even",
+    "row_counts",
+    "safe_divide",
     "sales_hotspots",
     "score_unusual_sales",
     "segments_by_county_area",
     "segments_by_office_pair",
     "segments_by_property_type",
+    "select_present",
     "sold_above_below_list",
+    "sort_by_keys",
+    "sort_by_metric",
     "stage_row_counts",
     "standardize_names",
     "stream_clean_and_enrich_sales",
@@ -193,5 +287,7 @@ __all__ = [
     "stream_sales_pace",
     "time_to_contract_curve",
     "twin_column_mismatches",
+    "union_by_name",
     "upsert_current_listings",
+    "zero_fill_counts",
 ]

@@ -1,32 +1,3 @@
--- The dashboard summary of the enclosing statement's typed `market_records`: four aggregates, joined.
-WITH placed AS (
-    SELECT *, coalesce(strftime(if(dataset = 'sold', close_date, listing_contract_date), '%Y-%m'), 'NaT') AS yr_mo
-    FROM market_records
-    WHERE city IS NOT NULL AND county_or_parish IS NOT NULL AND postal_code IS NOT NULL AND property_sub_type IS NOT NULL
-),
-listed AS (
-    SELECT city, county_or_parish, postal_code, property_sub_type, yr_mo, count(*) AS listings
-    FROM placed WHERE dataset = 'listing' GROUP BY ALL
-),
-priced AS (
-    SELECT
-        city, county_or_parish, postal_code, property_sub_type, yr_mo,
-        median(close_price) AS price,
-        count(close_price) AS sales,
-        avg(close_price / original_list_price) FILTER (original_list_price > 0) AS ratio
-    FROM placed WHERE dataset = 'sold' AND (close_price IS NULL OR close_price > 0) GROUP BY ALL
-),
-timed AS (
-    SELECT city, county_or_parish, postal_code, property_sub_type, yr_mo, avg(days_on_market) AS days
-    FROM placed WHERE dataset = 'sold' AND (days_on_market IS NULL OR days_on_market >= 0) GROUP BY ALL
-)
-SELECT
-    city, county_or_parish, postal_code, property_sub_type, yr_mo,
-    coalesce(listings, 0) AS new_listings,
-    round_even(price, 0) AS median_close_price,
-    coalesce(sales, 0) AS closed_sales,
-    round_even(days * 10, 0) / 10 AS avg_days_on_market,
-    round_even(ratio * 1e4, 0) / 1e4 AS avg_close_to_original_list_ratio
-FROM listed
-FULL JOIN priced USING (city, county_or_parish, postal_code, property_sub_type, yr_mo)
-FULL JOIN timed USING (city, county_or_parish, postal_code, property_sub_type, yr_mo)
+-- The dashboard summary of the enclosing statement's typed `market_records`.
+SELECT * REPLACE (coalesce(new_listings, 0) AS new_listings, coalesce(closed_sales, 0) AS closed_sales)
+FROM {measures_side_by_side}

@@ -1,7 +1,7 @@
 -- The enclosing statement's `untyped`, with dates and numbers parsed.
 SELECT
     COLUMNS(lambda name: NOT regexp_matches(
-        name, '_date$|_price$|^(living_area|lot_size_acres|year_built|days_on_market|below_grade_finished_area)$|rooms_total|itude$'
+        name, '(_date|_price|living_area|acres|built|on_market|below_grade.*|rooms_total.*|itude)$'
     )),
     CASE
         WHEN regexp_full_match(COLUMNS('_date$'), '\d{4}-\d\d-\d\d([ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?')
@@ -10,8 +10,9 @@ SELECT
     END,
     list_filter(
         [try_cast(regexp_extract(
-            COLUMNS('_price$|^(living_area|lot_size_acres|year_built|days_on_market|below_grade_finished_area)$|rooms_total|itude$')::VARCHAR,
-            '^ *([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?) *$', 1
+            COLUMNS('(_price|living_area|acres|built|on_market|below_grade.*|rooms_total.*|itude)$')::VARCHAR,
+            '^ *([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?) *$',
+            1
         ) AS DOUBLE)],
         lambda number: isfinite(number)
     )[1]

@@ -71,7 +71,7 @@ def district_double_counts(spark: SparkSession, warehouse: str) -> DataFrame:
     Sales are first counted per set of districts that contain them, so pairs are formed once per set and not per sale.
     """
     sales = inputs.sales(spark, warehouse, *inputs.COORDINATES)
-    located = inputs.district_grid(warehouse, sales).locate(sales).selectExpr("sort_array(districts.district_id) AS ids")
+    located = inputs.district_grid(spark, warehouse).locate(sales).selectExpr("sort_array(districts.district_id) AS ids")
     overlaps = materialize(summarize(located, ["ids"], sales="count(*)"))
     members = overlaps.selectExpr("ids", "sales", "explode(ids) AS district_id_a")
     totals = summarize(members, ["district_id_a"], sales_a="sum(sales)")
@@ -87,7 +87,7 @@ def district_double_counts(spark: SparkSession, warehouse: str) -> DataFrame:
 def nearest_district_for_unmatched(spark: SparkSession, warehouse: str) -> DataFrame:
     """For plausibly located sales on a border, in a lake or just off the map, the nearest district within 0.05 degrees."""
     sales = inputs.sales(spark, warehouse, "row_id", *inputs.COORDINATES).where(in_bounds())
-    grid = inputs.district_grid(warehouse, sales)
+    grid = inputs.district_grid(spark, warehouse)
     unmatched = materialize(make_points(grid.locate(sales).where("size(districts) = 0")).select("row_id", "point"))
     return join_lookup(unmatched, grid.nearest(unmatched, NEARBY_DEGREES), ["point"]).selectExpr(
         "row_id", "district_id", "district_name AS school_district", "distance_degrees"
@@ -99,9 +99,9 @@ def district_changes_between_layers(spark: SparkSession, warehouse: str) -> Data
     sales = inputs.sales(spark, warehouse, "row_id", *inputs.COORDINATES)
 
     def old_grid() -> DistrictGrid:
-        return DistrictGrid.for_points(boundary_scan(spark, restore_boundaries(spark, warehouse, BOUNDARY_FILE)), sales)
+        return DistrictGrid.build(boundary_scan(spark, restore_boundaries(spark, warehouse, BOUNDARY_FILE)))
 
-    grids = concurrently(spark, {"old": old_grid, "new": lambda: inputs.district_grid(warehouse, sales)})
+    grids = concurrently(spark, {"old": old_grid, "new": lambda: inputs.district_grid(spark, warehouse)})
     named = sales
     for layer, grid in grids.items():
         named = grid.locate(named).withColumn(layer, F.expr("array_compact(districts.district_name)"))

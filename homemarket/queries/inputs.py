@@ -66,10 +66,10 @@ def monthly_rates(spark: SparkSession, warehouse: str) -> DataFrame:
     return resample_monthly(read_table(spark, warehouse, "mortgage_rates"))
 
 
-def district_grid(warehouse: str, points: DataFrame) -> DistrictGrid:
-    return DistrictGrid.for_points(layer_from_table(read_table(points.sparkSession, warehouse, "school_districts")), points)
+def district_grid(spark: SparkSession, warehouse: str) -> DistrictGrid:
+    return DistrictGrid.build(layer_from_table(read_table(spark, warehouse, "school_districts")))
 
 
 def with_districts(warehouse: str, points: DataFrame, on_overlap: OnOverlap = "all") -> DataFrame:
     """The rows joined to the current school districts, by default once per district that contains them."""
-    return join_within(points, district_grid(warehouse, points), on_overlap)
+    return join_within(points, district_grid(points.sparkSession, warehouse), on_overlap)

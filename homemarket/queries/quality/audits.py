@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from homemarket.functions import month_label, quoted
+from homemarket.functions import fingerprint, month_label, quoted
 from homemarket.operators.aggregation import summarize
 from homemarket.operators.cleaning import DEFAULTS, clean_records, cleaning_audit, twin_mismatches
 from homemarket.operators.quality import CHECKS, QUALITY_FLAGS, flag_coordinates, flag_counts, with_checks
@@ -59,9 +59,8 @@ def export_quality_trend(spark: SparkSession, warehouse: str) -> DataFrame:
     Rows are compared by listing, export and a 128-bit fingerprint of all other columns, so that no wide row is shuffled.
     """
     raw = inputs.per_dataset(spark, lambda dataset: inputs.residential(spark, warehouse, dataset))
-    # The hash skips nulls, so each value is preceded by whether it is one.
-    content = ", ".join(f"{quoted(column)} IS NULL, {quoted(column)}" for column in raw.columns if column != "row_id")
-    rows = with_checks(clean_records(raw.selectExpr("*", f"xxhash64(0, {content}) AS high", f"xxhash64(1, {content}) AS low")))
+    content = fingerprint(*(quoted(column) for column in raw.columns if column != "row_id"))
+    rows = with_checks(clean_records(raw.withColumns(content)))
 
     listing_export = ["dataset", "listing_key", "exported_at"]
     counts = {
@@ -69,7 +68,7 @@ def export_quality_trend(spark: SparkSession, warehouse: str) -> DataFrame:
         "flagged_rows": f"count_if({' OR '.join(CHECKS)})",
         "late_rows": "count_if(date(close_date) < trunc(date(exported_at), 'month'))",
     }
-    distinct_rows = summarize(rows, [*listing_export, "high", "low"], **counts)
+    distinct_rows = summarize(rows, [*listing_export, *content], **counts)
     exports = summarize(distinct_rows, listing_export, distinct_rows="count(*)", **{name: f"sum({name})" for name in counts})
     is_reexport = "listing_key IS NOT NULL AND exported_at > min(exported_at) OVER (PARTITION BY dataset, listing_key)"
     return summarize(
@@ -86,6 +85,7 @@ def export_quality_trend(spark: SparkSession, warehouse: str) -> DataFrame:
 def review_sample_by_flag(spark: SparkSession, warehouse: str) -> DataFrame:
     """A repeatable random sample of fifty flagged rows per dataset and kind of problem, to be checked by hand."""
     rows = with_checks(clean_records(inputs.per_dataset(spark, lambda dataset: inputs.residential(spark, warehouse, dataset))))
-    flagged = rows.unpivot(["dataset", "row_id"], list(CHECKS), "flag", "applies").where("applies").drop("applies")
+    failed = ", ".join(f"IF({check}, '{check}', NULL)" for check in CHECKS)
+    flagged = rows.selectExpr("dataset", "row_id", f"explode(array({failed})) AS flag").where("flag IS NOT NULL")
     sample = stratified_sample(materialize_if_large(flagged), ["dataset", "flag"], "row_id", REVIEW_SAMPLE_SIZE)
     return sample.selectExpr("dataset", "flag", "draw_no", "row_id", "stratum_rows AS flagged_rows", "sample_weight")

@@ -40,7 +40,7 @@ def stream_export_files(spark: SparkSession, warehouse: str) -> DataFrame:
 def stream_clean_and_enrich_sales(spark: SparkSession, warehouse: str) -> DataFrame:
     """Every residential sale exactly once, with its quality checks, mortgage rate and school district."""
     job, sales = SaleEnricher(spark, scratch_folder(spark, "sale-enricher")), inputs.records(spark, warehouse, SOLD)
-    rates, grid = checkpoint(inputs.monthly_rates(spark, warehouse)), inputs.district_grid(warehouse, sales)
+    rates, grid = checkpoint(inputs.monthly_rates(spark, warehouse)), inputs.district_grid(spark, warehouse)
     replay(lambda stream: job.start(stream, rates, grid), sales)
     return with_checks(job.sales()).select("row_id", *CHECKS, "yr_mo", "price_per_sq_ft", "rate_30yr_fixed", "school_district")
 

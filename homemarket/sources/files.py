@@ -24,25 +24,26 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
-    def _resolve(self):
+    def resolve(self) -> tuple[Any, Any]:
+        """Hadoop's ``FileSystem`` and ``Path`` objects."""
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
     def exists(self) -> bool:
-        system, path = self._resolve()
+        system, path = self.resolve()
         return system.exists(path)
 
     def is_folder(self) -> bool:
-        system, path = self._resolve()
+        system, path = self.resolve()
         return system.isDirectory(path)
 
     def make_folder(self) -> None:
-        system, path = self._resolve()
+        system, path = self.resolve()
         system.mkdirs(path)
 
     def names(self) -> list[str]:
         """The sorted names in this folder, less the hidden ones that Spark's readers skip."""
-        system, path = self._resolve()
+        system, path = self.resolve()
         if not system.exists(path):
             return []
         names = (status.getPath().getName() for status in system.listStatus(path))
@@ -50,19 +51,19 @@ class Location:
 
     def holds(self, pattern: str) -> bool:
         """Whether this is a folder with an entry that matches the glob pattern."""
-        system, path = (self / pattern)._resolve()
+        system, path = (self / pattern).resolve()
         return self.is_folder() and len(system.globStatus(path)) > 0
 
     def version(self) -> str:
         """Size and modification time, which tell whether an input has changed since an earlier run."""
-        system, path = self._resolve()
+        system, path = self.resolve()
         status = system.getFileStatus(path)
         return f"{status.getLen()}@{status.getModificationTime()}"
 
     def move_to(self, target: "Location") -> None:
         """Rename to a path that does not exist yet."""
-        system, path = self._resolve()
-        _, new_path = target._resolve()
+        system, path = self.resolve()
+        _, new_path = target.resolve()
         if system.exists(new_path):
             raise FileExistsError(target.path)
         if not system.rename(path, new_path):
@@ -70,7 +71,7 @@ class Location:
 
     def first_line(self, encoding: str = "UTF-8") -> str | None:
         """The first line that is not empty, or None if the file has none."""
-        system, path = self._resolve()
+        system, path = self.resolve()
         java = self.spark._jvm
         decoder = getattr(java, "java.io.InputStreamReader")(system.open(path), encoding)
         reader = getattr(java, "java.io.BufferedReader")(decoder)
@@ -83,7 +84,7 @@ class Location:
         return json.loads(self.first_line() or "null")
 
     def write_json(self, value: Any) -> None:
-        system, path = self._resolve()
+        system, path = self.resolve()
         stream = system.create(path, True)
         try:
             stream.write((json.dumps(value, default=str) + "\n").encode())

@@ -12,7 +12,10 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from homemarket.sources.files import Location
+
 _choosing_folder = threading.Lock()
+_own_folders: list[Location] = []
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -36,7 +39,16 @@ def _local_fallback(master: str) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path that nothing has used before, for the outputs of one run."""
-    return f"{shared_folder(spark).rstrip('/')}/homemarket/{purpose}-{uuid.uuid4().hex}"
+    folder = Location(spark, shared_folder(spark)) / "homemarket" / f"{purpose}-{uuid.uuid4().hex}"
+    _own_folders.append(folder)
+    return str(folder)
+
+
+def release_scratch() -> None:
+    """Remove the scratch folders that this process made, and nothing else. Results that read from them stop working."""
+    while _own_folders:
+        system, path = _own_folders.pop().resolve()
+        system.delete(path, True)
 
 
 def checkpoint(table: DataFrame) -> DataFrame:

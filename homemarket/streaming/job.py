@@ -9,6 +9,8 @@ from pyspark.sql.types import StructType
 
 from homemarket.sources.warehouse import RECORD_SCHEMA
 
+_EMPTY_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+
 
 def record_stream(spark: SparkSession, inbox: str, schema: StructType | str = RECORD_SCHEMA) -> DataFrame:
     """The Parquet files that arrive in a folder. An export of several files must be moved in as one subfolder."""
@@ -36,8 +38,17 @@ class StreamingJob:
         return f"{self.path.rstrip('/')}/{name}"
 
     def _start(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
+        """No job here waits for a watermark to emit a row, so old state can go with the next batch that has data.
+
+        A query copies the session's settings as it starts, so the session is left as it was.
+        """
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        return writer.option("checkpointLocation", self._at(f"progress/{name}")).trigger(**trigger).start()
+        as_it_was = self.spark.conf.get(_EMPTY_BATCHES)
+        self.spark.conf.set(_EMPTY_BATCHES, False)
+        try:
+            return writer.option("checkpointLocation", self._at(f"progress/{name}")).trigger(**trigger).start()
+        finally:
+            self.spark.conf.set(_EMPTY_BATCHES, as_it_was)
 
     def _append(self, rows: DataFrame, table: str) -> StreamingQuery:
         """Append to a Parquet table through Spark's file sink, whose log makes each row appear exactly once."""

@@ -36,9 +36,9 @@ def connect(warehouse: str | Path) -> duckdb.DuckDBPyConnection:
 def assert_matches_sql(result: DataFrame, statement: str, warehouse: str | Path) -> None:
     """The result has the statement's columns and rows, in any order, with floats equal to nine digits."""
     expected = connect(warehouse).sql(statement)
-    assert result.columns == expected.columns
-    found, wanted = rows(result), _ordered(expected.fetchall())
-    assert len(found) == len(wanted), f"only found: {list(set(found) - set(wanted))[:3]}, only wanted: {list(set(wanted) - set(found))[:3]}"
+    assert sorted(result.columns) == sorted(expected.columns)
+    found, wanted = rows(result, *expected.columns), _ordered(expected.fetchall())
+    assert len(found) == len(wanted), f"some rows on one side only: {list(set(found) ^ set(wanted))[:5]}"
     ties = 0
     for found_row, wanted_row in zip(found, wanted):
         for column, a, b in zip(result.columns, found_row, wanted_row):
