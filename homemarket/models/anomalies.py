@@ -25,6 +25,9 @@ _NUMBERS = range(len(TRAITS))
 # A group with this many sales is believed by half in how it differs from the whole.
 _PRIOR_SALES = 2
 
+# A trait that never varies is treated as varying this much.
+_LEAST_DEVIATION = 0.01
+
 
 def unusual_scores(sales: DataFrame, contexts: tuple[str, ...] = ("postal_code", "property_sub_type")) -> DataFrame:
     """Add ``unusual_score`` and ``main_reason``, the trait that fits least with the sale's other traits.
@@ -64,7 +67,9 @@ def _centred(traits: DataFrame) -> DataFrame:
     """Centre each trait on its median, and mark as ``_typical`` the sales without a gross error, to learn from."""
     spreads = traits.selectExpr(*(f"approx_percentile(_t{i}, array(0.05, 0.5, 0.95))" for i in _NUMBERS)).first()
     spreads = [spread or [0.0, 0.0, 0.0] for spread in spreads]
-    in_range = (f"(abs(_t{i} - ({mid!r}D)) > {1.5 * (high - low)!r}D) IS NOT TRUE" for i, (low, mid, high) in enumerate(spreads))
+    in_range = (
+        f"(abs(_t{i} - ({mid!r}D)) > {1.5 * (high - low)!r}D) IS NOT TRUE" for i, (low, mid, high) in enumerate(spreads)
+    )
     centred = {f"_t{i}": F.expr(f"_t{i} - ({mid!r}D)") for i, (_, mid, _) in enumerate(spreads)}
     return traits.withColumn("_typical", F.expr(" AND ".join(in_range))).withColumns(centred)
 
@@ -76,15 +81,24 @@ def _relative_to(traits: DataFrame, context: str) -> DataFrame:
     return join_lookup(traits, usual, [context]).withColumns(relative).drop(*levels)
 
 
+def _covariance(traits: DataFrame) -> np.ndarray:
+    """The covariance of the typical sales' traits, each pair taken over the sales that have both.
+
+    Such pairs need not fit together, which can leave a direction with no variance, in which any sale would look
+    extreme. So no direction gets less than the sampling error of a correlation.
+    """
+    products = (f"coalesce(avg(_t{min(pair)} * _t{max(pair)}), 0)" for pair in itertools.product(_NUMBERS, repeat=2))
+    count, *moments = traits.where("_typical").selectExpr("count(*)", *products).first()
+    covariance = np.reshape(moments, (len(TRAITS), len(TRAITS)))
+    deviations = np.maximum(np.sqrt(np.diag(covariance)), _LEAST_DEVIATION)
+    scale = np.outer(deviations, deviations)
+    strengths, directions = np.linalg.eigh(covariance / scale)
+    return directions @ np.diag(np.maximum(strengths, (count + 1) ** -0.5)) @ directions.T * scale
+
+
 def _precision_matrices(traits: DataFrame) -> DataFrame:
     """For each of the 64 sets of traits that a sale can have, the inverse of their covariance, padded with zeros."""
-    pairs = list(itertools.product(_NUMBERS, repeat=2))
-    covariances = traits.where("_typical").selectExpr(*(f"coalesce(avg(_t{min(p)} * _t{max(p)}), 0)" for p in pairs)).first()
-    covariance = np.reshape(covariances, (len(TRAITS), len(TRAITS)))
-    # Covariances taken pair by pair need not fit together, and a constant trait has no variance. A floor mends both.
-    strengths, directions = np.linalg.eigh(covariance)
-    covariance = directions @ np.diag(np.maximum(strengths, 1e-6)) @ directions.T
-
+    covariance = _covariance(traits)
     matrices = []
     for known in range(1 << len(TRAITS)):
         block = np.ix_(*[[i for i in _NUMBERS if known >> i & 1]] * 2)

@@ -81,7 +81,11 @@ class Predictor:
         rows = materialize(rows.withColumn("label", F.expr(f"double({self.label})")).where("label IS NOT NULL"))
         day = f"unix_date(date({self.trend}))" if self.trend else "0"
         ((count, quartiles, least, most, middle_day),) = rows.selectExpr(
-            "count(*)", "approx_percentile(label, array(0.25, 0.75))", "min(label)", "max(label)", f"approx_percentile({day}, 0.5)"
+            "count(*)",
+            "approx_percentile(label, array(0.25, 0.75))",
+            "min(label)",
+            "max(label)",
+            f"approx_percentile({day}, 0.5)",
         ).collect()
         folder = Location(rows.sparkSession, path)
         if count:
@@ -123,7 +127,12 @@ class Predictor:
             learner = LogisticRegression(family="binomial", probabilityCol="_chances", **options)
         else:
             learner = LinearRegression(solver="l-bfgs", **options)
-        return Pipeline(stages=[FeatureHasher(inputCols=list(self._inputs()), outputCol="features", numFeatures=_HASHED_FEATURES), learner])
+        return Pipeline(
+            stages=[
+                FeatureHasher(inputCols=list(self._inputs()), outputCol="features", numFeatures=_HASHED_FEATURES),
+                learner,
+            ]
+        )
 
 
 # No asking price goes in: the model is for homes that have none.

@@ -71,7 +71,9 @@ def repeat_sales_index(pairs: DataFrame) -> DataFrame:
         counts[earlier, later] = links.pair_count
         counts += counts.T
         touching = counts.sum(axis=1)
-        growth = np.bincount(later, links.log_growth, len(quarters)) - np.bincount(earlier, links.log_growth, len(quarters))
+        growth = np.bincount(later, links.log_growth, len(quarters)) - np.bincount(
+            earlier, links.log_growth, len(quarters)
+        )
 
         is_base = np.arange(len(quarters)) == touching.argmax()
         linked = reached = is_base
@@ -87,7 +89,11 @@ def repeat_sales_index(pairs: DataFrame) -> DataFrame:
 
     return (
         pairs.where("county_or_parish IS NOT NULL")
-        .groupBy("county_or_parish", F.expr(f"{quarter('previous_close_day')} AS earlier"), F.expr(f"{quarter('close_day')} AS later"))
+        .groupBy(
+            "county_or_parish",
+            F.expr(f"{quarter('previous_close_day')} AS earlier"),
+            F.expr(f"{quarter('close_day')} AS later"),
+        )
         .agg(F.expr("count(*) AS pair_count"), F.expr("sum(ln(resale_ratio)) AS log_growth"))
         .where("earlier != later")
         .groupBy("county_or_parish")

@@ -48,7 +48,9 @@ class Submarkets:
             model = replace(model, centres=[*occupied, point])
 
     def _coordinates(self) -> list[str]:
-        return [f"(log1p({m}) - {mean!r}D) * {scale!r}D" for m, mean, scale in zip(self.measures, self.means, self.scales)]
+        return [
+            f"(log1p({m}) - {mean!r}D) * {scale!r}D" for m, mean, scale in zip(self.measures, self.means, self.scales)
+        ]
 
     def _point(self) -> Column:
         return F.expr(f"array({', '.join(self._coordinates())})")

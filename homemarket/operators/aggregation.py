@@ -96,7 +96,8 @@ def _crowded_quantiles(rows: DataFrame, keys: Sequence[str], quantiles: Mapping[
     )
 
     def of(spec: Quantile) -> str:
-        return f"max(IF(_number = {values.index(spec.value)}, quantiles[{probabilities.index(spec.probability)}], NULL))"
+        quantile = f"quantiles[{probabilities.index(spec.probability)}]"
+        return f"max(IF(_number = {values.index(spec.value)}, {quantile}, NULL))"
 
     return (
         series_quantiles(series, probabilities)

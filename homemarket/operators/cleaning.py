@@ -119,7 +119,9 @@ def twin_mismatches(table: DataFrame) -> DataFrame:
         if original not in kinds:
             continue
         by_value = original in NUMBER_COLUMNS or kinds[original] == "double"
-        first, second = (as_number(c, kinds[c]) if by_value else F.expr(f"string({quoted(c)})") for c in (original, twin))
+        first, second = (
+            as_number(c, kinds[c]) if by_value else F.expr(f"string({quoted(c)})") for c in (original, twin)
+        )
         measures[original] = {
             "both_present": F.count(first == second),
             "mismatches": F.count_if(first != second),
@@ -134,7 +136,9 @@ def _filled(table: DataFrame, defaults: Mapping[str, str | float]) -> dict[str,
 
 def _unreadable(table: DataFrame, columns: Iterable[str], parse) -> dict[str, Column]:
     kinds = dict(table.dtypes)
-    return {name: F.count(quoted(name)) - F.count(parse(quoted(name))) for name in columns if kinds.get(name) == "string"}
+    return {
+        name: F.count(quoted(name)) - F.count(parse(quoted(name))) for name in columns if kinds.get(name) == "string"
+    }
 
 
 def _audit(table: DataFrame, **issues: Mapping[str, Column]) -> DataFrame:

@@ -137,7 +137,9 @@ def _at_probed_levels(at_top: DataFrame, probes: DataFrame, rule: ComparableRule
     return _in_buckets(wanted.withColumn("level", F.explode("levels")), rule)
 
 
-def _split_by_day(probes: DataFrame, targets: DataFrame, rule: ComparableRule, limit: int) -> tuple[DataFrame, DataFrame]:
+def _split_by_day(
+    probes: DataFrame, targets: DataFrame, rule: ComparableRule, limit: int
+) -> tuple[DataFrame, DataFrame]:
     """Add the join key ``slot``: the candidate's day in buckets above the limit, and a constant in all others."""
     full = measure(
         targets.groupBy(*_BUCKET)

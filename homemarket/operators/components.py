@@ -17,7 +17,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     and no task gathers the neighbours of a node.
     """
     one, other = links.columns
-    links = links.where(f"{one} != {other}").selectExpr(f"greatest({one}, {other}) AS high", f"least({one}, {other}) AS low")
+    links = links.where(f"{one} != {other}").selectExpr(
+        f"greatest({one}, {other}) AS high", f"least({one}, {other}) AS low"
+    )
     links = materialize(links.distinct())
     while not _is_star_forest(links):
         links = materialize(_small_star(materialize_if_large(_large_star(links))))
@@ -30,7 +32,9 @@ def _lowest_neighbours(links: DataFrame, name: str) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Every node hands its higher neighbours over to its lowest one."""
-    return join_lookup(links, _lowest_neighbours(links, "low"), ["low"]).selectExpr("high", "coalesce(lowest, low) AS low")
+    return join_lookup(
+        links, _lowest_neighbours(links, "low"), ["low"]
+    ).selectExpr("high", "coalesce(lowest, low) AS low")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
@@ -49,7 +53,7 @@ def _is_star_forest(links: DataFrame) -> bool:
 
 
 def home_identities(records: DataFrame) -> DataFrame:
-    """Each ``listing_key`` with a ``home_id`` that all listings of one physical home share, and their ``listing_count``.
+    """Each ``listing_key`` with a ``home_id`` that all listings of one home share, and their ``listing_count``.
 
     Listings belong together if they have the same address, or the same plausible position, size and year built. Each
     listing is linked only to the lowest key with the same sign, never to all others.
@@ -72,12 +76,16 @@ def home_identities(records: DataFrame) -> DataFrame:
     merged = connected_components(join_lookup(signs, shared, list(sign), "inner").select("listing_key", "lowest_key"))
 
     sizes = merged.groupBy("component").agg(F.expr("count(*) + 1 AS listing_count"))
-    members = join_lookup(merged, sizes, ["component"], "inner").unionByName(sizes.withColumn("node", F.col("component")))
+    members = join_lookup(merged, sizes, ["component"], "inner").unionByName(
+        sizes.withColumn("node", F.col("component"))
+    )
     return (
         keyed.selectExpr("listing_key AS node")
         .distinct()
         .join(members, "node", "left")
-        .selectExpr("node AS listing_key", "coalesce(component, node) AS home_id", "coalesce(listing_count, 1) AS listing_count")
+        .selectExpr(
+            "node AS listing_key", "coalesce(component, node) AS home_id", "coalesce(listing_count, 1) AS listing_count"
+        )
     )
 
 
@@ -87,7 +95,9 @@ def label_hotspots(points: DataFrame, cells_per_degree: int = 128, least_points:
     A grid cell is dense if it holds at least ``least_points`` and no fewer than the average occupied cell. Dense cells
     that touch by a side or a corner form a hotspot.
     """
-    points = points.withColumns({"x": grid_cell("longitude", cells_per_degree), "y": grid_cell("latitude", cells_per_degree)})
+    points = points.withColumns(
+        {"x": grid_cell("longitude", cells_per_degree), "y": grid_cell("latitude", cells_per_degree)}
+    )
     cells = materialize(points.groupBy("x", "y").agg(F.expr("count(*) AS points")))
     ((total, occupied),) = cells.selectExpr("sum(points)", "count(*)").collect()
     threshold = max(least_points, -(-total // occupied) if occupied else 0)
@@ -102,5 +112,7 @@ def label_hotspots(points: DataFrame, cells_per_degree: int = 128, least_points:
     merged = connected_components(dense.join(reaching_east, ["x", "y"]).select("node", "western_node"))
     anchored = dense.join(merged, "node", "left").selectExpr("x", "y", "coalesce(component, node) AS anchor")
     sizes = anchored.groupBy("anchor").agg(F.expr("count(*) AS cell_count"))
-    hotspots = anchored.join(sizes, "anchor").selectExpr("x", "y", "anchor.x AS anchor_x", "anchor.y AS anchor_y", "cell_count")
+    hotspots = anchored.join(sizes, "anchor").selectExpr(
+        "x", "y", "anchor.x AS anchor_x", "anchor.y AS anchor_y", "cell_count"
+    )
     return join_lookup(points, hotspots, ["x", "y"], "inner").drop("x", "y")

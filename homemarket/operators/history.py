@@ -37,7 +37,7 @@ def current_versions(records: DataFrame, keep_unkeyed: bool = False) -> DataFram
 
 
 def one_row_per_export(records: DataFrame) -> DataFrame:
-    """Of the rows that share a listing key and an export, the last. A key then has no more rows than there are exports."""
+    """Of the rows that share a listing key and an export, the last. This bounds a key's rows by the exports."""
     return latest_rows(records.where("listing_key IS NOT NULL"), ["listing_key", "exported_at"], ["row_id"])
 
 
@@ -97,7 +97,13 @@ def resale_pairs(sales: DataFrame) -> DataFrame:
     dated = (
         current_versions(sales)
         .where("close_price > 0 AND close_date IS NOT NULL")
-        .select(home_key().alias("home"), F.expr("date(close_date) AS close_day"), "row_id", "county_or_parish", "close_price")
+        .select(
+            home_key().alias("home"),
+            F.expr("date(close_date) AS close_day"),
+            "row_id",
+            "county_or_parish",
+            "close_price",
+        )
         .where("home IS NOT NULL")
     )
     previous = "lag(struct(row_id, close_day, close_price)) OVER (PARTITION BY home ORDER BY close_day)"
@@ -142,9 +148,13 @@ def listing_spells(listings: DataFrame, longest_gap_days: int = 30) -> DataFrame
             "floor(days_on_market) AS cumulative_days",
         )
     )
-    sliced = singles.repartitionByRange("home", "start_day", "first_listing_key").withColumn("scope", F.spark_partition_id())
+    sliced = singles.repartitionByRange(
+        "home", "start_day", "first_listing_key"
+    ).withColumn("scope", F.spark_partition_id())
     is_outermost = "spell IN (1, max(spell) OVER (PARTITION BY home, scope))"
-    partial = _join_spells(sliced, longest_gap_days).withColumn("scope", F.expr(f"IF({is_outermost}, NULL, first_listing_key)"))
+    partial = _join_spells(sliced, longest_gap_days).withColumn(
+        "scope", F.expr(f"IF({is_outermost}, NULL, first_listing_key)")
+    )
     return _join_spells(partial, longest_gap_days).selectExpr(
         "first_listing_key",
         "last.listing_key AS last_listing_key",
@@ -158,7 +168,8 @@ def listing_spells(listings: DataFrame, longest_gap_days: int = 30) -> DataFrame
 def _join_spells(spells: DataFrame, longest_gap_days: int) -> DataFrame:
     order = "start_day, first_listing_key"
     in_order = f"PARTITION BY home, scope ORDER BY {order}"
-    continues = f"before.mls_status IS DISTINCT FROM 'Closed' AND unix_date(start_day) - before.end_day <= {longest_gap_days}"
+    is_soon = f"unix_date(start_day) - before.end_day <= {longest_gap_days}"
+    continues = f"before.mls_status IS DISTINCT FROM 'Closed' AND {is_soon}"
     return (
         spells.withColumn("before", F.expr(f"lag(last) OVER ({in_order})"))
         .withColumn("spell", F.expr(f"count_if(({continues}) IS NOT TRUE) OVER ({in_order})"))

@@ -55,7 +55,8 @@ def iqr_bounds(
 ) -> DataFrame:
     """Quartiles and fences of each field, over the whole table or per group of ``keys``.
 
-    The quartiles are exact unless ``accuracy`` is given; then one pass finds them within ``1 / accuracy`` of their rank.
+    The quartiles are exact unless ``accuracy`` is given; then one pass finds them within ``1 / accuracy`` of their
+    rank.
     """
     require_columns(table, fields, "outlier detection")
 

@@ -113,6 +113,8 @@ def approx_percentiles(table: DataFrame, fields: Sequence[str] = PROFILE_FIELDS,
     }
     return (
         summarize_each(numbers, "field", measures)
-        .selectExpr("field", "value_count", f"explode(map_from_arrays(array({percents}), estimates)) AS (pct, estimate)")
+        .selectExpr(
+            "field", "value_count", f"explode(map_from_arrays(array({percents}), estimates)) AS (pct, estimate)"
+        )
         .select("field", "pct", "value_count", "estimate")
     )

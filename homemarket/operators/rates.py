@@ -81,11 +81,15 @@ def daily_rates(weekly: DataFrame, valid_days: int = 14) -> DataFrame:
 
 def join_rate_in_force(table: DataFrame, daily: DataFrame, date_column: str, name: str) -> DataFrame:
     """Add the rate in force on a date as ``name``, and the date it was observed as ``{name}_date``."""
-    rates = _broadcast_by_date(daily, "day").selectExpr("day AS _day", f"rate AS {name}", f"observation_date AS {name}_date")
+    rates = _broadcast_by_date(daily, "day").selectExpr(
+        "day AS _day", f"rate AS {name}", f"observation_date AS {name}_date"
+    )
     return table.withColumn("_day", F.to_date(date_column)).join(rates, "_day", "left").drop("_day")
 
 
-def monthly_payment(price: Expression, annual_percent: Expression, loan_share: float = 0.8, months: int = 360) -> Column:
+def monthly_payment(
+    price: Expression, annual_percent: Expression, loan_share: float = 0.8, months: int = 360
+) -> Column:
     """The level monthly payment on a fixed-rate loan for a share of the price."""
     loan, rate = as_column(price) * loan_share, as_column(annual_percent) / 1200
     return F.when(rate == 0, loan / months).otherwise(F.try_divide(loan * rate, 1 - F.pow(rate + 1, -months)))

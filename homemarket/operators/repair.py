@@ -39,8 +39,12 @@ def fill_coordinates(records: DataFrame, donors: DataFrame) -> DataFrame:
     donors = donors.where(in_bounds()).where("postal_code IS NOT NULL").withColumn("home", home_key())
 
     def positions(givers: DataFrame, key: str) -> DataFrame:
-        medians = summarize(givers, [key], latitude=median("latitude"), longitude=median("longitude"), donor_count="count(*)")
-        return medians.selectExpr(key, f"struct(latitude, longitude, '{key}' AS fill_source, donor_count) AS _from_{key}")
+        medians = summarize(
+            givers, [key], latitude=median("latitude"), longitude=median("longitude"), donor_count="count(*)"
+        )
+        return medians.selectExpr(
+            key, f"struct(latitude, longitude, '{key}' AS fill_source, donor_count) AS _from_{key}"
+        )
 
     same_home = join_lookup(donors.where("home IS NOT NULL"), lacking.select("home").distinct(), ["home"], "semi")
     filled = join_lookup(lacking, positions(same_home, "home"), ["home"])
@@ -53,5 +57,7 @@ def fill_coordinates(records: DataFrame, donors: DataFrame) -> DataFrame:
             "donor_count": F.expr("coalesce(_from.donor_count, 0)"),
         }
     )
-    recorded = records.where(f"NOT ({lacks_coordinate})").selectExpr("*", "'recorded' AS fill_source", "0L AS donor_count")
+    recorded = records.where(f"NOT ({lacks_coordinate})").selectExpr(
+        "*", "'recorded' AS fill_source", "0L AS donor_count"
+    )
     return recorded.unionByName(filled.drop("home", "_from", "_from_home", "_from_postal_code"))

@@ -26,13 +26,16 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], row_id: str, size:
         .where(f"draw_no <= {size}")
         .join(summarize(rows, strata, stratum_rows="count(*)"), list(strata))
         .withColumns(
-            {"draw_no": F.expr("bigint(draw_no)"), "sample_weight": F.expr(f"stratum_rows / least(stratum_rows, {size})")}
+            {
+                "draw_no": F.expr("bigint(draw_no)"),
+                "sample_weight": F.expr(f"stratum_rows / least(stratum_rows, {size})"),
+            }
         )
     )
 
 
 def frequent_combinations(rows: DataFrame, columns: Sequence[str], least_share: float) -> DataFrame:
-    """The combinations of text columns that hold at least this share of the rows, with ``approx_rows`` and ``total_rows``.
+    """The combinations of texts in at least this share of the rows, with ``approx_rows`` and ``total_rows``.
 
     Each task keeps a frequent-items sketch of fixed size, so the long tail is never shuffled. Counts are off by at most
     a quarter of the share; nothing under half the share is reported. Rows with a null are left out.

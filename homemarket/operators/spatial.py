@@ -51,11 +51,14 @@ _ALONG_EDGE = """
         (edge.x2 - edge.x1) * (edge.x2 - edge.x1) + (edge.y2 - edge.y1) * (edge.y2 - edge.y1)
     ), 0D), 1D)"""
 _EDGE_DISTANCE = f"""
-    hypot(edge.x1 + {_ALONG_EDGE} * (edge.x2 - edge.x1) - point.x, edge.y1 + {_ALONG_EDGE} * (edge.y2 - edge.y1) - point.y)"""
+    hypot(
+        edge.x1 + {_ALONG_EDGE} * (edge.x2 - edge.x1) - point.x,
+        edge.y1 + {_ALONG_EDGE} * (edge.y2 - edge.y1) - point.y
+    )"""
 
 
 def _cell(degrees: str, cells_per_degree: int) -> str:
-    """SQL for a grid column or row. Coordinates off the globe share the outermost cells, which keeps the grid finite."""
+    """SQL for a grid column or row. Coordinates off the globe share the outermost cells, so the grid is finite."""
     return f"int(floor(least(greatest({degrees}, -180D), 180D) * {cells_per_degree}))"
 
 

@@ -16,7 +16,9 @@ from homemarket.sources.files import Location
 
 
 def _combine(stages: Stages, folder: ExportFolder, months: Sequence[str], datasets: Sequence[str]) -> JobResult:
-    files = {file.name: (folder.location / file.name).version() for file in folder.choose(months) if file.dataset in datasets}
+    files = {
+        file.name: (folder.location / file.name).version() for file in folder.choose(months) if file.dataset in datasets
+    }
     inputs = {"folder": folder.path, "encoding": folder.encoding, "months": list(months), "files": files}
     return stages.run("combined", lambda output: ingest(folder, months, output, datasets), inputs)
 
@@ -26,7 +28,9 @@ def run_to_market_summary(folder: ExportFolder, months: Sequence[str], output: s
     spark, stages = folder.spark, Stages(folder.spark, output)
     combined = _combine(stages, folder, months, DATASETS).datasets
     cleaned = stages.run("cleaned", lambda to: clean(spark, combined, to)).datasets
-    return stages.finish(stages.run("market", lambda to: publish_market_summary(spark, cleaned[LISTING], cleaned[SOLD], to)))
+    return stages.finish(
+        stages.run("market", lambda to: publish_market_summary(spark, cleaned[LISTING], cleaned[SOLD], to))
+    )
 
 
 def run_to_filtered_sales(folder: ExportFolder, months: Sequence[str], boundaries: str, output: str) -> JobResult:

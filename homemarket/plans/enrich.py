@@ -37,7 +37,7 @@ def enrich_rates(
 
 
 def check_coverage(coverage: DataFrame) -> dict[str, dict]:
-    """Warn about each dataset with rows that found no rate. The newest month often has none yet, so this never fails."""
+    """Warn about rows that found no rate. The newest month often has none yet, so this never fails."""
     report = as_report(coverage)
     for dataset, own in report.items():
         if own["null_rates"]:

@@ -16,7 +16,7 @@ from homemarket.sources.exports import ExportFolder, dataset_of_file, month_of_f
 
 
 def export_manifest(folder: ExportFolder, months: Sequence[str]) -> DataFrame:
-    """Per dataset and month, the ``variant`` that a load would take (``filled``, ``plain`` or ``missing``) and its size."""
+    """Per dataset and month, the ``variant`` that a load would take (filled, plain or missing) and its size."""
     chosen = {(file.dataset, file.month): file for file in folder.choose(months)}
 
     def describe(dataset: str, month: str) -> tuple:
@@ -31,7 +31,9 @@ def export_manifest(folder: ExportFolder, months: Sequence[str]) -> DataFrame:
         "dataset string, file_month string, variant string, file_name string, column_count bigint",
     )
     counts = summarize(folder.scan(list(chosen.values())), ["file_name"], records="count(*)")
-    return listing.join(counts, "file_name", "left").selectExpr(*listing.columns, "coalesce(records, 0) AS record_count")
+    return listing.join(counts, "file_name", "left").selectExpr(
+        *listing.columns, "coalesce(records, 0) AS record_count"
+    )
 
 
 def export_schema(folder: ExportFolder, months: Sequence[str]) -> DataFrame:
@@ -60,8 +62,10 @@ def export_schema(folder: ExportFolder, months: Sequence[str]) -> DataFrame:
     )
 
 
-def replacement_changes(folder: ExportFolder, numbers: Sequence[str] = ("close_price", "latitude", "longitude")) -> DataFrame:
-    """For months with both files, each listing that the replacement ``added``, ``removed`` or ``changed`` in these numbers.
+def replacement_changes(
+    folder: ExportFolder, numbers: Sequence[str] = ("close_price", "latitude", "longitude")
+) -> DataFrame:
+    """For months with both files, each listing that the replacement added, removed or changed in these numbers.
 
     Where a file repeats a listing, its last record counts. Both versions meet in one aggregation, without a join.
     """

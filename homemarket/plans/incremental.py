@@ -30,7 +30,7 @@ class ExportStore:
         return SnapshotTable(self._folder.spark, f"{self._path}/{dataset}")
 
     def update(self, months: Iterable[str]) -> list[str]:
-        """Load those of the months for which the folder now has another file than the store. Returns the files loaded."""
+        """Load the months for which the folder now has another file than the store, and return those files."""
         return self._load(self._folder.choose(months))
 
     def accept(self, names: Iterable[str]) -> list[str]:
@@ -46,7 +46,9 @@ class ExportStore:
             if changed:
                 records = self._folder.scan(changed)
                 # As in a load of all months together, a file without the column has no residential record.
-                records = filter_property_type(select_or_null(records, dict.fromkeys([*records.columns, "property_type"])))
+                records = filter_property_type(
+                    select_or_null(records, dict.fromkeys([*records.columns, "property_type"]))
+                )
                 sources = {file.month: file.name for file in changed}
                 table.replace(records, month_of_file(), replaced=sources, notes=sources)
             return [file.name for file in changed]
@@ -58,7 +60,9 @@ class ExportStore:
     def read(self) -> DataFrame:
         """All stored records, with ``dataset``, ``file_name`` and every column that any month has had."""
         tables = {dataset: self.table(dataset) for dataset in DATASETS}
-        return stack({dataset: table.read() if table.exists else self._folder.scan([]) for dataset, table in tables.items()})
+        return stack(
+            {dataset: table.read() if table.exists else self._folder.scan([]) for dataset, table in tables.items()}
+        )
 
 
 class CurrentListings:
@@ -127,7 +131,9 @@ class MarketSummaryStore:
             log.info("The batch %s is already in the summary", batch)
             return
         # Sorted by month, the files let later merges skip the months that they don't touch.
-        events = self._events.append(events.withColumn("batch_no", F.lit(len(earlier))).sortWithinPartitions("yr_mo"), batch)
+        events = self._events.append(
+            events.withColumn("batch_no", F.lit(len(earlier))).sortWithinPartitions("yr_mo"), batch
+        )
         if earlier:
             months = [month for (month,) in events.select("yr_mo").distinct().collect()]
             years = {month[:4] for month in months}
@@ -146,5 +152,5 @@ class MarketSummaryStore:
     def read(self) -> DataFrame:
         """The summary, with ``refresh_action`` saying whether the last batch inserted, updated or kept each row."""
         last = len(self.batches) - 1
-        action = f"CASE WHEN first_batch_no = {last} THEN 'inserted' WHEN last_batch_no = {last} THEN 'updated' ELSE 'kept' END"
+        action = f"CASE {last} WHEN first_batch_no THEN 'inserted' WHEN last_batch_no THEN 'updated' ELSE 'kept' END"
         return self._summary.read().withColumn("refresh_action", F.expr(action)).drop("first_batch_no", "last_batch_no")

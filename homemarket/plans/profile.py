@@ -18,7 +18,7 @@ CATEGORY_FIELDS = ("property_type", "property_sub_type")
 def profile(
     spark: SparkSession, sources: Mapping[str, Source], output: str, file_format: FileFormat = "parquet"
 ) -> JobResult:
-    """Overwrite each dataset's residential rows, and the tables ``categories``, ``missing_values`` and ``distributions``.
+    """Overwrite the residential datasets and the tables ``categories``, ``missing_values`` and ``distributions``.
 
     Categories are counted before the residential filter, so that stray spellings show. A numeric field that a dataset
     lacks is skipped.

@@ -5,8 +5,10 @@ WITH cells AS (
             ('waterfront_yn', 'filled', t.waterfront_yn IS NULL),
             ('basement_yn', 'filled', t.basement_yn IS NULL),
             ('below_grade_finished_area', 'filled', t.below_grade_finished_area IS NULL),
-            ('listing_contract_date', 'unreadable_date', r.listing_contract_date IS NOT NULL AND t.listing_contract_date IS NULL),
-            ('purchase_contract_date', 'unreadable_date', r.purchase_contract_date IS NOT NULL AND t.purchase_contract_date IS NULL),
+            ('listing_contract_date', 'unreadable_date', r.listing_contract_date IS NOT NULL
+                AND t.listing_contract_date IS NULL),
+            ('purchase_contract_date', 'unreadable_date', r.purchase_contract_date IS NOT NULL
+                AND t.purchase_contract_date IS NULL),
             ('close_date', 'unreadable_date', r.close_date IS NOT NULL AND t.close_date IS NULL),
             (
                 'contract_status_change_date', 'unreadable_date',

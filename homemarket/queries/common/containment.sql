@@ -11,8 +11,10 @@ near AS MATERIALIZED (
 by_ring AS (
     SELECT
         x, y, district_id, polygon, ring,
-        count(*) FILTER ((y1 > y) <> (y2 > y) AND sign((x2 - x1) * (y - y1) - (y2 - y1) * (x - x1)) = sign(y2 - y1)) % 2 = 1 AS inside,
-        bool_or((x2 - x1) * (y - y1) = (y2 - y1) * (x - x1) AND x BETWEEN least(x1, x2) AND greatest(x1, x2)) AS on_border
+        count(*) FILTER ((y1 > y) <> (y2 > y) AND sign((x2 - x1) * (y - y1) - (y2 - y1)
+            * (x - x1)) = sign(y2 - y1)) % 2 = 1 AS inside,
+        bool_or((x2 - x1) * (y - y1) = (y2 - y1) * (x - x1) AND x BETWEEN least(x1, x2) AND greatest(x1, x2))
+            AS on_border
     FROM near JOIN all_edges USING (district_id)
     WHERE y BETWEEN least(y1, y2) AND greatest(y1, y2)
     GROUP BY ALL

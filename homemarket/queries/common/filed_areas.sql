@@ -1,5 +1,6 @@
 WITH collections AS (
-    SELECT file_name, try_cast(geojson AS JSON) AS document, coalesce(document ->> '$.crs.properties.name', 'CRS84') AS crs
+    SELECT file_name, try_cast(geojson AS JSON) AS document,
+        coalesce(document ->> '$.crs.properties.name', 'CRS84') AS crs
     FROM boundary_files
 ),
 features AS (
@@ -10,7 +11,8 @@ features AS (
 name_properties AS (
     SELECT
         file_name,
-        first(name ORDER BY list_position(['DistrictName', 'DISTRICTNA', 'District', 'NAME'], name), district_id, place) AS name
+        first(name ORDER BY list_position(['DistrictName', 'DISTRICTNA', 'District', 'NAME'], name), district_id, place)
+            AS name
     FROM (
         SELECT *, unnest(names) AS name, generate_subscripts(names, 1) AS place
         FROM (SELECT file_name, district_id, json_keys(feature -> 'properties') AS names FROM features)
@@ -31,7 +33,8 @@ SELECT
     file_name, district_id, district_name,
     if(
         crs LIKE '%:3857',
-        [[[[degrees(v[1] / 6378137), degrees(2 * atan(exp(v[2] / 6378137)) - pi() / 2)] FOR v IN r] FOR r IN p] FOR p IN polygons],
+        [[[[degrees(v[1] / 6378137), degrees(2 * atan(exp(v[2] / 6378137)) - pi() / 2)] FOR v IN r] FOR r IN p]
+            FOR p IN polygons],
         polygons
     ) AS polygons
 FROM as_filed

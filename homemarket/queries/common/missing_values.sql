@@ -2,7 +2,8 @@ WITH cells AS (
     SELECT
         dataset,
         COLUMNS(* EXCLUDE dataset) IS NULL
-            OR (typeof(COLUMNS(* EXCLUDE dataset)) = 'DOUBLE' AND NOT isfinite(try_cast(COLUMNS(* EXCLUDE dataset) AS DOUBLE)))
+            OR (typeof(COLUMNS(* EXCLUDE dataset)) = 'DOUBLE'
+                AND NOT isfinite(try_cast(COLUMNS(* EXCLUDE dataset) AS DOUBLE)))
     FROM {residential_records}
 )
 SELECT

@@ -10,7 +10,8 @@ pairs AS (
         comp.close_price AS comp_close_price,
         2 * 6371000 * asin(sqrt(
             sin(radians(comp.latitude - sale.latitude) / 2) ** 2
-            + cos(radians(sale.latitude)) * cos(radians(comp.latitude)) * sin(radians(comp.longitude - sale.longitude) / 2) ** 2
+            + cos(radians(sale.latitude)) * cos(radians(comp.latitude))
+                * sin(radians(comp.longitude - sale.longitude) / 2) ** 2
         )) AS distance_m,
         sale.day - comp.day AS days_before
     FROM kept sale JOIN kept comp USING (property_sub_type)

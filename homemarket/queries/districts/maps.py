@@ -43,7 +43,7 @@ def sales_hotspots(spark: SparkSession, warehouse: str) -> DataFrame:
 
 
 def comparable_sales(spark: SparkSession, warehouse: str) -> DataFrame:
-    """For every sale, the five nearest sales of its subtype within 2 km and the 180 days before, as an appraiser would."""
+    """An appraiser's picks for every sale: the five nearest of its subtype within 2 km and the 180 days before."""
     columns = (*inputs.VERSION_COLUMNS, "property_sub_type", "close_date", "close_price", *inputs.COORDINATES)
     sales = current_versions(inputs.sales(spark, warehouse, *columns))
     usable = "close_price > 0 AND close_date IS NOT NULL AND property_sub_type IS NOT NULL"

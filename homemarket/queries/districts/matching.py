@@ -50,7 +50,7 @@ def district_match_rate(spark: SparkSession, warehouse: str) -> DataFrame:
 
 
 def district_market_summary(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Sales, median price, median price per square foot and mean days on market of every district, even an empty one."""
+    """Sales, median prices and mean days on market of every district, even one without sales."""
     sales = inputs.priced_sales(spark, warehouse, "living_area", "days_on_market", *inputs.COORDINATES)
     in_district = inputs.with_districts(warehouse, sales).where("district_id IS NOT NULL")
     markets = summarize(
@@ -71,7 +71,9 @@ def district_double_counts(spark: SparkSession, warehouse: str) -> DataFrame:
     Sales are first counted per set of districts that contain them, so pairs are formed once per set and not per sale.
     """
     sales = inputs.sales(spark, warehouse, *inputs.COORDINATES)
-    located = inputs.district_grid(spark, warehouse).locate(sales).selectExpr("sort_array(districts.district_id) AS ids")
+    located = inputs.district_grid(spark, warehouse).locate(sales).selectExpr(
+        "sort_array(districts.district_id) AS ids"
+    )
     overlaps = materialize(summarize(located, ["ids"], sales="count(*)"))
     members = overlaps.selectExpr("ids", "sales", "explode(ids) AS district_id_a")
     totals = summarize(members, ["district_id_a"], sales_a="sum(sales)")
@@ -85,7 +87,7 @@ def district_double_counts(spark: SparkSession, warehouse: str) -> DataFrame:
 
 
 def nearest_district_for_unmatched(spark: SparkSession, warehouse: str) -> DataFrame:
-    """For plausibly located sales on a border, in a lake or just off the map, the nearest district within 0.05 degrees."""
+    """For sales on a border, in a lake or just off the map, the nearest district within 0.05 degrees."""
     sales = inputs.sales(spark, warehouse, "row_id", *inputs.COORDINATES).where(in_bounds())
     grid = inputs.district_grid(spark, warehouse)
     unmatched = materialize(make_points(grid.locate(sales).where("size(districts) = 0")).select("row_id", "point"))

@@ -6,7 +6,8 @@ distances AS (
     SELECT
         row_id,
         district_id,
-        least(1, greatest(0, ((x - x1) * (x2 - x1) + (y - y1) * (y2 - y1)) / nullif((x2 - x1) ** 2 + (y2 - y1) ** 2, 0))) AS along,
+        least(1, greatest(0, ((x - x1) * (x2 - x1) + (y - y1) * (y2 - y1))
+            / nullif((x2 - x1) ** 2 + (y2 - y1) ** 2, 0))) AS along,
         round(sqrt((x1 + along * (x2 - x1) - x) ** 2 + (y1 + along * (y2 - y1) - y) ** 2), 9) AS distance_degrees
     FROM unmatched JOIN {edges} ON y BETWEEN least(y1, y2) - 0.06 AND greatest(y1, y2) + 0.06
 ),

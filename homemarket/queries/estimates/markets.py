@@ -60,14 +60,18 @@ def cluster_postal_submarkets(spark: SparkSession, warehouse: str) -> DataFrame:
 def forecast_county_sales(spark: SparkSession, warehouse: str) -> DataFrame:
     """Six months of sales per county as forecast from the two years before, next to what happened and to last year."""
     out, keys = Output(spark, scratch_folder(spark, "forecast")), ["county_or_parish", "month"]
-    sales = inputs.priced_sales(spark, warehouse, "county_or_parish", "close_date").where("county_or_parish IS NOT NULL")
+    sales = inputs.priced_sales(
+        spark, warehouse, "county_or_parish", "close_date"
+    ).where("county_or_parish IS NOT NULL")
     counts = materialize(summarize(sales.withColumn("month", month_key("close_date")), keys, sales="count(*)"))
     compared = (
         seasonal_forecast(counts, "county_or_parish", FORECAST_HISTORY, FORECAST_HORIZON)
         .join(counts.toDF(*keys, "actual_sales"), keys, "left")
         .join(counts.withColumn("month", F.add_months("month", 12)).toDF(*keys, "last_year_sales"), keys, "left")
         .transform(zero_fill_counts, ["actual_sales", "last_year_sales"])
-        .select("county_or_parish", month_label("month").alias("yr_mo"), "actual_sales", "last_year_sales", "forecast_sales")
+        .select(
+            "county_or_parish", month_label("month").alias("yr_mo"), "actual_sales", "last_year_sales", "forecast_sales"
+        )
     )
     stored = out.save("forecast", compared)
     errors = {

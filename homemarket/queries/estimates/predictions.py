@@ -76,7 +76,9 @@ def impute_living_area(spark: SparkSession, warehouse: str) -> DataFrame:
     )
     stored = out.save("sold", completed)
     unseen = stored.where(f"living_area_imputed OR exported_at >= {TRAINING_END}")
-    compared = with_median_baseline(unseen.where("NOT living_area_imputed"), training, "living_area", by="property_sub_type")
+    compared = with_median_baseline(
+        unseen.where("NOT living_area_imputed"), training, "living_area", by="property_sub_type"
+    )
     out.finish({"sold": stored}, median_relative_errors(compared, "living_area", "estimated_area"))
     return unseen.selectExpr(
         "row_id",

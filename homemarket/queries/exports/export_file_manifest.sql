@@ -9,5 +9,6 @@ SELECT
     CASE WHEN is_replacement THEN 'filled' WHEN NOT is_replacement THEN 'plain' ELSE 'missing' END AS variant,
     file_name,
     len(header) AS column_count,
-    (SELECT count(*) FROM export_records r WHERE r.file_name = chosen.file_name AND octet_length(record_bytes) > 0) AS record_count
+    (SELECT count(*) FROM export_records r WHERE r.file_name = chosen.file_name AND octet_length(record_bytes) > 0)
+        AS record_count
 FROM calendar LEFT JOIN chosen USING (dataset, file_month)

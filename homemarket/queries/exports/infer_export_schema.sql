@@ -4,7 +4,8 @@ WITH positions AS (
     WHERE is_chosen AND file_month BETWEEN '202401' AND '202604'
 ),
 named AS (
-    SELECT *, concat(name, '.' || nullif(row_number() OVER (PARTITION BY file_name, name ORDER BY place) - 1, 0)) AS column_name
+    SELECT *, concat(name, '.' || nullif(row_number() OVER (PARTITION BY file_name, name ORDER BY place) - 1, 0))
+        AS column_name
     FROM positions
 ),
 cells AS (

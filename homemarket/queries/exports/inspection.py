@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from homemarket.plans.inspect import export_manifest, export_schema, replacement_changes
+from homemarket.plans.export_reports import export_manifest, export_schema, replacement_changes
 from homemarket.queries.exports.restore import FIRST_LOAD_MONTHS, restore_exports
 
 

@@ -9,7 +9,8 @@ SELECT
     dataset,
     file_month,
     listing_key,
-    CASE WHEN o.record_id IS NULL THEN 'added' WHEN n.record_id IS NULL THEN 'removed' ELSE 'changed' END AS change_type,
+    CASE WHEN o.record_id IS NULL THEN 'added' WHEN n.record_id IS NULL THEN 'removed' ELSE 'changed' END
+        AS change_type,
     o.close_price AS old_close_price,
     n.close_price AS new_close_price,
     o.latitude AS old_latitude,

@@ -1,4 +1,4 @@
-"""The warehouse archives every delivered file. These helpers put the files back on disk for the jobs that read files."""
+"""Putting the files that the warehouse archives back on disk, for the jobs that read files."""
 
 from pyspark.sql import SparkSession
 

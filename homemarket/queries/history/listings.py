@@ -25,9 +25,8 @@ def upsert_current_listings(spark: SparkSession, warehouse: str) -> DataFrame:
     records = parse_numbers(records, [name for name, kind in records.dtypes if kind == "double"])
     for batch, exported in BACKFILL_BATCHES.items():
         table.merge(records.where(exported), batch)
-    return table.read().select(
-        "listing_key", "row_id", "exported_at", "mls_status", "property_type", "list_price", "close_price", "first_exported_at"
-    )
+    state = ("mls_status", "property_type", "list_price", "close_price")
+    return table.read().select("listing_key", "row_id", "exported_at", *state, "first_exported_at")
 
 
 def listing_version_history(spark: SparkSession, warehouse: str) -> DataFrame:

@@ -4,7 +4,8 @@ WITH kept AS (
     WHERE home IS NOT NULL AND listing_contract_date IS NOT NULL AND days_on_market >= 0
 ),
 marked AS (
-    SELECT *, lag(mls_status) OVER in_order = 'Closed' OR start - lag(start) OVER in_order - lag(days) OVER in_order > 30 AS breaks
+    SELECT *, lag(mls_status) OVER in_order = 'Closed'
+        OR start - lag(start) OVER in_order - lag(days) OVER in_order > 30 AS breaks
     FROM kept
     WINDOW in_order AS (PARTITION BY home ORDER BY start, listing_key)
 )

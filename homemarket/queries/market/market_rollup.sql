@@ -4,7 +4,8 @@ WITH events AS (
     WHERE dataset = 'listing' OR close_price > 0
 )
 SELECT
-    ['postal_code', 'city', 'county', 'market'][1 + bit_count(grouping(county_or_parish, city, postal_code))] AS geo_level,
+    ['postal_code', 'city', 'county', 'market'][1 + bit_count(grouping(county_or_parish, city, postal_code))]
+        AS geo_level,
     county_or_parish, city, postal_code, yr_mo,
     count(*) FILTER (dataset = 'listing') AS new_listings,
     count(*) FILTER (dataset = 'sold') AS closed_sales,

@@ -50,8 +50,9 @@ def city_price_trends(spark: SparkSession, warehouse: str) -> DataFrame:
     ).where("closed_sales > 0")
 
     def change(months_back: int) -> str:
-        that_month = f"ORDER BY year(month) * 12 + month(month) RANGE BETWEEN {months_back} PRECEDING AND {months_back} PRECEDING"
-        return f"median_close_price / max(median_close_price) OVER (PARTITION BY county_or_parish, city {that_month}) - 1"
+        by_month = "PARTITION BY county_or_parish, city ORDER BY year(month) * 12 + month(month)"
+        that_month = f"RANGE BETWEEN {months_back} PRECEDING AND {months_back} PRECEDING"
+        return f"median_close_price / max(median_close_price) OVER ({by_month} {that_month}) - 1"
 
     return months.withColumn("yr_mo", month_label("month")).selectExpr(
         *city,
@@ -79,4 +80,6 @@ def price_band_distribution(spark: SparkSession, warehouse: str) -> DataFrame:
     )
     county = "PARTITION BY county_or_parish"
     share = f"sum(closed_sales) OVER ({county} ORDER BY band_start) / sum(closed_sales) OVER ({county})"
-    return bands.selectExpr("county_or_parish", "band_start", "closed_sales", f"{share} AS cumulative_share", "median_days_on_market")
+    return bands.selectExpr(
+        "county_or_parish", "band_start", "closed_sales", f"{share} AS cumulative_share", "median_days_on_market"
+    )

@@ -58,12 +58,15 @@ def refresh_market_summary(spark: SparkSession, warehouse: str) -> DataFrame:
 
 
 def market_rollup(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Monthly figures for postal codes, cities, counties and the whole market. Medians can't be summed up from below."""
+    """Monthly figures for postal codes, cities, counties and the whole market, each level with its own true median."""
     places = GEO_LEVELS["postal_code"]
     listings = inputs.listings(spark, warehouse, *places, "listing_contract_date")
     sales = inputs.priced_sales(spark, warehouse, *places, "close_date", "days_on_market")
     events = union_by_name(
-        [listings.withColumn("yr_mo", month_label("listing_contract_date")), sales.withColumn("yr_mo", month_label("close_date"))]
+        [
+            listings.withColumn("yr_mo", month_label("listing_contract_date")),
+            sales.withColumn("yr_mo", month_label("close_date")),
+        ]
     )
 
     def at(level: str) -> str:
@@ -71,7 +74,8 @@ def market_rollup(spark: SparkSession, warehouse: str) -> DataFrame:
         is_placed = " AND ".join(f"{place} IS NOT NULL" for place in named) or "true"
         return ", ".join([is_placed, f"'{level}'", *(place if place in named else "NULL" for place in places)])
 
-    levels = f"stack({len(GEO_LEVELS)}, {', '.join(map(at, GEO_LEVELS))}) AS (is_placed, geo_level, {', '.join(places)})"
+    stacked = ", ".join(map(at, GEO_LEVELS))
+    levels = f"stack({len(GEO_LEVELS)}, {stacked}) AS (is_placed, geo_level, {', '.join(places)})"
     return summarize(
         events.selectExpr(levels, "yr_mo", "close_price", "days_on_market").where("is_placed"),
         ["geo_level", *places, "yr_mo"],
@@ -85,7 +89,13 @@ def market_rollup(spark: SparkSession, warehouse: str) -> DataFrame:
 def approx_market_rollup(spark: SparkSession, warehouse: str) -> DataFrame:
     """Distinct listings, distinct offices and median asking price per county and year, from stored monthly sketches."""
     placed = ["county_or_parish", "listing_contract_date"]
-    listings = drop_null_rows(inputs.listings(spark, warehouse, *placed, "listing_key", "list_office_name", "list_price"), placed)
-    monthly = listing_sketches(listings.withColumn("month", month_key("listing_contract_date")), ["county_or_parish", "month"])
+    listings = drop_null_rows(
+        inputs.listings(spark, warehouse, *placed, "listing_key", "list_office_name", "list_price"), placed
+    )
+    monthly = listing_sketches(
+        listings.withColumn("month", month_key("listing_contract_date")), ["county_or_parish", "month"]
+    )
     stored = save_dataset(monthly, scratch_folder(spark, "sketches"))
-    return merge_listing_sketches(stored.withColumn("listing_year", F.year("month")), ["county_or_parish", "listing_year"])
+    return merge_listing_sketches(
+        stored.withColumn("listing_year", F.year("month")), ["county_or_parish", "listing_year"]
+    )

@@ -19,7 +19,9 @@ def inventory_and_supply(spark: SparkSession, warehouse: str) -> DataFrame:
     Listings are first counted by the months in which they start and end, and only those counts meet the calendar.
     """
     dates = ("listing_contract_date", "purchase_contract_date", "contract_status_change_date")
-    listings = current_versions(inputs.listings(spark, warehouse, *inputs.VERSION_COLUMNS, "county_or_parish", "mls_status", *dates))
+    listings = current_versions(
+        inputs.listings(spark, warehouse, *inputs.VERSION_COLUMNS, "county_or_parish", "mls_status", *dates)
+    )
     sales = current_versions(inputs.sales(spark, warehouse, *inputs.VERSION_COLUMNS, "county_or_parish", "close_date"))
     spans = listings.select(
         "county_or_parish",
@@ -30,7 +32,9 @@ def inventory_and_supply(spark: SparkSession, warehouse: str) -> DataFrame:
     closings = sales.select("county_or_parish", month_key("close_date").alias("closed"))
     counts = union_by_name(summarize(table, table.columns, rows="count(*)") for table in (spans, closings))
     monthly = summarize(
-        counts.where("county_or_parish IS NOT NULL").withColumn("month", F.explode(months_from(*inputs.REPORTING_MONTHS))),
+        counts.where("county_or_parish IS NOT NULL").withColumn(
+            "month", F.explode(months_from(*inputs.REPORTING_MONTHS))
+        ),
         ["county_or_parish", "month"],
         active_listings="sum(IF(started <= month AND (is_open OR ended > month), rows, 0))",
         closed_sales="sum(IF(closed = month, rows, 0))",
@@ -47,9 +51,12 @@ def inventory_and_supply(spark: SparkSession, warehouse: str) -> DataFrame:
 def listing_cohort_conversion(spark: SparkSession, warehouse: str) -> DataFrame:
     """Of each county's new listings of a month, how many turn up in the sold export, and after how long."""
     placed = ["county_or_parish", "listing_contract_date"]
-    listings = drop_null_rows(current_versions(inputs.listings(spark, warehouse, *inputs.VERSION_COLUMNS, *placed)), placed)
+    listings = drop_null_rows(
+        current_versions(inputs.listings(spark, warehouse, *inputs.VERSION_COLUMNS, *placed)), placed
+    )
     sales = current_versions(inputs.sales(spark, warehouse, *inputs.VERSION_COLUMNS, "close_date"))
-    followed = listings.join(sales.selectExpr("listing_key", "close_date", "true AS is_sold"), "listing_key", "left").select(
+    closings = sales.selectExpr("listing_key", "close_date", "true AS is_sold")
+    followed = listings.join(closings, "listing_key", "left").select(
         "county_or_parish",
         month_label("listing_contract_date").alias("cohort_month"),
         "is_sold",
@@ -79,7 +86,9 @@ def time_to_contract_curve(spark: SparkSession, warehouse: str) -> DataFrame:
     )
     county = Window.partitionBy("county_or_parish")
     return (
-        summarize(listings, ["county_or_parish", "duration_days"], ended="count(*)", contracts="count(purchase_contract_date)")
+        summarize(
+            listings, ["county_or_parish", "duration_days"], ended="count(*)", contracts="count(purchase_contract_date)"
+        )
         .withColumn("at_risk", F.sum("ended").over(county.orderBy(F.desc("duration_days"))))
         .where("contracts > 0")
         .withColumn("unsold_share", F.product(F.expr("1 - contracts / at_risk")).over(county.orderBy("duration_days")))

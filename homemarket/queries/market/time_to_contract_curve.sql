@@ -7,7 +7,8 @@ steps AS (
     SELECT
         county_or_parish,
         duration_days,
-        (SELECT count(*) FROM kept k WHERE k.county_or_parish = s.county_or_parish AND k.duration_days >= s.duration_days) AS at_risk,
+        (SELECT count(*) FROM kept k WHERE k.county_or_parish = s.county_or_parish
+            AND k.duration_days >= s.duration_days) AS at_risk,
         count(*) AS contracts
     FROM kept s
     WHERE purchase_contract_date IS NOT NULL

@@ -22,7 +22,9 @@ def office_market_share(spark: SparkSession, warehouse: str) -> DataFrame:
     sales = inputs.priced_sales(spark, warehouse, "county_or_parish", "close_date", *OFFICES)
     offices = materialize(
         summarize(
-            drop_null_rows(sales.withColumn("close_year", F.expr("year(date(close_date))")), [*market, "list_office_name"]),
+            drop_null_rows(
+                sales.withColumn("close_year", F.expr("year(date(close_date))")), [*market, "list_office_name"]
+            ),
             [*market, "list_office_name"],
             closed_sales="count(*)",
             volume="sum(close_price)",
@@ -76,6 +78,12 @@ def office_communities(spark: SparkSession, warehouse: str) -> DataFrame:
         "weight",
         "source_community = target_community AS is_within",
     )
-    offices = materialize(summarize(ends, ["office_name", "label"], deals="sum(weight)", deals_within="sum(IF(is_within, weight, 0))"))
-    groups = summarize(offices, ["label"], community="min_by(office_name, struct(-deals, office_name))", community_size="count(*)")
-    return join_lookup(offices, groups, ["label"], "inner").select("office_name", "community", "community_size", "deals", "deals_within")
+    offices = materialize(
+        summarize(ends, ["office_name", "label"], deals="sum(weight)", deals_within="sum(IF(is_within, weight, 0))")
+    )
+    groups = summarize(
+        offices, ["label"], community="min_by(office_name, struct(-deals, office_name))", community_size="count(*)"
+    )
+    return join_lookup(offices, groups, ["label"], "inner").select(
+        "office_name", "community", "community_size", "deals", "deals_within"
+    )

@@ -19,14 +19,14 @@ REVIEW_SAMPLE_SIZE = 50
 
 
 def clean_and_flag_records(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Run the cleaning job, and return each residential row's parsed and filled values with its eleven quality flags."""
+    """Run the cleaning job, and return each residential row's parsed and filled values with its eleven flags."""
     cleaned = clean(spark, inputs.record_paths(warehouse), scratch_folder(spark, "cleaned")).datasets
     columns = ("row_id", *DATE_COLUMNS, "bedrooms_total", "bathrooms_total_integer", *DEFAULTS, *QUALITY_FLAGS)
     return stack({dataset: table.selectExpr(*columns) for dataset, table in cleaned.items()})
 
 
 def quality_flag_counts(spark: SparkSession, warehouse: str) -> DataFrame:
-    """How many residential rows have impossible numbers, dates out of order or implausible coordinates, flag by flag."""
+    """Per flag, the residential rows with impossible numbers, dates out of order or implausible coordinates."""
     return inputs.per_dataset(spark, lambda dataset: flag_counts(inputs.cleaned(spark, warehouse, dataset)))
 
 
@@ -42,7 +42,9 @@ def fill_and_parse_audit(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def missing_coordinates_by_status(spark: SparkSession, warehouse: str) -> DataFrame:
     """Missing and misplaced coordinates per listing status, to tell whether open listings just aren't geocoded yet."""
-    rows = inputs.per_dataset(spark, lambda dataset: inputs.typed(spark, warehouse, dataset, "mls_status", *inputs.COORDINATES))
+    rows = inputs.per_dataset(
+        spark, lambda dataset: inputs.typed(spark, warehouse, dataset, "mls_status", *inputs.COORDINATES)
+    )
     return summarize(
         flag_coordinates(rows),
         ["dataset", "mls_status"],
@@ -56,7 +58,8 @@ def missing_coordinates_by_status(spark: SparkSession, warehouse: str) -> DataFr
 def export_quality_trend(spark: SparkSession, warehouse: str) -> DataFrame:
     """Per monthly export, the rows that are flagged, that repeat another, that were exported before, or that are late.
 
-    Rows are compared by listing, export and a 128-bit fingerprint of all other columns, so that no wide row is shuffled.
+    Rows are compared by listing, export and a 128-bit fingerprint of all other columns, so that no wide row is
+    shuffled.
     """
     raw = inputs.per_dataset(spark, lambda dataset: inputs.residential(spark, warehouse, dataset))
     content = fingerprint(*(quoted(column) for column in raw.columns if column != "row_id"))
@@ -69,7 +72,9 @@ def export_quality_trend(spark: SparkSession, warehouse: str) -> DataFrame:
         "late_rows": "count_if(date(close_date) < trunc(date(exported_at), 'month'))",
     }
     distinct_rows = summarize(rows, [*listing_export, *content], **counts)
-    exports = summarize(distinct_rows, listing_export, distinct_rows="count(*)", **{name: f"sum({name})" for name in counts})
+    exports = summarize(
+        distinct_rows, listing_export, distinct_rows="count(*)", **{name: f"sum({name})" for name in counts}
+    )
     is_reexport = "listing_key IS NOT NULL AND exported_at > min(exported_at) OVER (PARTITION BY dataset, listing_key)"
     return summarize(
         exports.withColumns({"is_reexport": F.expr(is_reexport), "export_month": month_label("exported_at")}),
@@ -84,7 +89,9 @@ def export_quality_trend(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def review_sample_by_flag(spark: SparkSession, warehouse: str) -> DataFrame:
     """A repeatable random sample of fifty flagged rows per dataset and kind of problem, to be checked by hand."""
-    rows = with_checks(clean_records(inputs.per_dataset(spark, lambda dataset: inputs.residential(spark, warehouse, dataset))))
+    rows = with_checks(
+        clean_records(inputs.per_dataset(spark, lambda dataset: inputs.residential(spark, warehouse, dataset)))
+    )
     failed = ", ".join(f"IF({check}, '{check}', NULL)" for check in CHECKS)
     flagged = rows.selectExpr("dataset", "row_id", f"explode(array({failed})) AS flag").where("flag IS NOT NULL")
     sample = stratified_sample(materialize_if_large(flagged), ["dataset", "flag"], "row_id", REVIEW_SAMPLE_SIZE)

@@ -19,8 +19,10 @@ def approx_numeric_profile(spark: SparkSession, warehouse: str) -> DataFrame:
 
 
 def property_type_counts(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Property types and subtypes of all rows, to show the residential share and the spellings that the filter loses."""
-    return inputs.per_dataset(spark, lambda dataset: value_counts(inputs.records(spark, warehouse, dataset), CATEGORY_FIELDS))
+    """Property types and subtypes of all rows, to show the residential share and stray spellings."""
+    return inputs.per_dataset(
+        spark, lambda dataset: value_counts(inputs.records(spark, warehouse, dataset), CATEGORY_FIELDS)
+    )
 
 
 def missing_value_report(spark: SparkSession, warehouse: str) -> DataFrame:

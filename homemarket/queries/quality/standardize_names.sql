@@ -1,7 +1,8 @@
 WITH used AS (
     SELECT name_kind, raw_name, count(*) AS uses
     FROM (
-        SELECT unnest(['city', 'office', 'office']) AS name_kind, unnest([city, list_office_name, buyer_office_name]) AS raw_name
+        SELECT unnest(['city', 'office', 'office']) AS name_kind,
+            unnest([city, list_office_name, buyer_office_name]) AS raw_name
         FROM {all_records}
     )
     WHERE raw_name IS NOT NULL
@@ -11,7 +12,8 @@ repaired AS (
     SELECT
         *,
         CASE WHEN regexp_full_match(raw_name, '[\x00-\xFF]+')
-            THEN try(decode(unhex(array_to_string([printf('%02x', unicode(c)) FOR c IN string_split(raw_name, '')], ''))))
+            THEN try(decode(unhex(array_to_string([printf('%02x', unicode(c)) FOR c IN string_split(raw_name, '')],
+                ''))))
         END AS reread,
         regexp_replace(trim(coalesce(reread, raw_name), ' '), ' +', ' ', 'g') AS spelling
     FROM used

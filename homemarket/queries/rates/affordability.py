@@ -13,14 +13,16 @@ LONGEST_LAG_MONTHS = 3
 
 
 def mortgage_payment_by_city(spark: SparkSession, warehouse: str) -> DataFrame:
-    """The median monthly payment on homes sold, per city and month, for an 80 percent, 30-year loan at that month's rate.
+    """The median payment on homes sold, per city and month, for an 80 percent, 30-year loan at that month's rate.
 
     A payment is proportional to the price, so the median payment is the payment on the median price.
     """
     city = ["county_or_parish", "city"]
     sales = drop_null_rows(inputs.priced_sales(spark, warehouse, *city, "close_date"), [*city, "close_date"])
     months = summarize(
-        sales.withColumn("month", month_key("close_date")), [*city, "month"], closed_sales="count(*)", price=median("close_price")
+        sales.withColumn(
+            "month", month_key("close_date")
+        ), [*city, "month"], closed_sales="count(*)", price=median("close_price")
     )
     return join_monthly_rate(months, inputs.monthly_rates(spark, warehouse), "month").select(
         *city,
@@ -41,7 +43,9 @@ def rate_sensitivity_by_county(spark: SparkSession, warehouse: str) -> DataFrame
     )
     months = summarize(sales, ["county_or_parish", "month"], sales="count(*)", price=median("close_price"))
     lagged = (
-        summarize(months, ["county_or_parish"], by_month="map_from_entries(collect_list(struct(month, struct(sales, price))))")
+        summarize(
+            months, ["county_or_parish"], by_month="map_from_entries(collect_list(struct(month, struct(sales, price))))"
+        )
         .withColumn("month", F.explode(calendar))
         .selectExpr(
             "county_or_parish",

@@ -19,7 +19,9 @@ def enrich_with_mortgage_rates(spark: SparkSession, warehouse: str) -> DataFrame
     """Run the enrichment job, and return the month and mean rate of every residential listing and sale."""
     rate_file, output = restore_rate_file(spark, warehouse), scratch_folder(spark, "enriched")
     enriched = enrich_rates(spark, inputs.record_paths(warehouse), rate_file, output).datasets
-    return stack({dataset: table.select("row_id", "year_month", "rate_30yr_fixed") for dataset, table in enriched.items()})
+    return stack(
+        {dataset: table.select("row_id", "year_month", "rate_30yr_fixed") for dataset, table in enriched.items()}
+    )
 
 
 def monthly_mortgage_rates(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -45,7 +47,9 @@ def earliest_and_latest_sales(spark: SparkSession, warehouse: str) -> DataFrame:
     """The ten earliest and ten latest sales with their rate. Mistyped years and missing rates show here first."""
     dated = inputs.sales(spark, warehouse, "close_date", "row_id", "close_price").where("close_date IS NOT NULL")
     order = ["close_date", "row_id"]
-    ends = stack({"first": first_rows(dated, PREVIEW_ROWS, order), "last": last_rows(dated, PREVIEW_ROWS, order)}, "side")
+    ends = stack(
+        {"first": first_rows(dated, PREVIEW_ROWS, order), "last": last_rows(dated, PREVIEW_ROWS, order)}, "side"
+    )
     place = """bigint(IF(
         side = 'first',
         row_number() OVER (PARTITION BY side ORDER BY close_date, row_id),

@@ -7,7 +7,8 @@ WITH months AS (
 calendar AS (
     SELECT *, unnest([0, 1, 2, 3]) AS lag_months
     FROM (
-        SELECT county_or_parish, unnest(generate_series(DATE '2024-01-01', DATE '2026-06-01', INTERVAL 1 MONTH)) AS month
+        SELECT county_or_parish, unnest(generate_series(DATE '2024-01-01', DATE '2026-06-01', INTERVAL 1 MONTH))
+            AS month
         FROM (SELECT DISTINCT county_or_parish FROM months)
     )
 ),

@@ -75,10 +75,14 @@ def stage_row_counts(spark: SparkSession, warehouse: str) -> DataFrame:
     """The rows gained and lost at each stage, from the stacked exports to the sales without outliers."""
 
     def counts(table: DataFrame, **conditions: str) -> DataFrame:
-        return summarize_each(table, "stage", {name: {"row_count": f"count_if({test})"} for name, test in conditions.items()})
+        return summarize_each(
+            table, "stage", {name: {"row_count": f"count_if({test})"} for name, test in conditions.items()}
+        )
 
     def combined(dataset: str) -> DataFrame:
-        return counts(inputs.records(spark, warehouse, dataset), combined="true", residential=f"property_type = '{RESIDENTIAL}'")
+        return counts(
+            inputs.records(spark, warehouse, dataset), combined="true", residential=f"property_type = '{RESIDENTIAL}'"
+        )
 
     sales = flag_invalid_values(inputs.sales(spark, warehouse, "close_price", "days_on_market"))
     multiplied, _ = _flagged_with_districts(spark, warehouse)

@@ -1,4 +1,4 @@
-"""Each query feeds the warehouse's history to a streaming job in several deliveries, and returns what the job stored."""
+"""Each query feeds the warehouse's history to a streaming job in several deliveries, and returns what it stored."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,7 +34,9 @@ def stream_export_files(spark: SparkSession, warehouse: str) -> DataFrame:
     for delivery in range(DELIVERIES):
         staged.deliver(folder.path, [name for i, name in enumerate(names) if i * DELIVERIES // len(names) == delivery])
         finish(watcher.start())
-    return select_or_null(watcher.store.read(), ["dataset", "file_name", "listing_key", "city", "close_price", "latitude"])
+    return select_or_null(
+        watcher.store.read(), ["dataset", "file_name", "listing_key", "city", "close_price", "latitude"]
+    )
 
 
 def stream_clean_and_enrich_sales(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -42,13 +44,17 @@ def stream_clean_and_enrich_sales(spark: SparkSession, warehouse: str) -> DataFr
     job, sales = SaleEnricher(spark, scratch_folder(spark, "sale-enricher")), inputs.records(spark, warehouse, SOLD)
     rates, grid = checkpoint(inputs.monthly_rates(spark, warehouse)), inputs.district_grid(spark, warehouse)
     replay(lambda stream: job.start(stream, rates, grid), sales)
-    return with_checks(job.sales()).select("row_id", *CHECKS, "yr_mo", "price_per_sq_ft", "rate_30yr_fixed", "school_district")
+    return with_checks(job.sales()).select(
+        "row_id", *CHECKS, "yr_mo", "price_per_sq_ft", "rate_30yr_fixed", "school_district"
+    )
 
 
 def stream_market_summary(spark: SparkSession, warehouse: str) -> DataFrame:
     """The dashboard table as kept up to date from streams of listings and sales."""
     job = LiveMarketSummary(spark, scratch_folder(spark, "live-market"))
-    replay(job.start, _exports(spark, warehouse, LISTING, *LISTING_INPUTS), _exports(spark, warehouse, SOLD, *SALE_INPUTS))
+    replay(
+        job.start, _exports(spark, warehouse, LISTING, *LISTING_INPUTS), _exports(spark, warehouse, SOLD, *SALE_INPUTS)
+    )
     return job.summary()
 
 

@@ -3,6 +3,7 @@
 Records never go through this module; it lists folders, peeks at header lines and keeps run reports.
 """
 
+import hashlib
 import json
 import uuid
 from dataclasses import dataclass
@@ -55,10 +56,10 @@ class Location:
         return self.is_folder() and len(system.globStatus(path)) > 0
 
     def version(self) -> str:
-        """Size and modification time, which tell whether an input has changed since an earlier run."""
+        """A digest of the name, size and modification time of a file, or of a folder's files, that shows changes."""
         system, path = self.resolve()
-        status = system.getFileStatus(path)
-        return f"{status.getLen()}@{status.getModificationTime()}"
+        files = [(own.getPath().getName(), own.getLen(), own.getModificationTime()) for own in system.listStatus(path)]
+        return hashlib.sha256(repr(sorted(files)).encode()).hexdigest()
 
     def move_to(self, target: "Location") -> None:
         """Rename to a path that does not exist yet."""

@@ -1,7 +1,7 @@
 """Structured Streaming jobs over exports as they arrive.
 
-Every job is a class with ``start``, which takes the input streams and returns the running queries, and methods that read
-what it has stored. Progress is saved under the job's own folder, so a job that is stopped and started again loses and
-doubles nothing. By default a job processes what has arrived and then ends, which suits a scheduler; pass
+Every job is a class with ``start``, which takes the input streams and returns the running queries, and methods that
+read what it has stored. Progress is saved under the job's own folder, so a job that is stopped and started again loses
+and doubles nothing. By default a job processes what has arrived and then ends, which suits a scheduler; pass
 ``every="10 minutes"`` to keep it running.
 """

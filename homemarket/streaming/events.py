@@ -29,7 +29,8 @@ class FirstReports(StreamingJob):
     repeats before the shuffle. A key is new if the first batch that held it is the current one.
     """
 
-    _SCHEMA = "row_id bigint, listing_key bigint, exported_at timestamp_ntz, close_date timestamp_ntz, close_price double"
+    _SCHEMA = """row_id bigint, listing_key bigint, exported_at timestamp_ntz,
+        close_date timestamp_ntz, close_price double"""
 
     @property
     def _table(self) -> BatchTable:
@@ -83,10 +84,14 @@ class PriceChangeAlerts(StreamingJob):
             prices = remembered.read().unionByName(prices)
         in_time = "OVER (PARTITION BY listing_key ORDER BY exported_at)"
         history = materialize(
-            prices.selectExpr("*", f"lag(list_price) {in_time} AS previous_price", f"lead(list_price) {in_time} AS next_price")
+            prices.selectExpr(
+                "*", f"lag(list_price) {in_time} AS previous_price", f"lead(list_price) {in_time} AS next_price"
+            )
             .withColumn("change_no", F.expr(f"sum(change_no + int((list_price != previous_price) IS TRUE)) {in_time}"))
         )
-        alerts = history.where("list_price != previous_price").withColumn("price_change", F.expr("list_price - previous_price"))
+        alerts = history.where("list_price != previous_price").withColumn(
+            "price_change", F.expr("list_price - previous_price")
+        )
         self._table.append(alerts.drop("next_price"), batch_id)
         latest = history.where("next_price IS NULL").select(*prices.columns)
         remembered.replace(latest, notes={"batch_id": batch_id})
@@ -100,8 +105,8 @@ class ListingSaleMatches(StreamingJob):
     """Matches each export of an open listing to the sales of it that are exported within ``within_days``.
 
     Watermarks let Spark forget rows that can no longer match. Adaptive execution does not split skewed stream joins, so
-    each key is spread over a ``spread`` by ``spread`` square of join keys: listings pick a row of it and sales a column,
-    and every pair meets exactly once.
+    each key is spread over a ``spread`` by ``spread`` square of join keys: listings pick a row of it and sales a
+    column, and every pair meets exactly once.
     """
 
     within_days: int = 180
@@ -110,8 +115,12 @@ class ListingSaleMatches(StreamingJob):
     def start(self, listings: DataFrame, sales: DataFrame) -> list[StreamingQuery]:
         asked = self._side(listings.where("mls_status IN ('Active', 'Pending')"), "list_price", "listing", "sold")
         paid = self._side(sales, "close_price", "sold", "listing")
-        # The gap is given in hours, since adding days to an instant would follow the session's daylight saving time.
-        in_time = f"sold_time >= listing_time AND sold_time <= listing_time + INTERVAL {24 * self.within_days} HOURS"
+        # Days added to an instant follow the session's daylight saving time. So the instants, with a day to spare,
+        # only tell Spark what it may forget, and the zoneless times decide what matches.
+        in_time = (
+            f"sold_time >= listing_time AND sold_time <= listing_time + INTERVAL {self.within_days + 1} DAYS"
+            f" AND sold_exported_at <= listing_exported_at + INTERVAL {self.within_days} DAYS"
+        )
         same_key = [asked[key] == paid[key] for key in ("listing_key", "listing_salt", "sold_salt")]
         matches = asked.join(paid, [*same_key, F.expr(in_time)]).select(
             "listing_row_id",

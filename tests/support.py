@@ -1,47 +1,128 @@
 """Helpers shared by the tests."""
 
 import math
+from collections.abc import Iterable
+from datetime import datetime
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 
-from homemarket.sources.warehouse import TABLE_SCHEMAS, table_path
+from homemarket.functions import quoted
+from homemarket.queries.definitions import expand
+from homemarket.session import literal_table
+from homemarket.sources.warehouse import RECORD_SCHEMA, TABLE_SCHEMAS, table_path
 
-# A mean of ratios depends on the order of summation, so at a tie its last shown decimal may go either way.
+_ARROW_TYPES = {
+    "bigint": pa.int64(),
+    "double": pa.float64(),
+    "string": pa.string(),
+    "binary": pa.binary(),
+    "date": pa.date32(),
+    "timestamp_ntz": pa.timestamp("us"),
+}
+
+# These depend on the order of floating-point steps, so at a tie their last shown decimal may go either way.
 _LAST_DECIMAL = {"avg_close_to_original_list_ratio": 1e-4} | dict.fromkeys(("p25", "p50", "p75", "p90", "p95"), 1e-2)
 
+# A made-up sale with nothing wrong in it.
+ORDINARY_SALE = {
+    "exported_at": datetime(2025, 3, 31, 23, 30),
+    "mls_status": "Closed",
+    "property_type": "Residential",
+    "property_sub_type": "Condominium",
+    "city": "Alder",
+    "county_or_parish": "North",
+    "postal_code": "90001",
+    "listing_contract_date": "2025-01-10",
+    "purchase_contract_date": "2025-02-01",
+    "close_date": "2025-03-05",
+    "original_list_price": 500_000.0,
+    "list_price": 500_000.0,
+    "close_price": 500_000.0,
+    "living_area": 1000.0,
+    "days_on_market": 22.0,
+    "latitude": 34.0,
+    "longitude": -118.0,
+}
+
+
+def _arrow_schema(ddl: str) -> pa.Schema:
+    return pa.schema((name, _ARROW_TYPES[kind]) for name, kind in map(str.split, ddl.split(",")))
+
+
+def as_records(changes: Iterable[dict]) -> list[dict]:
+    """Ordinary sales with row ids and listing keys from 1, each with some values changed."""
+    return [{"row_id": n, "listing_key": n, **ORDINARY_SALE, **changed} for n, changed in enumerate(changes, start=1)]
+
+
+def record_table(spark: SparkSession, *changes: dict) -> DataFrame:
+    names = _arrow_schema(RECORD_SCHEMA).names
+    return literal_table(spark, [[record.get(name) for name in names] for record in as_records(changes)], RECORD_SCHEMA)
+
+
+def write_table(path: Path, table: str, records: list[dict]) -> None:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.Table.from_pylist(records, _arrow_schema(TABLE_SCHEMAS[table])), path)
+
+
+def write_warehouse(folder: Path, **tables: list[dict]) -> str:
+    """A warehouse with these rows. Tables that are not given are empty."""
+    for table in TABLE_SCHEMAS:
+        write_table(Path(table_path(str(folder), table)), table, tables.get(table, []))
+    return str(folder)
+
+
+def write_files(folder: Path, files: dict[str, str], encoding: str = "latin-1") -> str:
+    for name, text in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(text.encode(encoding))
+    return str(folder)
+
 
 def rows(table: DataFrame, *columns: str) -> list[tuple]:
     """The table's rows as plain tuples in a fixed order, nulls first."""
-    return _ordered(tuple(row) for row in (table.select(*columns) if columns else table).collect())
+    return ordered(tuple(row) for row in (table.select(*map(quoted, columns)) if columns else table).collect())
 
 
-def _ordered(tuples) -> list[tuple]:
+def ordered(tuples: Iterable[tuple]) -> list[tuple]:
     def key(row: tuple) -> list:
         return [(value is not None, float(f"{value:.9g}") if isinstance(value, float) else value) for value in row]
 
     return sorted(tuples, key=key)
 
 
-def connect(warehouse: str | Path) -> duckdb.DuckDBPyConnection:
+def plan_of(table: DataFrame) -> str:
+    return table._jdf.queryExecution().executedPlan().toString()
+
+
+def connect(warehouse: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB session with the warehouse's tables as views."""
     connection = duckdb.connect()
     for table in TABLE_SCHEMAS:
-        path = Path(table_path(str(warehouse), table))
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+        connection.read_parquet(table_path(warehouse, table)).create_view(table)
     return connection
 
 
-def assert_matches_sql(result: DataFrame, statement: str, warehouse: str | Path) -> None:
+def sql_frame(statement: str, warehouse: str) -> pd.DataFrame:
+    with connect(warehouse) as connection:
+        return connection.sql(expand(statement)).df()
+
+
+def assert_matches_sql(result: DataFrame, statement: str, warehouse: str) -> None:
     """The result has the statement's columns and rows, in any order, with floats equal to nine digits."""
-    expected = connect(warehouse).sql(statement)
-    assert sorted(result.columns) == sorted(expected.columns)
-    found, wanted = rows(result, *expected.columns), _ordered(expected.fetchall())
+    with connect(warehouse) as connection:
+        expected = connection.sql(statement)
+        columns, wanted = expected.columns, ordered(expected.fetchall())
+    assert sorted(result.columns) == sorted(columns)
+    found = rows(result, *columns)
     assert len(found) == len(wanted), f"some rows on one side only: {list(set(found) ^ set(wanted))[:5]}"
     ties = 0
     for found_row, wanted_row in zip(found, wanted):
-        for column, a, b in zip(result.columns, found_row, wanted_row):
+        for column, a, b in zip(columns, found_row, wanted_row):
             assert type(a) is type(b), f"{column} differs in type: {found_row} != {wanted_row}"
             if a == b or isinstance(a, float) and math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9):
                 continue
