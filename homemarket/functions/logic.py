@@ -27,7 +27,15 @@ def text_literal(text: str) -> str:
 
 def is_true(condition: Expression) -> Column:
     """The condition with "unknown" read as false, so that negating it keeps rows with missing values."""
-    return F.coalesce(as_column(condition), F.lit(False))
+    return F.equal_null(as_column(condition), F.lit(True))
+
+
+def only_if(condition: Column, value: Column) -> Column:
+    """The value where the condition is true, else null.
+
+    This generates less code than ``when``. That matters on wide tables, since the JVM won't compile a huge method.
+    """
+    return F.call_function("if", condition, value, F.lit(None))
 
 
 def any_of(conditions: Iterable[Expression]) -> Column:

@@ -5,13 +5,13 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from homemarket.functions.logic import Expression, as_column
+from homemarket.functions.logic import Expression, as_column, only_if
 
 
 def finite(number: Expression) -> Column:
     """The number, or null if it is NaN or infinite. Spark orders NaN above infinity, so one test covers both."""
     number = as_column(number)
-    return F.when(F.abs(number) < math.inf, number)
+    return only_if(F.abs(number) < math.inf, number)
 
 
 def safe_divide(dividend: Expression, divisor: Expression) -> Column:
@@ -22,7 +22,7 @@ def safe_divide(dividend: Expression, divisor: Expression) -> Column:
 def positive_ratio(dividend: Expression, divisor: Expression) -> Column:
     """The quotient if the divisor is above zero, else null."""
     divisor = as_column(divisor)
-    return F.when(divisor > 0, safe_divide(dividend, divisor))
+    return only_if(divisor > 0, safe_divide(dividend, divisor))
 
 
 def round_half_even(number: Expression, digits: int = 0) -> Column:

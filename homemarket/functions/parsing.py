@@ -5,9 +5,8 @@ A pattern therefore decides what is readable, and the cast only converts.
 """
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-from homemarket.functions.logic import Expression, as_column
+from homemarket.functions.logic import Expression, as_column, only_if
 from homemarket.functions.numeric import finite
 
 # Years outside this range are typing errors or placeholders, and don't fit the timestamps of most analysis tools.
@@ -23,10 +22,10 @@ def parse_timestamp(text: Expression) -> Column:
     """``YYYY-MM-DD`` with an optional ``HH:MM:SS`` as a timestamp without zone; null for anything else."""
     text = as_column(text)
     readable = text.between(str(FIRST_YEAR), str(LAST_YEAR + 1)) & text.rlike(TIMESTAMP_PATTERN)
-    return F.when(readable, text.try_cast("timestamp_ntz"))
+    return only_if(readable, text.try_cast("timestamp_ntz"))
 
 
 def parse_number(text: Expression) -> Column:
     """A decimal with optional sign, point, exponent and outer spaces as a finite double; null for anything else."""
     text = as_column(text)
-    return F.when(text.rlike(NUMBER_PATTERN), finite(text.try_cast("double")))
+    return only_if(text.rlike(NUMBER_PATTERN), finite(text.try_cast("double")))

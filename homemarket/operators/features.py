@@ -56,8 +56,8 @@ def flag_negative_durations(sales: DataFrame) -> DataFrame:
 
 def sale_features(sales: DataFrame, grid: DistrictGrid | None, on_overlap: OnOverlap = "all") -> DataFrame:
     """Typed sales with their metrics, duration flags and, given a grid, their school districts."""
-    features = flag_negative_durations(core_metrics(sales))
-    return features if grid is None else join_within(features, grid, on_overlap)
+    located = sales if grid is None else join_within(sales, grid, on_overlap)
+    return flag_negative_durations(core_metrics(located))
 
 
 def segment_summary(

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from homemarket.functions import quoted, round_half_even
+from homemarket.functions import quoted, round_half_even, text_literal
 from homemarket.operators.aggregation import Quantile, summarize_each
 from homemarket.operators.cleaning import parse_numbers
 from homemarket.operators.tables import select_present, stack
@@ -53,15 +53,17 @@ def value_counts(table: DataFrame, fields: Sequence[str]) -> DataFrame:
 def missing_report(table: DataFrame, threshold: float = HIGH_MISSING_PERCENT) -> DataFrame:
     """The columns with missing values (null, NaN or infinite), ranked by their percentage, highest first."""
 
-    def missing(column: str, kind: str) -> str:
+    def with_value(column: str, kind: str) -> str:
         value = quoted(column)
-        has_value = f"count_if(abs({value}) < double('inf'))" if kind in ("double", "float") else f"count({value})"
-        return f"count(*) - {has_value}"
+        return f"count_if(abs({value}) < double('inf'))" if kind in ("double", "float") else f"count({value})"
 
-    counts = {column: {"missing_count": missing(column, kind), "rows": "count(*)"} for column, kind in table.dtypes}
+    counts = ", ".join(f"{text_literal(column)}, {with_value(column, kind)}" for column, kind in table.dtypes)
+    # There is one row per column from here on, so they can be ranked in one array.
     ranked = "sort_array(collect_list(struct(-missing_pct, column_name, missing_count, missing_pct)))"
     return (
-        summarize_each(table, "column_name", counts)
+        table.selectExpr("count(*) AS rows", f"map({counts}) AS counts")
+        .selectExpr("rows", "explode(counts) AS (column_name, value_count)")
+        .withColumn("missing_count", F.expr("rows - value_count"))
         .where("missing_count > 0")
         .withColumn("missing_pct", round_half_even("missing_count / rows * 100", 2))
         .agg(F.expr(f"{ranked} AS columns"))

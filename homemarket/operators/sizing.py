@@ -9,20 +9,38 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringTy
 
 from homemarket.functions import quoted
 from homemarket.settings import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS, SMALL_INPUT_BYTES
+from homemarket.sources.files import Location
 from homemarket.sources.scratch import checkpoint, materialize
 
-# A key outside the this many largest holds under a ten-thousandth of the rows, so it needs no salt.
+_WORD = 8
+
+# Any key beyond the ten thousand largest holds less than a ten-thousandth of the rows, and needs no salt.
 _MOST_SALTED_KEYS = 10_000
 _MOST_SALTS_PER_KEY = 4096
 
+# Beyond this many files, a job is quicker than reading their footers one by one.
+_MOST_FOOTERS = 40
+
 
 def reads_little(table: DataFrame) -> bool:
-    """Whether every input of the table is small, by the size statistics that Spark plans its own joins with."""
+    """Whether every input of the table is known to be small, without running a job.
+
+    Bytes come from the statistics that Spark plans its own joins with. A small Parquet file can hold any number of
+    alike rows, so its footer is consulted too.
+    """
     if table.isStreaming:
         return False
-    limit = SMALL_INPUT_BYTES.of(table.sparkSession)
-    inputs = table._jdf.queryExecution().analyzed().collectLeaves()
-    return all(inputs.apply(i).computeStats().sizeInBytes() <= limit for i in range(inputs.size()))
+    spark = table.sparkSession
+    leaves = table._jdf.queryExecution().analyzed().collectLeaves()
+    inputs = [leaves.apply(number) for number in range(leaves.size())]
+    if max(leaf.computeStats().sizeInBytes() for leaf in inputs) > SMALL_INPUT_BYTES.of(spark):
+        return False
+    listings = {tuple(leaf.relation().inputFiles()) for leaf in inputs if " parquet" in leaf.simpleString(0)}
+    return all(
+        len(files) <= _MOST_FOOTERS
+        and sum(Location.from_uri(spark, file).parquet_row_count() for file in files) <= MAX_GROUP_ROWS.of(spark)
+        for files in listings
+    )
 
 
 def materialize_if_large(table: DataFrame) -> DataFrame:
@@ -49,25 +67,29 @@ class Measured:
 
 def measure(table: DataFrame) -> Measured:
     stored = checkpoint(table)
-    row_bytes = " + ".join(_bytes_of(quoted(field.name), field.dataType) for field in stored.schema)
+    row_bytes = " + ".join(str(_bytes_of(quoted(field.name), field.dataType)) for field in stored.schema)
     ((row_count, byte_count),) = stored.selectExpr("count(*)", f"coalesce(sum({row_bytes}), 0)").collect()
     return Measured(stored, row_count, byte_count)
 
 
-def _bytes_of(value: str, kind: DataType, depth: int = 0) -> str:
-    """SQL for about how much memory a value takes: a word for itself, plus its contents."""
+def _bytes_of(value: str, kind: DataType, depth: int = 0) -> int | str:
+    """About how much memory a value takes: a word, plus its contents. A number if the type says it, otherwise SQL."""
     if isinstance(kind, StringType | BinaryType):
         contents = f"octet_length({value})"
-    elif isinstance(kind, StructType):
-        contents = " + ".join(_bytes_of(f"{value}.{quoted(field.name)}", field.dataType, depth) for field in kind)
-    elif isinstance(kind, ArrayType):
-        item_bytes = _bytes_of(f"item{depth}", kind.elementType, depth + 1)
-        contents = f"aggregate({value}, 0L, (sum{depth}, item{depth}) -> sum{depth} + {item_bytes})"
     elif isinstance(kind, MapType):
         contents = f"octet_length(to_json({value}))"
+    elif isinstance(kind, StructType):
+        fields = [_bytes_of(f"{value}.{quoted(field.name)}", field.dataType, depth) for field in kind]
+        if all(isinstance(size, int) for size in fields):
+            return _WORD + sum(fields)
+        contents = " + ".join(map(str, fields))
+    elif isinstance(kind, ArrayType):
+        item = _bytes_of(f"item{depth}", kind.elementType, depth + 1)
+        summed = f"aggregate({value}, 0L, (sum{depth}, item{depth}) -> sum{depth} + {item})"
+        contents = f"{item}L * array_size({value})" if isinstance(item, int) else summed
     else:
-        return "8L"
-    return f"8L + coalesce({contents}, 0L)"
+        return _WORD
+    return f"{_WORD} + coalesce({contents}, 0L)"
 
 
 def crowded_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

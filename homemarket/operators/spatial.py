@@ -18,32 +18,40 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from homemarket.functions import finite
 from homemarket.operators.sizing import Measured, join_lookup, measure
 from homemarket.schema import require_columns
 
 OnOverlap = Literal["all", "first"]
 
+IS_LOCATED = "abs(longitude) < double('inf') AND abs(latitude) < double('inf')"
+
+_CELL_OF = {"_cell_x": "longitude", "_cell_y": "latitude"}
+_RING = ("district_id", "district_name", "polygon", "ring")
+
 # Positive if the point is west of the edge, which runs from its southern end (x1, y1) to its northern end (x2, y2).
-_SIDE = "((edge.x2 - edge.x1) * (point.y - edge.y1) - (edge.y2 - edge.y1) * (point.x - edge.x1))"
+_SIDE = "((edge.x2 - edge.x1) * (latitude - edge.y1) - (edge.y2 - edge.y1) * (longitude - edge.x1))"
 
-# NaN stands for "on the border", and spreads through the sums below.
+# NaN stands for "on the border", and spreads through the sum of crossings.
 _CROSSINGS = f"""
     CASE
-        WHEN point.y > edge.y2 THEN 0D
-        WHEN point.y < edge.y1 THEN edge.lower_is_east + edge.upper_is_east
-        WHEN {_SIDE} = 0 AND point.x >= least(edge.x1, edge.x2) AND point.x <= greatest(edge.x1, edge.x2)
+        WHEN latitude > edge.y2 THEN 0D
+        WHEN latitude < edge.y1 THEN edge.lower_is_east + edge.upper_is_east
+        WHEN {_SIDE} = 0 AND longitude >= least(edge.x1, edge.x2) AND longitude <= greatest(edge.x1, edge.x2)
             THEN double('NaN')
-        WHEN point.y < edge.y2 THEN int({_SIDE} > 0) + edge.upper_is_east
+        WHEN latitude < edge.y2 THEN int({_SIDE} > 0) + edge.upper_is_east
         ELSE 0D
     END"""
 _IN_RING = f"aggregate(ring.edges, double(ring.beyond), (crossed, edge) -> crossed + {_CROSSINGS}) % 2"
-_IN_POLYGON = f"aggregate(rings, 0D, (depth, ring) -> depth + IF(ring.is_hole, -1, 1) * ({_IN_RING}))"
-_CONTAINING = f"""
-    transform(
-        filter(_areas, area -> array_max(transform(area.polygons, rings -> {_IN_POLYGON})) = 1),
-        area -> area.district
+_RINGS_MET = f"""
+    filter(
+        transform(_rings, ring -> struct(ring.district, ring.polygon, ring.is_hole, {_IN_RING} AS inside)),
+        ring -> ring.inside != 0
     )"""
+_CONTAINING = """
+    array_distinct(filter(_met, ring -> NOT exists(_met, other ->
+        other.district.district_id = ring.district.district_id
+        AND (isnan(other.inside) OR other.is_hole AND other.polygon = ring.polygon)
+    )).district)"""
 
 _ALONG_EDGE = """
     least(greatest(try_divide(
@@ -64,9 +72,7 @@ def _cell(degrees: str, cells_per_degree: int) -> str:
 
 def make_points(table: DataFrame) -> DataFrame:
     """Add ``point``, a struct of x (longitude) and y (latitude) that is null unless both are finite."""
-    require_columns(table, ["latitude", "longitude"], "locating records")
-    x, y = finite("longitude"), finite("latitude")
-    return table.withColumn("point", F.when(F.isnotnull(x) & F.isnotnull(y), F.struct(x.alias("x"), y.alias("y"))))
+    return table.withColumn("point", F.expr(f"IF({IS_LOCATED}, struct(longitude AS x, latitude AS y), NULL)"))
 
 
 @dataclass(frozen=True)
@@ -77,7 +83,7 @@ class DistrictGrid:
     cells_per_degree: int
 
     @classmethod
-    def build(cls, layer: DataFrame, cells_per_degree: int = 32) -> "DistrictGrid":
+    def build(cls, layer: DataFrame, cells_per_degree: int = 16) -> "DistrictGrid":
         """``layer`` has a unique ``district_id``, a ``district_name`` and ``polygons`` in degrees.
 
         A finer grid is larger and leaves fewer edges to test per point. The matches are the same.
@@ -90,11 +96,13 @@ class DistrictGrid:
         A point on an edge or vertex, or in a hole, is not contained. The entries have ``district_id`` and
         ``district_name``, and sort by name with unnamed districts last.
         """
-        cell = {f"_cell_{axis}": F.expr(_cell(f"point.{axis}", self.cells_per_degree)) for axis in "xy"}
+        require_columns(table, ["latitude", "longitude"], "locating records")
+        cell = {key: F.expr(_cell(degrees, self.cells_per_degree)) for key, degrees in _CELL_OF.items()}
         return (
-            join_lookup(make_points(table).withColumns(cell), self.cells, list(cell))
-            .withColumn("districts", F.expr(f"IF(point IS NULL OR _areas IS NULL, array(), {_CONTAINING})"))
-            .drop("point", "_areas", *cell)
+            join_lookup(table.withColumns(cell), self.cells, list(cell))
+            .withColumn("_met", F.expr(f"IF({IS_LOCATED} AND _rings IS NOT NULL, {_RINGS_MET}, array())"))
+            .withColumn("districts", F.expr(_CONTAINING))
+            .drop("_rings", "_met", *cell)
         )
 
     def nearest(self, points: DataFrame, within_degrees: float) -> DataFrame:
@@ -107,15 +115,14 @@ class DistrictGrid:
         for axis in "xy":
             first, last = (_cell(f"point.{axis} {sign} {reach!r}D", self.cells_per_degree) for sign in "-+")
             probes = probes.selectExpr("*", f"explode(sequence({first}, {last})) AS _cell_{axis}")
-        edges = "flatten(flatten(area.polygons).edges)"
         return (
-            join_lookup(probes, self.cells, ["_cell_x", "_cell_y"], "inner")
-            .selectExpr("point", "explode(_areas) AS area")
-            .where(f"size({edges}) > 0")
+            join_lookup(probes, self.cells, list(_CELL_OF), "inner")
+            .selectExpr("point", "inline(_rings)")
+            .where("size(edges) > 0")
             .selectExpr(
                 "point",
-                f"round(array_min(transform({edges}, edge -> {_EDGE_DISTANCE})), 9) AS distance_degrees",
-                "area.district.*",
+                f"round(array_min(transform(edges, edge -> {_EDGE_DISTANCE})), 9) AS distance_degrees",
+                "district.*",
             )
             .groupBy("point")
             .agg(F.expr("min(struct(distance_degrees, district_id, district_name)) AS closest"))
@@ -126,58 +133,51 @@ class DistrictGrid:
 
 def _edges_by_cell(layer: DataFrame, cells_per_degree: int) -> DataFrame:
     """One row per edge and cell of its bounding box. A ring that isn't closed gets its closing edge."""
-
-    def cell(degrees: str) -> str:
-        return _cell(degrees, cells_per_degree)
-
+    following = "slice(concat(vertices, vertices), 2, size(vertices))"
     return (
-        layer.selectExpr(
-            "struct(district_name IS NULL AS is_unnamed, district_name, district_id) AS district",
-            "posexplode_outer(polygons) AS (polygon, rings)",
-        )
-        .selectExpr("district", "polygon", "posexplode(rings) AS (ring, vertices)")
-        .selectExpr(
-            "district",
-            "polygon",
-            "ring",
-            "inline(arrays_zip(vertices, slice(concat(vertices, vertices), 2, size(vertices)))) AS (start, stop)",
-        )
+        layer.selectExpr("*", "posexplode_outer(polygons) AS (polygon, rings)")
+        .selectExpr("*", "posexplode(rings) AS (ring, vertices)")
+        .selectExpr(*_RING, f"inline(arrays_zip(vertices, {following})) AS (start, stop)")
         .selectExpr(
-            "district",
-            "polygon",
-            "ring",
+            *_RING,
             "IF(start[1] <= stop[1], start[0], stop[0]) AS x1",
             "least(start[1], stop[1]) AS y1",
             "IF(start[1] <= stop[1], stop[0], start[0]) AS x2",
             "greatest(start[1], stop[1]) AS y2",
         )
-        .selectExpr("*", f"explode(sequence({cell('y1')}, {cell('y2')})) AS _cell_y")
-        .selectExpr("*", f"posexplode(sequence({cell('least(x1, x2)')}, {cell('greatest(x1, x2)')})) AS (step, column)")
+        .selectExpr("*", *(f"{_cell(end, cells_per_degree)} AS cell_{end}" for end in ("x1", "y1", "x2", "y2")))
+        .selectExpr("*", "explode(sequence(cell_y1, cell_y2)) AS _cell_y")
+        .selectExpr("*", "explode(sequence(cell_x1, cell_x2)) AS column")
         .selectExpr(
             "_cell_y",
             "column",
-            "district",
-            "polygon",
-            "ring",
-            f"step = 0 AND {cell('y2')} > _cell_y AS leaves_row",
-            f"""struct(
+            *_RING,
+            "column = least(cell_x1, cell_x2) AND cell_y2 > _cell_y AS leaves_row",
+            """struct(
                 x1, y1, x2, y2,
-                int({cell("y1")} = _cell_y AND {cell("x1")} > column) AS lower_is_east,
-                int({cell("y2")} = _cell_y AND {cell("x2")} > column) AS upper_is_east
+                int(cell_y1 = _cell_y AND cell_x1 > column) AS lower_is_east,
+                int(cell_y2 = _cell_y AND cell_x2 > column) AS upper_is_east
             ) AS edge""",
         )
     )
 
 
 def _cells(edges: DataFrame) -> DataFrame:
-    """One row per cell, with ``_areas``: districts, their polygons, their rings and their edges in this cell.
+    """One row per cell, with the ``_rings`` that reach it and their edges in it.
 
     Every step works within one row of the grid, so a single shuffle serves them all.
     """
-    from_the_east = "PARTITION BY _cell_y, district, polygon, ring ORDER BY column DESC"
+    from_the_east = "PARTITION BY _cell_y, district_id, polygon, ring ORDER BY column DESC"
+    ring = """struct(
+        struct(district_name IS NULL AS is_unnamed, district_name, district_id) AS district,
+        polygon,
+        ring > 0 AS is_hole,
+        beyond,
+        IF(_cell_x = column, edges, array()) AS edges
+    )"""
     return (
-        edges.repartition("_cell_y")
-        .groupBy("_cell_y", "district", "polygon", "ring", "column")
+        edges.repartition(edges.sparkSession.sparkContext.defaultParallelism, "_cell_y")
+        .groupBy(*_RING, "_cell_y", "column")
         .agg(F.expr("collect_list(edge) AS edges"), F.expr("count_if(leaves_row) AS leaving"))
         .selectExpr(
             "*",
@@ -186,13 +186,8 @@ def _cells(edges: DataFrame) -> DataFrame:
         )
         # Where the ring beyond is odd, the cells up to its next edge lie wholly inside it.
         .selectExpr("*", "explode(sequence(column, IF(beyond = 1, next_column - 1, column))) AS _cell_x")
-        .withColumn("edges", F.expr("IF(_cell_x = column, edges, array())"))
-        .groupBy("_cell_y", "_cell_x", "district", "polygon")
-        .agg(F.expr("collect_list(struct(ring > 0 AS is_hole, beyond, edges)) AS rings"))
-        .groupBy("_cell_y", "_cell_x", "district")
-        .agg(F.expr("collect_list(rings) AS polygons"))
-        .groupBy("_cell_y", "_cell_x")
-        .agg(F.expr("collect_list(struct(district, polygons)) AS _areas"))
+        .groupBy("_cell_x", "_cell_y")
+        .agg(F.expr(f"collect_list({ring}) AS _rings"))
     )
 
 
@@ -222,8 +217,7 @@ def join_within(points: DataFrame, grid: DistrictGrid, on_overlap: OnOverlap = "
 def spatial_match_rate(joined: DataFrame) -> DataFrame:
     """How many of the located sales in :func:`join_within`'s output found a district, per joined row and per sale."""
     by_count = (
-        make_points(joined)
-        .where("point IS NOT NULL")
+        joined.where(IS_LOCATED)
         .groupBy("district_count")
         .agg(F.expr("count(*) AS joined"), F.expr("count(school_district) AS named"))
         .withColumn("sales", F.expr("joined div greatest(district_count, 1)"))

@@ -16,6 +16,7 @@ T = TypeVar("T")
 # The library gives the same results without these; they make it faster.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

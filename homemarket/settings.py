@@ -26,7 +26,7 @@ MAX_GROUP_ROWS = Setting("spark.homemarket.maxGroupRows", 200_000)
 # A lookup table that measures more than this is shuffled instead of broadcast.
 MAX_BROADCAST_BYTES = Setting("spark.homemarket.maxBroadcastBytes", 64 * _MEGABYTE)
 
-# When no input of a plan is larger than this, no pass is spent on looking for crowded groups.
+# When no input is larger than this, or has more rows than a group may, no pass is spent on finding crowded groups.
 SMALL_INPUT_BYTES = Setting("spark.homemarket.smallInputBytes", 16 * _MEGABYTE)
 
 # An archived export larger than this is restored as several CSV parts, since one part is read by one task.

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from homemarket.functions import finite, quoted, text_literal
+from homemarket.functions import quoted, text_literal
 from homemarket.sources.files import Location
 
 LATIN_1 = "ISO-8859-1"
@@ -23,15 +23,24 @@ MISSING_TOKENS = (
 # The columns in which a scan of several files says where a record comes from.
 SOURCE_COLUMNS = ("file_name", "record_order")
 
-# Quotes are doubled, a backslash is plain text, and outer spaces belong to the value.
+# Quotes are doubled, a backslash or a NUL is plain text, and outer spaces belong to the value.
 _DIALECT = {
     "header": True,
     "quote": '"',
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
 
+# Types that are not written Spark's way: flags are spelt as in the exports, and times keep their fraction of a second.
+_AS_WRITTEN = {
+    "boolean": "initcap(string({0}))",
+    "timestamp_ntz": "string({0})",
+    "double": "IF(abs({0}) < double('inf'), {0}, NULL)",
+    "float": "IF(abs({0}) < float('inf'), {0}, NULL)",
+}
+
 
 def number_repeats(names: Sequence[str], separator: str = ".") -> list[str]:
     """Make names unique: a repeated ``X`` becomes ``X.1``, then ``X.2``, skipping names that are taken."""
@@ -137,6 +146,7 @@ def csv_sink(table: DataFrame, path: str) -> None:
 
     The parts of a sorted table are in order by name.
     """
-    numbers = {name: finite(quoted(name)) for name, kind in table.dtypes if kind in ("double", "float")}
-    moments = {name: F.expr(f"string({quoted(name)})") for name, kind in table.dtypes if kind == "timestamp_ntz"}
-    table.withColumns(numbers | moments).write.mode("overwrite").options(encoding=UTF_8, **_DIALECT).csv(path)
+    as_written = {
+        name: F.expr(_AS_WRITTEN[kind].format(quoted(name))) for name, kind in table.dtypes if kind in _AS_WRITTEN
+    }
+    table.withColumns(as_written).write.mode("overwrite").options(encoding=UTF_8, **_DIALECT).csv(path)

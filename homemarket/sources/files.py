@@ -6,8 +6,10 @@ Records never go through this module; it lists folders, peeks at header lines an
 import hashlib
 import json
 import uuid
+from contextlib import closing
 from dataclasses import dataclass
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -19,6 +21,11 @@ class Location:
     spark: SparkSession
     path: str
 
+    @classmethod
+    def from_uri(cls, spark: SparkSession, uri: str) -> "Location":
+        """From the percent-encoded form in which Spark reports files."""
+        return cls(spark, unquote(uri))
+
     def __str__(self) -> str:
         return self.path
 
@@ -75,22 +82,24 @@ class Location:
         system, path = self.resolve()
         java = self.spark._jvm
         decoder = getattr(java, "java.io.InputStreamReader")(system.open(path), encoding)
-        reader = getattr(java, "java.io.BufferedReader")(decoder)
-        try:
+        with closing(getattr(java, "java.io.BufferedReader")(decoder)) as reader:
             return next((line for line in iter(reader.readLine, None) if line), None)
-        finally:
-            reader.close()
+
+    def parquet_row_count(self) -> int:
+        system, path = self.resolve()
+        java = self.spark._jvm
+        file = getattr(java, "org.apache.parquet.hadoop.util.HadoopInputFile").fromPath(path, system.getConf())
+        options = getattr(java, "org.apache.parquet.HadoopReadOptions").builder(system.getConf()).build()
+        with closing(getattr(java, "org.apache.parquet.hadoop.ParquetFileReader").open(file, options)) as reader:
+            return reader.getRecordCount()
 
     def read_json(self) -> Any:
         return json.loads(self.first_line() or "null")
 
     def write_json(self, value: Any) -> None:
         system, path = self.resolve()
-        stream = system.create(path, True)
-        try:
+        with closing(system.create(path, True)) as stream:
             stream.write((json.dumps(value, default=str) + "\n").encode())
-        finally:
-            stream.close()
 
 
 class Journal:

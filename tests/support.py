@@ -9,6 +9,7 @@ import duckdb
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+from hypothesis import Phase, settings
 from pyspark.sql import DataFrame, SparkSession
 
 from homemarket.functions import quoted
@@ -28,6 +29,9 @@ _ARROW_TYPES = {
 # These depend on the order of floating-point steps, so at a tie their last shown decimal may go either way.
 _LAST_DECIMAL = {"avg_close_to_original_list_ratio": 1e-4} | dict.fromkeys(("p25", "p50", "p75", "p90", "p95"), 1e-2)
 
+# Each example is a whole table and costs a Spark job, so there are few and a failing one is not shrunk.
+few_batches = settings(max_examples=5, deadline=None, derandomize=True, database=None, phases=[Phase.generate])
+
 # A made-up sale with nothing wrong in it.
 ORDINARY_SALE = {
     "exported_at": datetime(2025, 3, 31, 23, 30),

@@ -7,6 +7,7 @@ from homemarket.operators.aggregation import Quantile, median, summarize, summar
 from homemarket.operators.sizing import crowded_groups, join_lookup, measure, reads_little
 from homemarket.session import literal_table
 from homemarket.settings import MAX_BROADCAST_BYTES
+from homemarket.sources.datasets import save_dataset
 from tests.support import plan_of, rows
 
 PROBABILITIES = (0, 0.25, 0.5, 0.95, 1)
@@ -67,6 +68,12 @@ def test_only_small_inputs_skip_the_search_for_crowded_groups(spark):
     assert not reads_little(spark.range(1000).union(spark.range(10**9)))
 
 
+def test_a_small_file_of_many_alike_rows_is_not_a_small_input(spark, tmp_path):
+    for count, is_little in ((1000, True), (1_000_000, False)):
+        stored = save_dataset(spark.range(count).selectExpr("7D AS x"), str(tmp_path / "100% alike"))
+        assert reads_little(stored) == is_little
+
+
 def test_crowded_groups_are_those_above_the_limit(spark, as_if_large):
     assert rows(crowded_groups(spark.range(17).selectExpr("id < 8 AS is_low"), ["is_low"])) == [(False, 9)]
 

@@ -5,7 +5,7 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from homemarket import queries
@@ -16,7 +16,7 @@ from homemarket.sources.csv import LATIN_1, MISSING_TOKENS, csv_scan, number_rep
 from homemarket.sources.datasets import load_dataset, save_dataset
 from homemarket.sources.exports import ExportFolder, column_names, month_span, monthly_scan
 from homemarket.sources.rates import rate_scan
-from tests.support import assert_matches_sql, rows, write_files
+from tests.support import assert_matches_sql, few_batches, rows, write_files
 
 
 def test_repeated_names_are_numbered():
@@ -71,11 +71,11 @@ def test_an_extract_comes_back_with_its_types(spark, sample_warehouse):
     assert_matches_sql(queries.csv_scan(spark, sample_warehouse), statement, sample_warehouse)
 
 
-fragile_text = st.text(st.sampled_from('a ,"\\\n\r\t#\'é東😀'), max_size=8) | st.sampled_from(MISSING_TOKENS)
+fragile_text = st.text(st.sampled_from('a ,"\\\n\r\t\0\x1c#\'é東😀'), max_size=8) | st.sampled_from(MISSING_TOKENS)
 moments = st.datetimes(datetime(1678, 1, 1), datetime(2261, 1, 1))
 
 
-@settings(max_examples=5, deadline=None, derandomize=True, database=None)
+@few_batches
 @given(st.lists(st.tuples(fragile_text, st.floats(), moments, st.none() | fragile_text), min_size=60))
 def test_values_survive_being_written_and_read(spark, tmp_path_factory, values):
     values = [(first, n, *rest) for n, (first, *rest) in enumerate([*values, ('x"\n' * 20_000, 0.1, None, None)])]

@@ -2,15 +2,14 @@ import math
 from datetime import date, datetime
 
 import numpy as np
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from homemarket import functions as fn
 from homemarket.functions.geometry import great_circle_metres, mercator_to_degrees
 from homemarket.session import literal_table
-
-few_batches = settings(max_examples=4, deadline=None, derandomize=True, database=None)
+from tests.support import few_batches
 
 
 def evaluate(spark, expression, schema: str, *values) -> list:
