@@ -42,10 +42,10 @@ def unusual_scores(sales: DataFrame, contexts: tuple[str, ...] = ("postal_code",
         traits = materialize(_relative_to(traits, context))
 
     known = " + ".join(f"IF(_t{i} IS NULL, 0, {1 << i})" for i in _NUMBERS)
-    pulls = [" + ".join(f"_precision[{i}][{j}] * coalesce(_t{j}, 0)" for j in _NUMBERS) for i in _NUMBERS]
+    pulls = [" + ".join(f"_p{min(i, j)}{max(i, j)} * coalesce(_t{j}, 0)" for j in _NUMBERS) for i in _NUMBERS]
     squared_distance = " + ".join(f"coalesce(_t{i}, 0) * _pull{i}" for i in _NUMBERS)
     misfits = ", ".join(
-        f"struct(try_divide(abs(_pull{i}), sqrt(_precision[{i}][{i}])) AS misfit, '{name}' AS trait)"
+        f"struct(try_divide(abs(_pull{i}), sqrt(_p{i}{i})) AS misfit, '{name}' AS trait)"
         for i, name in enumerate(TRAITS)
     )
     # Wilson and Hilferty (1931): the cube root of a chi-squared variable is close to normal.
@@ -65,7 +65,7 @@ def unusual_scores(sales: DataFrame, contexts: tuple[str, ...] = ("postal_code",
 
 def _centred(traits: DataFrame) -> DataFrame:
     """Centre each trait on its median, and mark as ``_typical`` the sales without a gross error, to learn from."""
-    spreads = traits.selectExpr(*(f"approx_percentile(_t{i}, array(0.05, 0.5, 0.95))" for i in _NUMBERS)).first()
+    spreads = traits.selectExpr(*(f"approx_percentile(_t{i}, array(0.05, 0.5, 0.95), 500)" for i in _NUMBERS)).first()
     spreads = [spread or [0.0, 0.0, 0.0] for spread in spreads]
     in_range = (
         f"(abs(_t{i} - ({mid!r}D)) > {1.5 * (high - low)!r}D) IS NOT TRUE" for i, (low, mid, high) in enumerate(spreads)
@@ -99,10 +99,11 @@ def _covariance(traits: DataFrame) -> np.ndarray:
 def _precision_matrices(traits: DataFrame) -> DataFrame:
     """For each of the 64 sets of traits that a sale can have, the inverse of their covariance, padded with zeros."""
     covariance = _covariance(traits)
-    matrices = []
+    upper_triangle, matrices = list(itertools.combinations_with_replacement(_NUMBERS, 2)), []
     for known in range(1 << len(TRAITS)):
         block = np.ix_(*[[i for i in _NUMBERS if known >> i & 1]] * 2)
         precision = np.zeros_like(covariance)
         precision[block] = np.linalg.inv(covariance[block])
-        matrices.append((known, precision.tolist()))
-    return literal_table(traits.sparkSession, matrices, "_known int, _precision array<array<double>>")
+        matrices.append((known, *(precision[pair] for pair in upper_triangle)))
+    entries = ", ".join(f"_p{i}{j} double" for i, j in upper_triangle)
+    return literal_table(traits.sparkSession, matrices, f"_known int, {entries}")

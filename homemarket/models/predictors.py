@@ -6,7 +6,7 @@ falls back on its city and county where it has few, and a missing or unseen inpu
 
 import logging
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -16,6 +16,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from homemarket.functions import quoted
 from homemarket.sources.files import Location
 from homemarket.sources.scratch import materialize
 
@@ -56,6 +57,16 @@ _AT_LISTING = (
 )
 
 
+@dataclass(frozen=True)
+class _Training:
+    """What a prediction needs to know about the training rows, besides the coefficients."""
+
+    row_count: int
+    least_label: float | None
+    most_label: float | None
+    middle_day: int | None
+
+
 @dataclass(frozen=True)
 class Predictor:
     """What to learn from what.
@@ -78,61 +89,61 @@ class Predictor:
         Labels more than three interquartile ranges outside the quartiles are typing errors as often as not. They are
         not learnt from, and predictions stay within the range of those that are.
         """
-        rows = materialize(rows.withColumn("label", F.expr(f"double({self.label})")).where("label IS NOT NULL"))
-        day = f"unix_date(date({self.trend}))" if self.trend else "0"
-        ((count, quartiles, least, most, middle_day),) = rows.selectExpr(
-            "count(*)",
-            "approx_percentile(label, array(0.25, 0.75))",
-            "min(label)",
-            "max(label)",
-            f"approx_percentile({day}, 0.5)",
-        ).collect()
         folder = Location(rows.sparkSession, path)
-        if count:
-            margin = 3 * (quartiles[1] - quartiles[0])
-            if margin:
-                least, most = max(least, quartiles[0] - margin), min(most, quartiles[1] + margin)
-            examples = self._with_features(rows.where(F.col("label").between(least, most)), middle_day)
-            self._pipeline(self.prior_rows / count).fit(examples).write().overwrite().save(str(folder / "pipeline"))
+        labelled = rows.withColumn("label", F.expr(f"double({self.label})")).where("label IS NOT NULL")
+        training = self._describe(labelled)
+        if training.row_count:
+            believable = labelled.where(F.col("label").between(training.least_label, training.most_label))
+            examples = materialize(self._with_features(believable, training).select("label", "features"))
+            model = Pipeline(stages=[self._learner(self.prior_rows / training.row_count)]).fit(examples)
+            model.write().overwrite().save(str(folder / "coefficients"))
         else:
             log.warning("There are no rows to learn %s from; all predictions will be alike", self.label)
-        (folder / "training.json").write_json({"rows": count, "least": least, "most": most, "middle_day": middle_day})
+        (folder / "training.json").write_json(asdict(training))
 
     def predict(self, rows: DataFrame, path: str, column: str) -> DataFrame:
         """Add the prediction of the model stored at ``path`` as ``column``."""
         folder = Location(rows.sparkSession, path)
-        training = (folder / "training.json").read_json()
-        if training["rows"]:
-            model = PipelineModel.load(str(folder / "pipeline"))
-            scored = model.transform(self._with_features(rows, training["middle_day"]))
+        training = _Training(**(folder / "training.json").read_json())
+        if training.row_count:
+            scored = PipelineModel.load(str(folder / "coefficients")).transform(self._with_features(rows, training))
             raw = F.get(vector_to_array(F.col("_chances")), 1) if self.is_yes_or_no else F.col("prediction")
-            fitted = F.greatest(F.least(raw, F.lit(training["most"])), F.lit(training["least"]))
+            fitted = F.greatest(F.least(raw, F.lit(training.most_label)), F.lit(training.least_label))
         else:
             scored, fitted = rows, F.lit(0.5 if self.is_yes_or_no else 0.0)
-        return scored.withColumn("fitted", fitted).select(*rows.columns, F.expr(self.inverse).alias(column))
+        return scored.withColumn("fitted", fitted).selectExpr(*map(quoted, rows.columns), f"{self.inverse} AS {column}")
 
-    def _inputs(self, middle_day: int = 0) -> dict[str, str]:
+    @property
+    def _day(self) -> str:
+        return f"unix_date(date({self.trend}))" if self.trend else "0"
+
+    def _describe(self, labelled: DataFrame) -> _Training:
+        count, quartiles, least, most, middle_day = labelled.selectExpr(
+            "count(*)",
+            "approx_percentile(label, array(0.25, 0.75), 100)",
+            "min(label)",
+            "max(label)",
+            f"approx_percentile({self._day}, 0.5, 100)",
+        ).first()
+        margin = 3 * (quartiles[1] - quartiles[0]) if count else 0
+        if margin:
+            least, most = max(least, quartiles[0] - margin), min(most, quartiles[1] + margin)
+        return _Training(count, least, most, middle_day)
+
+    def _with_features(self, rows: DataFrame, training: _Training) -> DataFrame:
         features = dict(self.features)
         if self.trend:
-            years = f"(unix_date(date({self.trend})) - {middle_day}) / 365.25D"
+            years = f"({self._day} - ({training.middle_day})) / 365.25D"
             features |= _measured("trend", years, -10, 10, years)
-        return {f"_{name}": feature for name, feature in features.items()}
-
-    def _with_features(self, rows: DataFrame, middle_day: int) -> DataFrame:
-        return rows.selectExpr("*", *(f"{feature} AS {name}" for name, feature in self._inputs(middle_day).items()))
+        inputs = {f"_{name}": F.expr(feature) for name, feature in features.items()}
+        hasher = FeatureHasher(inputCols=list(inputs), outputCol="features", numFeatures=_HASHED_FEATURES)
+        return hasher.transform(rows.withColumns(inputs))
 
-    def _pipeline(self, penalty: float) -> Pipeline:
+    def _learner(self, penalty: float) -> LinearRegression | LogisticRegression:
         options = {"regParam": penalty, "standardization": False, "maxIter": 50, "tol": 1e-4}
         if self.is_yes_or_no:
-            learner = LogisticRegression(family="binomial", probabilityCol="_chances", **options)
-        else:
-            learner = LinearRegression(solver="l-bfgs", **options)
-        return Pipeline(
-            stages=[
-                FeatureHasher(inputCols=list(self._inputs()), outputCol="features", numFeatures=_HASHED_FEATURES),
-                learner,
-            ]
-        )
+            return LogisticRegression(family="binomial", probabilityCol="_chances", **options)
+        return LinearRegression(solver="l-bfgs", **options)
 
 
 # No asking price goes in: the model is for homes that have none.

@@ -1,6 +1,6 @@
 """Giving raw records their types and defaults, and counting what that changes. No row is ever dropped."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -134,7 +134,7 @@ def _filled(table: DataFrame, defaults: Mapping[str, str | float]) -> dict[str,
     return {column: F.count_if(F.isnull(value)) for column, value in _fillable(table, defaults).items()}
 
 
-def _unreadable(table: DataFrame, columns: Iterable[str], parse) -> dict[str, Column]:
+def _unreadable(table: DataFrame, columns: Iterable[str], parse: Callable[[str], Column]) -> dict[str, Column]:
     kinds = dict(table.dtypes)
     return {
         name: F.count(quoted(name)) - F.count(parse(quoted(name))) for name in columns if kinds.get(name) == "string"

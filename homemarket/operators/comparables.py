@@ -24,7 +24,13 @@ _METRES_PER_DEGREE = math.radians(MEAN_EARTH_RADIUS_METRES)
 # Distances tie if they are equal to the millimetre, so a search must reach a little beyond its bound.
 _TIE_METRES = 0.002
 
+# Narrowing and splitting cost extra passes, which pay off once a bucket holds this many crowds.
+_WORTH_NARROWING = 8
+_WORTH_SPLITTING = 32
+
+# A spot is searched for once, under its lowest row id.
 _SPOT = ["property_sub_type", "latitude", "longitude", "day"]
+_SEARCH = ["row_id", *_SPOT]
 _CELL = ["property_sub_type", "level", "x", "y"]
 _BUCKET = [*_CELL, "period"]
 
@@ -43,30 +49,29 @@ class ComparableRule:
         return math.floor(-math.log2(1.5 * self.within_metres / _METRES_PER_DEGREE))
 
 
-def find_comparables(sales: DataFrame, rule: ComparableRule = ComparableRule(), crowd: int = 128) -> DataFrame:
+def find_comparables(sales: DataFrame, rule: ComparableRule = ComparableRule(), crowd: int = 24) -> DataFrame:
     """Each sale's nearest earlier sales of its subtype, ranked by distance in millimetres, then by lowest row id.
 
     ``sales`` needs a unique ``row_id`` and non-null ``property_sub_type``, ``close_date``, ``close_price`` and
     coordinates away from the poles and the date line. ``crowd`` is the number of sales in a cell and period from which
     a search is narrowed; it affects only speed.
     """
-    sales = materialize(
-        sales.selectExpr("row_id", "close_price", *_SPOT[:-1], "unix_date(date(close_date)) AS day")
-    )
+    day = F.expr("unix_date(date(close_date))")
+    sales = materialize(sales.withColumn("day", day).select("row_id", "close_price", *_SPOT))
     tie_order = F.expr(f"row_number() OVER (PARTITION BY {', '.join(_SPOT)} ORDER BY row_id)")
     candidates = materialize(sales.withColumn("tie_order", tie_order).where(f"tie_order <= {rule.count}"))
 
     at_top = _in_buckets(candidates.withColumn("level", F.lit(rule.top_level)), rule)
     crowded = measure(at_top.groupBy(*_BUCKET).agg(F.expr("count(*) AS sales")).where(f"sales > {crowd}"))
-    searches = at_top.where("tie_order = 1").selectExpr(*_SPOT, "level", f"{rule.within_metres!r}D AS reach")
-    if crowded.row_count:
+    searches = at_top.where("tie_order = 1").selectExpr(*_SEARCH, "level", f"{rule.within_metres!r}D AS reach")
+    if not crowded.table.where(f"sales > {_WORTH_NARROWING * crowd}").isEmpty():
         searches = materialize(
             searches.unionByName(_narrowed_searches(at_top, crowded, rule))
-            .groupBy(*_SPOT)
+            .groupBy(*_SEARCH)
             .agg(F.expr("max(level) AS level"), F.expr("min(reach) AS reach"))
         )
         probes = _probes(searches, rule)
-        probes, targets = _split_by_day(probes, _at_probed_levels(at_top, probes, rule), rule, 8 * crowd)
+        probes, targets = _split_by_day(probes, _at_probed_levels(at_top, probes, rule), rule, _WORTH_SPLITTING * crowd)
         keys = [*_BUCKET, "slot"]
     else:
         probes, targets, keys = _probes(searches, rule), at_top, _BUCKET
@@ -109,7 +114,7 @@ def _narrowed_searches(at_top: DataFrame, crowded: Measured, rule: ComparableRul
     widest_parallel = "cos(radians(least(abs(y), abs(y + 1)) / pow(2, level)))"
     to_far_corner = f"hypot({to_far_side('longitude', 'x')} * {widest_parallel}, {to_far_side('latitude', 'y')})"
     return join_lookup(nested.where("tie_order = 1"), sufficient, [*_CELL, "day"], "semi").selectExpr(
-        *_SPOT, "level - 1 AS level", f"{to_far_corner} * {_METRES_PER_DEGREE!r}D + {_TIE_METRES}D AS reach"
+        *_SEARCH, "level - 1 AS level", f"{to_far_corner} * {_METRES_PER_DEGREE!r}D + {_TIE_METRES}D AS reach"
     )
 
 
@@ -155,11 +160,12 @@ def _split_by_day(
 
 
 def _nearest(probes: DataFrame, targets: DataFrame, keys: list[str], rule: ComparableRule) -> DataFrame:
+    """Spark's size estimates miss that both sides are exploded, so the hint keeps it from broadcasting either."""
     described = ("row_id", "close_price", "latitude", "longitude", "day")
     targets = targets.selectExpr(*keys, *(f"{column} AS comp_{column}" for column in described))
-    rank = f"row_number() OVER (PARTITION BY {', '.join(_SPOT)} ORDER BY rint(distance_m * 1000), comp_row_id)"
+    rank = "row_number() OVER (PARTITION BY row_id ORDER BY rint(distance_m * 1000), comp_row_id)"
     return (
-        probes.join(targets, keys)
+        probes.join(targets.hint("merge"), keys)
         .where(
             f"day - comp_day BETWEEN 1 AND {rule.within_days}"
             " AND abs(latitude - comp_latitude) <= north_span AND abs(longitude - comp_longitude) <= east_span"

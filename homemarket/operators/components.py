@@ -32,9 +32,8 @@ def _lowest_neighbours(links: DataFrame, name: str) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Every node hands its higher neighbours over to its lowest one."""
-    return join_lookup(
-        links, _lowest_neighbours(links, "low"), ["low"]
-    ).selectExpr("high", "coalesce(lowest, low) AS low")
+    handed_over = join_lookup(links, _lowest_neighbours(links, "low"), ["low"])
+    return handed_over.selectExpr("high", "coalesce(lowest, low) AS low")
 
 
 def _small_star(links: DataFrame) -> DataFrame:

@@ -148,14 +148,11 @@ def listing_spells(listings: DataFrame, longest_gap_days: int = 30) -> DataFrame
             "floor(days_on_market) AS cumulative_days",
         )
     )
-    sliced = singles.repartitionByRange(
-        "home", "start_day", "first_listing_key"
-    ).withColumn("scope", F.spark_partition_id())
+    sliced = singles.repartitionByRange("home", "start_day", "first_listing_key")
+    within_slices = _join_spells(sliced.withColumn("scope", F.spark_partition_id()), longest_gap_days)
     is_outermost = "spell IN (1, max(spell) OVER (PARTITION BY home, scope))"
-    partial = _join_spells(sliced, longest_gap_days).withColumn(
-        "scope", F.expr(f"IF({is_outermost}, NULL, first_listing_key)")
-    )
-    return _join_spells(partial, longest_gap_days).selectExpr(
+    rescoped = within_slices.withColumn("scope", F.expr(f"IF({is_outermost}, NULL, first_listing_key)"))
+    return _join_spells(rescoped, longest_gap_days).selectExpr(
         "first_listing_key",
         "last.listing_key AS last_listing_key",
         "start_day",
@@ -166,6 +163,7 @@ def listing_spells(listings: DataFrame, longest_gap_days: int = 30) -> DataFrame
 
 
 def _join_spells(spells: DataFrame, longest_gap_days: int) -> DataFrame:
+    """Join the successive spells of a home that have the same ``scope``, numbering the results as ``spell``."""
     order = "start_day, first_listing_key"
     in_order = f"PARTITION BY home, scope ORDER BY {order}"
     is_soon = f"unix_date(start_day) - before.end_day <= {longest_gap_days}"

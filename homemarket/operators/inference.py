@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from homemarket.functions import parse_number, quoted
+from homemarket.functions import parse_number, quoted, text_literal
 from homemarket.functions.parsing import INTEGER_PATTERN
 from homemarket.operators.aggregation import summarize
 
@@ -18,10 +18,11 @@ def column_types(table: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
     That is ``integer``, ``number``, ``boolean`` or ``text``. ``longest`` is the length of the longest value.
     """
-    columns = [quoted(name) for name, kind in table.dtypes if kind == "string" and name not in keys]
-    values = table.unpivot(list(keys), columns or [F.expr("string(NULL) AS none")], "column_name", "value")
+    texts = [name for name, kind in table.dtypes if kind == "string" and name not in keys]
+    names, values = (f"CAST(array({', '.join(map(form, texts))}) AS array<string>)" for form in (text_literal, quoted))
+    cells = table.selectExpr(*keys, f"posexplode({values}) AS (position, value)").where("value IS NOT NULL")
     counts = summarize(
-        values.where("value IS NOT NULL"),
+        cells.withColumn("column_name", F.expr(f"{names}[position]")),
         [*keys, "column_name"],
         value_count="count(*)",
         number_count=F.count(parse_number("value")),

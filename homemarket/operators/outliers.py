@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from homemarket.functions import any_of, is_true
 from homemarket.operators.aggregation import Quantile, median, summarize, summarize_each
-from homemarket.operators.sizing import join_lookup
+from homemarket.operators.sizing import for_sketching, join_lookup
 from homemarket.operators.tables import drop_null_rows
 from homemarket.schema import require_columns
 
@@ -67,7 +67,7 @@ def iqr_bounds(
         field: {"value_count": f"count({field})", "q1": quartile(field, 0.25), "q3": quartile(field, 0.75)}
         for field in fields
     }
-    return _with_fences(summarize_each(table, "field", measures, keys), multiple)
+    return _with_fences(summarize_each(for_sketching(table) if accuracy else table, "field", measures, keys), multiple)
 
 
 def fix_fences(bounds: DataFrame) -> list[Fences]:

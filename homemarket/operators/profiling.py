@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from homemarket.functions import quoted, round_half_even, text_literal
 from homemarket.operators.aggregation import Quantile, summarize_each
 from homemarket.operators.cleaning import parse_numbers
+from homemarket.operators.sizing import for_sketching
 from homemarket.operators.tables import select_present, stack
 
 # The numbers that describe a home and its sale.
@@ -114,7 +115,7 @@ def approx_percentiles(table: DataFrame, fields: Sequence[str] = PROFILE_FIELDS,
         for field in numbers.columns
     }
     return (
-        summarize_each(numbers, "field", measures)
+        summarize_each(for_sketching(numbers), "field", measures)
         .selectExpr(
             "field", "value_count", f"explode(map_from_arrays(array({percents}), estimates)) AS (pct, estimate)"
         )

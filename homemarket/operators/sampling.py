@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from homemarket.operators.aggregation import summarize
+from homemarket.operators.sizing import for_sketching
 from homemarket.operators.tables import drop_null_rows
 
 # A distinct-count sketch has 2 ** 14 registers (error under 1%); a quantile sketch keeps ranks to about 0.35%.
@@ -44,7 +45,7 @@ def frequent_combinations(rows: DataFrame, columns: Sequence[str], least_share:
     top = f"approx_top_k(to_json(array({', '.join(columns)})), {reported}, {tracked})"
     values = (f"from_json(item, 'array<string>')[{position}] AS {column}" for position, column in enumerate(columns))
     return (
-        summarize(drop_null_rows(rows, columns), [], top=top, total_rows="count(*)")
+        summarize(for_sketching(drop_null_rows(rows, columns)), [], top=top, total_rows="count(*)")
         .selectExpr("inline(top)", "total_rows")
         .where(f"count >= {0.75 * least_share!r}D * total_rows")
         .selectExpr(*values, "count AS approx_rows", "total_rows")
@@ -54,7 +55,7 @@ def frequent_combinations(rows: DataFrame, columns: Sequence[str], least_share:
 def listing_sketches(listings: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per group, a summary of bounded size of its listings, offices and asking prices. Summaries can be merged."""
     return summarize(
-        listings,
+        for_sketching(listings),
         keys,
         row_count="count(*)",
         listings=f"hll_sketch_agg(listing_key, {_DISTINCT_SKETCH_BITS})",

@@ -13,6 +13,7 @@ from homemarket.sources.files import Location
 from homemarket.sources.scratch import checkpoint, materialize
 
 _WORD = 8
+_MOST_SKETCHES = 10_000
 
 # Any key beyond the ten thousand largest holds less than a ten-thousandth of the rows, and needs no salt.
 _MOST_SALTED_KEYS = 10_000
@@ -35,7 +36,8 @@ def reads_little(table: DataFrame) -> bool:
     inputs = [leaves.apply(number) for number in range(leaves.size())]
     if max(leaf.computeStats().sizeInBytes() for leaf in inputs) > SMALL_INPUT_BYTES.of(spark):
         return False
-    listings = {tuple(leaf.relation().inputFiles()) for leaf in inputs if " parquet" in leaf.simpleString(0)}
+    sources = [leaf.relation() for leaf in inputs if leaf.nodeName() == "LogicalRelation"]
+    listings = {tuple(source.inputFiles()) for source in sources if source.toString() == "parquet"}
     return all(
         len(files) <= _MOST_FOOTERS
         and sum(Location.from_uri(spark, file).parquet_row_count() for file in files) <= MAX_GROUP_ROWS.of(spark)
@@ -48,6 +50,11 @@ def materialize_if_large(table: DataFrame) -> DataFrame:
     return table if reads_little(table) else materialize(table)
 
 
+def for_sketching(rows: DataFrame) -> DataFrame:
+    """Each task makes a sketch and one task merges them all, so a huge input is read by fewer, longer tasks."""
+    return rows.coalesce(_MOST_SKETCHES)
+
+
 @dataclass(frozen=True)
 class Measured:
     """A table that has been computed once and weighed."""
@@ -115,19 +122,22 @@ def join_lookup(rows: DataFrame, lookup: DataFrame | Measured, keys: Sequence[st
 
 
 def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """The list of crowded keys is bounded and always broadcast; shuffling by it would gather what is to be spread."""
     limit = MAX_GROUP_ROWS.of(rows.sparkSession)
-    salts = measure(
+    most_crowded = (
         crowded_groups(rows.dropna(subset=keys), keys)
         .orderBy(F.desc("group_rows"))
         .limit(_MOST_SALTED_KEYS)
         .selectExpr(*keys, f"least(ceil(group_rows / {limit}), {_MOST_SALTS_PER_KEY}) AS _salts")
-    ).for_join()
+    )
+    salts = F.broadcast(checkpoint(most_crowded))
 
     # The salt is a hash, not a random number, so a task that is run again sends every row to the same place.
-    # Rows with a null key match nothing and may go anywhere.
+    # The task's number goes in to part rows that are all alike. Rows with a null key match nothing and may go anywhere.
     hashable = ", ".join(quoted(name) for name, kind in rows.dtypes if "map<" not in kind)
     keyless = " OR ".join(f"{key} IS NULL" for key in keys)
-    row_salt = F.expr(f"pmod(xxhash64({hashable}), IF({keyless}, {_MOST_SALTS_PER_KEY}, coalesce(_salts, 1)))")
+    salt_count = f"IF({keyless}, {_MOST_SALTS_PER_KEY}, coalesce(_salts, 1))"
+    row_salt = F.expr(f"pmod(xxhash64(spark_partition_id(), {hashable}), {salt_count})")
     every_salt = F.expr("explode(sequence(0L, coalesce(_salts, 1) - 1))")
     salted_rows = rows.join(salts, keys, "left").withColumn("_salt", row_salt).drop("_salts")
     salted_lookup = lookup.join(salts, keys, "left").withColumn("_salt", every_salt).drop("_salts")

@@ -42,7 +42,7 @@ def features(
     findings = {
         "rows": lambda: {SOLD: stored.count()},
         "negative_durations": lambda: as_report(flag_counts(stored, present(stored, DURATION_FLAGS))),
-        "district_match": lambda: grid and spatial_match_rate(stored).first().asDict(),
+        "district_match": lambda: None if grid is None else spatial_match_rate(stored).first().asDict(),
     }
     summaries = {name: partial(publish_segment, out, name, stored) for name in SEGMENTS}
     done = concurrently(spark, findings | summaries)

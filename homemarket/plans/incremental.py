@@ -68,14 +68,16 @@ class ExportStore:
 class CurrentListings:
     """One row per listing key, as last exported, with the time it was ``first_exported_at``.
 
-    Merging keeps the latest row of each key whichever batch brought it, so batches may come in any order. The keys are
-    spread over hash buckets, and a merge rewrites only the buckets it touches. ``buckets`` applies to a new table only.
+    Merging keeps the latest row of each key whichever batch brought it, so batches may come in any order. Rows are
+    stored by the quarter of their export. A listing stops changing once it is settled, so a merge leaves old quarters
+    alone unless it brings news of a listing in them.
     """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 8):
+    _QUARTER = "year(date(exported_at)) * 10 + quarter(date(exported_at))"
+
+    def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._table = SnapshotTable(spark, f"{path}/current")
-        self._buckets = self._table.notes.get("buckets", buckets)
         self.unkeyed = BatchTable(spark, f"{path}/unkeyed")
 
     def merge(self, records: DataFrame, batch: str) -> None:
@@ -89,19 +91,21 @@ class CurrentListings:
         )
 
     def _upsert(self, records: DataFrame) -> None:
-        bucket = f"pmod(hash(listing_key), {self._buckets})"
-        touched = [number for (number,) in records.selectExpr(bucket).distinct().collect()]
-        contenders, unchanged = [records.withColumn("first_exported_at", F.col("exported_at"))], []
-        if self._table.exists:
-            stored = self._table.read(touched)
-            keys = measure(records.select("listing_key").distinct())
-            # With the batch's keys at hand in every task, the stored rows of all other keys need no shuffle.
-            if keys.fits_broadcast:
-                unchanged.append(stored.join(keys.for_join(), "listing_key", "anti"))
-                stored = stored.join(keys.for_join(), "listing_key", "semi")
-            contenders.append(stored)
-        merged = latest_rows(union_by_name(contenders), first_exported_at="min(first_exported_at)")
-        self._table.replace(union_by_name([merged, *unchanged]), bucket, touched, notes={"buckets": self._buckets})
+        rows = records.withColumn("first_exported_at", F.col("exported_at"))
+        if not self._table.exists:
+            self._table.replace(self._latest(rows), self._QUARTER)
+            return
+        keys = measure(rows.select("listing_key").distinct()).for_join()
+        involved = union_by_name([rows, self._table.read().join(keys, "listing_key", "semi")])
+        quarters = [quarter for (quarter,) in involved.selectExpr(self._QUARTER).distinct().collect()]
+        stored = self._table.read(quarters)
+        known, unchanged = (stored.join(keys, "listing_key", how) for how in ("semi", "anti"))
+        merged = union_by_name([self._latest(union_by_name([rows, known])), unchanged])
+        self._table.replace(merged, self._QUARTER, replaced=quarters)
+
+    @staticmethod
+    def _latest(rows: DataFrame) -> DataFrame:
+        return latest_rows(rows, first_exported_at="min(first_exported_at)")
 
     def read(self) -> DataFrame:
         return self._table.read()

@@ -71,18 +71,18 @@ class Stages:
         self.reports: dict[str, dict[str, Any]] = {}
         self.skipped: list[str] = []
 
-    def path(self, stage: str, dataset: str) -> str:
-        return str(self._root / stage / dataset)
-
     def run(self, stage: str, job: Callable[[str], JobResult], inputs: Any = None) -> JobResult:
         """Run ``job`` with the stage's folder. ``inputs`` describes, as JSON, what it reads besides earlier stages."""
         journal = Journal(self._root / "journal" / stage)
         depends_on = json.dumps([self._previous_run, inputs], sort_keys=True)
         entry = journal.latest()
-        if entry is not None and entry.get("depends_on") == depends_on:
+        was_finished = entry is not None and entry.get("depends_on") == depends_on
+        if was_finished and all((self._root / stage / name).exists() for name in entry["datasets"]):
             log.info("The stage %s is already finished", stage)
             self.skipped.append(stage)
-            stored = {name: load_dataset(self._root.spark, self.path(stage, name)) for name in entry["datasets"]}
+            stored = {
+                name: load_dataset(self._root.spark, str(self._root / stage / name)) for name in entry["datasets"]
+            }
             result = JobResult(stored, entry["report"])
         else:
             if entry is not None:

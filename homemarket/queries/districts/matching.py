@@ -107,6 +107,5 @@ def district_changes_between_layers(spark: SparkSession, warehouse: str) -> Data
     named = sales
     for layer, grid in grids.items():
         named = grid.locate(named).withColumn(layer, F.expr("array_compact(districts.district_name)"))
-    return named.selectExpr(
-        "row_id", "stack(2, 'gained', array_except(new, old), 'lost', array_except(old, new)) AS (change_type, names)"
-    ).selectExpr("row_id", "explode(names) AS district_name", "change_type")
+    changes = "stack(2, 'gained', array_except(new, old), 'lost', array_except(old, new)) AS (change_type, names)"
+    return named.selectExpr("row_id", changes).selectExpr("row_id", "explode(names) AS district_name", "change_type")

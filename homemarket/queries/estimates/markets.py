@@ -8,7 +8,7 @@ from homemarket.models.forecast import seasonal_forecast
 from homemarket.models.regression import least_squares, repeat_sales_index
 from homemarket.models.submarkets import Submarkets
 from homemarket.operators.aggregation import median, summarize
-from homemarket.operators.tables import zero_fill_counts
+from homemarket.operators.tables import drop_null_rows, zero_fill_counts
 from homemarket.plans.job import Output
 from homemarket.queries import inputs
 from homemarket.queries.history.homes import repeat_sale_pairs
@@ -60,9 +60,7 @@ def cluster_postal_submarkets(spark: SparkSession, warehouse: str) -> DataFrame:
 def forecast_county_sales(spark: SparkSession, warehouse: str) -> DataFrame:
     """Six months of sales per county as forecast from the two years before, next to what happened and to last year."""
     out, keys = Output(spark, scratch_folder(spark, "forecast")), ["county_or_parish", "month"]
-    sales = inputs.priced_sales(
-        spark, warehouse, "county_or_parish", "close_date"
-    ).where("county_or_parish IS NOT NULL")
+    sales = drop_null_rows(inputs.priced_sales(spark, warehouse, "county_or_parish", "close_date"), keys[:1])
     counts = materialize(summarize(sales.withColumn("month", month_key("close_date")), keys, sales="count(*)"))
     compared = (
         seasonal_forecast(counts, "county_or_parish", FORECAST_HISTORY, FORECAST_HORIZON)

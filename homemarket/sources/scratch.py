@@ -9,6 +9,7 @@ import shutil
 import tempfile
 import threading
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,7 +25,7 @@ def shared_folder(spark: SparkSession) -> str:
     with _choosing_folder:
         in_use = context.getCheckpointDir()
         folder = spark.conf.get("spark.checkpoint.dir", None) or in_use or _local_fallback(context.master)
-        if in_use is None:
+        if in_use is None or urlparse(folder).path.rstrip("/") not in in_use:
             context.setCheckpointDir(folder)
     return folder
 

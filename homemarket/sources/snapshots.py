@@ -64,6 +64,8 @@ class SnapshotTable:
 
         current = self._state["partitions"]
         outdated = set(current if replaced is None else map(str, replaced))
+        if overwritten := (written.keys() & current.keys()) - outdated:
+            raise ValueError(f"rows fall into partitions that were not to be replaced: {sorted(overwritten)}")
         fields = {field["name"]: field for field in [*self._state["fields"], *rows.schema.jsonValue()["fields"]]}
         state = {
             "partitions": {name: folder for name, folder in current.items() if name not in outdated} | written,

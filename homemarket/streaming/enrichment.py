@@ -2,7 +2,7 @@
 
 from dataclasses import asdict
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -53,7 +53,7 @@ class OutlierScreen(StreamingJob):
         ]
 
     @staticmethod
-    def _check(fences: Fences):
+    def _check(fences: Fences) -> Column:
         value, lower, upper = F.col(fences.field), fences.literal("lower_fence"), fences.literal("upper_fence")
         is_invalid = value <= 0 if fences.field == "close_price" else F.lit(False)
         return F.struct(

@@ -1,5 +1,6 @@
 """What all streaming jobs share."""
 
+import threading
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -10,6 +11,7 @@ from pyspark.sql.types import StructType
 from homemarket.sources.warehouse import RECORD_SCHEMA
 
 _EMPTY_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+_changing_settings = threading.Lock()
 
 
 def record_stream(spark: SparkSession, inbox: str, schema: StructType | str = RECORD_SCHEMA) -> DataFrame:
@@ -43,12 +45,13 @@ class StreamingJob:
         A query copies the session's settings as it starts, so the session is left as it was.
         """
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        as_it_was = self.spark.conf.get(_EMPTY_BATCHES)
-        self.spark.conf.set(_EMPTY_BATCHES, False)
-        try:
-            return writer.option("checkpointLocation", self._at(f"progress/{name}")).trigger(**trigger).start()
-        finally:
-            self.spark.conf.set(_EMPTY_BATCHES, as_it_was)
+        with _changing_settings:
+            as_it_was = self.spark.conf.get(_EMPTY_BATCHES)
+            self.spark.conf.set(_EMPTY_BATCHES, False)
+            try:
+                return writer.option("checkpointLocation", self._at(f"progress/{name}")).trigger(**trigger).start()
+            finally:
+                self.spark.conf.set(_EMPTY_BATCHES, as_it_was)
 
     def _append(self, rows: DataFrame, table: str) -> StreamingQuery:
         """Append to a Parquet table through Spark's file sink, whose log makes each row appear exactly once."""

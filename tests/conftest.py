@@ -3,10 +3,9 @@ from pathlib import Path
 
 import pytest
 
-from homemarket import settings
 from homemarket.session import get_session
 from tests.awkward import write_awkward_warehouse
-from tests.support import write_warehouse
+from tests.support import AS_IF_LARGE, WITHOUT_BROADCASTS, configured, write_warehouse
 
 
 @pytest.fixture(scope="session")
@@ -14,7 +13,7 @@ def spark(tmp_path_factory):
     """A small session in a zone with daylight saving time, which no result may depend on."""
     folder = tmp_path_factory.mktemp("spark")
     session = get_session(
-        "local[4]",
+        "local[6]",
         {
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
@@ -31,35 +30,15 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture
-def configure(spark):
-    """Changes Spark settings for the length of one test."""
-    earlier = {}
-
-    def change(key: str, value) -> None:
-        earlier.setdefault(key, spark.conf.get(key, None))
-        spark.conf.set(key, value)
-
-    yield change
-    for key, value in earlier.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
-
-
-@pytest.fixture
-def as_if_large(configure):
-    """Lowers the size limits so far that a few rows take the paths meant for billions."""
-    configure(settings.SMALL_INPUT_BYTES.key, -1)
-    configure(settings.MAX_GROUP_ROWS.key, 8)
-    configure(settings.EXPORT_PART_BYTES.key, 600)
-    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+def as_if_large(spark):
+    with configured(spark, AS_IF_LARGE):
+        yield
 
 
 @pytest.fixture
-def without_broadcasts(configure, as_if_large):
-    configure(settings.MAX_BROADCAST_BYTES.key, -1)
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+def without_broadcasts(spark):
+    with configured(spark, WITHOUT_BROADCASTS):
+        yield
 
 
 @pytest.fixture(scope="session")

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterable
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from homemarket.functions import quoted
 from homemarket.queries.definitions import expand
 from homemarket.session import literal_table
+from homemarket.settings import EXPORT_PART_BYTES, MAX_BROADCAST_BYTES, MAX_GROUP_ROWS, SMALL_INPUT_BYTES
 from homemarket.sources.warehouse import RECORD_SCHEMA, TABLE_SCHEMAS, table_path
 
 _ARROW_TYPES = {
@@ -32,6 +34,15 @@ _LAST_DECIMAL = {"avg_close_to_original_list_ratio": 1e-4} | dict.fromkeys(("p25
 # Each example is a whole table and costs a Spark job, so there are few and a failing one is not shrunk.
 few_batches = settings(max_examples=5, deadline=None, derandomize=True, database=None, phases=[Phase.generate])
 
+# Limits so low that a few rows take the paths meant for billions.
+AS_IF_LARGE = {
+    SMALL_INPUT_BYTES.key: -1,
+    MAX_GROUP_ROWS.key: 8,
+    EXPORT_PART_BYTES.key: 600,
+    "spark.sql.adaptive.coalescePartitions.enabled": False,
+}
+WITHOUT_BROADCASTS = AS_IF_LARGE | {MAX_BROADCAST_BYTES.key: -1, "spark.sql.autoBroadcastJoinThreshold": -1}
+
 # A made-up sale with nothing wrong in it.
 ORDINARY_SALE = {
     "exported_at": datetime(2025, 3, 31, 23, 30),
@@ -54,6 +65,22 @@ ORDINARY_SALE = {
 }
 
 
+@contextmanager
+def configured(spark: SparkSession, changes: dict):
+    """Changes Spark settings for the length of a block."""
+    earlier = {key: spark.conf.get(key, None) for key in changes}
+    for key, value in changes.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def _arrow_schema(ddl: str) -> pa.Schema:
     return pa.schema((name, _ARROW_TYPES[kind]) for name, kind in map(str.split, ddl.split(",")))
 

@@ -1,4 +1,5 @@
 import random
+import re
 
 import numpy as np
 import pytest
@@ -8,7 +9,7 @@ from homemarket.operators.sizing import crowded_groups, join_lookup, measure, re
 from homemarket.session import literal_table
 from homemarket.settings import MAX_BROADCAST_BYTES
 from homemarket.sources.datasets import save_dataset
-from tests.support import plan_of, rows
+from tests.support import configured, plan_of, rows
 
 PROBABILITIES = (0, 0.25, 0.5, 0.95, 1)
 QUANTILES = {f"q{number}": Quantile("x", probability) for number, probability in enumerate(PROBABILITIES)}
@@ -66,6 +67,8 @@ def test_subjects_may_have_any_name(spark):
 def test_only_small_inputs_skip_the_search_for_crowded_groups(spark):
     assert reads_little(spark.range(1000))
     assert not reads_little(spark.range(1000).union(spark.range(10**9)))
+    of_unknown_size = spark.createDataFrame([(1,)], "id int")
+    assert not reads_little(of_unknown_size.join(of_unknown_size, "id").checkpoint())
 
 
 def test_a_small_file_of_many_alike_rows_is_not_a_small_input(spark, tmp_path):
@@ -78,11 +81,11 @@ def test_crowded_groups_are_those_above_the_limit(spark, as_if_large):
     assert rows(crowded_groups(spark.range(17).selectExpr("id < 8 AS is_low"), ["is_low"])) == [(False, 9)]
 
 
-def test_a_table_is_weighed_with_its_nested_contents(spark, configure):
+def test_a_table_is_weighed_with_its_nested_contents(spark):
     heavy = measure(spark.range(10).selectExpr("array_repeat(struct(repeat('x', 1000) AS text), 100) AS items"))
     assert heavy.row_count == 10 and 1_000_000 < heavy.byte_count < 1_100_000 and heavy.fits_broadcast
-    configure(MAX_BROADCAST_BYTES.key, 1_000_000)
-    assert not heavy.fits_broadcast
+    with configured(spark, {MAX_BROADCAST_BYTES.key: 1_000_000}):
+        assert not heavy.fits_broadcast
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
@@ -90,12 +93,13 @@ def test_a_salted_join_gives_the_rows_of_a_plain_one(spark, without_broadcasts,
     facts = spark.range(300).selectExpr("id", "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS key")
     lookup = spark.range(200).selectExpr("id div 2 AS key", "id AS label")
     joined = join_lookup(facts, lookup, ["key"], how)
-    assert "Broadcast" not in plan_of(joined)
+    assert re.search(r"SortMergeJoin \[key#\w+, _salt#", plan_of(joined))
     assert rows(joined) == rows(facts.join(lookup, "key", how))
 
 
-def test_a_salted_join_spreads_a_crowded_key_over_tasks(spark, without_broadcasts):
-    joined = join_lookup(spark.range(900).selectExpr("id", "id div 1000 AS key"), spark.range(5).toDF("key"), ["key"])
-    assert max(
-        count for _, count in rows(joined.selectExpr("spark_partition_id() AS task").groupBy("task").count())
-    ) < 500
+@pytest.mark.parametrize("content", ["id", "'all alike'"])
+def test_a_salted_join_spreads_a_crowded_key_over_tasks(spark, without_broadcasts, content):
+    facts = spark.range(0, 900, numPartitions=30).selectExpr(f"{content} AS content", "id div 1000 AS key")
+    joined = join_lookup(facts, spark.range(5).toDF("key"), ["key"])
+    per_task = joined.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    assert max(count for _, count in rows(per_task)) < 500

@@ -30,9 +30,8 @@ def test_the_search_agrees_with_comparing_all_pairs(spark, rule, crowd):
     north, east = np.radians(latitude), np.radians(longitude)
     expected = []
     for i in range(size):
-        chord = np.sin(
-            (north - north[i]) / 2
-        ) ** 2 + np.cos(north) * np.cos(north[i]) * np.sin((east - east[i]) / 2) ** 2
+        half_north, half_east = np.sin((north - north[i]) / 2), np.sin((east - east[i]) / 2)
+        chord = half_north**2 + np.cos(north) * np.cos(north[i]) * half_east**2
         metres, gap = 2 * 6_371_000 * np.arcsin(np.sqrt(chord)), day[i] - day
         near = (subtype == subtype[i]) & (gap >= 1) & (gap <= rule.within_days) & (metres <= rule.within_metres)
         ranked = sorted(zip(np.round(metres[near], 3), row_id[near], gap[near]))[: rule.count]

@@ -2,7 +2,7 @@ from datetime import date, datetime, timedelta
 
 from homemarket.operators import history
 from homemarket.operators.cleaning import with_types
-from tests.support import record_table, rows
+from tests.support import configured, record_table, rows
 
 JANUARY, FEBRUARY, MARCH, APRIL = (datetime(2025, month, 28) for month in (1, 2, 3, 4))
 
@@ -30,9 +30,8 @@ def test_returning_to_earlier_values_starts_a_new_version(spark):
     ]
 
 
-def test_spells_continue_across_slices(spark, as_if_large, configure):
+def test_spells_continue_across_slices(spark, as_if_large):
     """One home has all listings. They come 40 days apart and last 10, but for one that is sold and one cut short."""
-    configure("spark.sql.shuffle.partitions", 12)
     listings = [
         {
             "unparsed_address": "1 Main St",
@@ -43,7 +42,9 @@ def test_spells_continue_across_slices(spark, as_if_large, configure):
         for n in range(1, 101)
     ]
     spells = history.listing_spells(with_types(record_table(spark, *listings)))
-    assert rows(spells, "first_listing_key", "last_listing_key", "listing_count", "cumulative_days") == [
+    with configured(spark, {"spark.sql.shuffle.partitions": 12}):
+        found = rows(spells, "first_listing_key", "last_listing_key", "listing_count", "cumulative_days")
+    assert found == [
         (1, 20, 20, 200),
         (21, 21, 1, 10),
         (22, 22, 1, 10),

@@ -9,7 +9,7 @@ from homemarket.operators.market import market_events
 from homemarket.plans.incremental import CurrentListings, ExportStore, MarketSummaryStore
 from homemarket.sources.exports import ExportFolder
 from homemarket.sources.files import Journal
-from homemarket.sources.snapshots import BatchTable
+from homemarket.sources.snapshots import BatchTable, SnapshotTable
 from tests.support import record_table, rows, write_files
 
 MONTHS = ["202401", "202402", "202403"]
@@ -69,6 +69,16 @@ def test_an_older_row_never_overwrites_a_newer_one(spark, tmp_path):
         assert rows(table().unkeyed.read("row_id bigint")) == [(4,)]
 
 
+def test_a_merge_rewrites_only_quarters_with_news(spark, tmp_path):
+    table = CurrentListings(spark, str(tmp_path))
+    table.merge(record_table(spark, *({"exported_at": datetime(2024, month, 28)} for month in (1, 4))), "old")
+    table.merge(record_table(spark, {"row_id": 3, "exported_at": datetime(2025, 1, 28)}), "new")
+    assert rows(table.read(), "listing_key", "row_id") == [(1, 3), (2, 2)]
+    assert sorted(
+        path.name for path in tmp_path.glob("current/data/*/part=*")
+    ) == ["part=20241", "part=20242", "part=20251"]
+
+
 def test_a_refresh_recomputes_the_groups_it_touches_once(spark, tmp_path):
     def events(*sales: dict):
         return market_events(record_table(spark), record_table(spark, *sales))
@@ -93,6 +103,14 @@ def test_a_refresh_recomputes_the_groups_it_touches_once(spark, tmp_path):
     assert len(list(tmp_path.glob("summary/data/*/part=2004"))) == 1
 
 
+def test_a_partition_is_not_replaced_by_accident(spark, tmp_path):
+    table = SnapshotTable(spark, str(tmp_path))
+    table.replace(spark.range(4), "id % 2")
+    with pytest.raises(ValueError, match="not to be replaced"):
+        table.replace(spark.range(2), "id % 2", replaced=[0])
+    assert table.read().count() == 4
+
+
 def test_a_batch_name_cannot_lead_out_of_the_table(spark, tmp_path):
     with pytest.raises(ValueError, match="must be named"):
         BatchTable(spark, str(tmp_path)).append(spark.range(1), "x/../..")

@@ -59,9 +59,8 @@ def test_ingest_reports_its_files_and_counts(folder, tmp_path, caplog):
         "missing_months": {"listing": ["202402"], "sold": []},
     }
     assert "no listing export for 202402" in caplog.text
-    assert rows(
-        result.datasets["listing"], "city", "city_1", "postal_code", "pool"
-    ) == [("Peña", "Twin", "02747", "Yes")] * 2
+    listings = rows(result.datasets["listing"], "city", "city_1", "postal_code", "pool")
+    assert listings == [("Peña", "Twin", "02747", "Yes")] * 2
 
 
 def test_ingest_writes_nothing_if_a_dataset_is_unusable(spark, tmp_path):
@@ -141,6 +140,13 @@ def test_a_stage_spoilt_by_other_inputs_is_not_taken_for_finished(spark, tmp_pat
     assert stages.skipped == []
 
 
+def test_a_stage_whose_dataset_is_gone_is_redone(spark, tmp_path):
+    for _ in range(2):
+        stages = Stages(spark, str(tmp_path))
+        stages.run("stage", lambda output: JobResult({"not stored": spark.range(1)}, {}))
+        assert stages.skipped == []
+
+
 def test_the_run_to_filtered_sales_accounts_for_every_row(folder, tmp_path):
     result = end_to_end.run_to_filtered_sales(folder, MONTHS, f"{folder.path}/districts.geojson", str(tmp_path / "out"))
     assert result.report["rows"] == {

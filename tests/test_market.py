@@ -1,7 +1,7 @@
 from homemarket.operators.cleaning import clean_records
 from homemarket.operators.market import SUMMARY_MEASURES, market_summary
 from homemarket.queries import inputs
-from tests.support import plan_of, record_table, rows
+from tests.support import configured, plan_of, record_table, rows
 
 
 def test_each_measure_has_its_own_rows(spark):
@@ -32,9 +32,9 @@ def test_undated_records_have_a_month_of_their_own_unless_told_otherwise(spark):
     assert rows(market_summary(records, records, null_label=None), "yr_mo") == [("2025-01",)]
 
 
-def test_the_plan_has_one_shuffle_over_pruned_and_filtered_scans(spark, sample_warehouse, configure):
-    configure("spark.sql.maxMetadataStringLength", 1000)
-    plan = plan_of(market_summary(*(inputs.cleaned(spark, sample_warehouse, name) for name in ("listing", "sold"))))
+def test_the_plan_has_one_shuffle_over_pruned_and_filtered_scans(spark, sample_warehouse):
+    with configured(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+        plan = plan_of(market_summary(*(inputs.cleaned(spark, sample_warehouse, name) for name in ("listing", "sold"))))
     assert plan.count("Exchange") == 1 and "Join" not in plan and "Python" not in plan
     assert plan.count("EqualTo(property_type,Residential)") == plan.count("IsNotNull(city)") == 2
     assert "public_remarks" not in plan and "latitude" not in plan

@@ -34,6 +34,10 @@ def by_row(table) -> pd.DataFrame:
     return table.toPandas().set_index("row_id")
 
 
+def median_error(estimates: pd.Series, actual: pd.Series) -> float:
+    return (estimates / actual - 1).abs().median()
+
+
 def test_price_factors_equal_a_direct_fit(spark, warehouse):
     statement = """
         FROM {typed_sales} WHERE close_price > 0 AND living_area > 0 AND bedrooms_total >= 0
@@ -107,9 +111,7 @@ def test_price_estimates_beat_the_county_median(spark, sample_warehouse, sales):
     )
     baseline = later.county_or_parish.map(training.groupby("county_or_parish").close_price.median())
     assert sorted(found.index) == sorted(later.index)
-    assert (
-        found.estimated_price / later.close_price - 1
-    ).abs().median() < 0.5 * (baseline / later.close_price - 1).abs().median()
+    assert median_error(found.estimated_price, later.close_price) < 0.5 * median_error(baseline, later.close_price)
 
 
 def test_predicted_days_beat_the_median(spark, sample_warehouse, sales):
@@ -126,9 +128,8 @@ def test_the_chance_of_selling_above_list_ranks_and_is_calibrated(spark, sample_
     found = by_row(scored)
     above, others = (found.probability[found.sold_above_list == outcome].to_numpy() for outcome in (True, False))
     by_all_pairs = (np.sign(above[:, None] - others) + 1).mean() / 2
-    assert by_all_pairs > 0.68 and area_under_roc(
-        scored, "sold_above_list", "probability"
-    ) == pytest.approx(by_all_pairs)
+    assert by_all_pairs > 0.68
+    assert area_under_roc(scored, "sold_above_list", "probability") == pytest.approx(by_all_pairs)
     assert found.probability.mean() == pytest.approx(found.sold_above_list.mean(), abs=0.08)
 
 
@@ -140,9 +141,7 @@ def test_imputed_areas_beat_the_subtype_median(spark, sample_warehouse, sales):
     baseline = holdout.property_sub_type.map(training.groupby("property_sub_type").living_area.median())
     assert sorted(found.index) == sorted(sales.index.difference(training.index))
     assert found.known_area.dropna().to_dict() == holdout.living_area.to_dict()
-    assert (
-        found.estimated_area / found.known_area - 1
-    ).abs().median() < 0.7 * (baseline / holdout.living_area - 1).abs().median()
+    assert median_error(found.estimated_area, found.known_area) < 0.7 * median_error(baseline, holdout.living_area)
 
 
 @pytest.mark.parametrize(
@@ -192,9 +191,8 @@ def test_the_forecast_is_as_good_as_last_year(spark, sample_warehouse, sales):
     closed = sales[(sales.close_price > 0) & sales.county_or_parish.notna()].close_date
     assert found.actual_sales.sum() == ((closed >= "2026-01-01") & (closed < "2026-07-01")).sum()
     assert found.last_year_sales.sum() == ((closed >= "2025-01-01") & (closed < "2025-07-01")).sum()
-    assert (found.forecast_sales - found.actual_sales).abs().sum() <= (
-        found.last_year_sales - found.actual_sales
-    ).abs().sum()
+    errors = found[["forecast_sales", "last_year_sales"]].sub(found.actual_sales, axis=0).abs().sum()
+    assert errors.forecast_sales <= errors.last_year_sales
 
 
 def test_the_forecast_repeats_a_steady_season_and_ignores_the_future(spark):

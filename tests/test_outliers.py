@@ -34,6 +34,5 @@ def test_missing_and_constant_values_are_no_outliers(sales):
 def test_a_price_of_zero_is_removed_even_within_the_fences(spark, sales):
     free = sales.limit(1).selectExpr("0D AS close_price", "living_area", "days_on_market")
     flagged = outliers.flag_outliers(free, outliers.fix_fences(outliers.iqr_bounds(sales)))
-    assert rows(
-        flagged, "flag_outlier_close_price", "flag_invalid_close_price", "flag_any_outlier"
-    ) == [(False, True, True)]
+    flags = ("flag_outlier_close_price", "flag_invalid_close_price", "flag_any_outlier")
+    assert rows(flagged, *flags) == [(False, True, True)]

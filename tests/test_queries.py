@@ -1,10 +1,13 @@
 """Every query that has a SQL statement returns what the statement does."""
 
+import re
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from homemarket import queries
 from homemarket.queries.definitions import sql_definition
-from tests.support import assert_matches_sql
+from tests.support import AS_IF_LARGE, WITHOUT_BROADCASTS, assert_matches_sql, configured, plan_of
 
 STATED = [name for name in queries.__all__ if sql_definition(getattr(queries, name))]
 
@@ -57,29 +60,50 @@ ON_NO_DATA = [
 
 def check(spark, name: str, warehouse: str) -> None:
     query = getattr(queries, name)
-    assert_matches_sql(query(spark, warehouse), sql_definition(query), warehouse)
+    result = query(spark, warehouse)
+    assert not re.search("Cartesian|NestedLoop|BatchEvalPython", plan_of(result))
+    assert_matches_sql(result, sql_definition(query), warehouse)
+
+
+class Comparison:
+    """Small queries spend their time on planning, so those selected from one class run side by side."""
+
+    warehouse = "awkward_warehouse"
+    settings: dict = {}
+
+    @pytest.fixture(scope="class")
+    @classmethod
+    def outcomes(cls, request, spark):
+        names = [item.callspec.params["name"] for item in request.session.items if item.cls is cls]
+        warehouse = request.getfixturevalue(cls.warehouse)
+        with configured(spark, cls.settings), ThreadPoolExecutor(5) as batch, ThreadPoolExecutor(1) as streaming:
+            pools = {name: streaming if name.startswith("stream_") else batch for name in names}
+            yield {name: pool.submit(check, spark, name, warehouse) for name, pool in pools.items()}
+
+    def test_query(self, outcomes, name):
+        outcomes[name].result()
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_awkward_rows(spark, awkward_warehouse, name):
-    check(spark, name, awkward_warehouse)
+class TestOnAwkwardRows(Comparison):
+    pass
 
 
 @pytest.mark.parametrize("name", ON_REALISTIC_DATA)
-def test_on_the_sample_warehouse(spark, sample_warehouse, name):
-    check(spark, name, sample_warehouse)
+class TestOnTheSampleWarehouse(Comparison):
+    warehouse = "sample_warehouse"
 
 
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
-def test_with_crowded_groups(spark, awkward_warehouse, as_if_large, name):
-    check(spark, name, awkward_warehouse)
+class TestWithCrowdedGroups(Comparison):
+    settings = AS_IF_LARGE
 
 
 @pytest.mark.parametrize("name", BROADCASTING)
-def test_when_nothing_fits_a_broadcast(spark, awkward_warehouse, without_broadcasts, name):
-    check(spark, name, awkward_warehouse)
+class TestWhenNothingFitsABroadcast(Comparison):
+    settings = WITHOUT_BROADCASTS
 
 
 @pytest.mark.parametrize("name", ON_NO_DATA)
-def test_on_empty_tables(spark, empty_warehouse, name):
-    check(spark, name, empty_warehouse)
+class TestOnEmptyTables(Comparison):
+    warehouse = "empty_warehouse"
