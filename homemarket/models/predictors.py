@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from homemarket.functions import quoted
+from homemarket.operators.sizing import on_all_cores
 from homemarket.sources.files import Location
 from homemarket.sources.scratch import materialize
 
@@ -137,7 +138,7 @@ class Predictor:
             features |= _measured("trend", years, -10, 10, years)
         inputs = {f"_{name}": F.expr(feature) for name, feature in features.items()}
         hasher = FeatureHasher(inputCols=list(inputs), outputCol="features", numFeatures=_HASHED_FEATURES)
-        return hasher.transform(rows.withColumns(inputs))
+        return hasher.transform(on_all_cores(rows).withColumns(inputs))
 
     def _learner(self, penalty: float) -> LinearRegression | LogisticRegression:
         options = {"regParam": penalty, "standardization": False, "maxIter": 50, "tol": 1e-4}

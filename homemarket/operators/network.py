@@ -14,6 +14,7 @@ from homemarket.sources.scratch import materialize
 
 _STEPS_PER_CYCLE = 10
 _MOST_CYCLES = 100
+_MOST_LEVELS = 20
 _MOST_MOVES_PER_LEVEL = 30
 
 
@@ -105,13 +106,14 @@ def find_communities(links: DataFrame, least_gain: float = 0.01) -> DataFrame:
         " AS (node, neighbour, weight)"
     )
     members = None
-    while True:
+    for _ in range(_MOST_LEVELS):
         ties = materialize(ties.groupBy("node", "neighbour").agg(F.expr("sum(weight) AS weight")))
         labels, has_moved = _move_nodes(ties, least_gain)
         members = labels if members is None else _relabel(members, "community", labels)
         if not has_moved:
-            return members
+            break
         ties = _relabel(_relabel(ties, "node", labels), "neighbour", labels)
+    return members
 
 
 def _relabel(table: DataFrame, column: str, labels: DataFrame) -> DataFrame:

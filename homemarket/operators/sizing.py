@@ -9,40 +9,41 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringTy
 
 from homemarket.functions import quoted
 from homemarket.settings import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS, SMALL_INPUT_BYTES
-from homemarket.sources.files import Location
+from homemarket.sources.metadata import Input, inputs_of
 from homemarket.sources.scratch import checkpoint, materialize
 
 _WORD = 8
+_ROWS_WORTH_A_TASK = 10_000
 _MOST_SKETCHES = 10_000
 
 # Any key beyond the ten thousand largest holds less than a ten-thousandth of the rows, and needs no salt.
 _MOST_SALTED_KEYS = 10_000
 _MOST_SALTS_PER_KEY = 4096
 
-# Beyond this many files, a job is quicker than reading their footers one by one.
-_MOST_FOOTERS = 40
-
 
 def reads_little(table: DataFrame) -> bool:
-    """Whether every input of the table is known to be small, without running a job.
+    """Whether every input of the table is known to be small. Parquet is judged by rows too: it can pack any number."""
+    most_bytes, most_rows = SMALL_INPUT_BYTES.of(table.sparkSession), MAX_GROUP_ROWS.of(table.sparkSession)
+
+    def is_little(source: Input) -> bool:
+        if source.byte_count > most_bytes:
+            return False
+        footer = source.footer()
+        return not source.is_parquet if footer is None else footer.rows <= most_rows
+
+    return not table.isStreaming and all(map(is_little, inputs_of(table)))
 
-    Bytes come from the statistics that Spark plans its own joins with. A small Parquet file can hold any number of
-    alike rows, so its footer is consulted too.
+
+def on_all_cores(table: DataFrame) -> DataFrame:
+    """Spread a table before costly per-row work if its one input would leave most cores idle; otherwise leave it be.
+
+    A Parquet row group can't be split, and single-machine tools often write a whole table as one.
     """
-    if table.isStreaming:
-        return False
-    spark = table.sparkSession
-    leaves = table._jdf.queryExecution().analyzed().collectLeaves()
-    inputs = [leaves.apply(number) for number in range(leaves.size())]
-    if max(leaf.computeStats().sizeInBytes() for leaf in inputs) > SMALL_INPUT_BYTES.of(spark):
-        return False
-    sources = [leaf.relation() for leaf in inputs if leaf.nodeName() == "LogicalRelation"]
-    listings = {tuple(source.inputFiles()) for source in sources if source.toString() == "parquet"}
-    return all(
-        len(files) <= _MOST_FOOTERS
-        and sum(Location.from_uri(spark, file).parquet_row_count() for file in files) <= MAX_GROUP_ROWS.of(spark)
-        for files in listings
-    )
+    source, *others = inputs_of(table)
+    if others or (footer := source.footer()) is None:
+        return table
+    tasks = min(table.sparkSession.sparkContext.defaultParallelism, footer.rows // _ROWS_WORTH_A_TASK)
+    return table.repartition(tasks) if tasks > 2 * footer.row_groups else table
 
 
 def materialize_if_large(table: DataFrame) -> DataFrame:
@@ -73,6 +74,7 @@ class Measured:
 
 
 def measure(table: DataFrame) -> Measured:
+    """Checkpoint the table, then count its rows and the memory they would take in a broadcast."""
     stored = checkpoint(table)
     row_bytes = " + ".join(str(_bytes_of(quoted(field.name), field.dataType)) for field in stored.schema)
     ((row_count, byte_count),) = stored.selectExpr("count(*)", f"coalesce(sum({row_bytes}), 0)").collect()

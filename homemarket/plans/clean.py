@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from homemarket.operators.cleaning import clean_records, cleaning_audit, twin_mismatches
 from homemarket.operators.quality import QUALITY_FLAGS, flag_counts
+from homemarket.operators.sizing import on_all_cores
 from homemarket.operators.tables import filter_property_type
 from homemarket.plans.job import JobResult, Output, as_report
 from homemarket.session import concurrently
@@ -25,7 +26,7 @@ def clean(
     """
     out = Output(spark, output, file_format)
     raw = {dataset: filter_property_type(load_dataset(spark, source)) for dataset, source in sources.items()}
-    cleaned = concurrently(spark, {dataset: partial(clean_records, table) for dataset, table in raw.items()})
+    cleaned = concurrently(spark, {dataset: partial(clean_records, on_all_cores(raw[dataset])) for dataset in raw})
 
     def store(dataset: str) -> tuple[DataFrame, dict]:
         results = concurrently(

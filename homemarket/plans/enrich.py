@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from homemarket.operators.rates import join_monthly_rate, rate_coverage, resample_monthly
+from homemarket.operators.sizing import on_all_cores
 from homemarket.operators.tables import filter_property_type
 from homemarket.plans.job import JobResult, Output, as_report
 from homemarket.schema import MONTH_DATE
@@ -26,9 +27,10 @@ def enrich_rates(
     """
     out = Output(spark, output, file_format)
     monthly = resample_monthly(rate_scan(spark, rate_file))
+    residential = {dataset: filter_property_type(load_dataset(spark, source)) for dataset, source in sources.items()}
     enriched = {
-        dataset: join_monthly_rate(filter_property_type(load_dataset(spark, source)), monthly, MONTH_DATE[dataset])
-        for dataset, source in sources.items()
+        dataset: join_monthly_rate(on_all_cores(table), monthly, MONTH_DATE[dataset])
+        for dataset, table in residential.items()
     }
     stored = concurrently(spark, {dataset: partial(out.save, dataset, table) for dataset, table in enriched.items()})
     coverage = check_coverage(rate_coverage(stored))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from homemarket.operators.cleaning import with_types
 from homemarket.operators.features import DURATION_FLAGS, SEGMENTS, sale_features, segment_summary
 from homemarket.operators.quality import flag_counts
+from homemarket.operators.sizing import on_all_cores
 from homemarket.operators.spatial import DistrictGrid, OnOverlap, spatial_match_rate
 from homemarket.operators.tables import present
 from homemarket.plans.job import JobResult, Output, as_report
@@ -37,7 +38,7 @@ def features(
     out = Output(spark, output, file_format)
     sales = with_types(load_dataset(spark, sales))
     grid = _grid_for(sales, boundaries, layer_store or f"{output.rstrip('/')}/layer")
-    stored = out.save(SOLD, sale_features(sales, grid, on_overlap))
+    stored = out.save(SOLD, sale_features(on_all_cores(sales), grid, on_overlap))
 
     findings = {
         "rows": lambda: {SOLD: stored.count()},

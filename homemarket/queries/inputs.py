@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from homemarket.operators.cleaning import clean_records, with_types
 from homemarket.operators.rates import resample_monthly
+from homemarket.operators.sizing import on_all_cores
 from homemarket.operators.spatial import DistrictGrid, OnOverlap, join_within
 from homemarket.operators.tables import filter_property_type, stack
 from homemarket.schema import DATASETS, LISTING, SOLD
@@ -72,4 +73,4 @@ def district_grid(spark: SparkSession, warehouse: str) -> DistrictGrid:
 
 def with_districts(warehouse: str, points: DataFrame, on_overlap: OnOverlap = "all") -> DataFrame:
     """The rows joined to the current school districts, by default once per district that contains them."""
-    return join_within(points, district_grid(points.sparkSession, warehouse), on_overlap)
+    return join_within(on_all_cores(points), district_grid(points.sparkSession, warehouse), on_overlap)

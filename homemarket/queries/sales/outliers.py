@@ -16,7 +16,7 @@ from homemarket.operators.outliers import (
     local_outliers,
 )
 from homemarket.operators.quality import flag_invalid_values
-from homemarket.operators.sizing import materialize_if_large
+from homemarket.operators.sizing import materialize_if_large, on_all_cores
 from homemarket.operators.tables import filter_unflagged, stack, union_by_name
 from homemarket.plans.outliers import outliers
 from homemarket.queries import inputs
@@ -29,7 +29,7 @@ QUARTILE_ACCURACY = 10_000
 
 def flag_and_filter_outliers(spark: SparkSession, warehouse: str) -> DataFrame:
     """Run the outlier job on the sales with their features, and return the flags of each sale and district."""
-    sales = inputs.cleaned(spark, warehouse, SOLD)
+    sales = on_all_cores(inputs.cleaned(spark, warehouse, SOLD))
     featured = materialize_if_large(sale_features(sales, inputs.district_grid(spark, warehouse)))
     flagged = outliers(spark, featured, scratch_folder(spark, "outliers")).datasets["flagged"]
     by_field = (f"flag_outlier_{field}" for field in OUTLIER_FIELDS)

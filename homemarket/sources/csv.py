@@ -23,6 +23,11 @@ MISSING_TOKENS = (
 # The columns in which a scan of several files says where a record comes from.
 SOURCE_COLUMNS = ("file_name", "record_order")
 
+# Parts count up in their names, and a task reads its stretch of a part from top to bottom, also when it is run again.
+_RECORD_ORDER = """
+    struct(length(_file.file_name), _file.file_name, _file.file_block_start, monotonically_increasing_id())
+    AS record_order"""
+
 # Quotes are doubled, a backslash or a NUL is plain text, and outer spaces belong to the value.
 _DIALECT = {
     "header": True,
@@ -58,7 +63,7 @@ def number_repeats(names: Sequence[str], separator: str = ".") -> list[str]:
 
 def read_header(table: Location, encoding: str = UTF_8) -> list[str]:
     """The column names of a CSV file, or of a folder of parts that each start with the same header."""
-    parts = [table / name for name in table.names()] if table.is_folder() else [table]
+    parts = (table / name for name in table.entries()) if table.is_folder() else [table]
     line = next(filter(None, (part.first_line(encoding) for part in parts)), None)
     return number_repeats(next(csv.reader([line.removeprefix(_BYTE_ORDER_MARK)]))) if line else []
 
@@ -92,15 +97,13 @@ def scan_by_header(
     columns = dict.fromkeys(column for header in layouts for column in header)
     width = max(1, *map(len, layouts))
     layout = " ".join(f"WHEN {_is_one_of('file_name', names)} THEN {i}" for i, names in enumerate(layouts.values()))
-    # A task reads its stretch of a file from top to bottom, also when it is run again.
-    order = "struct(_file.file_name, _file.file_block_start, monotonically_increasing_id()) AS record_order"
     return (
         _read_fields(folder.spark, [str(folder / name) for name in headers], width, encoding, multiline)
         .withColumn("file_name", _source_name(list(headers)))
         .withColumn("_layout", F.expr(f"CASE {layout} END"))
         .selectExpr(
             "file_name",
-            *([order] if ordered else []),
+            *([_RECORD_ORDER] if ordered else []),
             *(f"{_field_of(column, list(layouts))} AS {quoted(column)}" for column in columns),
         )
     )

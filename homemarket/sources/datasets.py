@@ -18,7 +18,7 @@ def load_dataset(spark: SparkSession, source: Source) -> DataFrame:
     """Read Parquet, or UTF-8 CSV if the file names say so. CSV headers may be in CamelCase or snake_case."""
     if isinstance(source, DataFrame):
         return source
-    if source.endswith(".csv") or Location(spark, source).holds("*.csv"):
+    if next(Location(spark, source).entries(), source).endswith(".csv"):
         table = csv_scan(spark, source)
         return table.toDF(*column_names(table.columns))
     return spark.read.parquet(source)

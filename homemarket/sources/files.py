@@ -6,13 +6,23 @@ Records never go through this module; it lists folders, peeks at header lines an
 import hashlib
 import json
 import uuid
+from collections.abc import Iterator
 from contextlib import closing
 from dataclasses import dataclass
+from itertools import islice
 from typing import Any
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
+_MOST_FILES_COMPARED = 100
+
+
+@dataclass(frozen=True)
+class ParquetFooter:
+    rows: int
+    row_groups: int
+
 
 @dataclass(frozen=True)
 class Location:
@@ -49,24 +59,23 @@ class Location:
         system, path = self.resolve()
         system.mkdirs(path)
 
-    def names(self) -> list[str]:
-        """The sorted names in this folder, less the hidden ones that Spark's readers skip."""
+    def entries(self) -> Iterator[str]:
+        """The names in this folder, one by one and in any order, less the hidden ones that Spark's readers skip."""
         system, path = self.resolve()
-        if not system.exists(path):
-            return []
-        names = (status.getPath().getName() for status in system.listStatus(path))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        names = (status.getPath().getName() for status in (system.listStatus(path) if system.exists(path) else ()))
+        return (name for name in names if not name.startswith(("_", ".")))
 
-    def holds(self, pattern: str) -> bool:
-        """Whether this is a folder with an entry that matches the glob pattern."""
-        system, path = (self / pattern).resolve()
-        return self.is_folder() and len(system.globStatus(path)) > 0
+    def names(self) -> list[str]:
+        return sorted(self.entries())
 
     def version(self) -> str:
-        """A digest of the name, size and modification time of a file, or of a folder's files, that shows changes."""
+        """A digest that changes with a file or folder: of its total size, and of the times of its first files."""
         system, path = self.resolve()
-        files = [(own.getPath().getName(), own.getLen(), own.getModificationTime()) for own in system.listStatus(path)]
-        return hashlib.sha256(repr(sorted(files)).encode()).hexdigest()
+        files = system.globStatus((self / "*").resolve()[1]) if self.is_folder() else [system.getFileStatus(path)]
+        times = [(file.getPath().getName(), file.getModificationTime()) for file in islice(files, _MOST_FILES_COMPARED)]
+        return hashlib.sha256(
+            repr((system.getContentSummary(path).getLength(), len(files), times)).encode()
+        ).hexdigest()
 
     def move_to(self, target: "Location") -> None:
         """Rename to a path that does not exist yet."""
@@ -85,13 +94,13 @@ class Location:
         with closing(getattr(java, "java.io.BufferedReader")(decoder)) as reader:
             return next((line for line in iter(reader.readLine, None) if line), None)
 
-    def parquet_row_count(self) -> int:
+    def parquet_footer(self) -> ParquetFooter:
         system, path = self.resolve()
         java = self.spark._jvm
         file = getattr(java, "org.apache.parquet.hadoop.util.HadoopInputFile").fromPath(path, system.getConf())
         options = getattr(java, "org.apache.parquet.HadoopReadOptions").builder(system.getConf()).build()
         with closing(getattr(java, "org.apache.parquet.hadoop.ParquetFileReader").open(file, options)) as reader:
-            return reader.getRecordCount()
+            return ParquetFooter(reader.getRecordCount(), len(reader.getRowGroups()))
 
     def read_json(self) -> Any:
         return json.loads(self.first_line() or "null")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from homemarket.plans.incremental import ExportStore
-from homemarket.sources.exports import ExportFolder
+from homemarket.sources.exports import ExportFolder, month_of_file
 from homemarket.streaming.job import StreamingJob
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -39,5 +39,5 @@ class ExportWatcher(StreamingJob):
 
     def _load(self, arrivals: DataFrame, batch_id: int) -> None:
         """An export is named by the last step of a path or, if it comes in parts, by the one before."""
-        names = arrivals.selectExpr("explode(slice(split(path, '/'), -2, 2))").distinct()
-        self.store.accept(unquote(name) for (name,) in names.collect())
+        names = arrivals.selectExpr("explode(slice(split(path, '/'), -2, 2)) AS file_name")
+        self.store.accept(unquote(name) for (name,) in names.where(month_of_file() != "").distinct().collect())

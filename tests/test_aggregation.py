@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from homemarket.operators.aggregation import Quantile, median, summarize, summarize_each
-from homemarket.operators.sizing import crowded_groups, join_lookup, measure, reads_little
+from homemarket.operators.sizing import crowded_groups, join_lookup, measure, on_all_cores, reads_little
 from homemarket.session import literal_table
 from homemarket.settings import MAX_BROADCAST_BYTES
 from homemarket.sources.datasets import save_dataset
@@ -77,6 +77,12 @@ def test_a_small_file_of_many_alike_rows_is_not_a_small_input(spark, tmp_path):
         assert reads_little(stored) == is_little
 
 
+def test_only_an_input_that_leaves_cores_idle_is_spread(spark, tmp_path):
+    for count, files, is_spread in ((100_000, 1, True), (100_000, 6, False), (100, 1, False)):
+        stored = save_dataset(spark.range(count, numPartitions=files), str(tmp_path))
+        assert ("Exchange" in plan_of(on_all_cores(stored))) == is_spread
+
+
 def test_crowded_groups_are_those_above_the_limit(spark, as_if_large):
     assert rows(crowded_groups(spark.range(17).selectExpr("id < 8 AS is_low"), ["is_low"])) == [(False, 9)]
 

@@ -128,7 +128,7 @@ def test_archived_exports_are_restored_byte_for_byte(spark, tmp_path, as_if_larg
     assert not (tmp_path / "escape.csv").exists()
     assert (tmp_path / "folder/small.csv").read_bytes() == b'A\xf1o,B\n\n"\xe9\n",2\n'
     assert (tmp_path / "folder/empty.csv").read_bytes() == b"A\xf1o,B\n"
-    parts = [Path(part).read_bytes().splitlines() for part in sorted(tmp_path.glob("folder/large.csv/*.csv"))]
+    parts = [Path(part).read_bytes().splitlines() for part in sorted(tmp_path.glob("folder/large.csv/part-*"))]
     assert len(parts) > 2 and {part[0] for part in parts} == {b"A\xf1o,B"}
     assert [line for part in parts for line in part[1:]] == [line for _, _, line in lines[:40]]
 
