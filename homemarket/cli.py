@@ -23,7 +23,7 @@ from homemarket.schema import LISTING, SOLD
 from homemarket.session import get_session
 from homemarket.sources.datasets import FileFormat, save_dataset
 from homemarket.sources.exports import ExportFolder, month_span
-from homemarket.sources.scratch import release_scratch
+from homemarket.sources.scratch import temporary_scratch
 
 
 def update_exports(folder: ExportFolder, months: Sequence[str], output: str) -> JobResult:
@@ -121,9 +121,7 @@ def main(command_line: Sequence[str] | None = None) -> None:
     options = vars(_parser().parse_args(command_line))
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     function = COMMANDS[options.pop("command")]
-    try:
+    with temporary_scratch():
         result = function(**_arguments(function, options))
-    finally:
-        release_scratch()
     if result is not None:
         print(json.dumps(result.report, indent=2, default=str))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from homemarket.functions import quoted
 from homemarket.operators.sizing import on_all_cores
 from homemarket.sources.files import Location
-from homemarket.sources.scratch import materialize
+from homemarket.sources.scratch import materialize, temporary_scratch
 
 log = logging.getLogger(__name__)
 
@@ -84,6 +84,7 @@ class Predictor:
     is_yes_or_no: bool = False
     trend: str | None = None
 
+    @temporary_scratch()
     def train(self, rows: DataFrame, path: str) -> None:
         """Fit the model to the rows and overwrite it at ``path``.
 

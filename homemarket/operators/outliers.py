@@ -1,4 +1,4 @@
-"""Outliers by Tukey's rule: values more than a multiple of the interquartile range outside the quartiles."""
+"""Outliers, mostly by Tukey's rule: values more than a multiple of the interquartile range outside the quartiles."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from homemarket.functions import any_of, is_true
+from homemarket.functions import any_of, is_true, quoted
 from homemarket.operators.aggregation import Quantile, median, summarize, summarize_each
 from homemarket.operators.sizing import for_sketching, join_lookup
 from homemarket.operators.tables import drop_null_rows
@@ -147,3 +147,26 @@ def local_outliers(
         .where("metric_value NOT BETWEEN lower_fence AND upper_fence")
         .drop(*per_metric)
     )
+
+
+def misplaced_digits(table: DataFrame, prices: tuple[str, str, str], tolerance: float = 0.1) -> DataFrame:
+    """The rows in which one of three positive prices is a power of ten away from the other two.
+
+    Adds that ``field``, its ``entered_value`` and the ``likely_value``. Prices agree if their base-10 logarithms differ
+    by at most ``tolerance``, which by default is about a quarter.
+    """
+    in_order = ", ".join(f"struct({price} AS value, '{price}' AS field)" for price in prices)
+    return (
+        table.where(" AND ".join(f"{price} > 0" for price in prices))
+        .withColumn("_prices", F.expr(f"sort_array(array({in_order}))"))
+        .selectExpr("*", "stack(2, _prices[0], _prices[2], _prices[2], _prices[0]) AS (_suspect, _witness)")
+        .withColumn("_digits", F.expr("log10(_suspect.value / _prices[1].value)"))
+        .where(f"abs(log10(_witness.value / _prices[1].value)) <= {tolerance}")
+        .where(f"rint(_digits) != 0 AND abs(_digits - rint(_digits)) <= {tolerance}")
+        .selectExpr(
+            *map(quoted, table.columns),
+            "_suspect.field",
+            "_suspect.value AS entered_value",
+            "_suspect.value / pow(10, rint(_digits)) AS likely_value",
+        )
+    )

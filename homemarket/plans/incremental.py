@@ -46,9 +46,8 @@ class ExportStore:
             if changed:
                 records = self._folder.scan(changed)
                 # As in a load of all months together, a file without the column has no residential record.
-                records = filter_property_type(
-                    select_or_null(records, dict.fromkeys([*records.columns, "property_type"]))
-                )
+                columns = dict.fromkeys([*records.columns, "property_type"])
+                records = filter_property_type(select_or_null(records, columns))
                 sources = {file.month: file.name for file in changed}
                 table.replace(records, month_of_file(), replaced=sources, notes=sources)
             return [file.name for file in changed]
@@ -135,9 +134,8 @@ class MarketSummaryStore:
             log.info("The batch %s is already in the summary", batch)
             return
         # Sorted by month, the files let later merges skip the months that they don't touch.
-        events = self._events.append(
-            events.withColumn("batch_no", F.lit(len(earlier))).sortWithinPartitions("yr_mo"), batch
-        )
+        numbered = events.withColumn("batch_no", F.lit(len(earlier))).sortWithinPartitions("yr_mo")
+        events = self._events.append(numbered, batch)
         if earlier:
             months = [month for (month,) in events.select("yr_mo").distinct().collect()]
             years = {month[:4] for month in months}

@@ -89,10 +89,12 @@ from homemarket.queries.sales.features import (
 )
 from homemarket.queries.sales.outliers import (
     approx_outlier_filter,
+    district_overlap_bias,
     flag_and_filter_outliers,
     iqr_fences,
     local_price_outliers,
     outlier_filter_impact,
+    price_entry_errors,
     stage_row_counts,
 )
 from homemarket.queries.steps.cleaning import (
@@ -146,7 +148,7 @@ from homemarket.queries.steps.summarizing import (
     ratio_metrics,
     zero_fill_counts,
 )
-from homemarket.queries.streams.backfills import (
+from homemarket.queries.streams.replays import (
     stream_clean_and_enrich_sales,
     stream_export_files,
     stream_first_report_of_sales,
@@ -175,6 +177,7 @@ __all__ = [
     "district_double_counts",
     "district_market_summary",
     "district_match_rate",
+    "district_overlap_bias",
     "dom_metrics",
     "drop_listed_columns",
     "drop_null_rows",
@@ -245,6 +248,7 @@ __all__ = [
     "predict_days_on_market",
     "predict_sale_above_list",
     "price_band_distribution",
+    "price_entry_errors",
     "price_map_grid",
     "price_metrics",
     "profile_residential_records",

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from homemarket.operators.aggregation import summarize_each
+from homemarket.operators.aggregation import median, summarize, summarize_each
 from homemarket.operators.features import core_metrics, sale_features
 from homemarket.operators.outliers import (
     ANY_OUTLIER,
@@ -14,6 +14,7 @@ from homemarket.operators.outliers import (
     flag_outliers,
     iqr_bounds,
     local_outliers,
+    misplaced_digits,
 )
 from homemarket.operators.quality import flag_invalid_values
 from homemarket.operators.sizing import materialize_if_large, on_all_cores
@@ -71,6 +72,33 @@ def local_price_outliers(spark: SparkSession, warehouse: str) -> DataFrame:
     return local_outliers(sales, market, metrics).drop(*market, *metrics)
 
 
+def price_entry_errors(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Prices that gained or lost digits when typed in, each with the value that was probably meant.
+
+    A sale has three prices. Where two agree and the third is about 10, 100 or 1,000 times off, the third is wrong. A
+    handful of these is enough to lift a segment's mean sale-to-list ratio far above 1.
+    """
+    prices = ("original_list_price", "list_price", "close_price")
+    sales = inputs.sales(spark, warehouse, "row_id", *prices)
+    return misplaced_digits(sales, prices).drop(*prices)
+
+
+def district_overlap_bias(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Per county, how far the median price moves because sales in overlapping districts are counted more than once."""
+    sales = inputs.priced_sales(spark, warehouse, "county_or_parish", *inputs.COORDINATES)
+    located = inputs.district_grid(spark, warehouse).locate(sales.where("county_or_parish IS NOT NULL"))
+    copies = located.selectExpr("county_or_parish", "close_price", "posexplode_outer(districts) AS (copy, district)")
+    medians = summarize(
+        materialize_if_large(copies.selectExpr("county_or_parish", "close_price", "(copy > 0) IS TRUE AS is_extra")),
+        ["county_or_parish"],
+        closed_sales="count_if(NOT is_extra)",
+        joined_rows="count(*)",
+        median_per_sale=median("IF(is_extra, NULL, close_price)"),
+        median_per_row=median("close_price"),
+    )
+    return medians.selectExpr("*", "median_per_row / median_per_sale - 1 AS median_bias")
+
+
 def stage_row_counts(spark: SparkSession, warehouse: str) -> DataFrame:
     """The rows gained and lost at each stage, from the stacked exports to the sales without outliers."""
 

@@ -1 +1 @@
-"""The streaming jobs, backfilled from the warehouse."""
+"""The streaming jobs, run over the warehouse's history."""

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 import pyarrow as pa
@@ -33,8 +34,9 @@ def get_session(master: str | None = None, conf: Mapping[str, str] | None = None
 
 def concurrently(spark: SparkSession, actions: Mapping[K, Callable[[], T]]) -> dict[K, T]:
     """Submit independent Spark actions together, so that the last tasks of one don't leave the cluster idle."""
+    with_job_settings = inheritable_thread_target(spark)
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        running = {name: pool.submit(inheritable_thread_target(spark)(action)) for name, action in actions.items()}
+        running = {name: pool.submit(copy_context().run, with_job_settings(action)) for name, action in actions.items()}
         return {name: future.result() for name, future in running.items()}
 
 

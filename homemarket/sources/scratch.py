@@ -9,6 +9,9 @@ import shutil
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from homemarket.sources.files import Location
 
 _choosing_folder = threading.Lock()
-_own_folders: list[Location] = []
+_temporary_folders: ContextVar[list[Location] | None] = ContextVar("temporary_folders", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -41,15 +44,26 @@ def _local_fallback(master: str) -> str:
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path that nothing has used before, for the outputs of one run."""
     folder = Location(spark, shared_folder(spark)) / "homemarket" / f"{purpose}-{uuid.uuid4().hex}"
-    _own_folders.append(folder)
+    if (temporary := _temporary_folders.get()) is not None:
+        temporary.append(folder)
     return str(folder)
 
 
-def release_scratch() -> None:
-    """Remove the scratch folders that this process made, and nothing else. Results that read from them stop working."""
-    while _own_folders:
-        system, path = _own_folders.pop().resolve()
-        system.delete(path, True)
+@contextmanager
+def temporary_scratch() -> Iterator[None]:
+    """Remove the scratch folders that a block makes, and nothing else, when it ends. Also works as a decorator.
+
+    Results must be stored elsewhere within the block, since a DataFrame may read from scratch space.
+    """
+    made_here: list[Location] = []
+    token = _temporary_folders.set(made_here)
+    try:
+        yield
+    finally:
+        _temporary_folders.reset(token)
+        for folder in made_here:
+            system, path = folder.resolve()
+            system.delete(path, True)
 
 
 def checkpoint(table: DataFrame) -> DataFrame:

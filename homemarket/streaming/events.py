@@ -51,7 +51,7 @@ class FirstReports(StreamingJob):
             .select("listing_key", "first.*")
         )
         reports = sales.where("listing_key IS NULL").unionByName(firsts)
-        return [self._start(reports.writeStream.outputMode("update").foreachBatch(self._table.append), "reports")]
+        return [self._for_each_batch(reports, self._table.append, "reports")]
 
     def reports(self) -> DataFrame:
         return self._table.read(self._SCHEMA)
@@ -73,7 +73,7 @@ class PriceChangeAlerts(StreamingJob):
 
     def start(self, listings: DataFrame) -> list[StreamingQuery]:
         priced = _residential(listings, "list_price").where("list_price > 0")
-        return [self._start(priced.writeStream.foreachBatch(self._compare), "alerts")]
+        return [self._for_each_batch(priced, self._compare, "alerts")]
 
     def _compare(self, listings: DataFrame, batch_id: int) -> None:
         remembered = SnapshotTable(self.spark, self._at("prices"))
@@ -83,17 +83,16 @@ class PriceChangeAlerts(StreamingJob):
         if remembered.exists:
             prices = remembered.read().unionByName(prices)
         in_time = "OVER (PARTITION BY listing_key ORDER BY exported_at)"
+        is_change = "(list_price != previous_price) IS TRUE"
+        # A remembered row brings its key's count of changes so far, and a new row brings none.
         history = materialize(
-            prices.selectExpr(
-                "*", f"lag(list_price) {in_time} AS previous_price", f"lead(list_price) {in_time} AS next_price"
-            )
-            .withColumn("change_no", F.expr(f"sum(change_no + int((list_price != previous_price) IS TRUE)) {in_time}"))
-        )
-        alerts = history.where("list_price != previous_price").withColumn(
-            "price_change", F.expr("list_price - previous_price")
+            prices.withColumn("previous_price", F.expr(f"lag(list_price) {in_time}"))
+            .withColumn("is_latest", F.expr(f"lead(list_price) {in_time} IS NULL"))
+            .withColumn("change_no", F.expr(f"sum(change_no + int({is_change})) {in_time}"))
         )
-        self._table.append(alerts.drop("next_price"), batch_id)
-        latest = history.where("next_price IS NULL").select(*prices.columns)
+        alerts = history.where(is_change).withColumn("price_change", F.expr("list_price - previous_price"))
+        self._table.append(alerts.drop("is_latest"), batch_id)
+        latest = history.where("is_latest").select(*prices.columns)
         remembered.replace(latest, notes={"batch_id": batch_id})
 
     def alerts(self) -> DataFrame:

@@ -35,7 +35,7 @@ class ExportWatcher(StreamingJob):
             .options(recursiveFileLookup=True, maxFileAge="36500d")
             .load(self.folder.path)
         )
-        return [self._start(arrivals.select("path").writeStream.foreachBatch(self._load), "arrivals")]
+        return [self._for_each_batch(arrivals.select("path"), self._load, "arrivals")]
 
     def _load(self, arrivals: DataFrame, batch_id: int) -> None:
         """An export is named by the last step of a path or, if it comes in parts, by the one before."""

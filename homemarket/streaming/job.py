@@ -1,13 +1,15 @@
 """What all streaming jobs share."""
 
 import threading
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from homemarket.sources.scratch import temporary_scratch
 from homemarket.sources.warehouse import RECORD_SCHEMA
 
 _EMPTY_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
@@ -57,5 +59,9 @@ class StreamingJob:
         """Append to a Parquet table through Spark's file sink, whose log makes each row appear exactly once."""
         return self._start(rows.writeStream.format("parquet").option("path", self._at(table)), table)
 
+    def _for_each_batch(self, changes: DataFrame, store: Callable[[DataFrame, int], Any], name: str) -> StreamingQuery:
+        """Hand each batch of new or updated rows to ``store``, which must be safe to call again with the same batch."""
+        return self._start(changes.writeStream.outputMode("update").foreachBatch(temporary_scratch()(store)), name)
+
     def _read(self, table: str) -> DataFrame:
         return self.spark.read.parquet(self._at(table))

@@ -1,4 +1,4 @@
-"""Feeding stored exports to a streaming job in the order they were taken, to backfill a new job from history."""
+"""Feeding stored exports to a streaming job in the order they were taken, to see what it makes of the history."""
 
 from collections.abc import Callable, Iterable
 from functools import partial
@@ -11,12 +11,13 @@ from homemarket.functions import as_instant
 from homemarket.operators.tables import union_by_name
 from homemarket.session import concurrently
 from homemarket.sources.files import Location
-from homemarket.sources.scratch import scratch_folder
+from homemarket.sources.scratch import scratch_folder, temporary_scratch
 from homemarket.streaming.job import finish, record_stream
 
 DELIVERIES = 3
 
 
+@temporary_scratch()
 def replay(start: Callable[..., Iterable[StreamingQuery]], *tables: DataFrame, deliveries: int = DELIVERIES) -> None:
     """Run a job over the tables, which reach it as one stream each, in several deliveries of whole exports.
 

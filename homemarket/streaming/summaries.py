@@ -27,8 +27,7 @@ class LiveMarketSummary(StreamingJob):
     def start(self, listings: DataFrame, sales: DataFrame) -> list[StreamingQuery]:
         sales = flag_invalid_values(with_types(filter_property_type(sales)))
         events = market_events(filter_property_type(listings), sales)
-        writer = events.writeStream.foreachBatch(lambda batch, batch_id: self._store.merge(batch, str(batch_id)))
-        return [self._start(writer, "summary")]
+        return [self._for_each_batch(events, lambda batch, number: self._store.merge(batch, str(number)), "summary")]
 
     def summary(self) -> DataFrame:
         return self._store.read().drop("refresh_action")
@@ -68,7 +67,7 @@ class SalesPace(StreamingJob):
             )
         )
         return [
-            self._start(windows.writeStream.outputMode("update").foreachBatch(self._upsert), "windows"),
+            self._for_each_batch(windows, self._upsert, "windows"),
             self._append(sales.where(~is_timely), "set_aside"),
         ]
 

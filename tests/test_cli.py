@@ -3,15 +3,8 @@ import json
 import pytest
 
 from homemarket import cli, queries
-from homemarket.sources import scratch
+from tests.deliveries import input_files
 from tests.support import write_files
-from tests.test_jobs import input_files
-
-
-@pytest.fixture(autouse=True)
-def own_scratch(monkeypatch):
-    """A command releases all scratch folders of its process, which here include those of other tests."""
-    monkeypatch.setattr(scratch, "_own_folders", [])
 
 
 def test_every_query_is_listed_with_its_purpose(capsys):

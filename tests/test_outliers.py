@@ -36,3 +36,9 @@ def test_a_price_of_zero_is_removed_even_within_the_fences(spark, sales):
     flagged = outliers.flag_outliers(free, outliers.fix_fences(outliers.iqr_bounds(sales)))
     flags = ("flag_outlier_close_price", "flag_invalid_close_price", "flag_any_outlier")
     assert rows(flagged, *flags) == [(False, True, True)]
+
+
+def test_a_price_off_by_a_power_of_ten_is_outvoted(spark):
+    cases = [(500.0, 490.0, 51_000.0), (5.1, 490.0, 500.0), (500.0, 490.0, 1500.0), (5.0, 50.0, 500.0), (0.0, 5.0, 5.0)]
+    found = outliers.misplaced_digits(literal_table(spark, cases, "a double, b double, c double"), ("a", "b", "c"))
+    assert rows(found, "field", "likely_value") == [("a", pytest.approx(510)), ("c", pytest.approx(510))]

@@ -11,7 +11,7 @@ from tests.support import AS_IF_LARGE, WITHOUT_BROADCASTS, assert_matches_sql, c
 
 STATED = [name for name in queries.__all__ if sql_definition(getattr(queries, name))]
 
-# The main outputs of the batch jobs, and the searches whose work depends on realistic geography.
+# The main outputs of the batch jobs, and the searches whose work depends on realistic data.
 ON_REALISTIC_DATA = [
     "ingest_monthly_exports",
     "profile_residential_records",
@@ -26,6 +26,7 @@ ON_REALISTIC_DATA = [
     "comparable_sales",
     "sales_hotspots",
     "resolve_home_identities",
+    "price_entry_errors",
 ]
 
 # Queries that work differently once groups are crowded or exports come in parts.

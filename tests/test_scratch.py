@@ -3,6 +3,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from homemarket.session import concurrently
 from homemarket.sources import scratch
 
 
@@ -26,11 +27,16 @@ def test_a_local_session_makes_its_own_folder():
     assert Path(scratch.shared_folder(session_without_folder("local[2]"))).is_dir()
 
 
-def test_only_folders_of_this_process_are_released(spark, monkeypatch):
-    monkeypatch.setattr(scratch, "_own_folders", [])
-    own = Path(scratch.scratch_folder(spark, "mine"))
-    other = own.with_name("another-run")
-    own.mkdir(parents=True)
-    other.mkdir()
-    scratch.release_scratch()
-    assert other.exists() and not own.exists()
+def test_a_block_removes_only_the_folders_that_it_made(spark):
+    def new_folder() -> Path:
+        folder = Path(scratch.scratch_folder(spark, "test"))
+        folder.mkdir(parents=True)
+        return folder
+
+    outside = new_folder()
+    with scratch.temporary_scratch():
+        in_a_thread = concurrently(spark, {"folder": new_folder})["folder"]
+        with scratch.temporary_scratch():
+            nested = new_folder()
+        assert in_a_thread.exists() and not nested.exists()
+    assert outside.exists() and not in_a_thread.exists()
