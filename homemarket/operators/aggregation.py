@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from homemarket.functions.logic import Expression, quoted, text_literal
+from homemarket.functions import Expression, quoted, text_literal
 from homemarket.operators.quantiles import interpolate, series_quantiles
 from homemarket.operators.sizing import crowded_groups, join_lookup, measure, reads_little
 

@@ -31,7 +31,7 @@ UNNEEDED_COLUMNS = (
     "tax_year",
 )
 
-# Columns in which a blank means "not marked" rather than "unknown", with the value it stands for.
+# Agents fill these columns in only if the home has the feature, so a blank stands for the value given here.
 DEFAULTS = {"waterfront_yn": "N", "basement_yn": "N", "below_grade_finished_area": 0.0}
 
 # How the second copy of a repeated header ends, as read and in snake_case.
@@ -87,6 +87,7 @@ def fill_defaults(table: DataFrame, defaults: Mapping[str, str | float] = DEFAUL
 
 
 def _fillable(table: DataFrame, defaults: Mapping[str, str | float]) -> dict[str, Column]:
+    """Each column that has a default, as that default's type."""
     kinds = dict(table.dtypes)
     return {
         name: F.expr(f"string({quoted(name)})") if isinstance(defaults[name], str) else as_number(name, kinds[name])
@@ -120,7 +121,7 @@ def twin_mismatches(table: DataFrame) -> DataFrame:
             continue
         by_value = original in NUMBER_COLUMNS or kinds[original] == "double"
         first, second = (
-            as_number(c, kinds[c]) if by_value else F.expr(f"string({quoted(c)})") for c in (original, twin)
+            as_number(name, kinds[name]) if by_value else F.expr(f"string({quoted(name)})") for name in (original, twin)
         )
         measures[original] = {
             "both_present": F.count(first == second),

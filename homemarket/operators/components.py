@@ -1,5 +1,7 @@
 """Connected components, and the two things they are used for: telling homes apart and outlining busy areas."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -99,7 +101,7 @@ def label_hotspots(points: DataFrame, cells_per_degree: int = 128, least_points:
     )
     cells = materialize(points.groupBy("x", "y").agg(F.expr("count(*) AS points")))
     ((total, occupied),) = cells.selectExpr("sum(points)", "count(*)").collect()
-    threshold = max(least_points, -(-total // occupied) if occupied else 0)
+    threshold = max(least_points, math.ceil(total / occupied) if occupied else 0)
 
     # Cells stacked without a gap are merged beforehand, so each such run is a single node, named by its lowest cell.
     dense = materialize(

@@ -9,8 +9,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from homemarket.functions import finite, month_key, round_half_even
-from homemarket.functions.logic import Expression, as_column
+from homemarket.functions import Expression, as_column, finite, month_key, round_half_even
 from homemarket.functions.parsing import FIRST_YEAR, LAST_YEAR
 from homemarket.operators.aggregation import summarize
 from homemarket.operators.cleaning import as_timestamp

@@ -6,8 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from homemarket.functions import is_true, quoted
-from homemarket.functions.logic import text_literal
+from homemarket.functions import is_true, quoted, text_literal
 from homemarket.schema import RESIDENTIAL, require_columns
 
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from homemarket.operators.cleaning import with_types
 from homemarket.operators.components import home_identities
 from homemarket.operators.history import listing_spells, resale_pairs
 from homemarket.queries import inputs
@@ -22,4 +23,4 @@ def relisting_spells(spark: SparkSession, warehouse: str) -> DataFrame:
 def resolve_home_identities(spark: SparkSession, warehouse: str) -> DataFrame:
     """A common identifier for all listings of one physical home, despite other spellings and missing coordinates."""
     columns = ("listing_key", *inputs.HOME_COLUMNS, *inputs.COORDINATES, "living_area", "year_built")
-    return home_identities(inputs.per_dataset(spark, lambda dataset: inputs.typed(spark, warehouse, dataset, *columns)))
+    return home_identities(with_types(inputs.both_datasets(spark, warehouse, *columns)))

@@ -1,6 +1,7 @@
 """The views of the warehouse that queries start from."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -58,9 +59,22 @@ def cleaned(spark: SparkSession, warehouse: str, dataset: str) -> DataFrame:
     return clean_records(residential(spark, warehouse, dataset))
 
 
-def per_dataset(spark: SparkSession, report: Callable[[str], DataFrame]) -> DataFrame:
-    """A report made for the listings and for the sales, one above the other, with a leading ``dataset`` column."""
-    return stack(concurrently(spark, {dataset: lambda dataset=dataset: report(dataset) for dataset in DATASETS}))
+def per_dataset(
+    spark: SparkSession,
+    warehouse: str,
+    report: Callable[[DataFrame], DataFrame],
+    view: Callable[[SparkSession, str, str], DataFrame] = residential,
+) -> DataFrame:
+    """A report on a view of the listings and of the sales, one above the other, with a leading ``dataset`` column."""
+    reports = {dataset: partial(report, view(spark, warehouse, dataset)) for dataset in DATASETS}
+    return stack(concurrently(spark, reports))
+
+
+def both_datasets(spark: SparkSession, warehouse: str, *columns: str) -> DataFrame:
+    """``dataset`` and these columns, or all, of the residential listings and sales, as stored."""
+    return stack(
+        {dataset: residential(spark, warehouse, dataset).selectExpr(*columns or ["*"]) for dataset in DATASETS}
+    )
 
 
 def monthly_rates(spark: SparkSession, warehouse: str) -> DataFrame:

@@ -20,11 +20,10 @@ def office_market_share(spark: SparkSession, warehouse: str) -> DataFrame:
     """The ten leading listing offices per county and year by volume, with the market's Herfindahl concentration."""
     market = ["county_or_parish", "close_year"]
     sales = inputs.priced_sales(spark, warehouse, "county_or_parish", "close_date", *OFFICES)
+    sales = sales.withColumn("close_year", F.expr("year(date(close_date))"))
     offices = materialize(
         summarize(
-            drop_null_rows(
-                sales.withColumn("close_year", F.expr("year(date(close_date))")), [*market, "list_office_name"]
-            ),
+            drop_null_rows(sales, [*market, "list_office_name"]),
             [*market, "list_office_name"],
             closed_sales="count(*)",
             volume="sum(close_price)",

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from homemarket.functions import fingerprint, month_label, quoted
 from homemarket.operators.aggregation import summarize
-from homemarket.operators.cleaning import DEFAULTS, clean_records, cleaning_audit, twin_mismatches
+from homemarket.operators.cleaning import DEFAULTS, clean_records, cleaning_audit, twin_mismatches, with_types
 from homemarket.operators.quality import CHECKS, QUALITY_FLAGS, flag_coordinates, flag_counts, with_checks
 from homemarket.operators.sampling import stratified_sample
 from homemarket.operators.sizing import materialize_if_large
@@ -27,24 +27,22 @@ def clean_and_flag_records(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def quality_flag_counts(spark: SparkSession, warehouse: str) -> DataFrame:
     """Per flag, the residential rows with impossible numbers, dates out of order or implausible coordinates."""
-    return inputs.per_dataset(spark, lambda dataset: flag_counts(inputs.cleaned(spark, warehouse, dataset)))
+    return inputs.per_dataset(spark, warehouse, lambda records: flag_counts(clean_records(records)))
 
 
 def twin_column_mismatches(spark: SparkSession, warehouse: str) -> DataFrame:
     """What is lost when the second copy of a repeated column is dropped."""
-    return inputs.per_dataset(spark, lambda dataset: twin_mismatches(inputs.residential(spark, warehouse, dataset)))
+    return inputs.per_dataset(spark, warehouse, twin_mismatches)
 
 
 def fill_and_parse_audit(spark: SparkSession, warehouse: str) -> DataFrame:
     """How many values cleaning fills with a default, or loses because they can't be read."""
-    return inputs.per_dataset(spark, lambda dataset: cleaning_audit(inputs.residential(spark, warehouse, dataset)))
+    return inputs.per_dataset(spark, warehouse, cleaning_audit)
 
 
 def missing_coordinates_by_status(spark: SparkSession, warehouse: str) -> DataFrame:
     """Missing and misplaced coordinates per listing status, to tell whether open listings just aren't geocoded yet."""
-    rows = inputs.per_dataset(
-        spark, lambda dataset: inputs.typed(spark, warehouse, dataset, "mls_status", *inputs.COORDINATES)
-    )
+    rows = with_types(inputs.both_datasets(spark, warehouse, "mls_status", *inputs.COORDINATES))
     return summarize(
         flag_coordinates(rows),
         ["dataset", "mls_status"],
@@ -58,10 +56,9 @@ def missing_coordinates_by_status(spark: SparkSession, warehouse: str) -> DataFr
 def export_quality_trend(spark: SparkSession, warehouse: str) -> DataFrame:
     """Per monthly export, the rows that are flagged, that repeat another, that were exported before, or that are late.
 
-    Rows are compared by listing, export and a 128-bit fingerprint of all other columns, so that no wide row is
-    shuffled.
+    Rows are compared by listing, export and a 128-bit fingerprint of the rest, so that no wide row is shuffled.
     """
-    raw = inputs.per_dataset(spark, lambda dataset: inputs.residential(spark, warehouse, dataset))
+    raw = inputs.both_datasets(spark, warehouse)
     content = fingerprint(*(quoted(column) for column in raw.columns if column != "row_id"))
     rows = with_checks(clean_records(raw.withColumns(content)))
 
@@ -89,9 +86,7 @@ def export_quality_trend(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def review_sample_by_flag(spark: SparkSession, warehouse: str) -> DataFrame:
     """A repeatable random sample of fifty flagged rows per dataset and kind of problem, to be checked by hand."""
-    rows = with_checks(
-        clean_records(inputs.per_dataset(spark, lambda dataset: inputs.residential(spark, warehouse, dataset)))
-    )
+    rows = with_checks(clean_records(inputs.both_datasets(spark, warehouse)))
     failed = ", ".join(f"IF({check}, '{check}', NULL)" for check in CHECKS)
     flagged = rows.selectExpr("dataset", "row_id", f"explode(array({failed})) AS flag").where("flag IS NOT NULL")
     sample = stratified_sample(materialize_if_large(flagged), ["dataset", "flag"], "row_id", REVIEW_SAMPLE_SIZE)

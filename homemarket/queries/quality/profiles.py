@@ -15,16 +15,14 @@ def profile_residential_records(spark: SparkSession, warehouse: str) -> DataFram
 
 def approx_numeric_profile(spark: SparkSession, warehouse: str) -> DataFrame:
     """The profile's percentiles from one pass, each within a ten-thousandth of its true rank."""
-    return inputs.per_dataset(spark, lambda dataset: approx_percentiles(inputs.residential(spark, warehouse, dataset)))
+    return inputs.per_dataset(spark, warehouse, approx_percentiles)
 
 
 def property_type_counts(spark: SparkSession, warehouse: str) -> DataFrame:
     """Property types and subtypes of all rows, to show the residential share and stray spellings."""
-    return inputs.per_dataset(
-        spark, lambda dataset: value_counts(inputs.records(spark, warehouse, dataset), CATEGORY_FIELDS)
-    )
+    return inputs.per_dataset(spark, warehouse, lambda rows: value_counts(rows, CATEGORY_FIELDS), view=inputs.records)
 
 
 def missing_value_report(spark: SparkSession, warehouse: str) -> DataFrame:
     """Missing values per column of the residential rows, with the columns above 90 percent marked for removal."""
-    return inputs.per_dataset(spark, lambda dataset: missing_report(inputs.residential(spark, warehouse, dataset)))
+    return inputs.per_dataset(spark, warehouse, missing_report)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from homemarket.operators.cleaning import with_types
 from homemarket.operators.repair import fill_coordinates, standard_spellings
 from homemarket.queries import inputs
 from homemarket.sources.datasets import save_dataset
@@ -11,14 +12,13 @@ from homemarket.sources.scratch import scratch_folder
 def fill_missing_coordinates(spark: SparkSession, warehouse: str) -> DataFrame:
     """Store all residential listings with coordinates supplied where they lack them, and return those that did."""
     columns = (*inputs.HOME_COLUMNS, *inputs.COORDINATES)
-    donors = inputs.per_dataset(spark, lambda dataset: inputs.typed(spark, warehouse, dataset, *columns))
+    donors = with_types(inputs.both_datasets(spark, warehouse, *columns))
     stored = save_dataset(fill_coordinates(inputs.listings(spark, warehouse), donors), scratch_folder(spark, "located"))
     return stored.where("fill_source != 'recorded'").select("row_id", *inputs.COORDINATES, "fill_source", "donor_count")
 
 
 def standardize_names(spark: SparkSession, warehouse: str) -> DataFrame:
     """Store and return a mapping from each spelling of a city or office to one, so that summaries don't split them."""
-    names = inputs.per_dataset(spark, lambda dataset: inputs.records(spark, warehouse, dataset)).selectExpr(
-        "stack(3, 'city', city, 'office', list_office_name, 'office', buyer_office_name) AS (name_kind, raw_name)"
-    )
+    uses = "stack(3, 'city', city, 'office', list_office_name, 'office', buyer_office_name) AS (name_kind, raw_name)"
+    names = inputs.per_dataset(spark, warehouse, lambda rows: rows.selectExpr(uses), view=inputs.records)
     return save_dataset(standard_spellings(names), scratch_folder(spark, "names"))

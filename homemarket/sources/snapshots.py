@@ -8,7 +8,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from homemarket.functions.logic import Expression, as_column
+from homemarket.functions import Expression, as_column
 from homemarket.sources.files import Journal, Location
 
 

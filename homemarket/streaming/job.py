@@ -12,7 +12,6 @@ from pyspark.sql.types import StructType
 from homemarket.sources.scratch import temporary_scratch
 from homemarket.sources.warehouse import RECORD_SCHEMA
 
-_EMPTY_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 _changing_settings = threading.Lock()
 
 
@@ -42,18 +41,25 @@ class StreamingJob:
         return f"{self.path.rstrip('/')}/{name}"
 
     def _start(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
-        """No job here waits for a watermark to emit a row, so old state can go with the next batch that has data.
+        """A query copies the session's settings as it starts, so defaults that suit streams are set just that long.
 
-        A query copies the session's settings as it starts, so the session is left as it was.
+        No job here waits for a watermark to emit a row, so old state can go with the next batch that has data. And
+        partitions of state are never coalesced, so their number should follow the cluster.
         """
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
+        defaults = {
+            "spark.sql.streaming.noDataMicroBatches.enabled": False,
+            "spark.sql.shuffle.partitions": self.spark.sparkContext.defaultParallelism,
+        }
         with _changing_settings:
-            as_it_was = self.spark.conf.get(_EMPTY_BATCHES)
-            self.spark.conf.set(_EMPTY_BATCHES, False)
+            unset = [key for key in defaults if self.spark.conf.get(key, None) is None]
+            for key in unset:
+                self.spark.conf.set(key, defaults[key])
             try:
                 return writer.option("checkpointLocation", self._at(f"progress/{name}")).trigger(**trigger).start()
             finally:
-                self.spark.conf.set(_EMPTY_BATCHES, as_it_was)
+                for key in unset:
+                    self.spark.conf.unset(key)
 
     def _append(self, rows: DataFrame, table: str) -> StreamingQuery:
         """Append to a Parquet table through Spark's file sink, whose log makes each row appear exactly once."""
