@@ -11,9 +11,10 @@ from homemarket.schema import LISTING, SOLD
 from homemarket.sources.exports import ExportFolder
 from homemarket.sources.scratch import checkpoint, scratch_folder
 from homemarket.streaming.enrichment import OutlierScreen, SaleEnricher
-from homemarket.streaming.events import FirstReports, ListingSaleMatches, PriceChangeAlerts
+from homemarket.streaming.events import FirstReports, PriceChangeAlerts
 from homemarket.streaming.exports import ExportWatcher
 from homemarket.streaming.job import finish
+from homemarket.streaming.matches import ListingSaleMatches
 from homemarket.streaming.replay import DELIVERIES, replay
 from homemarket.streaming.summaries import LiveMarketSummary, SalesPace
 
@@ -69,7 +70,9 @@ def stream_listing_sale_matches(spark: SparkSession, warehouse: str) -> DataFram
     """Open listings matched to their sales within 180 days, with the price paid over the price then asked."""
     job = ListingSaleMatches(spark, scratch_folder(spark, "listing-sale-matches"))
     listings = _exports(spark, warehouse, LISTING, "mls_status", "list_price")
-    replay(job.start, listings, _exports(spark, warehouse, SOLD, "close_price"))
+    sales = _exports(spark, warehouse, SOLD, "close_price")
+    job.salt_busy_keys(listings, sales)
+    replay(job.start, listings, sales)
     return job.matches()
 
 

@@ -3,13 +3,10 @@
 They expect each export to arrive whole, and exports to arrive in the order they were taken.
 """
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from homemarket.functions import as_instant, days_between
 from homemarket.operators.cleaning import with_types
 from homemarket.operators.history import one_row_per_export
 from homemarket.operators.tables import filter_property_type
@@ -18,7 +15,8 @@ from homemarket.sources.snapshots import BatchTable, SnapshotTable
 from homemarket.streaming.job import StreamingJob
 
 
-def _residential(records: DataFrame, *columns: str) -> DataFrame:
+def residential_rows(records: DataFrame, *columns: str) -> DataFrame:
+    """The residential rows with what identifies them and these columns, typed."""
     return with_types(filter_property_type(records).select("row_id", "listing_key", "exported_at", *columns))
 
 
@@ -37,7 +35,7 @@ class FirstReports(StreamingJob):
         return BatchTable(self.spark, self._at("reports"))
 
     def start(self, sales: DataFrame) -> list[StreamingQuery]:
-        sales = _residential(sales, "close_date", "close_price")
+        sales = residential_rows(sales, "close_date", "close_price")
         # In a stream the current time is that of the batch, and stays the same when the batch is run again.
         firsts = (
             sales.where("listing_key IS NOT NULL")
@@ -72,7 +70,7 @@ class PriceChangeAlerts(StreamingJob):
         return BatchTable(self.spark, self._at("alerts"))
 
     def start(self, listings: DataFrame) -> list[StreamingQuery]:
-        priced = _residential(listings, "list_price").where("list_price > 0")
+        priced = residential_rows(listings, "list_price").where("list_price > 0")
         return [self._for_each_batch(priced, self._compare, "alerts")]
 
     def _compare(self, listings: DataFrame, batch_id: int) -> None:
@@ -97,55 +95,3 @@ class PriceChangeAlerts(StreamingJob):
 
     def alerts(self) -> DataFrame:
         return self._table.read(self._SCHEMA)
-
-
-@dataclass(frozen=True)
-class ListingSaleMatches(StreamingJob):
-    """Matches each export of an open listing to the sales of it that are exported within ``within_days``.
-
-    Watermarks let Spark forget rows that can no longer match. Adaptive execution does not split skewed stream joins, so
-    each key is spread over a ``spread`` by ``spread`` square of join keys: listings pick a row of it and sales a
-    column, and every pair meets exactly once.
-    """
-
-    within_days: int = 180
-    spread: int = 2
-
-    def start(self, listings: DataFrame, sales: DataFrame) -> list[StreamingQuery]:
-        asked = self._side(listings.where("mls_status IN ('Active', 'Pending')"), "list_price", "listing", "sold")
-        paid = self._side(sales, "close_price", "sold", "listing")
-        # Days added to an instant follow the session's daylight saving time. So the instants, with a day to spare,
-        # only tell Spark what it may forget, and the zoneless times decide what matches.
-        in_time = (
-            f"sold_time >= listing_time AND sold_time <= listing_time + INTERVAL {self.within_days + 1} DAYS"
-            f" AND sold_exported_at <= listing_exported_at + INTERVAL {self.within_days} DAYS"
-        )
-        same_key = [asked[key] == paid[key] for key in ("listing_key", "listing_salt", "sold_salt")]
-        matches = asked.join(paid, [*same_key, F.expr(in_time)]).select(
-            "listing_row_id",
-            "sold_row_id",
-            asked.listing_key,
-            days_between("listing_exported_at", "sold_exported_at").alias("days_waited"),
-            F.expr("IF(close_price > 0 AND list_price > 0, close_price / list_price, NULL) AS close_to_asked_ratio"),
-        )
-        return [self._append(matches, "matches")]
-
-    def _side(self, records: DataFrame, price: str, side: str, other_side: str) -> DataFrame:
-        return (
-            _residential(records, price)
-            .where("listing_key IS NOT NULL")
-            .withColumn(f"{side}_time", as_instant("exported_at"))
-            .withWatermark(f"{side}_time", "1 day")
-            .selectExpr(
-                "listing_key",
-                price,
-                f"{side}_time",
-                f"row_id AS {side}_row_id",
-                f"exported_at AS {side}_exported_at",
-                f"pmod(hash(row_id), {self.spread}) AS {side}_salt",
-                f"explode(sequence(0, {self.spread - 1})) AS {other_side}_salt",
-            )
-        )
-
-    def matches(self) -> DataFrame:
-        return self._read("matches")

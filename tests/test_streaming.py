@@ -9,9 +9,10 @@ from pyspark.errors import StreamingQueryException
 from homemarket.sources.exports import ExportFolder
 from homemarket.sources.snapshots import BatchTable, SnapshotTable
 from homemarket.streaming.enrichment import OutlierScreen
-from homemarket.streaming.events import FirstReports, ListingSaleMatches, PriceChangeAlerts
+from homemarket.streaming.events import FirstReports, PriceChangeAlerts
 from homemarket.streaming.exports import ExportWatcher
 from homemarket.streaming.job import finish, record_stream
+from homemarket.streaming.matches import ListingSaleMatches
 from homemarket.streaming.summaries import LiveMarketSummary, SalesPace
 from tests.support import as_records, record_table, rows, write_files, write_table
 
@@ -91,6 +92,20 @@ def test_listings_that_can_no_longer_match_are_forgotten(spark, tmp_path, listin
     assert held[0] == 21 and held[-1] <= 5
 
 
+def test_a_busy_key_gets_more_salts_and_every_pair_still_meets_once(spark, tmp_path, listings, sales, as_if_large):
+    job = ListingSaleMatches(spark, str(tmp_path / "job"), spread=1)
+    repeats, sold = [{"listing_key": -7, "mls_status": "Active"}] * 40, [{"listing_key": -7}] * 2
+    job.salt_busy_keys(record_table(spark, *repeats), record_table(spark, *sold))
+    listings.deliver(1, *repeats)
+    sales.deliver(1, *sold)
+    (query,) = job.start(listings.stream, sales.stream)
+    finish([query])
+    assert rows(job.matches(), "listing_row_id", "sold_row_id") == [(a, b) for a in range(1, 41) for b in (1, 2)]
+    assert query.lastProgress.stateOperators[0].numRowsTotal == 40 + 2 * 5
+    with pytest.raises(RuntimeError, match="can't change"):
+        job.salt_busy_keys(record_table(spark), record_table(spark))
+
+
 def test_the_live_summary_counts_a_repeated_batch_once(spark, tmp_path, listings, sales):
     job = LiveMarketSummary(spark, str(tmp_path / "job"))
     sales.deliver(3, {"close_price": 1.0})
