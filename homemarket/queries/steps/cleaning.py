@@ -81,6 +81,6 @@ def flag_iqr_outliers(spark: SparkSession, warehouse: str) -> DataFrame:
 
 
 def flag_any_outlier(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Whether each sale is outside any of those fences or has a price of zero or less."""
+    """Whether each sale is outside any outlier fence or has a price of zero or less."""
     flags = [f"flag_outlier_{field}" for field in outliers.OUTLIER_FIELDS]
     return _added_by(lambda sales: outliers.flag_any_outlier(sales, flags), flag_iqr_outliers(spark, warehouse))

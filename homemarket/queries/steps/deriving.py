@@ -30,7 +30,7 @@ def safe_divide(spark: SparkSession, warehouse: str) -> DataFrame:
 
 
 def positive_ratio(spark: SparkSession, warehouse: str) -> DataFrame:
-    """The same ratio as the dashboard takes it, only for an asking price above zero."""
+    """Each sale's price over its first asking price as the dashboard takes it, only for an asking price above zero."""
     ratio = functions.positive_ratio("close_price", "original_list_price")
     return inputs.sales(spark, warehouse).select("row_id", ratio.alias("price_ratio"))
 
@@ -70,6 +70,6 @@ def join_within(spark: SparkSession, warehouse: str) -> DataFrame:
 
 
 def join_back(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Those matches attached to all sales by row id, which brings back the sales without coordinates."""
+    """District matches attached to all sales by row id, which brings back the sales without coordinates."""
     sales = inputs.sales(spark, warehouse, "row_id", "city", "close_price")
     return tables.join_back(sales, join_within(spark, warehouse), "row_id")

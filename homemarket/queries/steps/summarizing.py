@@ -31,11 +31,11 @@ def ratio_metrics(spark: SparkSession, warehouse: str) -> DataFrame:
 
 
 def join_metrics_outer(spark: SparkSession, warehouse: str) -> DataFrame:
-    """The four tables side by side. A count is null, not zero, where its table has no row for the group."""
+    """The dashboard's measures side by side, with a null count where a measure has no row for the group."""
     parts = [measure(spark, warehouse) for measure in (new_listings, price_metrics, dom_metrics, ratio_metrics)]
     return tables.join_metrics_outer(parts, market.SUMMARY_KEYS)
 
 
 def zero_fill_counts(spark: SparkSession, warehouse: str) -> DataFrame:
-    """The same with those counts as zero, which is the dashboard summary arrived at the long way."""
+    """The joined measures with missing counts as zero, which is the dashboard summary arrived at the long way."""
     return tables.zero_fill_counts(join_metrics_outer(spark, warehouse), ["new_listings", "closed_sales"])
