@@ -120,11 +120,14 @@ def join_lookup(rows: DataFrame, lookup: DataFrame | Measured, keys: Sequence[st
         lookup = measure(lookup)
     if lookup.fits_broadcast or rows.isStreaming:
         return rows.join(lookup.for_join(), keys, how)
-    return _salted_join(rows, lookup.table, keys, how)
+    return salted_join(rows, lookup.table, keys, how)
 
 
-def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """The list of crowded keys is bounded and always broadcast; shuffling by it would gather what is to be spread."""
+def salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """The shuffled form of :func:`join_lookup`, for a lookup that is too large to be worth measuring.
+
+    The list of crowded keys is bounded and always broadcast; shuffling by it would gather what is to be spread.
+    """
     limit = MAX_GROUP_ROWS.of(rows.sparkSession)
     most_crowded = (
         crowded_groups(rows.dropna(subset=keys), keys)
