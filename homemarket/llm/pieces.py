@@ -181,6 +181,8 @@ class PieceDecoder:
             for byte, number in enumerate(model.byte_ids):
                 table[number] = bytes([byte])
         self._is_visible = np.array([bool(surface) for surface in surfaces])
+        self._continues_character = np.isin(np.arange(len(surfaces)), model.byte_ids[0x80:0xC0])
+        self._broken_byte_id = model.byte_ids[0xFF]
         self._surfaces_then_openings = pa.array(surfaces + openings, pa.large_binary())
 
     def decode(self, id_lists: pa.ListArray) -> pa.Array:
@@ -188,8 +190,13 @@ class PieceDecoder:
         if not np.all((ids >= 0) & (ids < len(self._is_visible))):
             raise ValueError("an id is null or outside the vocabulary")
 
+        # A control id breaks a character that is being spelled in bytes.
+        ids, is_visible = ids.astype(np.int32), self._is_visible[ids]
+        after_control = np.flatnonzero(~is_visible[:-1]) + 1
+        ids[after_control[self._continues_character[ids[after_control]]]] = self._broken_byte_id
+
         # A text's first visible piece loses the space that encoding put before it.
-        ids, visible = ids.astype(np.int32), np.flatnonzero(self._is_visible[ids])
+        visible = np.flatnonzero(is_visible)
         firsts = np.searchsorted(visible, offsets[:-1])
         firsts = firsts[starts_run(firsts) & (firsts < len(visible))]
         ids[visible[firsts]] += len(self._is_visible)
