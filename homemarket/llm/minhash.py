@@ -207,9 +207,9 @@ def _components(texts: DataFrame, members: DataFrame, method: MinHash) -> DataFr
         "bucket", "doc_id", "load", "coalesce(component, doc_id) AS component"
     )
     undecided = materialize(_across_components(labelled))
-    if not undecided.where("partner_parts > 1").isEmpty():
+    if not undecided.where("is_crowded").isEmpty():
         undecided = _across_components(_without_loners(undecided, sets, method))
-    return connected_components(components.union(confirm(undecided.drop("load"))))
+    return connected_components(components.union(confirm(undecided.drop("load", "is_crowded"))))
 
 
 def _against_pivots(followers: DataFrame) -> DataFrame:
@@ -217,14 +217,14 @@ def _against_pivots(followers: DataFrame) -> DataFrame:
     pairs = materialize(followers.selectExpr("pivot AS bucket", "doc_id", "load").distinct())
     pivots = measure(pairs.groupBy("bucket").agg(F.expr("ceil(sum(load)) AS parts")))
 
-    # Each part of the followers gets a bucket of its own with the pivot. Only parts 0 and 1 ever meet there.
+    # Each part of the followers gets a bucket of its own with the pivot, in which it doesn't meet itself.
     dealt = join_lookup(pairs, pivots, ["bucket"]).selectExpr(
-        "xxhash64(bucket, pmod(xxhash64(doc_id), parts)) AS bucket", "doc_id", "1 AS part"
+        "xxhash64(bucket, pmod(xxhash64(doc_id), parts)) AS bucket", "doc_id", "1 AS part", "1 AS partner_parts"
     )
     copies = pivots.table.selectExpr("bucket AS doc_id", "explode(sequence(0L, parts - 1)) AS copy").selectExpr(
-        "xxhash64(doc_id, copy) AS bucket", "doc_id", "0 AS part"
+        "xxhash64(doc_id, copy) AS bucket", "doc_id", "0 AS part", "2 AS partner_parts"
     )
-    return dealt.union(copies).selectExpr("*", "1 AS partner_parts", "doc_id AS component")
+    return dealt.union(copies).selectExpr("*", "doc_id AS component")
 
 
 def _across_components(members: DataFrame) -> DataFrame:
@@ -237,14 +237,18 @@ def _across_components(members: DataFrame) -> DataFrame:
         .where("n > 1")
         .selectExpr(
             "bucket",
-            "IF(total > 1, largest.component, NULL) AS main_component",
-            "ceil(largest.load) AS main_parts",
-            "ceil(total - largest.load) AS partner_parts",
+            "total > 1 AS is_crowded",
+            "largest.component AS main_component",
+            "IF(total > 1, ceil(largest.load), 0) AS main_parts",
+            "ceil(total - largest.load) AS other_parts",
         )
     )
-    main_part, other_part = "partner_parts + pmod(xxhash64(doc_id), main_parts)", "pmod(xxhash64(doc_id), partner_parts)"
+    is_main, draw = "is_crowded AND component = main_component", "xxhash64(doc_id)"
     return join_lookup(members, measure(buckets), ["bucket"], "inner").selectExpr(
-        *members.columns, "partner_parts", f"IF(component <=> main_component, {main_part}, {other_part}) AS part"
+        *members.columns,
+        "is_crowded",
+        f"IF({is_main}, other_parts + pmod({draw}, main_parts), pmod({draw}, other_parts)) AS part",
+        f"IF({is_main}, other_parts, other_parts + main_parts) AS partner_parts",
     )
 
 
@@ -253,7 +257,7 @@ def _without_loners(places: DataFrame, sets: DataFrame, method: MinHash) -> Data
 
     Pages with the same boilerplate fill such buckets, and this settles them exactly without comparing pairs.
     """
-    crowded = places.where("partner_parts > 1")
+    crowded = places.where("is_crowded")
     loners = (
         with_ids(sets, crowded)
         .selectExpr("doc_id", "size(shingles) AS size", "explode(shingles) AS shingle")
@@ -265,5 +269,5 @@ def _without_loners(places: DataFrame, sets: DataFrame, method: MinHash) -> Data
         .where(f"100 * (size - count) < {method.percent}L * size")
     )
     has_one_text = sets.groupBy("doc_id").count().where("count = 1")
-    remaining = places.where("partner_parts = 1").union(without_ids(crowded, loners.join(has_one_text, "doc_id", "semi")))
-    return materialize(remaining.drop("part", "partner_parts"))
+    remaining = places.where("NOT is_crowded").union(without_ids(crowded, loners.join(has_one_text, "doc_id", "semi")))
+    return materialize(remaining.drop("is_crowded", "part", "partner_parts"))
