@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from homemarket.llm.arrays import covered_at_least, interleave, offsets_of, starts_run
+from homemarket.llm.arrays import covered_at_least, interleave, offsets_of, owners_of, ranges, starts_run
 from homemarket.llm.documents import texts_of, with_ids
 from homemarket.llm.exchange import BlockedCorpus
 from homemarket.llm.tasks import map_slices, sliced_udf, valid_text
@@ -113,12 +113,16 @@ class PassageSearch:
         return carried | {"start": first + shift, "end": end + shift}
 
     def fingerprints(self, stretches: pa.RecordBatch) -> dict:
-        """A hash of every shortest passage in the stretches."""
+        """A hash of every shortest passage in the stretches that doesn't lie within one of their ``passages``."""
         words = Words.of(stretches["text"])
-        starts = np.flatnonzero(words.begins_run(self.min_words))
+        shifts, is_open = stretches["start"].to_numpy() - words.offsets[:-1], words.begins_run(self.min_words)
+        rows, first, end = _spans(stretches["passages"])
+        first, end = np.clip([first, end - self.min_words + 1] - shifts[rows], words.offsets[rows], words.offsets[rows + 1])
+        is_open[ranges(first, np.maximum(end - first, 0))] = False
+        starts = np.flatnonzero(is_open)
         rows = words.owners[starts]
         return {name: stretches[name].take(rows) for name in _TEXT_KEYS} | {
-            "start": starts + (stretches["start"].to_numpy() - words.offsets[:-1])[rows],
+            "start": starts + shifts[rows],
             "fingerprint": hash_runs(words.hashes, self.min_words)[starts].view(np.int64),
         }
 
@@ -205,7 +209,7 @@ def _exact_leftovers(familiar: DataFrame, verified: DataFrame, search: PassageSe
         "NOT coalesce(exists(passages, p -> p.start <= start AND p.end >= end), false)"
     )
     schema = "doc_id bigint, variant bigint, start bigint, fingerprint bigint"
-    runs = materialize(map_slices(still_open.select(*_TEXT_KEYS, "start", "text"), search.fingerprints, schema))
+    runs = materialize(map_slices(still_open, search.fingerprints, schema))
     firsts = (
         runs.groupBy("fingerprint")
         .agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id"))
@@ -226,12 +230,17 @@ def _per_text(passages: DataFrame) -> DataFrame:
     return passages.groupBy(_TEXT_KEYS).agg(F.expr("sort_array(collect_set(struct(start, end, source_id))) AS passages"))
 
 
+def _spans(passages: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, the start and the end of each passage."""
+    rows, flat = owners_of(passages.value_lengths().fill_null(0).to_numpy()), passages.flatten()
+    return rows, flat.field("start").to_numpy(), flat.field("end").to_numpy()
+
+
 def _cut_out(texts: pa.Array, passages: pa.ListArray) -> pa.Array:
     has_passages = passages.is_valid()
     words, spans = Words.of(texts.filter(has_passages), fold_case=False), passages.drop_null()
-    rows = spans.value_parent_indices().to_numpy()
-    first, end = (words.offsets[rows] + spans.flatten().field(name).to_numpy() for name in ("start", "end"))
-    first, end, rows = covered_at_least(1, first, end, rows)
+    rows, first, end = _spans(spans)
+    first, end, rows = covered_at_least(1, words.offsets[rows] + first, words.offsets[rows] + end, rows)
 
     # A passage goes with the white space after it. The space that `Words` puts after each text goes too.
     text_ends = words.byte_offsets[1:] - 1
