@@ -3,19 +3,21 @@
 Records never go through this module; it lists folders, peeks at header lines and keeps run reports.
 """
 
-import hashlib
 import json
 import uuid
 from collections.abc import Iterator
 from contextlib import closing
 from dataclasses import dataclass
-from itertools import islice
 from typing import Any
 from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-_MOST_FILES_COMPARED = 100
+
+def content_version(table: DataFrame) -> str:
+    """A text that changes with the table's rows, but not with their order."""
+    count, digest = table.selectExpr("count(*)", "sum(CAST(xxhash64(*) AS decimal(38)))").first()
+    return f"{count} rows with the digest {digest}"
 
 
 @dataclass(frozen=True)
@@ -69,13 +71,13 @@ class Location:
         return sorted(self.entries())
 
     def version(self) -> str:
-        """A digest that changes with a file or folder: of its total size, and of the times of its first files."""
+        """A text that changes with a file's size or time, or with the name, size or time of any file in a folder."""
         system, path = self.resolve()
-        files = system.globStatus((self / "*").resolve()[1]) if self.is_folder() else [system.getFileStatus(path)]
-        times = [(file.getPath().getName(), file.getModificationTime()) for file in islice(files, _MOST_FILES_COMPARED)]
-        return hashlib.sha256(
-            repr((system.getContentSummary(path).getLength(), len(files), times)).encode()
-        ).hexdigest()
+        status = system.getFileStatus(path)
+        if status.isFile():
+            return f"{status.getLen()} bytes at {status.getModificationTime()}"
+        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self.path)
+        return content_version(files.select("path", "length", "modificationTime"))
 
     def move_to(self, target: "Location") -> None:
         """Rename to a path that does not exist yet."""
