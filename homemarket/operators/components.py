@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from homemarket.functions import fingerprint, grid_cell, home_key, in_bounds
 from homemarket.operators.aggregation import summarize
-from homemarket.operators.sizing import join_lookup, materialize_if_large
-from homemarket.sources.scratch import materialize
+from homemarket.operators.sizing import join_lookup, materialize_if_large, reads_little
+from homemarket.sources.scratch import ScratchTable, materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -22,9 +22,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = links.where(f"{one} != {other}").selectExpr(
         f"greatest({one}, {other}) AS high", f"least({one}, {other}) AS low"
     )
-    links = materialize(links.distinct())
+    stored = ScratchTable()
+    links = stored.replace(links.distinct())
     while not _is_star_forest(links):
-        links = materialize(_small_star(materialize_if_large(_large_star(links))))
+        halfway = _large_star(links)
+        links = stored.replace(_small_star(halfway if reads_little(halfway) else stored.replace(halfway)))
     return links.toDF("node", "component")
 
 

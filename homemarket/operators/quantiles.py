@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 
 from homemarket.operators.sizing import join_lookup
 from homemarket.settings import MAX_GROUP_ROWS
-from homemarket.sources.scratch import materialize
+from homemarket.sources.scratch import ScratchTable
 
 _BINS = 1024
 
 # The first histogram needs no bounds: its bins grow with the value, by a thousandth each.
-_LOGARITHMIC_BIN = f"floor(signum(value) * log1p(abs(value)) * {_BINS})"
+LOGARITHMIC_BIN = f"floor(signum(value) * log1p(abs(value)) * {_BINS})"
 _LINEAR_BIN = f"floor((value - low) / (high - low) * {_BINS})"
 
 
@@ -36,8 +36,9 @@ def series_quantiles(values: DataFrame, probabilities: Sequence[float]) -> DataF
 
     ranges = _first_ranges(values).where(wanted)
     candidates = values.withColumn("weight", F.lit(1))
+    stored_ranges, stored_values = ScratchTable(), ScratchTable()
     while True:
-        ranges = materialize(ranges)
+        ranges = stored_ranges.replace(ranges)
         ((largest,),) = ranges.selectExpr("max(IF(low < high, size, 0))").collect()
         if not largest:
             break
@@ -48,7 +49,7 @@ def series_quantiles(values: DataFrame, probabilities: Sequence[float]) -> DataF
             .agg(F.expr("sum(weight) AS weight"))
         )
         if largest > limit:
-            inside = materialize(inside)
+            inside = stored_values.replace(inside)
         ranges = ranges.where("low = high").unionByName(_finer_ranges(inside, limit).where(wanted))
         if largest <= limit:
             break
@@ -68,7 +69,7 @@ def _holds(rank: str) -> str:
 def _first_ranges(values: DataFrame) -> DataFrame:
     """Ranges from ``low`` to ``high`` with ``size`` values in and ``below`` values before them, out of ``total``."""
     return (
-        values.groupBy("series", F.expr(_LOGARITHMIC_BIN))
+        values.groupBy("series", F.expr(LOGARITHMIC_BIN))
         .agg(F.expr("min(value) AS low"), F.expr("max(value) AS high"), F.expr("count(*) AS size"))
         .selectExpr(
             "series",

@@ -62,8 +62,12 @@ def temporary_scratch() -> Iterator[None]:
     finally:
         _temporary_folders.reset(token)
         for folder in made_here:
-            system, path = folder.resolve()
-            system.delete(path, True)
+            _remove(folder)
+
+
+def _remove(own_folder: Location) -> None:
+    system, path = own_folder.resolve()
+    system.delete(path, True)
 
 
 def checkpoint(table: DataFrame) -> DataFrame:
@@ -74,6 +78,20 @@ def checkpoint(table: DataFrame) -> DataFrame:
 
 def materialize(table: DataFrame) -> DataFrame:
     """Like :func:`checkpoint`, but as Parquet, so later passes can prune columns and Spark knows the true size."""
-    path = scratch_folder(table.sparkSession, "table")
-    table.write.parquet(path)
-    return table.sparkSession.read.schema(table.schema).parquet(path)
+    return ScratchTable().replace(table)
+
+
+class ScratchTable:
+    """A table that a loop stores again and again. Each version is removed as soon as the next one is written."""
+
+    def __init__(self):
+        self._folder: Location | None = None
+
+    def replace(self, table: DataFrame) -> DataFrame:
+        """Store the table, which may read the version before, and return the stored copy."""
+        spark = table.sparkSession
+        superseded, self._folder = self._folder, Location(spark, scratch_folder(spark, "table"))
+        table.write.parquet(str(self._folder))
+        if superseded is not None:
+            _remove(superseded)
+        return spark.read.schema(table.schema).parquet(str(self._folder))

@@ -40,3 +40,11 @@ def test_a_block_removes_only_the_folders_that_it_made(spark):
             nested = new_folder()
         assert in_a_thread.exists() and not nested.exists()
     assert outside.exists() and not in_a_thread.exists()
+
+
+def test_a_loop_keeps_only_the_last_version_of_its_table(spark):
+    table = scratch.ScratchTable()
+    first = table.replace(spark.range(3).coalesce(1))
+    (first_file,) = first.inputFiles()
+    assert table.replace(first.where("id > 0")).count() == 2
+    assert not Path(first_file.removeprefix("file://")).exists()
