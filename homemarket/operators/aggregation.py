@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from homemarket.functions import Expression, quoted, text_literal
 from homemarket.operators.quantiles import interpolate, series_quantiles
-from homemarket.operators.sizing import crowded_groups, join_lookup, measure, reads_little
+from homemarket.operators.sizing import Measured, crowded_groups, join_lookup, measure, reads_little
+from homemarket.sources.metadata import columns_read_by
+from homemarket.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -29,7 +31,8 @@ def summarize(rows: DataFrame, keys: Sequence[str], /, **measures: Expression |
     ``summarize(sales, ["city"], closed_sales="count(*)", median_price=median("close_price"))``
 
     Spark's exact ``percentile`` gathers a whole group in one task. Here only groups of a bounded size are sorted that
-    way, within the one aggregation. Crowded groups are found first and go through :func:`series_quantiles`.
+    way, within the one aggregation. Crowded groups are found first and go through :func:`series_quantiles`. Its passes
+    read a narrow stored copy, so ``rows`` itself is read twice at most, the first time for its keys only.
     """
     quantiles = {name: spec for name, spec in measures.items() if isinstance(spec, Quantile)}
     plain = [_named(spec, name) for name, spec in measures.items() if name not in quantiles]
@@ -37,28 +40,21 @@ def summarize(rows: DataFrame, keys: Sequence[str], /, **measures: Expression |
         return rows.groupBy(*keys).agg(*plain)
 
     values = list(dict.fromkeys(spec.value for spec in quantiles.values()))
-    marked = _mark_crowded(rows, keys)
-    bounded_only = "" if marked is None else " FILTER (WHERE NOT _crowded)"
+    crowded = _find_crowded(rows, keys)
+    if crowded is not None:
+        needed = columns_read_by(rows.groupBy(*keys).agg(*plain, *(F.expr(f"max({value})") for value in values)))
+        rows = materialize(_mark_crowded(rows.select(*map(quoted, needed)), keys, crowded))
+    bounded_only = "" if crowded is None else " FILTER (WHERE NOT _crowded)"
     lists = [
         F.expr(f"sort_array(collect_list(double({value})){bounded_only}) AS _sorted{number}")
         for number, value in enumerate(values)
     ]
     picked = {name: _pick(f"_sorted{values.index(spec.value)}", spec.probability) for name, spec in quantiles.items()}
-    summary = (
-        (rows if marked is None else marked)
-        .groupBy(*keys)
-        .agg(*plain, *lists)
-        .selectExpr(*keys, *(f"{picked.get(name, quoted(name))} AS {quoted(name)}" for name in measures))
-    )
-    if marked is None:
-        return summary
-
-    # A crowded group has a row on either side, and each measure is null in one of the two.
-    return (
-        summary.unionByName(_crowded_quantiles(marked.where("_crowded"), keys, quantiles), allowMissingColumns=True)
-        .groupBy(*keys)
-        .agg(*(_named(f"max({quoted(name)})", name) for name in measures))
-    )
+    summary = rows.groupBy(*keys).agg(*plain, *lists)
+    if crowded is not None:
+        summary = _with_crowded_quantiles(summary, rows.where("_crowded"), keys, quantiles, crowded)
+        picked = {name: f"coalesce(_of_crowded.{quoted(name)}, {value})" for name, value in picked.items()}
+    return summary.selectExpr(*keys, *(f"{picked.get(name, quoted(name))} AS {quoted(name)}" for name in measures))
 
 
 def _named(expression: Expression, name: str) -> Column:
@@ -71,18 +67,37 @@ def _pick(sorted_values: str, probability: float) -> str:
     return interpolate(position, lower, upper)
 
 
-def _mark_crowded(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The rows with the flag ``_crowded``, or None if no group is."""
+def _with_group(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inside a struct, null keys join like any other value."""
+    return rows.withColumn("_group", F.struct(*keys or [F.lit(0)]))
+
+
+def _find_crowded(rows: DataFrame, keys: Sequence[str]) -> Measured | None:
+    """The groups that are too large for one task, or None if there are none."""
     if reads_little(rows):
         return None
+    crowded = measure(crowded_groups(_with_group(rows, keys), ["_group"]))
+    return crowded if crowded.row_count else None
+
+
+def _mark_crowded(rows: DataFrame, keys: Sequence[str], crowded: Measured) -> DataFrame:
     if not keys:
-        return None if crowded_groups(rows, []).isEmpty() else rows.withColumn("_crowded", F.lit(True))
-    # Inside a struct, null keys join like any other value.
-    grouped = rows.withColumn("_group", F.struct(*keys))
-    crowded = measure(crowded_groups(grouped, ["_group"]))
-    if crowded.row_count == 0:
-        return None
-    return join_lookup(grouped, crowded, ["_group"]).withColumn("_crowded", F.expr("group_rows IS NOT NULL"))
+        return rows.withColumn("_crowded", F.lit(True))
+    marked = join_lookup(_with_group(rows, keys), crowded, ["_group"])
+    return marked.withColumn("_crowded", F.expr("group_rows IS NOT NULL")).drop("_group", "group_rows")
+
+
+def _with_crowded_quantiles(
+    summary: DataFrame, rows: DataFrame, keys: Sequence[str], quantiles: Mapping[str, Quantile], crowded: Measured
+) -> DataFrame:
+    """Adds the struct ``_of_crowded``. It has a row per crowded group, so its size is known before it is computed."""
+    found = _with_group(_crowded_quantiles(rows, keys, quantiles), keys).select(
+        "_group", F.struct(*map(quoted, quantiles)).alias("_of_crowded")
+    )
+    if not keys:
+        return summary.withColumn("_of_crowded", found.select("_of_crowded").scalar())
+    size = crowded.byte_count + 8 * len(quantiles) * crowded.row_count
+    return _with_group(summary, keys).join(Measured(found, crowded.row_count, size).for_join(), "_group", "left")
 
 
 def _crowded_quantiles(rows: DataFrame, keys: Sequence[str], quantiles: Mapping[str, Quantile]) -> DataFrame:

@@ -38,3 +38,9 @@ class Input:
 def inputs_of(table: DataFrame) -> list[Input]:
     scans = table._jdf.queryExecution().analyzed().collectLeaves()
     return [Input(table.sparkSession, scans.apply(number)) for number in range(scans.size())]
+
+
+def columns_read_by(table: DataFrame) -> list[str]:
+    """The columns that the table's last step, such as an aggregation, takes from its input."""
+    used = table._jdf.queryExecution().analyzed().references().toSeq()
+    return sorted({used.apply(number).name() for number in range(used.size())})
