@@ -34,8 +34,7 @@ UNNEEDED_COLUMNS = (
 # Agents fill these columns in only if the home has the feature, so a blank stands for the value given here.
 DEFAULTS = {"waterfront_yn": "N", "basement_yn": "N", "below_grade_finished_area": 0.0}
 
-# How the second copy of a repeated header ends, as read and in snake_case.
-_TWIN_SUFFIXES = (".1", "_1")
+_KNOWN_COLUMNS = {*DATE_COLUMNS, *NUMBER_COLUMNS, *UNNEEDED_COLUMNS, *DEFAULTS, "property_type"}
 
 
 def as_number(column: str, kind: str) -> Column:
@@ -66,8 +65,16 @@ def with_types(table: DataFrame) -> DataFrame:
 
 
 def twin_columns(table: DataFrame) -> dict[str, str]:
-    """Each second copy of a repeated header, with the name of its original."""
-    return {column: column[:-2] for column in table.columns if column.endswith(_TWIN_SUFFIXES)}
+    """Each second copy of a repeated header, with the name of its original.
+
+    That is any ``X.1``, and ``X_1`` if ``X`` is a column of the table or a known one; ``address_line_1`` is no copy.
+    """
+    originals = _KNOWN_COLUMNS | set(table.columns)
+    return {
+        column: column[:-2]
+        for column in table.columns
+        if column.endswith(".1") or column.endswith("_1") and column[:-2] in originals
+    }
 
 
 def drop_twin_columns(table: DataFrame) -> DataFrame:
@@ -95,9 +102,16 @@ def _fillable(table: DataFrame, defaults: Mapping[str, str | float]) -> dict[str
     }
 
 
-def clean_records(table: DataFrame, box: Bounds = CALIFORNIA) -> DataFrame:
-    """Drop redundant columns, fix types, fill defaults and add the eleven quality flags, all in one projection."""
+def clean_records(table: DataFrame, box: Bounds = CALIFORNIA, keep_text: Iterable[str] = ()) -> DataFrame:
+    """Drop redundant columns, fix types, fill defaults and add the eleven quality flags, all in one projection.
+
+    The columns in ``keep_text`` are flagged and filled like the others, but keep the values they have as written.
+    """
     require_columns(table, REQUIRED_COLUMNS, "cleaning")
+    if as_written := present(table, keep_text):
+        cleaned = clean_records(table.withColumn("_as_written", F.struct(*as_written)), box)
+        restored = {name: F.expr(f"coalesce(string(_as_written.{name}), string({name}))") for name in as_written}
+        return cleaned.withColumns(restored).drop("_as_written")
     return (
         table.transform(drop_twin_columns)
         .transform(drop_listed_columns)
@@ -114,6 +128,11 @@ def twin_mismatches(table: DataFrame) -> DataFrame:
 
     Numbers compare by value, so ``1746`` equals ``1746.0``; everything else compares as stored text.
     """
+    return summarize_each(table, "column_name", twin_measures(table))
+
+
+def twin_measures(table: DataFrame) -> dict[str, dict[str, Column]]:
+    """The aggregates of :func:`twin_mismatches`, by column."""
     kinds = dict(table.dtypes)
     measures = {}
     for twin, original in twin_columns(table).items():
@@ -128,7 +147,7 @@ def twin_mismatches(table: DataFrame) -> DataFrame:
             "mismatches": F.count_if(first != second),
             "twin_only": F.count_if(first.isNull() & second.isNotNull()),
         }
-    return summarize_each(table, "column_name", measures)
+    return measures
 
 
 def _filled(table: DataFrame, defaults: Mapping[str, str | float]) -> dict[str, Column]:
@@ -142,30 +161,33 @@ def _unreadable(table: DataFrame, columns: Iterable[str], parse: Callable[[str],
     }
 
 
-def _audit(table: DataFrame, **issues: Mapping[str, Column]) -> DataFrame:
-    measures = {
-        column: {"issue": f"'{issue}'", "affected_rows": count}
+def _issues(**issues: Mapping[str, Column]) -> dict[str, dict[str, Column]]:
+    return {
+        column: {"issue": F.lit(issue), "affected_rows": count}
         for issue, counts in issues.items()
         for column, count in counts.items()
     }
-    return summarize_each(table, "column_name", measures)
 
 
 def fill_counts(table: DataFrame, defaults: Mapping[str, str | float] = DEFAULTS) -> DataFrame:
     """Per column, how many values :func:`fill_defaults` replaces."""
-    return _audit(table, filled=_filled(table, defaults))
+    return summarize_each(table, "column_name", _issues(filled=_filled(table, defaults)))
 
 
 def date_parse_failures(table: DataFrame, columns: Iterable[str] = DATE_COLUMNS) -> DataFrame:
     """Per column of date text, how many values :func:`parse_dates` loses."""
-    return _audit(table, unreadable_date=_unreadable(table, columns, parse_timestamp))
+    return summarize_each(table, "column_name", _issues(unreadable_date=_unreadable(table, columns, parse_timestamp)))
 
 
-def cleaning_audit(table: DataFrame) -> DataFrame:
-    """Per column of a raw table, the values that cleaning fills or can't read, counted in one scan."""
-    return _audit(
-        table,
+def audit_measures(table: DataFrame) -> dict[str, dict[str, Column]]:
+    """The aggregates of :func:`cleaning_audit`, by column."""
+    return _issues(
         filled=_filled(table, DEFAULTS),
         unreadable_date=_unreadable(table, DATE_COLUMNS, parse_timestamp),
         unreadable_number=_unreadable(table, [c for c in NUMBER_COLUMNS if c not in DEFAULTS], parse_number),
     )
+
+
+def cleaning_audit(table: DataFrame) -> DataFrame:
+    """Per column of a raw table, the values that cleaning fills or can't read, counted in one scan."""
+    return summarize_each(table, "column_name", audit_measures(table))

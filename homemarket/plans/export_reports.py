@@ -23,7 +23,7 @@ def export_manifest(folder: ExportFolder, months: Sequence[str]) -> DataFrame:
         file = chosen.get((dataset, month))
         if file is None:
             return dataset, month, "missing", None, None
-        return dataset, month, "filled" if file.is_replacement else "plain", file.name, len(folder.columns(file))
+        return dataset, month, "filled" if file.is_replacement else "plain", file.name, len(folder.header(file))
 
     listing = literal_table(
         folder.spark,
@@ -39,10 +39,10 @@ def export_manifest(folder: ExportFolder, months: Sequence[str]) -> DataFrame:
 def export_schema(folder: ExportFolder, months: Sequence[str]) -> DataFrame:
     """Per dataset and header name, the files that have the column and what its values look like."""
     files = folder.choose(months)
-    months_with = defaultdict(list)
+    names, months_with = folder.column_names(files), defaultdict(list)
     for file in files:
-        for column, written in folder.columns(file).items():
-            months_with[file.dataset, written, column].append(file.month)
+        for written in folder.header(file):
+            months_with[file.dataset, written, names[written]].append(file.month)
     headers = literal_table(
         folder.spark,
         [(*key, len(found), min(found), max(found)) for key, found in months_with.items()],

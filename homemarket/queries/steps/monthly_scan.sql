@@ -1,3 +1,3 @@
 SELECT file_name, listing_key, property_type, close_date, close_price
 FROM {export_rows}
-WHERE is_chosen AND dataset = 'sold' AND file_month BETWEEN '202401' AND '202606'
+WHERE is_chosen AND dataset = 'sold'

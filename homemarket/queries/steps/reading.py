@@ -3,24 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from homemarket.operators import inference, tables
+from homemarket.operators.sizing import on_all_cores
 from homemarket.queries import inputs
-from homemarket.queries.exports.restore import ALL_MONTHS, restore_exports
+from homemarket.queries.exports.restore import restore_exports
 from homemarket.schema import LISTING, SOLD
 from homemarket.sources import csv, exports
 from homemarket.sources.scratch import scratch_folder
 
 
 def csv_scan(spark: SparkSession, warehouse: str) -> DataFrame:
-    """An extract of the listings written as CSV and read without a schema, each column as the type its values have."""
+    """The listings written as CSV and read without a schema, each column as the type its values have."""
     path = scratch_folder(spark, "extract")
-    columns = ("row_id", "listing_key", "city", "postal_code", "list_price", "waterfront_yn")
-    csv.csv_sink(inputs.records(spark, warehouse, LISTING).select(*columns), path)
+    csv.csv_sink(on_all_cores(inputs.records(spark, warehouse, LISTING)), path)
     return inference.infer_types(csv.csv_scan(spark, path))
 
 
 def monthly_scan(spark: SparkSession, warehouse: str) -> DataFrame:
     """The sold exports of all months and all property types, as text, before the residential filter."""
-    records = exports.monthly_scan(restore_exports(spark, warehouse), SOLD, ALL_MONTHS)
+    records = exports.monthly_scan(restore_exports(spark, warehouse), SOLD)
     return tables.select_or_null(records, ["file_name", "listing_key", "property_type", "close_date", "close_price"])
 
 

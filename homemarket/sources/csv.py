@@ -1,6 +1,7 @@
 """Headed CSV, read by column name and written so that values survive the trip."""
 
 import csv
+import uuid
 from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
 
@@ -21,12 +22,19 @@ MISSING_TOKENS = (
 )
 
 # The columns in which a scan of several files says where a record comes from.
-SOURCE_COLUMNS = ("file_name", "record_order")
+SOURCE_COLUMNS = ("file_name", "record_order", "record_text", "missing_fields")
 
 # Parts count up in their names, and a task reads its stretch of a part from top to bottom, also when it is run again.
 _RECORD_ORDER = """
-    struct(length(_file.file_name), _file.file_name, _file.file_block_start, monotonically_increasing_id())
-    AS record_order"""
+    struct(
+        struct(length(_file.file_name), _file.file_name, _file.file_block_start) AS part,
+        monotonically_increasing_id() AS position
+    ) AS record_order"""
+_WITHOUT_FILES = """
+    _file struct<file_name: string, file_block_start: bigint>, file_name string, record_text string, _layout int"""
+
+# A record has one field more than it has commas outside its quoted fields.
+_FIELD_COUNT = """regexp_count(regexp_replace(record_text, '(?<![^,])"[^"]*+(?:""[^"]*+)*+"', ''), ',') + 1"""
 
 # Quotes are doubled, a backslash or a NUL is plain text, and outer spaces belong to the value.
 _DIALECT = {
@@ -80,44 +88,57 @@ def csv_scan(spark: SparkSession, path: str, encoding: str = UTF_8, multiline: b
 
 
 def scan_by_header(
-    folder: Location, headers: Mapping[str, Sequence[str]], encoding: str, multiline: bool = True, ordered: bool = False
+    folder: Location,
+    headers: Mapping[str, Sequence[str]],
+    encoding: str,
+    multiline: bool = True,
+    ordered: bool = False,
+    verbatim: bool = False,
 ) -> DataFrame:
     """Read the named files of a folder as one table, aligned by their headers.
 
     Spark binds the files of one read by position, and a read per header would grow the plan with every change of
     layout. So there is one positional scan, and each column picks its field by the layout of the row's file.
-    """
-    if not headers:
-        sources = SOURCE_COLUMNS if ordered else SOURCE_COLUMNS[:1]
-        return folder.spark.range(0).selectExpr(*(f"string(id) AS {column}" for column in sources))
 
+    ``ordered`` adds ``record_order``, which sorts the records of a file as they were written. ``verbatim`` adds each
+    ``record_text``, and in ``missing_fields`` how far the record falls short of its header.
+    """
     layouts: dict[tuple[str, ...], list[str]] = defaultdict(list)
     for name, header in headers.items():
         layouts[tuple(header)].append(name)
-    columns = dict.fromkeys(column for header in layouts for column in header)
-    width = max(1, *map(len, layouts))
-    layout = " ".join(f"WHEN {_is_one_of('file_name', names)} THEN {i}" for i, names in enumerate(layouts.values()))
-    return (
-        _read_fields(folder.spark, [str(folder / name) for name in headers], width, encoding, multiline)
-        .withColumn("file_name", _source_name(list(headers)))
-        .withColumn("_layout", F.expr(f"CASE {layout} END"))
-        .selectExpr(
-            "file_name",
-            *([_RECORD_ORDER] if ordered else []),
-            *(f"{_field_of(column, list(layouts))} AS {quoted(column)}" for column in columns),
+    if layouts:
+        width = max(1, *map(len, layouts))
+        layout = " ".join(f"WHEN {_is_one_of('file_name', names)} THEN {i}" for i, names in enumerate(layouts.values()))
+        fields = (
+            _read_fields(folder.spark, [str(folder / name) for name in headers], width, encoding, multiline, verbatim)
+            .withColumn("file_name", _source_name(list(headers)))
+            .withColumn("_layout", F.expr(f"CASE {layout} END"))
         )
+    else:
+        fields = folder.spark.createDataFrame([], _WITHOUT_FILES).limit(0)
+
+    widths = ", ".join(f"{len(header)}L" for header in layouts or [()])
+    columns = dict.fromkeys(column for header in layouts for column in header)
+    return fields.selectExpr(
+        "file_name",
+        *([_RECORD_ORDER] if ordered else []),
+        *(["record_text", f"array({widths})[_layout] - ({_FIELD_COUNT}) AS missing_fields"] if verbatim else []),
+        *(f"{_field_of(column, list(layouts))} AS {quoted(column)}" for column in columns),
     )
 
 
-def _read_fields(spark: SparkSession, paths: list[str], width: int, encoding: str, multiline: bool) -> DataFrame:
+def _read_fields(
+    spark: SparkSession, paths: list[str], width: int, encoding: str, multiline: bool, verbatim: bool = False
+) -> DataFrame:
     fields = [f"_field{position}" for position in range(width)]
-    values = (f"IF({_is_one_of(field, MISSING_TOKENS)}, NULL, {field}) AS {field}" for field in fields)
-    return (
-        spark.read.schema(", ".join(f"{field} string" for field in fields))
-        .options(encoding=encoding, multiLine=multiline, **_DIALECT)
-        .csv(paths)
-        .selectExpr("_metadata AS _file", *values)
-    )
+    values = [f"IF({_is_one_of(field, MISSING_TOKENS)}, NULL, {field}) AS {field}" for field in fields]
+    reader = spark.read.options(encoding=encoding, multiLine=multiline, **_DIALECT)
+    if verbatim:
+        # Spark hands over the text of a record that doesn't fit the schema. With a field to spare, none does.
+        reader = reader.options(columnNameOfCorruptRecord="record_text", columnPruning=False)
+        fields, values = [*fields, "_spare", "record_text"], [*values, "record_text"]
+    schema = ", ".join(f"{field} string" for field in fields)
+    return reader.schema(schema).csv(paths).selectExpr("_metadata AS _file", *values)
 
 
 def _source_name(names: list[str]) -> Column:
@@ -144,12 +165,30 @@ def _field_of(column: str, layouts: Sequence[Sequence[str]]) -> str:
     return f"CASE {' '.join(choices)} END"
 
 
-def csv_sink(table: DataFrame, path: str) -> None:
+def csv_sink(table: DataFrame, path: str, header: Sequence[str] | None = None) -> None:
     """Overwrite a folder of headed UTF-8 CSV parts. Nulls, NaN and infinities become empty fields.
 
-    The parts of a sorted table are in order by name.
+    ``header`` gives other names to write in place of the columns'. The parts of a sorted table are in order by name.
     """
     as_written = {
         name: F.expr(_AS_WRITTEN[kind].format(quoted(name))) for name, kind in table.dtypes if kind in _AS_WRITTEN
     }
-    table.withColumns(as_written).write.mode("overwrite").options(encoding=UTF_8, **_DIALECT).csv(path)
+    table = table.withColumns(as_written)
+    if header is not None:
+        differ_in_case_only = len({name.lower() for name in header}) < len(header)
+        table = (_in_case_sensitive_session(table) if differ_in_case_only else table).toDF(*header)
+    table.write.mode("overwrite").options(encoding=UTF_8, **_DIALECT).csv(path)
+
+
+def _in_case_sensitive_session(table: DataFrame) -> DataFrame:
+    """The table in a session of its own, since changing the setting would affect whatever else is running."""
+    spark, view = table.sparkSession, f"handover_{uuid.uuid4().hex}"
+    strict = spark.newSession()
+    for key, value in (spark.conf.getAll | {"spark.sql.caseSensitive": "true"}).items():
+        if strict.conf.isModifiable(key):
+            strict.conf.set(key, value)
+    table.createGlobalTempView(view)
+    try:
+        return strict.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)

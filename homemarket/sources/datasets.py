@@ -6,21 +6,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from homemarket.functions import quoted
 from homemarket.sources.csv import csv_scan, csv_sink
-from homemarket.sources.exports import column_names
 from homemarket.sources.files import Location
+from homemarket.sources.headers import name_columns, snake_case
 
 # A job's input: where a dataset is stored, or the dataset itself.
 Source = str | DataFrame
 FileFormat = Literal["parquet", "csv"]
 
 
-def load_dataset(spark: SparkSession, source: Source) -> DataFrame:
-    """Read Parquet, or UTF-8 CSV if the file names say so. CSV headers may be in CamelCase or snake_case."""
+def load_dataset(spark: SparkSession, source: Source, multiline: bool = True) -> DataFrame:
+    """Read Parquet, or UTF-8 CSV if the file names say so. CSV headers may be in CamelCase or snake_case.
+
+    Pass ``multiline=False`` if no CSV field holds a line break, so that many tasks can share a large file.
+    """
     if isinstance(source, DataFrame):
         return source
     if next(Location(spark, source).entries(), source).endswith(".csv"):
-        table = csv_scan(spark, source)
-        return table.toDF(*column_names(table.columns))
+        table = csv_scan(spark, source, multiline=multiline)
+        names = name_columns(table.columns, {name: name for name in table.columns if name == snake_case(name)})
+        return table.toDF(*map(names.get, table.columns))
     return spark.read.parquet(source)
 
 
