@@ -1,6 +1,7 @@
 """Reading and writing CSV. The file contents are made up for the tests."""
 
 import math
+import os
 from datetime import datetime
 from pathlib import Path
 
@@ -8,15 +9,20 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from homemarket import queries
+from homemarket.operators.cleaning import drop_twin_columns
 from homemarket.operators.inference import infer_types
+from homemarket.plans.export_reports import export_schema
+from homemarket.queries.steps import reading
 from homemarket.session import literal_table
+from homemarket.settings import EXPORT_PART_BYTES
 from homemarket.sources.archive import stage_exports
 from homemarket.sources.csv import LATIN_1, MISSING_TOKENS, csv_scan, number_repeats
 from homemarket.sources.datasets import load_dataset, save_dataset
-from homemarket.sources.exports import ExportFolder, column_names, month_span, monthly_scan
+from homemarket.sources.exports import ExportFolder, month_span, monthly_scan
+from homemarket.sources.files import Location
+from homemarket.sources.headers import name_columns
 from homemarket.sources.rates import rate_scan
-from tests.support import assert_matches_sql, few_batches, rows, write_files
+from tests.support import assert_matches_sql, configured, few_batches, rows, write_files
 
 
 def test_repeated_names_are_numbered():
@@ -24,19 +30,50 @@ def test_repeated_names_are_numbered():
     assert number_repeats(["a", "a", "a.1"]) == ["a", "a.2", "a.1"]
 
 
-def test_headers_become_snake_case():
-    header = ["MLSAreaMajor", "BasementYN", "City", "City.1", "CITY", "Address1", "close_price"]
-    assert column_names(header) == [
-        "mls_area_major",
-        "basement_yn",
-        "city",
-        "city_1",
-        "city_2",
-        "address1",
-        "close_price",
+def test_every_header_name_gets_a_column_of_its_own_in_any_order():
+    expected = {
+        "MLSAreaMajor": "mls_area_major",
+        "MlsAreaMajor": "mls_area_major_alt",
+        "BasementYn": "basement_yn_alt",
+        "City": "city",
+        "City.1": "city_1",
+        "City 1": "city_1_alt",
+        "CITY": "city_alt",
+        "CITY.1": "city_alt_1",
+        "city": "city_alt1",
+        "Address1": "address1",
+        "Address Line 1": "address_line_1",
+        "Lone.1": "lone.1",
+    }
+    assert name_columns(expected) == name_columns(reversed(expected)) == expected
+    assert name_columns(["POOL"], settled={"Pool": "pool"}) == {"Pool": "pool", "POOL": "pool_alt"}
+
+
+def test_fields_bind_by_their_exact_header_name(spark, tmp_path):
+    files = {
+        "Sold202401.csv": "BasementYn,BasementYN,Address Line 1\n1,True,Elm\n",
+        "Sold202402.csv": "BasementYN,BasementYn\nTrue,1\n",
+        "Sold202403.csv": "BasementYn\n1\n",
+    }
+    folder = ExportFolder(spark, write_files(tmp_path, files))
+    records = drop_twin_columns(monthly_scan(folder, "sold"))
+    assert rows(records, "basement_yn", "address_line_1") == [(None, None), ("True", None), ("True", "Elm")]
+    assert rows(export_schema(folder, folder.months()), "column_name", "value_count", "inferred_type") == [
+        ("Address Line 1", 1, "text"),
+        ("BasementYN", 2, "boolean"),
+        ("BasementYn", 3, "integer"),
     ]
 
 
+def test_a_change_of_the_same_size_in_a_late_part_changes_the_version(spark, tmp_path):
+    folder = Location(spark, write_files(tmp_path, {f"part-{n:03d}.csv": "ClosePrice\n100\n" for n in range(120)}))
+    os.utime(tmp_path / "part-110.csv", (0, 1000))
+    before = folder.version()
+    assert folder.version() == before
+    write_files(tmp_path, {"part-110.csv": "ClosePrice\n999\n"})
+    assert folder.version() != before
+
+
 def test_month_spans_cross_years():
     assert month_span("202411", "202502") == ["202411", "202412", "202501", "202502"]
     with pytest.raises(ValueError, match="202413"):
@@ -63,12 +100,15 @@ def test_types_are_inferred_without_losing_a_value(spark):
     assert rows(typed)[1] == (1, 1.0, True, "1", "02747", "9" * 19, None)
 
 
-def test_an_extract_comes_back_with_its_types(spark, sample_warehouse):
+def test_the_listings_come_back_with_their_types(spark, sample_warehouse):
     statement = """
         SELECT row_id, listing_key, city, postal_code, if(isfinite(list_price), list_price, NULL) AS list_price,
-            waterfront_yn = 'True' AS waterfront_yn
+            waterfront_yn = 'True' AS waterfront_yn, public_remarks
         FROM mls_listings"""
-    assert_matches_sql(queries.csv_scan(spark, sample_warehouse), statement, sample_warehouse)
+    read_back = reading.csv_scan(spark, sample_warehouse)
+    compared = ("row_id", "listing_key", "city", "postal_code", "list_price", "waterfront_yn", "public_remarks")
+    assert len(read_back.columns) == 50
+    assert_matches_sql(read_back.select(*compared), statement, sample_warehouse)
 
 
 fragile_text = st.text(st.sampled_from('a ,"\\\n\r\t\0\x1c#\'é東😀'), max_size=8) | st.sampled_from(MISSING_TOKENS)
@@ -133,6 +173,18 @@ def test_archived_exports_are_restored_byte_for_byte(spark, tmp_path, as_if_larg
     assert [line for part in parts for line in part[1:]] == [line for _, _, line in lines[:40]]
 
 
+def test_parts_follow_the_bytes_and_not_the_ids(spark, tmp_path):
+    lines = [(n, "large.csv", b"%05d," % n + b"x" * (400 if n < 300 else 10)) for n in range(6000)]
+    lines.append((2**62, "large.csv", b"far away"))
+    files = literal_table(spark, [("large.csv", "A,B")], "file_name string, header_line string")
+    records = literal_table(spark, lines, "record_id bigint, file_name string, record_bytes binary")
+    with configured(spark, {EXPORT_PART_BYTES.key: 12_000}):
+        stage_exports(files, records, str(tmp_path / "staging")).deliver(str(tmp_path / "folder"))
+    parts = [part.read_bytes() for part in sorted(tmp_path.glob("folder/large.csv/part-*"))]
+    assert 14 <= len(parts) <= 24 and max(map(len, parts)) < 2 * 12_000
+    assert [line for part in parts for line in part.splitlines()[1:]] == [line for _, _, line in lines]
+
+
 def test_rates_are_read_by_position(spark, tmp_path):
     write_files(
         tmp_path, {"rates.csv": "DATE,SERIES\n2024-01-04,6.62\n2024-01-11,\n2024-01-18,.\n", "wide.csv": "a,b,c\n"}
