@@ -18,6 +18,7 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from homemarket.operators.aggregation import summarize
 from homemarket.operators.sizing import Measured, join_lookup, measure
 from homemarket.schema import require_columns
 
@@ -26,7 +27,7 @@ OnOverlap = Literal["all", "first"]
 IS_LOCATED = "abs(longitude) < double('inf') AND abs(latitude) < double('inf')"
 
 _CELL_OF = {"_cell_x": "longitude", "_cell_y": "latitude"}
-_RING = ("district_id", "district_name", "polygon", "ring")
+_RING = ("file_name", "district_id", "district_name", "polygon", "ring")
 
 # Positive if the point is west of the edge, which runs from its southern end (x1, y1) to its northern end (x2, y2).
 _SIDE = "((edge.x2 - edge.x1) * (latitude - edge.y1) - (edge.y2 - edge.y1) * (longitude - edge.x1))"
@@ -49,7 +50,7 @@ _RINGS_MET = f"""
     )"""
 _CONTAINING = """
     array_distinct(filter(_met, ring -> NOT exists(_met, other ->
-        other.district.district_id = ring.district.district_id
+        other.district.district_id = ring.district.district_id AND other.district.file_name <=> ring.district.file_name
         AND (isnan(other.inside) OR other.is_hole AND other.polygon = ring.polygon)
     )).district)"""
 
@@ -84,17 +85,20 @@ class DistrictGrid:
 
     @classmethod
     def build(cls, layer: DataFrame, cells_per_degree: int = 16) -> "DistrictGrid":
-        """``layer`` has a unique ``district_id``, a ``district_name`` and ``polygons`` in degrees.
+        """``layer`` has a ``district_id``, a ``district_name`` and ``polygons`` in degrees.
 
-        A finer grid is larger and leaves fewer edges to test per point. The matches are the same.
+        An id must be unique within its ``file_name``, or in all of the layer if that has no such column. A finer grid
+        is larger and leaves fewer edges to test per point. The matches are the same.
         """
+        if "file_name" not in layer.columns:
+            layer = layer.withColumn("file_name", F.expr("string(NULL)"))
         return cls(measure(_cells(_edges_by_cell(layer, cells_per_degree))), cells_per_degree)
 
     def locate(self, table: DataFrame) -> DataFrame:
         """Add ``districts``, the array of all districts that strictly contain the row's coordinates.
 
-        A point on an edge or vertex, or in a hole, is not contained. The entries have ``district_id`` and
-        ``district_name``, and sort by name with unnamed districts last.
+        A point on an edge or vertex, or in a hole, is not contained. The entries have ``district_id``,
+        ``district_name`` and ``file_name``, and sort by name with unnamed districts last.
         """
         require_columns(table, ["latitude", "longitude"], "locating records")
         cell = {key: F.expr(_cell(degrees, self.cells_per_degree)) for key, degrees in _CELL_OF.items()}
@@ -167,9 +171,9 @@ def _cells(edges: DataFrame) -> DataFrame:
 
     Every step works within one row of the grid, so a single shuffle serves them all.
     """
-    from_the_east = "PARTITION BY _cell_y, district_id, polygon, ring ORDER BY column DESC"
+    from_the_east = "PARTITION BY _cell_y, file_name, district_id, polygon, ring ORDER BY column DESC"
     ring = """struct(
-        struct(district_name IS NULL AS is_unnamed, district_name, district_id) AS district,
+        struct(district_name IS NULL AS is_unnamed, district_name, district_id, file_name) AS district,
         polygon,
         ring > 0 AS is_hole,
         beyond,
@@ -214,19 +218,22 @@ def join_within(points: DataFrame, grid: DistrictGrid, on_overlap: OnOverlap = "
     )
 
 
+def _sales_where(condition: str) -> str:
+    """A sale in n districts has n joined rows, so each of them counts for one n-th."""
+    return f"bigint(round(coalesce(sum(double({condition}) / greatest(district_count, 1)), 0)))"
+
+
+# Aggregates over the output of `join_within`.
+MATCH_RATE = {
+    "located_sales": _sales_where(IS_LOCATED),
+    "joined_rows": f"count_if({IS_LOCATED})",
+    "matched_rows": "count(school_district)",
+    "match_share": f"try_divide(count(school_district), count_if({IS_LOCATED}))",
+    "matched_sales": _sales_where("district_count >= 1"),
+    "multi_district_sales": _sales_where("district_count >= 2"),
+}
+
+
 def spatial_match_rate(joined: DataFrame) -> DataFrame:
     """How many of the located sales in :func:`join_within`'s output found a district, per joined row and per sale."""
-    by_count = (
-        joined.where(IS_LOCATED)
-        .groupBy("district_count")
-        .agg(F.expr("count(*) AS joined"), F.expr("count(school_district) AS named"))
-        .withColumn("sales", F.expr("joined div greatest(district_count, 1)"))
-    )
-    return by_count.selectExpr(
-        "coalesce(sum(sales), 0) AS located_sales",
-        "coalesce(sum(joined), 0) AS joined_rows",
-        "coalesce(sum(named), 0) AS matched_rows",
-        "sum(named) / sum(joined) AS match_share",
-        "coalesce(sum(sales) FILTER (WHERE district_count >= 1), 0) AS matched_sales",
-        "coalesce(sum(sales) FILTER (WHERE district_count >= 2), 0) AS multi_district_sales",
-    )
+    return summarize(joined, [], **MATCH_RATE)

@@ -8,6 +8,7 @@ from homemarket.operators.aggregation import median, summarize
 from homemarket.operators.sizing import join_lookup
 from homemarket.operators.spatial import DistrictGrid, make_points, spatial_match_rate
 from homemarket.operators.tables import zero_fill_counts
+from homemarket.plans.districts import MATCHES, match_districts
 from homemarket.queries import inputs
 from homemarket.queries.exports.loads import BOUNDARY_FILE
 from homemarket.queries.exports.restore import restore_boundaries
@@ -38,6 +39,15 @@ def load_boundary_layers(spark: SparkSession, warehouse: str) -> DataFrame:
     )
 
 
+def match_sales_to_stored_layers(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Store the district files of all years once, then find each sale's districts in the stored copy."""
+    store = scratch_folder(spark, "layer")
+    store_layer(spark, restore_boundaries(spark, warehouse), store)
+    sales = inputs.sales(spark, warehouse, "row_id", *inputs.COORDINATES)
+    matches = match_districts(spark, sales, store, scratch_folder(spark, "district-matches")).datasets[MATCHES]
+    return matches.selectExpr("row_id", "boundary_file AS file_name", "district_id AS feature_index", "district_name")
+
+
 def one_district_per_listing(spark: SparkSession, warehouse: str) -> DataFrame:
     """Each residential listing with a single district, the first by name, so that overlaps don't multiply rows."""
     listings = inputs.listings(spark, warehouse, "row_id", *inputs.COORDINATES)

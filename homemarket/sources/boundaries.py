@@ -8,11 +8,11 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homemarket.functions.geometry import POLYGONS_TYPE, STRICT_JSON, mercator_to_degrees, parse_polygons
-from homemarket.sources.files import Journal, Location
+from homemarket.sources.files import Journal, Location, content_version
 from homemarket.sources.scratch import checkpoint
 
 log = logging.getLogger(__name__)
@@ -22,11 +22,11 @@ NAME_PROPERTIES = ("DistrictName", "DISTRICTNA", "District", "NAME")
 
 # Coordinates stay JSON text until the geometry's type says how deeply they are nested.
 _GEOMETRY = "struct<type: string, coordinates: string>"
-_COLLECTION = f"""
-    type string,
-    crs struct<properties: struct<name: string>>,
-    features array<struct<properties: map<string, string>, geometry: {_GEOMETRY}>>,
-    unreadable string"""
+_COLLECTION = f"""struct<
+    type: string,
+    crs: struct<properties: struct<name: string>>,
+    features: array<struct<properties: map<string, string>, geometry: {_GEOMETRY}>>>"""
+_LAST_DOCUMENT = "end of the text"
 _STORED_FEATURE = f"""
     properties struct<file_name: string, district_id: bigint, district_name: string>,
     geometry struct<coordinates: {POLYGONS_TYPE}>"""
@@ -35,19 +35,36 @@ _IN_DEGREES = "(crs IS NULL OR endswith(crs, 'CRS84') OR endswith(crs, ':4326'))
 _IN_MERCATOR = "endswith(crs, ':3857')"
 
 
+def _whole_document(text: str, schema: str) -> Column:
+    """The text as a GeoJSON object of this type, or null unless it is one such object and nothing else.
+
+    ``from_json`` ignores what follows a document. So the text goes into an array, and another one must follow it.
+    """
+    wrapped = F.concat(F.lit('{"documents": ['), text, F.lit(f', {{"type": "{_LAST_DOCUMENT}"}}]}}'))
+    options = STRICT_JSON | {"columnNameOfCorruptRecord": "unreadable"}
+    parsed = F.from_json(wrapped, f"documents array<{schema}>, unreadable string", options)
+
+    def if_whole(result: Column) -> Column:
+        first, second = (F.get(result["documents"], number) for number in (0, 1))
+        return F.when(result["unreadable"].isNull() & (second["type"] == _LAST_DOCUMENT), first)
+
+    return F.get(F.transform(F.array(parsed), if_whole), 0)
+
+
 def read_collections(spark: SparkSession, path: str) -> DataFrame:
     """One row per GeoJSON file at ``path``: ``file_name``, ``crs``, ``features`` and, if unusable, a ``rejection``."""
-    parsed = F.from_json("value", _COLLECTION, STRICT_JSON | {"columnNameOfCorruptRecord": "unreadable"})
+    parsed = F.explode(F.array(_whole_document("value", _COLLECTION))).alias("collection")
     return (
         spark.read.text(path, wholetext=True)
-        .select(F.expr("url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"), F.inline(F.array(parsed)))
+        .select(F.expr("url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"), parsed)
+        .select("*", "collection.*")
         .withColumn("crs", F.expr("IF(crs IS NULL, NULL, coalesce(crs.properties.name, 'without a name'))"))
         .selectExpr(
             "file_name",
             "crs",
             "features",
             f"""CASE
-                WHEN unreadable IS NOT NULL THEN 'not valid GeoJSON'
+                WHEN collection IS NULL THEN 'not valid GeoJSON'
                 WHEN type IS DISTINCT FROM 'FeatureCollection' OR features IS NULL THEN 'not a FeatureCollection'
                 WHEN NOT ({_IN_DEGREES} OR {_IN_MERCATOR}) THEN concat('unsupported coordinate system ', crs)
             END AS rejection""",
@@ -90,13 +107,15 @@ def _layer_of(collections: DataFrame) -> DataFrame:
 
 
 def boundary_scan(spark: SparkSession, path: str) -> DataFrame:
-    """The layer held by a GeoJSON file, or by a folder of them. Unusable files give no rows."""
+    """The layer held by a GeoJSON file, a folder of them, or a stored layer. Unusable files give no rows."""
+    if features := _stored_features(Location(spark, path)):
+        return read_stored_layer(spark, features)
     return _layer_of(resolve_name_column(read_collections(spark, path)))
 
 
 def layer_from_table(districts: DataFrame) -> DataFrame:
     """The layer held by a table of ``district_id``, ``district_name`` and GeoJSON text in ``geometry_json``."""
-    geometry = F.from_json("geometry_json", _GEOMETRY, STRICT_JSON)
+    geometry = _whole_document("geometry_json", _GEOMETRY)
     return (
         districts.repartition(districts.sparkSession.sparkContext.defaultParallelism, "district_id")
         .select("district_id", "district_name", F.inline(F.array(geometry)))
@@ -115,6 +134,17 @@ def boundary_sink(layer: DataFrame, path: str) -> None:
     features.write.mode("overwrite").json(path, ignoreNullFields=False)
 
 
+def _stored_features(source: Location) -> str | None:
+    """Where the features are, if :func:`boundary_sink` or :func:`store_layer` wrote this folder."""
+    names = source.names()
+    if names == ["features", "journal"]:
+        if not (Journal(source / "journal").latest() or {}).get("is_complete"):
+            raise ValueError(f"the layer at {source} was not stored to the end")
+        return str(source / "features")
+    is_written_by_sink = names and all(name.startswith("part-") and name.endswith(".json") for name in names)
+    return str(source) if is_written_by_sink else None
+
+
 def read_stored_layer(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(_STORED_FEATURE).json(path).selectExpr("properties.*", "geometry.coordinates AS polygons")
 
@@ -130,17 +160,20 @@ def store_layer(spark: SparkSession, boundaries: str | DataFrame, store: str, re
     """Convert boundaries once and serve them from ``store`` ever after, even if the source is gone by then.
 
     ``boundaries`` is a GeoJSON file, a folder of them, or a table as for :func:`layer_from_table`. The layer is
-    converted again if ``refresh`` is set, or if the GeoJSON at hand is not what was stored.
+    converted again if ``refresh`` is set, or if the source at hand is not what was stored. Boundaries that are a
+    stored layer already are served from where they are.
     """
+    if isinstance(boundaries, str) and (features := _stored_features(Location(spark, boundaries))):
+        return StoredLayer(read_stored_layer(spark, features), {}, was_reused=True)
     root = Location(spark, store)
     journal, features = Journal(root / "journal"), str(root / "features")
     entry = journal.latest()
     version = _version_of(spark, boundaries)
     reusable = entry is not None and entry["is_complete"] and version in (None, entry["source"]) and not refresh
     if not reusable:
+        layer, rejected = _convert(spark, boundaries)
         if entry is not None:
             journal.append({"is_complete": False})
-        layer, rejected = _convert(spark, boundaries)
         boundary_sink(layer, features)
         entry = {"is_complete": True, "source": version, "rejected": rejected}
         journal.append(entry)
@@ -150,9 +183,10 @@ def store_layer(spark: SparkSession, boundaries: str | DataFrame, store: str, re
 
 
 def _version_of(spark: SparkSession, boundaries: str | DataFrame) -> str | None:
-    if isinstance(boundaries, DataFrame) or not Location(spark, boundaries).exists():
-        return None
-    return f"{boundaries} {Location(spark, boundaries).version()}"
+    if isinstance(boundaries, DataFrame):
+        return content_version(boundaries.select("district_id", "district_name", "geometry_json"))
+    source = Location(spark, boundaries)
+    return f"{source} {source.version()}" if source.exists() else None
 
 
 def _convert(spark: SparkSession, boundaries: str | DataFrame) -> tuple[DataFrame, dict[str, str]]:
