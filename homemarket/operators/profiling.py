@@ -51,18 +51,29 @@ def value_counts(table: DataFrame, fields: Sequence[str]) -> DataFrame:
     )
 
 
+def value_measures(table: DataFrame) -> dict[str, str]:
+    """For each column, an aggregate that counts its values that aren't null, NaN or infinite."""
+
+    def with_value(value: str, kind: str) -> str:
+        return f"count_if(abs({value}) < double('inf'))" if kind in ("double", "float") else f"count({value})"
+
+    return {name: with_value(quoted(name), kind) for name, kind in table.dtypes}
+
+
 def missing_report(table: DataFrame, threshold: float = HIGH_MISSING_PERCENT) -> DataFrame:
     """The columns with missing values (null, NaN or infinite), ranked by their percentage, highest first."""
+    return rank_missing(table, "count(*)", value_measures(table), threshold)
 
-    def with_value(column: str, kind: str) -> str:
-        value = quoted(column)
-        return f"count_if(abs({value}) < double('inf'))" if kind in ("double", "float") else f"count({value})"
 
-    counts = ", ".join(f"{text_literal(column)}, {with_value(column, kind)}" for column, kind in table.dtypes)
+def rank_missing(
+    table: DataFrame, rows: str | int, values: Mapping[str, str | int], threshold: float = HIGH_MISSING_PERCENT
+) -> DataFrame:
+    """:func:`missing_report` from counts, which are aggregates over the table or, if that is a single row, numbers."""
+    counts = ", ".join(f"{text_literal(column)}, bigint({count})" for column, count in values.items())
     # There is one row per column from here on, so they can be ranked in one array.
     ranked = "sort_array(collect_list(struct(-missing_pct, column_name, missing_count, missing_pct)))"
     return (
-        table.selectExpr("count(*) AS rows", f"map({counts}) AS counts")
+        table.selectExpr(f"bigint({rows}) AS rows", f"map({counts}) AS counts")
         .selectExpr("rows", "explode(counts) AS (column_name, value_count)")
         .withColumn("missing_count", F.expr("rows - value_count"))
         .where("missing_count > 0")

@@ -6,11 +6,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from homemarket.operators.cleaning import clean_records, cleaning_audit, twin_mismatches
-from homemarket.operators.quality import QUALITY_FLAGS, flag_counts
+from homemarket.operators.cleaning import audit_measures, clean_records, twin_measures
+from homemarket.operators.quality import QUALITY_FLAGS
 from homemarket.operators.sizing import on_all_cores
 from homemarket.operators.tables import filter_property_type
-from homemarket.plans.job import JobResult, Output, as_report
+from homemarket.plans.job import JobResult, Output, Tally
 from homemarket.session import concurrently
 from homemarket.sources.datasets import FileFormat, Source, load_dataset
 
@@ -22,32 +22,28 @@ def clean(
 ) -> JobResult:
     """Overwrite each dataset's residential rows, cleaned and with the eleven quality flags. No row is dropped.
 
-    The report says what cleaning cost: values lost with a twin column, filled with a default, or unreadable.
+    The report says what cleaning cost: values lost with a twin column, filled with a default, or unreadable. All of
+    it is counted during the write, so each dataset is read once.
     """
     out = Output(spark, output, file_format)
     raw = {dataset: filter_property_type(load_dataset(spark, source)) for dataset, source in sources.items()}
-    cleaned = concurrently(spark, {dataset: partial(clean_records, on_all_cores(raw[dataset])) for dataset in raw})
+
+    def plan(table: DataFrame) -> tuple[DataFrame, Tally, Tally]:
+        before = Tally({"rows": "count(*)", "twins": twin_measures(table), "changed_values": audit_measures(table)})
+        after = Tally({"flags": {flag: f"count_if({flag})" for flag in QUALITY_FLAGS}})
+        return after.watch(clean_records(before.watch(on_all_cores(table)))), before, after
+
+    planned = concurrently(spark, {dataset: partial(plan, table) for dataset, table in raw.items()})
 
     def store(dataset: str) -> tuple[DataFrame, dict]:
-        results = concurrently(
-            spark,
-            {
-                "stored": lambda: out.save(dataset, cleaned[dataset]),
-                "twins": lambda: as_report(twin_mismatches(raw[dataset])),
-                "changed_values": lambda: as_report(cleaning_audit(raw[dataset])),
-            },
-        )
-        stored = results.pop("stored")
-        for column, twin in results["twins"].items():
+        cleaned, before, after = planned[dataset]
+        stored = out.save(dataset, cleaned)
+        findings = before.result() | after.result()
+        for column, twin in findings["twins"].items():
             if twin["mismatches"]:
                 log.warning("%s and its dropped twin differ in %d %s rows", column, twin["mismatches"], dataset)
-        flags = as_report(flag_counts(stored, QUALITY_FLAGS))
-        return stored, results | {
-            "rows": flags[QUALITY_FLAGS[0]]["total_rows"],
-            "columns": len(stored.columns),
-            "dropped_columns": [column for column in raw[dataset].columns if column not in stored.columns],
-            "flags": {flag: counts["flagged_rows"] for flag, counts in flags.items()},
-        }
+        dropped = [column for column in raw[dataset].columns if column not in stored.columns]
+        return stored, findings | {"columns": len(stored.columns), "dropped_columns": dropped}
 
     done = concurrently(spark, {dataset: partial(store, dataset) for dataset in raw})
     report: dict[str, dict] = {}

@@ -7,11 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from homemarket.operators.cleaning import with_types
 from homemarket.operators.features import DURATION_FLAGS, SEGMENTS, sale_features, segment_summary
-from homemarket.operators.quality import flag_counts
 from homemarket.operators.sizing import on_all_cores
-from homemarket.operators.spatial import DistrictGrid, OnOverlap, spatial_match_rate
+from homemarket.operators.spatial import MATCH_RATE, DistrictGrid, OnOverlap
 from homemarket.operators.tables import present
-from homemarket.plans.job import JobResult, Output, as_report
+from homemarket.plans.job import JobResult, Output, Tally
 from homemarket.schema import SOLD
 from homemarket.session import concurrently
 from homemarket.sources.boundaries import store_layer
@@ -28,27 +27,26 @@ def features(
     layer_store: str | None = None,
     on_overlap: OnOverlap = "all",
     file_format: FileFormat = "parquet",
+    refresh: bool = False,
 ) -> JobResult:
     """Overwrite ``sold`` with the cleaned sales and their features, and write the three segment summaries.
 
     ``boundaries`` is GeoJSON or a district table. It is converted into ``layer_store`` (by default under ``output``)
-    on the first run and read from there later. By default a sale appears, and counts in the summaries, once per
-    district that contains it; ``on_overlap="first"`` keeps one row per sale.
+    and read from there until it changes or ``refresh`` is set. By default a sale appears, and counts in the summaries,
+    once per district that contains it; ``on_overlap="first"`` keeps one row per sale.
     """
     out = Output(spark, output, file_format)
     sales = with_types(load_dataset(spark, sales))
-    grid = _grid_for(sales, boundaries, layer_store or f"{output.rstrip('/')}/layer")
-    stored = out.save(SOLD, sale_features(on_all_cores(sales), grid, on_overlap))
-
-    findings = {
-        "rows": lambda: {SOLD: stored.count()},
-        "negative_durations": lambda: as_report(flag_counts(stored, present(stored, DURATION_FLAGS))),
-        "district_match": lambda: None if grid is None else spatial_match_rate(stored).first().asDict(),
-    }
-    summaries = {name: partial(publish_segment, out, name, stored) for name in SEGMENTS}
-    done = concurrently(spark, findings | summaries)
-    datasets = {SOLD: stored} | {name: done[name] for name in summaries if done[name] is not None}
-    return out.finish(datasets, {topic: done[topic] for topic in findings})
+    grid = _grid_for(sales, boundaries, layer_store or f"{output.rstrip('/')}/layer", refresh)
+    featured = sale_features(on_all_cores(sales), grid, on_overlap)
+    flags = present(featured, DURATION_FLAGS)
+    negative = {flag: {"flagged_rows": f"count_if({flag})", "total_rows": "count(*)"} for flag in flags}
+    matched = {} if grid is None else MATCH_RATE
+    tally = Tally({"rows": {SOLD: "count(*)"}, "negative_durations": negative, "district_match": matched})
+    stored = out.save(SOLD, tally.watch(featured))
+    summaries = concurrently(spark, {name: partial(publish_segment, out, name, stored) for name in SEGMENTS})
+    published = {name: summary for name, summary in summaries.items() if summary is not None}
+    return out.finish({SOLD: stored} | published, tally.result())
 
 
 def publish_segment(out: Output, name: str, sales: DataFrame) -> DataFrame | None:
@@ -57,11 +55,11 @@ def publish_segment(out: Output, name: str, sales: DataFrame) -> DataFrame | Non
     return None if summary is None else out.publish(name, summary, present(summary, SEGMENTS[name]))
 
 
-def _grid_for(sales: DataFrame, boundaries: str | DataFrame, layer_store: str) -> DistrictGrid | None:
+def _grid_for(sales: DataFrame, boundaries: str | DataFrame, layer_store: str, refresh: bool) -> DistrictGrid | None:
     if len(present(sales, ["latitude", "longitude"])) < 2:
         log.warning("Skipping the district match, which needs the columns latitude and longitude")
         return None
-    stored = store_layer(sales.sparkSession, boundaries, layer_store)
+    stored = store_layer(sales.sparkSession, boundaries, layer_store, refresh)
     if stored.rejected:
         raise ValueError(f"the boundaries can't be used: {stored.rejected}")
     return DistrictGrid.build(stored.layer)

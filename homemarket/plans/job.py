@@ -7,8 +7,9 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
+from homemarket.functions import Expression, as_column
 from homemarket.operators.tables import sort_by_keys
 from homemarket.sources.csv import csv_sink
 from homemarket.sources.datasets import FileFormat, load_dataset, save_dataset
@@ -58,6 +59,30 @@ def as_report(table: DataFrame) -> dict[str, dict[str, Any]]:
     return {subject: dict(zip(names, values)) for subject, *values in table.collect()}
 
 
+class Tally:
+    """Aggregates that are computed while a table is written, which spares reading it again for a report.
+
+    ``measures`` maps names to aggregate expressions, or to further such mappings.
+    """
+
+    def __init__(self, measures: Mapping[str, Expression | Mapping]):
+        self._measures, self._observation = measures, Observation()
+
+    def watch(self, table: DataFrame) -> DataFrame:
+        aggregates = []
+        _map_leaves(self._measures, aggregates.append)
+        return table.observe(self._observation, *(as_column(one).alias(str(n)) for n, one in enumerate(aggregates)))
+
+    def result(self) -> dict[str, Any]:
+        """The values, arranged as the measures were. This waits until the watched table has been written."""
+        values = iter(sorted(self._observation.get.items(), key=lambda item: int(item[0])))
+        return _map_leaves(self._measures, lambda _: next(values)[1])
+
+
+def _map_leaves(tree: Mapping, function: Callable) -> dict:
+    return {key: _map_leaves(own, function) if isinstance(own, Mapping) else function(own) for key, own in tree.items()}
+
+
 class Stages:
     """Runs jobs one after another under one folder, skipping those that an earlier run has finished.
 

@@ -13,7 +13,8 @@ from homemarket.operators.outliers import (
     flag_outliers,
     iqr_bounds,
 )
-from homemarket.operators.tables import filter_unflagged
+from homemarket.operators.sizing import materialize_if_large
+from homemarket.operators.tables import filter_unflagged, select_present
 from homemarket.plans.job import JobResult, Output, as_report
 from homemarket.session import concurrently
 from homemarket.sources.datasets import FileFormat, Source, load_dataset
@@ -34,7 +35,10 @@ def outliers(
     """
     out = Output(spark, output, file_format)
     table = parse_numbers(load_dataset(spark, sales), OUTLIER_FIELDS)
-    fences = fix_fences(iqr_bounds(table, multiple=multiple, accuracy=accuracy))
+    fields = select_present(table, OUTLIER_FIELDS)
+    if accuracy is None:
+        fields = materialize_if_large(fields)
+    fences = fix_fences(iqr_bounds(fields, multiple=multiple, accuracy=accuracy))
     flagged = out.save("flagged", flag_outliers(table, fences))
     done = concurrently(
         spark,

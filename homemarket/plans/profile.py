@@ -3,11 +3,11 @@
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from homemarket.operators.profiling import missing_report, numeric_summary, value_counts
+from homemarket.operators.profiling import numeric_summary, rank_missing, value_counts, value_measures
 from homemarket.operators.tables import filter_property_type, stack
-from homemarket.plans.job import JobResult, Output, as_report
+from homemarket.plans.job import JobResult, Output, Tally
 from homemarket.schema import require_columns
 from homemarket.session import concurrently
 from homemarket.sources.datasets import FileFormat, Source, load_dataset
@@ -29,19 +29,23 @@ def profile(
         require_columns(table, CATEGORY_FIELDS, f"profiling the {dataset} dataset")
     residential = {dataset: filter_property_type(table) for dataset, table in tables.items()}
 
-    outputs = residential | {
-        "categories": stack({dataset: value_counts(table, CATEGORY_FIELDS) for dataset, table in tables.items()}),
-        "missing_values": stack({dataset: missing_report(table) for dataset, table in residential.items()}),
-        "distributions": stack({dataset: numeric_summary(table) for dataset, table in residential.items()}),
-    }
-    stored = concurrently(spark, {name: partial(out.save, name, table) for name, table in outputs.items()})
-
-    def mostly_missing(dataset: str) -> dict:
-        rows = stored["missing_values"].where("high_missing").where(stored["missing_values"].dataset == dataset)
-        return as_report(rows.select("column_name", "missing_pct"))
-
-    report = {
-        "rows": concurrently(spark, {dataset: stored[dataset].count for dataset in tables}),
-        "mostly_missing": concurrently(spark, {dataset: partial(mostly_missing, dataset) for dataset in tables}),
-    }
-    return out.finish(stored, report)
+    tallies = {name: Tally({"rows": "count(*)", "values": value_measures(own)}) for name, own in residential.items()}
+
+    def distributions() -> DataFrame:
+        summaries = concurrently(spark, {name: partial(numeric_summary, table) for name, table in residential.items()})
+        return out.save("distributions", stack(summaries))
+
+    # Missing values are counted during the writes, so only a few columns are read a second time.
+    categories = stack({dataset: value_counts(table, CATEGORY_FIELDS) for dataset, table in tables.items()})
+    outputs = {name: tallies[name].watch(table) for name, table in residential.items()} | {"categories": categories}
+    writes = {name: partial(out.save, name, table) for name, table in outputs.items()}
+    stored = concurrently(spark, writes | {"distributions": distributions})
+    counts = {dataset: tally.result() for dataset, tally in tallies.items()}
+    one_row = spark.range(1, numPartitions=1)
+    missing = out.save("missing_values", stack({name: rank_missing(one_row, **own) for name, own in counts.items()}))
+
+    mostly_missing = {dataset: {} for dataset in tables}
+    for row in missing.where("high_missing").collect():
+        mostly_missing[row.dataset][row.column_name] = {"missing_pct": row.missing_pct}
+    report = {"rows": {dataset: own["rows"] for dataset, own in counts.items()}, "mostly_missing": mostly_missing}
+    return out.finish(stored | {"missing_values": missing}, report)

@@ -31,7 +31,7 @@ QUARTILE_ACCURACY = 10_000
 def flag_and_filter_outliers(spark: SparkSession, warehouse: str) -> DataFrame:
     """Run the outlier job on the sales with their features, and return the flags of each sale and district."""
     sales = on_all_cores(inputs.cleaned(spark, warehouse, SOLD))
-    featured = materialize_if_large(sale_features(sales, inputs.district_grid(spark, warehouse)))
+    featured = sale_features(sales, inputs.district_grid(spark, warehouse))
     flagged = outliers(spark, featured, scratch_folder(spark, "outliers")).datasets["flagged"]
     by_field = (f"flag_outlier_{field}" for field in OUTLIER_FIELDS)
     return flagged.select("row_id", "district_id", "flag_invalid_close_price", *by_field, ANY_OUTLIER)

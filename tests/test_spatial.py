@@ -8,8 +8,10 @@ from pyspark.errors import SparkRuntimeException
 
 from homemarket.functions.geometry import POLYGONS_TYPE
 from homemarket.operators.spatial import DistrictGrid, join_within, spatial_match_rate
+from homemarket.plans.districts import match_districts
+from homemarket.plans.features import features
 from homemarket.session import literal_table
-from homemarket.sources.boundaries import boundary_scan, normalize_crs, store_layer
+from homemarket.sources.boundaries import boundary_scan, boundary_sink, layer_from_table, normalize_crs, store_layer
 from tests.support import plan_of, rows, write_files
 
 LAYER = f"district_id bigint, district_name string, polygons {POLYGONS_TYPE}"
@@ -94,11 +96,11 @@ def test_the_points_are_not_shuffled(grid, homes):
 
 
 def collection(properties: dict, **members) -> str:
-    features = [
+    shapes = [
         {"type": "Feature", "properties": properties, "geometry": {"type": "Polygon", "coordinates": [SQUARE, HOLE]}},
         {"type": "Feature", "properties": {}, "geometry": {"type": "MultiPolygon", "coordinates": [[WEDGE], [HOLE]]}},
     ]
-    return json.dumps({"type": "FeatureCollection", "features": features, **members})
+    return json.dumps({"type": "FeatureCollection", "features": shapes, **members})
 
 
 def test_a_stored_layer_is_whole_and_is_reused(spark, tmp_path, caplog):
@@ -127,7 +129,43 @@ def test_a_stored_layer_is_whole_and_is_reused(spark, tmp_path, caplog):
     assert rows(store_layer(spark, source, store).layer)[0][2] == "Renamed"
 
 
+def test_text_after_the_document_is_rejected(spark, tmp_path):
+    tails = {"html": "<html>oops", "second": collection({})[:40], "comma": ",{}", "brackets": "]}", "blank": "\n \n"}
+    source = write_files(tmp_path / "source", {name: collection({}) + tail for name, tail in tails.items()})
+    stored = store_layer(spark, source, str(tmp_path / "store"))
+    assert stored.rejected == dict.fromkeys(tails.keys() - {"blank"}, "not valid GeoJSON")
+    assert rows(stored.layer, "file_name") == [("blank",)] * 2
+    assert rows(layer_from_table(district_table(spark, "A", tail="oops")), "polygons") == [(None,)]
+
+
+def district_table(spark, name: str, tail: str = ""):
+    geometry = json.dumps({"type": "Polygon", "coordinates": [SQUARE]}) + tail
+    return literal_table(spark, [(1, name, geometry)], "district_id bigint, district_name string, geometry_json string")
+
+
+def test_a_home_matches_its_district_in_every_file_and_in_the_stored_copy(spark, tmp_path, homes):
+    files = {name: collection({"NAME": "Same"}) for name in ("elementary.geojson", "high.geojson")}
+    source, output = write_files(tmp_path / "source", files), str(tmp_path / "out")
+    boundary_sink(boundary_scan(spark, source), str(tmp_path / "sunk"))
+    assert rows(boundary_scan(spark, str(tmp_path / "sunk"))) == rows(boundary_scan(spark, source))
+    runs = [(source, False, False), (f"{output}/layer", False, True), (source, True, False)]
+    for boundaries, refresh, reused in runs:
+        result = match_districts(spark, homes.where("home IN ('one', 'edge')"), boundaries, output, refresh=refresh)
+        assert result.report == {"rejected": {}, "reused": reused}
+        assert rows(result.datasets["matches"], "home", "boundary_file", "district_id") == [
+            ("edge", None, None),
+            ("one", "elementary.geojson", 0),
+            ("one", "high.geojson", 0),
+        ]
+
+
+def test_the_feature_job_picks_up_a_changed_district_table(spark, tmp_path, homes):
+    for name in ("Old", "New"):
+        result = features(spark, homes.where("home = 'one'"), district_table(spark, name), str(tmp_path))
+        assert rows(result.datasets["sold"], "school_district") == [(name,)]
+
+
 def test_an_unknown_coordinate_system_is_an_error(spark):
-    features = literal_table(spark, [("EPSG:3310", [[SQUARE]])], f"crs string, polygons {POLYGONS_TYPE}")
+    projected = literal_table(spark, [("EPSG:3310", [[SQUARE]])], f"crs string, polygons {POLYGONS_TYPE}")
     with pytest.raises(SparkRuntimeException, match="EPSG:3310"):
-        normalize_crs(features).collect()
+        normalize_crs(projected).collect()
