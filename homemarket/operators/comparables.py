@@ -1,12 +1,13 @@
 """Comparable sales: an exact nearest-neighbour join in space and time.
 
-Pairing each sale with all others within the radius would be quadratic in a busy town. Three things keep the work
-close to linear without changing the result:
+Pairing each sale with all others within the radius would be quadratic in a busy town. Instead:
 
 * Sales at the same spot on the same day are searched for once, and only the few that can win a tie are candidates.
-* In a crowded area, counting shows how small a grid cell around a sale still holds enough comparables. The search then
-  needs to reach no farther than that cell's corners, and runs on a grid of matching size.
-* A crowded cell is split by day, so a sale meets only the days in its own window, and no task gets the whole cell.
+* The candidates lie in boxes, at first one per grid cell and period. A crowded box is cut in four, again and again.
+* A search follows the cuts. A box with enough sales in the search's window bounds how far it has to reach, and it
+  drops the boxes beyond that, and those without any sale in its window.
+
+So a search ends at a few small boxes, wherever the crowds are, and no box holds many sales.
 """
 
 import math
@@ -16,7 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from homemarket.functions.geometry import MEAN_EARTH_RADIUS_METRES, great_circle_metres
-from homemarket.operators.sizing import Measured, join_lookup, measure
+from homemarket.operators.sizing import join_lookup, measure
+from homemarket.operators.tables import union_by_name
 from homemarket.sources.scratch import materialize
 
 _METRES_PER_DEGREE = math.radians(MEAN_EARTH_RADIUS_METRES)
@@ -24,15 +26,9 @@ _METRES_PER_DEGREE = math.radians(MEAN_EARTH_RADIUS_METRES)
 # Distances tie if they are equal to the millimetre, so a search must reach a little beyond its bound.
 _TIE_METRES = 0.002
 
-# Narrowing and splitting cost extra passes, which pay off once a bucket holds this many crowds.
-_WORTH_NARROWING = 8
-_WORTH_SPLITTING = 32
-
 # A spot is searched for once, under its lowest row id.
 _SPOT = ["property_sub_type", "latitude", "longitude", "day"]
 _SEARCH = ["row_id", *_SPOT]
-_CELL = ["property_sub_type", "level", "x", "y"]
-_BUCKET = [*_CELL, "period"]
 
 
 @dataclass(frozen=True)
@@ -44,142 +40,153 @@ class ComparableRule:
     within_days: int = 180
 
     @property
-    def top_level(self) -> int:
-        """A grid of level n has cells of ``2 ** -n`` degrees. This is the level that suits the whole radius."""
-        return math.floor(-math.log2(1.5 * self.within_metres / _METRES_PER_DEGREE))
+    def cell_degrees(self) -> float:
+        """The side of the grid's cells: a power of two that suits the whole radius."""
+        return 2.0 ** math.ceil(math.log2(1.5 * self.within_metres / _METRES_PER_DEGREE))
 
 
-def find_comparables(sales: DataFrame, rule: ComparableRule = ComparableRule(), crowd: int = 24) -> DataFrame:
+def find_comparables(sales: DataFrame, rule: ComparableRule = ComparableRule(), crowd: int = 128) -> DataFrame:
     """Each sale's nearest earlier sales of its subtype, ranked by distance in millimetres, then by lowest row id.
 
     ``sales`` needs a unique ``row_id`` and non-null ``property_sub_type``, ``close_date``, ``close_price`` and
-    coordinates away from the poles and the date line. ``crowd`` is the number of sales in a cell and period from which
-    a search is narrowed; it affects only speed.
+    coordinates away from the poles and the date line. ``crowd`` is the number of sales above which a box is cut; it
+    affects only speed.
     """
     day = F.expr("unix_date(date(close_date))")
     sales = materialize(sales.withColumn("day", day).select("row_id", "close_price", *_SPOT))
-    tie_order = F.expr(f"row_number() OVER (PARTITION BY {', '.join(_SPOT)} ORDER BY row_id)")
-    candidates = materialize(sales.withColumn("tie_order", tie_order).where(f"tie_order <= {rule.count}"))
-
-    at_top = _in_buckets(candidates.withColumn("level", F.lit(rule.top_level)), rule)
-    crowded = measure(at_top.groupBy(*_BUCKET).agg(F.expr("count(*) AS sales")).where(f"sales > {crowd}"))
-    searches = at_top.where("tie_order = 1").selectExpr(*_SEARCH, "level", f"{rule.within_metres!r}D AS reach")
-    if not crowded.table.where(f"sales > {_WORTH_NARROWING * crowd}").isEmpty():
-        searches = materialize(
-            searches.unionByName(_narrowed_searches(at_top, crowded, rule))
-            .groupBy(*_SEARCH)
-            .agg(F.expr("max(level) AS level"), F.expr("min(reach) AS reach"))
+    rank = "row_number() OVER (PARTITION BY row_id ORDER BY rint(distance_m * 1000), comp_row_id)"
+    nearest = (
+        candidate_pairs(sales, rule, crowd)
+        .where(f"day - comp_day BETWEEN 1 AND {rule.within_days}")
+        .where(f"abs(latitude - comp_latitude) * {_METRES_PER_DEGREE!r}D <= reach")
+        .withColumn("distance_m", great_circle_metres("latitude", "longitude", "comp_latitude", "comp_longitude"))
+        .where(f"distance_m <= least(reach, {rule.within_metres!r}D)")
+        .withColumn("comp_rank", F.expr(rank))
+        .where(f"comp_rank <= {rule.count}")
+        .selectExpr(
+            *_SPOT,
+            "bigint(comp_rank) AS comp_rank",
+            "comp_row_id",
+            "comp_close_price",
+            "distance_m",
+            "bigint(day - comp_day) AS days_before",
         )
-        probes = _probes(searches, rule)
-        probes, targets = _split_by_day(probes, _at_probed_levels(at_top, probes, rule), rule, _WORTH_SPLITTING * crowd)
-        keys = [*_BUCKET, "slot"]
-    else:
-        probes, targets, keys = _probes(searches, rule), at_top, _BUCKET
-
-    nearest = _nearest(probes, targets, keys, rule)
+    )
     found = join_lookup(sales.drop("close_price"), nearest, _SPOT, "inner")
     return found.select("row_id", "comp_rank", "comp_row_id", "comp_close_price", "distance_m", "days_before")
 
 
-def _grid_line(degrees: str) -> str:
-    return f"floor(({degrees}) * pow(2, level))"
-
-
-def _in_buckets(points: DataFrame, rule: ComparableRule) -> DataFrame:
-    """Place each point in a cell of its ``level`` and in a period as long as the window."""
-    return points.withColumns(
-        {
-            "x": F.expr(_grid_line("longitude")),
-            "y": F.expr(_grid_line("latitude")),
-            "period": F.expr(f"floor(day / {rule.within_days})"),
-        }
+def candidate_pairs(sales: DataFrame, rule: ComparableRule, crowd: int) -> DataFrame:
+    """Each search with every sale in the boxes that it can't rule out. ``sales`` has the ``day`` as a number."""
+    tie_order = F.expr(f"row_number() OVER (PARTITION BY {', '.join(_SPOT)} ORDER BY row_id)")
+    own_box = _box_name(_grid_line("longitude", rule), _grid_line("latitude", rule), f"floor(day / {rule.within_days})")
+    candidates = materialize(
+        sales.withColumn("tie_order", tie_order).where(f"tie_order <= {rule.count}").withColumn("box", own_box)
     )
+    probes = _first_probes(candidates.where("tie_order = 1").select(_SEARCH), rule)
+    quarter = "2 * int(latitude - south > north - latitude) + int(longitude - west > east - longitude)"
+    last_probes, last_boxes = [], []
+    while True:
+        boxes = measure(_describe_boxes(candidates, rule, crowd))
+        probes = materialize(_within_reach(join_lookup(probes, boxes, ["box"], "inner"), rule))
+        boxed = join_lookup(candidates, boxes, ["box"], "inner")
+        last_probes.append(probes.where("NOT is_cut"))
+        last_boxes.append(boxed.where("NOT is_cut"))
+        if probes.where("is_cut").isEmpty():
+            break
+        cut = boxed.where("is_cut").withColumn("box", F.expr(f"concat(box, {quarter})"))
+        candidates = materialize(cut.select(candidates.columns))
+        quarters = ", ".join(f"concat(box, {number})" for number in range(4))
+        probes = probes.where("is_cut").selectExpr(*_SEARCH, "reach", f"explode(array({quarters})) AS box")
 
+    described = ("row_id", "close_price", "latitude", "longitude", "day")
+    targets = union_by_name(last_boxes).selectExpr("box", *(f"{column} AS comp_{column}" for column in described))
+    probes = union_by_name(last_probes).withColumn("reach", F.expr("min(reach) OVER (PARTITION BY row_id)"))
+    return join_lookup(probes.where("nearest <= reach"), measure(targets), ["box"], "inner")
 
-def _narrowed_searches(at_top: DataFrame, crowded: Measured, rule: ComparableRule) -> DataFrame:
-    """For spots in crowded buckets, one search per grid level at which their own cell holds enough comparables."""
-    deeper_levels = F.expr("explode(sequence(level + 1, level + least(int(log(4, sales)) + 3, 16)))")
-    nested = _in_buckets(join_lookup(at_top, crowded, _BUCKET, "inner").withColumn("level", deeper_levels), rule)
-    window = f"PARTITION BY {', '.join(_CELL)} ORDER BY day RANGE BETWEEN {rule.within_days} PRECEDING AND 1 PRECEDING"
-    sufficient = (
-        nested.groupBy(*_CELL, "day")
-        .agg(F.expr(f"sum(count(*)) OVER ({window}) AS earlier"))
-        .where(f"earlier >= {rule.count}")
-        .drop("earlier")
-    )
 
-    def to_far_side(degrees: str, line: str) -> str:
-        return f"greatest({degrees} - {line} / pow(2, level), ({line} + 1) / pow(2, level) - {degrees})"
+def _grid_line(degrees: str, rule: ComparableRule) -> str:
+    return f"floor(({degrees}) / {rule.cell_degrees!r}D)"
 
-    widest_parallel = "cos(radians(least(abs(y), abs(y + 1)) / pow(2, level)))"
-    to_far_corner = f"hypot({to_far_side('longitude', 'x')} * {widest_parallel}, {to_far_side('latitude', 'y')})"
-    return join_lookup(nested.where("tie_order = 1"), sufficient, [*_CELL, "day"], "semi").selectExpr(
-        *_SEARCH, "level - 1 AS level", f"{to_far_corner} * {_METRES_PER_DEGREE!r}D + {_TIE_METRES}D AS reach"
-    )
+
+def _box_name(x: str, y: str, period: str) -> Column:
+    """Each cut adds a digit to this name."""
+    return F.expr(f"concat_ws('/', property_sub_type, {x}, {y}, {period}, '')")
 
 
-def _probes(searches: DataFrame, rule: ComparableRule) -> DataFrame:
-    """One row per search and bucket that it reaches into."""
+def _first_probes(searches: DataFrame, rule: ComparableRule) -> DataFrame:
+    """One row per search and grid box that its whole radius and window reach into."""
 
     def lines(degrees: str, span: str) -> Column:
-        return F.expr(f"explode(sequence({_grid_line(f'{degrees} - {span}')}, {_grid_line(f'{degrees} + {span}')}))")
+        first, last = (_grid_line(f"{degrees} {sign} {span}", rule) for sign in "-+")
+        return F.expr(f"explode(sequence({first}, {last}))")
 
-    days = rule.within_days
+    reach, days = rule.within_metres + _TIE_METRES, rule.within_days
+    north_span = f"{reach / _METRES_PER_DEGREE!r}D"
     return (
-        searches.withColumn("north_span", F.expr(f"(reach + {_TIE_METRES}D) / {_METRES_PER_DEGREE!r}D"))
-        .withColumn("east_span", F.expr("north_span / cos(radians(abs(latitude) + north_span))"))
-        .withColumn("x", lines("longitude", "east_span"))
-        .withColumn("y", lines("latitude", "north_span"))
+        searches.withColumn("x", lines("longitude", f"{north_span} / cos(radians(abs(latitude) + {north_span}))"))
+        .withColumn("y", lines("latitude", north_span))
         .withColumn("period", F.expr(f"explode(sequence(floor((day - {days}) / {days}), floor((day - 1) / {days})))"))
+        .select(*_SEARCH, F.lit(reach).alias("reach"), _box_name("x", "y", "period").alias("box"))
     )
 
 
-def _at_probed_levels(at_top: DataFrame, probes: DataFrame, rule: ComparableRule) -> DataFrame:
-    """The candidates once for each level at which anything searches their top-level cell."""
-    top_cell = [F.expr(f"shiftright({line}, level - {rule.top_level}) AS {line}") for line in "xy"]
-    probed = probes.groupBy("property_sub_type", *top_cell, "period").agg(F.expr("collect_set(level) AS levels"))
-    wanted = join_lookup(at_top, probed, ["property_sub_type", "x", "y", "period"], "inner")
-    return _in_buckets(wanted.withColumn("level", F.explode("levels")), rule)
-
-
-def _split_by_day(
-    probes: DataFrame, targets: DataFrame, rule: ComparableRule, limit: int
-) -> tuple[DataFrame, DataFrame]:
-    """Add the join key ``slot``: the candidate's day in buckets above the limit, and a constant in all others."""
-    full = measure(
-        targets.groupBy(*_BUCKET)
-        .agg(F.expr("count(*) AS sales"), F.expr("collect_set(day) AS days"))
-        .where(f"sales > {limit}")
-        .drop("sales")
-    )
-    days_in_window = f"filter(days, other -> day - other BETWEEN 1 AND {rule.within_days})"
+def _describe_boxes(candidates: DataFrame, rule: ComparableRule, crowd: int) -> DataFrame:
+    """Each box's edges around its sales, whether it is cut, and the days of its first few and last few sales."""
+    edges = {"south": "min", "north": "max", "west": "min", "east": "max"}
+    outermost = [F.expr(f"{end}({edge}) AS {edge}") for edge, end in edges.items()]
+    days = f"sort_array(flatten(collect_list(array_repeat(day, int(least(sales, {rule.count}))))))"
     return (
-        join_lookup(probes, full, _BUCKET).withColumn("slot", F.expr(f"explode(coalesce({days_in_window}, array(0)))")),
-        join_lookup(targets, full, _BUCKET).withColumn("slot", F.expr("IF(days IS NULL, 0, day)")),
+        candidates.select("box", "day", "latitude", "latitude", "longitude", "longitude")
+        .toDF("box", "day", *edges)
+        .groupBy("box", "day")
+        .agg(F.expr("count(*) AS sales"), *outermost)
+        .groupBy("box")
+        .agg(F.expr("sum(sales) AS sales"), F.expr(f"{days} AS days"), *outermost)
+        .selectExpr(
+            "box",
+            *edges,
+            f"sales > {crowd} AND (south < north OR west < east) AS is_cut",
+            "days[0] AS first_day",
+            "element_at(days, -1) AS last_day",
+            f"try_element_at(days, {rule.count}) AS enough_by_day",
+            f"try_element_at(days, -{rule.count}) AS enough_from_day",
+        )
     )
 
 
-def _nearest(probes: DataFrame, targets: DataFrame, keys: list[str], rule: ComparableRule) -> DataFrame:
-    """Spark's size estimates miss that both sides are exploded, so the hint keeps it from broadcasting either."""
-    described = ("row_id", "close_price", "latitude", "longitude", "day")
-    targets = targets.selectExpr(*keys, *(f"{column} AS comp_{column}" for column in described))
-    rank = "row_number() OVER (PARTITION BY row_id ORDER BY rint(distance_m * 1000), comp_row_id)"
+def _within_reach(probes: DataFrame, rule: ComparableRule) -> DataFrame:
+    """Shorten each search's reach by its boxes, and drop the boxes that can't hold any of its comparables.
+
+    A period is as long as the window. So the window holds the start of the search's own period, or the end of the
+    period before.
+    """
+
+    def metres(north: str, east: str, parallel: str) -> str:
+        scale = f"cos(radians(latitude)) * cos(radians({parallel}))"
+        haversine = f"pow(sin(radians({north}) / 2), 2) + {scale} * pow(sin(radians({east}) / 2), 2)"
+        return f"{2 * MEAN_EARTH_RADIUS_METRES!r}D * asin(sqrt(least({haversine}, 1D)))"
+
+    nearest = metres(
+        "greatest(south - latitude, latitude - north, 0)",
+        "greatest(west - longitude, longitude - east, 0)",
+        "greatest(abs(south), abs(north))",
+    )
+    farthest = metres(
+        "greatest(north - latitude, latitude - south)",
+        "greatest(east - longitude, longitude - west)",
+        "greatest(south, -north, 0)",
+    )
+    since = f"day - {rule.within_days}"
+    has_enough = f"first_day >= {since} AND enough_by_day < day OR last_day < day AND enough_from_day >= {since}"
     return (
-        probes.join(targets.hint("merge"), keys)
-        .where(
-            f"day - comp_day BETWEEN 1 AND {rule.within_days}"
-            " AND abs(latitude - comp_latitude) <= north_span AND abs(longitude - comp_longitude) <= east_span"
-        )
-        .withColumn("distance_m", great_circle_metres("latitude", "longitude", "comp_latitude", "comp_longitude"))
-        .where("distance_m <= reach")
-        .withColumn("comp_rank", F.expr(rank))
-        .where(f"comp_rank <= {rule.count}")
+        probes.where(f"first_day < day AND last_day >= {since}")
         .selectExpr(
-            *_SPOT,
-            "bigint(comp_rank) AS comp_rank",
-            "comp_row_id",
-            "comp_close_price",
-            "distance_m",
-            "bigint(day - comp_day) AS days_before",
+            *(*_SEARCH, "box", "is_cut"),
+            f"{nearest} AS nearest",
+            f"least(reach, IF({has_enough}, {farthest} + {_TIE_METRES}D, NULL)) AS reach",
         )
+        .where("nearest <= reach")
+        .withColumn("reach", F.expr("min(reach) OVER (PARTITION BY row_id)"))
+        .where("nearest <= reach")
     )

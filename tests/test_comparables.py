@@ -3,7 +3,7 @@ from datetime import datetime, timedelta
 import numpy as np
 import pytest
 
-from homemarket.operators.comparables import ComparableRule, find_comparables
+from homemarket.operators.comparables import ComparableRule, candidate_pairs, find_comparables
 from homemarket.session import literal_table
 from tests.support import rows
 
@@ -41,3 +41,18 @@ def test_the_search_agrees_with_comparing_all_pairs(spark, rule, crowd):
     sales = literal_table(spark, list(zip(row_id, subtype.tolist(), closed, [1.0] * size, latitude, longitude)), SALES)
     found = find_comparables(sales, rule, crowd)
     assert rows(found, "row_id", "comp_rank", "comp_row_id", "days_before") == sorted(expected)
+
+
+def test_two_tight_clusters_a_day_apart_are_not_paired_in_full(spark):
+    def pairs_per_box(size: int) -> list[int]:
+        sales = spark.range(size).selectExpr(
+            *("id AS row_id", "1D AS close_price", "'House' AS property_sub_type", "int(id % 2) AS day"),
+            "34.004D + id % 2 * 0.008D + randn(1) * 1e-4D AS latitude",
+            "-118.02D + id % 2 * 0.010D + randn(2) * 1e-4D AS longitude",
+        )
+        pairs = candidate_pairs(sales, ComparableRule(), crowd=32)
+        return [count for _, count in pairs.groupBy("box").count().collect()]
+
+    few, many = pairs_per_box(2000), pairs_per_box(8000)
+    assert sum(many) < 6 * sum(few) and sum(many) < 100 * 4000
+    assert max(many) <= 32 * 4000
