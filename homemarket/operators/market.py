@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from homemarket.functions import UNDATED, month_label, positive_ratio, round_half_even
 from homemarket.operators.aggregation import median, summarize
 from homemarket.operators.cleaning import with_types
-from homemarket.operators.tables import drop_null_rows, filter_unflagged, is_unflagged, select_present
+from homemarket.operators.tables import drop_null_rows, filter_unflagged, is_unflagged, present, select_present
 from homemarket.schema import require_columns
 
 DIMENSIONS = ("city", "county_or_parish", "postal_code", "property_sub_type")
@@ -67,10 +67,14 @@ def market_events(listings: DataFrame, sales: DataFrame, null_label: str | None
     return listing_events(listings, null_label).unionByName(sale_events(sales, null_label), allowMissingColumns=True)
 
 
-def summarize_events(events: DataFrame, measures: Sequence[str] = SUMMARY_MEASURES, **aggregates: str) -> DataFrame:
-    """The chosen measures of the summary, and any further aggregates, per place, subtype and month."""
-    summary = summarize(events, SUMMARY_KEYS, **{name: _MEASURES[name] for name in measures}, **aggregates)
-    return summary.withColumns({name: round_half_even(name, _DECIMALS[name]) for name in measures if name in _DECIMALS})
+def summarize_events(events: DataFrame, measures: Sequence[str] = SUMMARY_MEASURES) -> DataFrame:
+    """The chosen measures of the summary per place, subtype and month."""
+    return as_shown(summarize(events, SUMMARY_KEYS, **{name: _MEASURES[name] for name in measures}))
+
+
+def as_shown(summary: DataFrame) -> DataFrame:
+    """The summary with its measures rounded to the decimals that dashboards show."""
+    return summary.withColumns({name: round_half_even(name, _DECIMALS[name]) for name in present(summary, _DECIMALS)})
 
 
 def market_summary(listings: DataFrame, sales: DataFrame, null_label: str | None = UNDATED) -> DataFrame:

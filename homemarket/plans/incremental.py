@@ -7,13 +7,16 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from homemarket.operators.aggregation import median, summarize
 from homemarket.operators.history import latest_rows
-from homemarket.operators.market import SUMMARY_KEYS, summarize_events
+from homemarket.operators.market import SUMMARY_KEYS, as_shown
 from homemarket.operators.sizing import join_lookup, measure
 from homemarket.operators.tables import filter_property_type, select_or_null, stack, union_by_name
+from homemarket.plans.upserts import UpsertTable
 from homemarket.schema import DATASETS
 from homemarket.session import concurrently
 from homemarket.sources.exports import ExportFile, ExportFolder, month_of_file, standing_files
+from homemarket.sources.scratch import materialize, temporary_scratch
 from homemarket.sources.snapshots import BatchTable, SnapshotTable
 
 log = logging.getLogger(__name__)
@@ -30,26 +33,31 @@ class ExportStore:
         return SnapshotTable(self._folder.spark, f"{self._path}/{dataset}")
 
     def update(self, months: Iterable[str]) -> list[str]:
-        """Load the months for which the folder now has another file than the store, and return those files."""
+        """Load the months whose file is new, replaced or changed, and return those files."""
         return self._load(self._folder.choose(months))
 
     def accept(self, names: Iterable[str]) -> list[str]:
         """Load newly arrived files, except strays and plain files whose replacement is already stored."""
-        stored = [name for dataset in DATASETS for name in self.table(dataset).notes.values()]
-        return self._load(standing_files(self._folder.recognize([*stored, *names])))
+        names = set(names)
+        stored = [name for dataset in DATASETS for key, name in self.table(dataset).notes.items() if key.isdigit()]
+        standing = standing_files(self._folder.recognize([*stored, *names]))
+        return self._load([file for file in standing if file.name in names])
 
     def _load(self, files: list[ExportFile]) -> list[str]:
         def load(dataset: str) -> list[str]:
             table = self.table(dataset)
-            stored = table.notes
-            changed = [file for file in files if file.dataset == dataset and stored.get(file.month) != file.name]
+            own, stored = [file for file in files if file.dataset == dataset], table.notes.get("versions", {})
+            versions = {file.month: f"{file.name}, {(self._folder.location / file.name).version()}" for file in own}
+            changed = [file for file in own if stored.get(file.month) != versions[file.month]]
             if changed:
-                records = self._folder.scan(changed)
+                names = self._folder.column_names(changed, settled=table.notes.get("columns"))
+                records = self._folder.scan(changed, names)
                 # As in a load of all months together, a file without the column has no residential record.
                 columns = dict.fromkeys([*records.columns, "property_type"])
                 records = filter_property_type(select_or_null(records, columns))
                 sources = {file.month: file.name for file in changed}
-                table.replace(records, month_of_file(), replaced=sources, notes=sources)
+                notes = sources | {"versions": stored | versions, "columns": names}
+                table.replace(records, month_of_file(), replaced=sources, notes=notes)
             return [file.name for file in changed]
 
         loaded = concurrently(self._folder.spark, {dataset: partial(load, dataset) for dataset in DATASETS})
@@ -113,46 +121,70 @@ class CurrentListings:
 class MarketSummaryStore:
     """The dashboard summary, updated from batches of market events that may concern any month.
 
-    A median can't be updated from the old median, so the narrow events of every batch are kept. A merge recomputes just
-    the groups that the batch touches, and rewrites just the years that hold them.
+    Each group keeps its counts and sums, which a batch only adds to, and just the touched groups are written. A median
+    can't be updated like that. So the prices are kept too, and read again for the groups that get a new one.
     """
 
-    _YEAR = "left(yr_mo, 4)"
+    _TOTALS = {
+        "new_listings": "count_if(is_listing)",
+        "closed_sales": "count(close_price)",
+        "days_sum": "sum(days_on_market)",
+        "days_count": "count(days_on_market)",
+        "ratio_sum": "sum(close_to_original_list_ratio)",
+        "ratio_count": "count(close_to_original_list_ratio)",
+    }
 
     def __init__(self, spark: SparkSession, path: str):
-        self._events = BatchTable(spark, f"{path}/events")
-        self._summary = SnapshotTable(spark, f"{path}/summary")
+        self._prices = BatchTable(spark, f"{path}/prices")
+        self._groups = UpsertTable(spark, f"{path}/summary", SUMMARY_KEYS)
 
     @property
     def batches(self) -> list[str]:
-        return self._summary.notes.get("batches", [])
+        return self._groups.notes.get("batches", [])
 
+    @temporary_scratch()
     def merge(self, events: DataFrame, batch: str) -> None:
         """Merge the output of ``market_events``. A batch whose name has been merged before is ignored."""
         earlier = self.batches
         if batch in earlier:
             log.info("The batch %s is already in the summary", batch)
             return
-        # Sorted by month, the files let later merges skip the months that they don't touch.
-        numbered = events.withColumn("batch_no", F.lit(len(earlier))).sortWithinPartitions("yr_mo")
-        events = self._events.append(numbered, batch)
-        if earlier:
-            months = [month for (month,) in events.select("yr_mo").distinct().collect()]
-            years = {month[:4] for month in months}
-            touched = events.select(*SUMMARY_KEYS).distinct()
-            history = self._events.read(events.schema, earlier).where(F.col("yr_mo").isin(months))
-            recomputed = self._summarize(events.unionByName(join_lookup(history, touched, SUMMARY_KEYS, "semi")))
-            rows = recomputed.unionByName(self._summary.read(years).join(touched, list(SUMMARY_KEYS), "anti"))
-        else:
-            rows, years = self._summarize(events), None
-        self._summary.replace(rows.hint("rebalance"), self._YEAR, replaced=years, notes={"batches": [*earlier, batch]})
+        events = materialize(events)
+        batch_numbers = dict.fromkeys(("first_batch_no", "last_batch_no"), str(len(earlier)))
+        parts = [
+            summarize(events, SUMMARY_KEYS, **self._TOTALS, **batch_numbers, median_close_price="double(NULL)"),
+            self._new_medians(events, batch, earlier),
+            *([self._groups.read(events)] if earlier else []),
+        ]
+        merged = summarize(
+            union_by_name(parts),
+            SUMMARY_KEYS,
+            **{total: f"sum({total})" for total in self._TOTALS},
+            median_close_price="coalesce(max(new_median), max(median_close_price))",
+            first_batch_no="min(first_batch_no)",
+            last_batch_no="max(last_batch_no)",
+        )
+        self._groups.upsert(merged, notes={"batches": [*earlier, batch]})
 
-    @staticmethod
-    def _summarize(events: DataFrame) -> DataFrame:
-        return summarize_events(events, first_batch_no="min(batch_no)", last_batch_no="max(batch_no)")
+    def _new_medians(self, events: DataFrame, batch: str, earlier: list[str]) -> DataFrame:
+        """Sorted by month, the stored prices let later merges skip the months that they don't touch."""
+        prices = events.where("close_price IS NOT NULL").select(*SUMMARY_KEYS, "close_price")
+        prices = self._prices.append(prices.sortWithinPartitions("yr_mo"), batch)
+        if earlier:
+            months = [month for (month,) in prices.select("yr_mo").distinct().collect()]
+            history = self._prices.read(prices.schema, earlier).where(F.col("yr_mo").isin(months))
+            priced = prices.select(*SUMMARY_KEYS).distinct()
+            prices = prices.unionByName(join_lookup(history, priced, SUMMARY_KEYS, "semi"))
+        return summarize(prices, SUMMARY_KEYS, new_median=median("close_price"))
 
     def read(self) -> DataFrame:
         """The summary, with ``refresh_action`` saying whether the last batch inserted, updated or kept each row."""
         last = len(self.batches) - 1
         action = f"CASE {last} WHEN first_batch_no THEN 'inserted' WHEN last_batch_no THEN 'updated' ELSE 'kept' END"
-        return self._summary.read().withColumn("refresh_action", F.expr(action)).drop("first_batch_no", "last_batch_no")
+        summary = self._groups.read().selectExpr(
+            *(*SUMMARY_KEYS, "new_listings", "median_close_price", "closed_sales"),
+            "try_divide(days_sum, days_count) AS avg_days_on_market",
+            "try_divide(ratio_sum, ratio_count) AS avg_close_to_original_list_ratio",
+            f"{action} AS refresh_action",
+        )
+        return as_shown(summary)

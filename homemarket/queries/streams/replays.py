@@ -71,7 +71,6 @@ def stream_listing_sale_matches(spark: SparkSession, warehouse: str) -> DataFram
     job = ListingSaleMatches(spark, scratch_folder(spark, "listing-sale-matches"))
     listings = _exports(spark, warehouse, LISTING, "mls_status", "list_price")
     sales = _exports(spark, warehouse, SOLD, "close_price")
-    job.salt_busy_keys(listings, sales)
     replay(job.start, listings, sales)
     return job.matches()
 

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from homemarket.operators.cleaning import with_types
-from homemarket.operators.history import one_row_per_export
+from homemarket.operators.history import latest_rows, one_row_per_export
 from homemarket.operators.tables import filter_property_type
+from homemarket.plans.upserts import UpsertTable
 from homemarket.sources.scratch import materialize
-from homemarket.sources.snapshots import BatchTable, SnapshotTable
+from homemarket.sources.snapshots import BatchTable
 from homemarket.streaming.job import StreamingJob
 
 
@@ -59,7 +60,8 @@ class PriceChangeAlerts(StreamingJob):
     """Raises an alert whenever a listing is exported with another asking price than the time before.
 
     The last price of every listing is kept in a table that is committed after the batch's alerts, together with the
-    batch's number. A batch that is run again therefore either finds itself done or starts from the same prices.
+    batch's number. A batch that is run again therefore either finds itself done or starts from the same prices. It
+    takes only its own listings from that table, and writes back only the prices that are new.
     """
 
     _SCHEMA = """listing_key bigint, exported_at timestamp_ntz, previous_price double, list_price double,
@@ -74,24 +76,25 @@ class PriceChangeAlerts(StreamingJob):
         return [self._for_each_batch(priced, self._compare, "alerts")]
 
     def _compare(self, listings: DataFrame, batch_id: int) -> None:
-        remembered = SnapshotTable(self.spark, self._at("prices"))
+        remembered = UpsertTable(self.spark, self._at("prices"), ["listing_key"])
         if remembered.notes.get("batch_id") == batch_id:
             return
-        prices = one_row_per_export(listings).selectExpr("listing_key", "exported_at", "list_price", "0L AS change_no")
+        columns = ("listing_key", "exported_at", "list_price", "change_no")
+        prices = materialize(one_row_per_export(listings).selectExpr(*columns[:3], "0L AS change_no", "true AS is_new"))
         if remembered.exists:
-            prices = remembered.read().unionByName(prices)
+            prices = prices.unionByName(remembered.read(prices).withColumn("is_new", F.lit(False)))
         in_time = "OVER (PARTITION BY listing_key ORDER BY exported_at)"
         is_change = "(list_price != previous_price) IS TRUE"
         # A remembered row brings its key's count of changes so far, and a new row brings none.
-        history = materialize(
+        news = materialize(
             prices.withColumn("previous_price", F.expr(f"lag(list_price) {in_time}"))
-            .withColumn("is_latest", F.expr(f"lead(list_price) {in_time} IS NULL"))
             .withColumn("change_no", F.expr(f"sum(change_no + int({is_change})) {in_time}"))
+            .where("is_new AND list_price IS DISTINCT FROM previous_price")
+            .drop("is_new")
         )
-        alerts = history.where(is_change).withColumn("price_change", F.expr("list_price - previous_price"))
-        self._table.append(alerts.drop("is_latest"), batch_id)
-        latest = history.where("is_latest").select(*prices.columns)
-        remembered.replace(latest, notes={"batch_id": batch_id})
+        alerts = news.where(is_change).selectExpr("*", "list_price - previous_price AS price_change")
+        self._table.append(alerts, batch_id)
+        remembered.upsert(latest_rows(news.select(*columns), order=["exported_at"]), notes={"batch_id": batch_id})
 
     def alerts(self) -> DataFrame:
         return self._table.read(self._SCHEMA)

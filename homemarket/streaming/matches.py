@@ -7,86 +7,112 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from homemarket.functions import as_instant, days_between
-from homemarket.operators.sizing import crowded_groups, reads_little
+from homemarket.functions import days_between, positive_ratio
+from homemarket.operators.aggregation import summarize
+from homemarket.operators.sizing import join_lookup, measure
 from homemarket.schema import LISTING, SOLD
 from homemarket.settings import MAX_GROUP_ROWS
-from homemarket.sources.files import Journal, Location
+from homemarket.sources.scratch import materialize
+from homemarket.sources.snapshots import BatchTable, SnapshotTable
 from homemarket.streaming.events import residential_rows
 from homemarket.streaming.job import StreamingJob
 
 _IS_OPEN = "mls_status IN ('Active', 'Pending')"
-_MOST_BUSY_KEYS = 100
+_EXPORT_DAY = "unix_date(date(exported_at))"
+
+
+def salted_pairs(rows: DataFrame) -> DataFrame:
+    """Every ``listing`` with every ``sold`` row of its key, each as a struct. ``rows`` says which ``side`` it is on.
+
+    Each key is spread over a grid of salts that is sized by its number of pairs. A listing takes one row of the grid
+    and a sale one column, so every pair meets exactly once, and no cell has many.
+    """
+    limit = MAX_GROUP_ROWS.of(rows.sparkSession)
+    counts = {side: f"count_if(side = '{side}')" for side in (LISTING, SOLD)}
+    grids = (
+        summarize(rows, ["listing_key"], **counts)
+        .where(f"double({LISTING}) * {SOLD} > {limit}")
+        .selectExpr(
+            "listing_key",
+            f"ceil({LISTING} / greatest({math.isqrt(limit)}, {limit} / {SOLD})) AS {LISTING}_salts",
+            f"ceil({SOLD} / greatest({math.isqrt(limit)}, {limit} / {LISTING})) AS {SOLD}_salts",
+        )
+    )
+    sized = join_lookup(rows, measure(grids), ["listing_key"])
+
+    def salted(side: str, other: str) -> DataFrame:
+        return sized.where(f"side = '{side}'").selectExpr(
+            "listing_key",
+            f"struct({', '.join(rows.columns)}) AS {side}",
+            f"pmod(xxhash64(row_id), coalesce({side}_salts, 1)) AS {side}_salt",
+            f"explode(sequence(0L, coalesce({other}_salts, 1) - 1)) AS {other}_salt",
+        )
+
+    return salted(LISTING, SOLD).join(salted(SOLD, LISTING).hint("merge"), ["listing_key", "listing_salt", "sold_salt"])
 
 
 @dataclass(frozen=True)
 class ListingSaleMatches(StreamingJob):
     """Matches each export of an open listing to the sales of it that are exported within ``within_days``.
 
-    Watermarks let Spark forget rows that can no longer match. Adaptive execution does not split skewed stream joins, so
-    each key is spread over a grid of salts: a listing takes one row of it and a sale one column, and every pair meets
-    exactly once. The grid is ``spread`` by ``spread``, and larger for keys that :meth:`salt_busy_keys` has found.
+    Spark's own stream join ties a key to one task for good, and any key may turn out to be a placeholder with millions
+    of pairs. So the rows that can still match are remembered in a table, and each batch is joined with salts of its
+    own. The table is committed after the batch's matches, with the batch's number, so a batch can be run again.
     """
 
     within_days: int = 180
-    spread: int = 2
+
+    _SCHEMA = """listing_row_id bigint, sold_row_id bigint, listing_key bigint, days_waited bigint,
+        close_to_asked_ratio double"""
+
+    @property
+    def _table(self) -> BatchTable:
+        return BatchTable(self.spark, self._at("matches"))
 
     @property
-    def _salts(self) -> Journal:
-        return Journal(Location(self.spark, self._at("salts")))
-
-    def salt_busy_keys(self, listings: DataFrame, sales: DataFrame) -> None:
-        """Give the keys that crowd these stored exports, such as placeholders, as many salts as their rows need."""
-        if Location(self.spark, self._at("progress")).exists():
-            raise RuntimeError("salts can't change once the job has started, as remembered rows would miss their match")
-        limit, salts = MAX_GROUP_ROWS.of(self.spark), {}
-        for side, records in ((LISTING, listings.where(_IS_OPEN)), (SOLD, sales)):
-            if not reads_little(records):
-                crowded = crowded_groups(residential_rows(records).where("listing_key IS NOT NULL"), ["listing_key"])
-                busiest = crowded.orderBy(F.desc("group_rows")).take(_MOST_BUSY_KEYS)
-                salts[side] = {key: self.spread * math.ceil(rows / limit) for key, rows in busiest}
-        self._salts.append(salts)
+    def remembered(self) -> SnapshotTable:
+        """The rows that can still match, in a partition per side, day of export and batch."""
+        return SnapshotTable(self.spark, self._at("remembered"))
 
     def start(self, listings: DataFrame, sales: DataFrame) -> list[StreamingQuery]:
-        asked = self._side(listings.where(_IS_OPEN), "list_price", LISTING, SOLD)
-        paid = self._side(sales, "close_price", SOLD, LISTING)
-        # Days added to an instant follow the session's daylight saving time. So the instants, with a day to spare,
-        # only tell Spark what it may forget, and the zoneless times decide what matches.
-        in_time = (
-            f"sold_time >= listing_time AND sold_time <= listing_time + INTERVAL {self.within_days + 1} DAYS"
-            f" AND sold_exported_at <= listing_exported_at + INTERVAL {self.within_days} DAYS"
-        )
-        same_key = [asked[key] == paid[key] for key in ("listing_key", "listing_salt", "sold_salt")]
-        matches = asked.join(paid, [*same_key, F.expr(in_time)]).select(
-            "listing_row_id",
-            "sold_row_id",
-            asked.listing_key,
-            days_between("listing_exported_at", "sold_exported_at").alias("days_waited"),
-            F.expr("IF(close_price > 0 AND list_price > 0, close_price / list_price, NULL) AS close_to_asked_ratio"),
-        )
-        return [self._append(matches, "matches")]
-
-    def _side(self, records: DataFrame, price: str, side: str, other_side: str) -> DataFrame:
-        return (
-            residential_rows(records, price)
-            .where("listing_key IS NOT NULL")
-            .withColumn(f"{side}_time", as_instant("exported_at"))
-            .withWatermark(f"{side}_time", "1 day")
-            .selectExpr(
+        asked = residential_rows(listings.where(_IS_OPEN), "list_price").withColumn("side", F.lit(LISTING))
+        paid = residential_rows(sales, "close_price").withColumn("side", F.lit(SOLD))
+        both = asked.withColumnRenamed("list_price", "price").union(paid)
+        return [self._for_each_batch(both.where("listing_key IS NOT NULL"), self._match, "matches")]
+
+    def _match(self, arrived: DataFrame, batch_id: int) -> None:
+        remembered = self.remembered
+        if remembered.notes.get("batch_id") == batch_id:
+            return
+        arrived = materialize(arrived)
+        rows = arrived.withColumn("is_new", F.lit(True))
+        if remembered.exists:
+            earlier = join_lookup(remembered.read(), arrived.select("listing_key").distinct(), ["listing_key"], "semi")
+            rows = rows.unionByName(materialize(earlier).withColumn("is_new", F.lit(False)))
+        window = f"listing.exported_at AND listing.exported_at + INTERVAL {self.within_days} DAYS"
+        matches = (
+            salted_pairs(rows)
+            .where(f"(listing.is_new OR sold.is_new) AND sold.exported_at BETWEEN {window}")
+            .select(
+                F.expr("listing.row_id AS listing_row_id"),
+                F.expr("sold.row_id AS sold_row_id"),
                 "listing_key",
-                price,
-                f"{side}_time",
-                f"row_id AS {side}_row_id",
-                f"exported_at AS {side}_exported_at",
-                f"pmod(hash(row_id), {self._salt_count(side)}) AS {side}_salt",
-                f"explode(sequence(0, {self._salt_count(other_side)} - 1)) AS {other_side}_salt",
+                days_between("listing.exported_at", "sold.exported_at").alias("days_waited"),
+                positive_ratio("IF(sold.price > 0, sold.price, NULL)", "listing.price").alias("close_to_asked_ratio"),
             )
         )
+        self._table.append(matches, batch_id)
+        self._remember(remembered, arrived, batch_id)
 
-    def _salt_count(self, side: str) -> str:
-        busy = (self._salts.latest() or {}).get(side, {})
-        choices = " ".join(f"WHEN {key} THEN {count}" for key, count in busy.items())
-        return f"CASE listing_key {choices} ELSE {self.spread} END" if busy else str(self.spread)
+    def _remember(self, remembered: SnapshotTable, arrived: DataFrame, batch_id: int) -> None:
+        """Add the batch, and forget the exports that are too old for anything the other stream can still bring."""
+        last_days = summarize(arrived, ["side"], day=f"max({_EXPORT_DAY})").collect()
+        latest = remembered.notes.get("latest", {}) | dict(last_days)
+        needed_from = {LISTING: latest.get(SOLD, -math.inf) - self.within_days, SOLD: latest.get(LISTING, -math.inf)}
+        partitions = {name: name.split("_") for name in remembered.folders}
+        outdated = [name for name, (side, day, _) in partitions.items() if int(day) < needed_from[side]]
+        partition = f"concat_ws('_', side, {_EXPORT_DAY}, {batch_id})"
+        remembered.replace(arrived, partition, replaced=outdated, notes={"batch_id": batch_id, "latest": latest})
 
     def matches(self) -> DataFrame:
-        return self._read("matches")
+        return self._table.read(self._SCHEMA)

@@ -7,6 +7,7 @@ import pytest
 
 from homemarket.operators.market import market_events
 from homemarket.plans.incremental import CurrentListings, ExportStore, MarketSummaryStore
+from homemarket.plans.upserts import UpsertTable
 from homemarket.sources.exports import ExportFolder
 from homemarket.sources.files import Journal
 from homemarket.sources.snapshots import BatchTable, SnapshotTable
@@ -47,6 +48,15 @@ def test_the_export_store_touches_only_the_months_that_changed(spark, tmp_path):
     assert store.update(MONTHS) == store.accept(["Sold202402.csv", "notes.txt"]) == []
 
 
+def test_a_file_delivered_again_is_reloaded_and_columns_keep_their_meaning(spark, tmp_path):
+    files = {"Sold202401.csv": "PropertyType,Pool\nResidential,a\n", "Sold202402.csv": "PropertyType\nResidential\n"}
+    store = ExportStore(ExportFolder(spark, write_files(tmp_path / "in", files)), str(tmp_path / "store"))
+    store.update(MONTHS)
+    write_files(tmp_path / "in", {"Sold202402.csv": "PropertyType,POOL\nResidential,b\n"})
+    assert store.update(MONTHS) == ["Sold202402.csv"]
+    assert rows(store.read(), "pool", "pool_alt") == [(None, "b"), ("a", None)]
+
+
 def test_an_older_row_never_overwrites_a_newer_one(spark, tmp_path):
     early, late = datetime(2024, 1, 31), datetime(2025, 1, 31)
     records = record_table(
@@ -100,7 +110,16 @@ def test_a_refresh_recomputes_the_groups_it_touches_once(spark, tmp_path):
             ("Alder", "NaT", 1, 500_000.0, "inserted"),
             ("Birch", "2025-03", 1, 500_000.0, "kept"),
         ]
-    assert len(list(tmp_path.glob("summary/data/*/part=2004"))) == 1
+    assert {spark.read.parquet(str(layer)).count() for layer in tmp_path.glob("summary/data/*/part=1")} == {2}
+
+
+def test_layers_are_merged_once_there_are_many(spark, tmp_path):
+    for number in range(5):
+        table = UpsertTable(spark, str(tmp_path), ["id"], most_layers=3)
+        table.upsert(spark.range(number, number + 2).selectExpr("id", f"{number} AS version"), {})
+    assert rows(table.read()) == [(0, 0), (1, 1), (2, 2), (3, 3), (4, 4), (5, 4)]
+    assert rows(table.read(spark.range(4, 5))) == [(4, 4)]
+    assert len(SnapshotTable(spark, str(tmp_path)).folders) == 2
 
 
 def test_a_partition_is_not_replaced_by_accident(spark, tmp_path):

@@ -12,7 +12,7 @@ from homemarket.streaming.enrichment import OutlierScreen
 from homemarket.streaming.events import FirstReports, PriceChangeAlerts
 from homemarket.streaming.exports import ExportWatcher
 from homemarket.streaming.job import finish, record_stream
-from homemarket.streaming.matches import ListingSaleMatches
+from homemarket.streaming.matches import ListingSaleMatches, salted_pairs
 from homemarket.streaming.summaries import LiveMarketSummary, SalesPace
 from tests.support import as_records, record_table, rows, write_files, write_table
 
@@ -79,31 +79,47 @@ def test_a_price_change_is_announced_once(spark, tmp_path, listings, stop_after)
     assert rows(job.alerts(), "change_no", "previous_price", "list_price") == [(1, 9.0, 8.0), (2, 8.0, 7.0)]
 
 
+def test_only_new_prices_are_written_back(spark, tmp_path, listings):
+    job = PriceChangeAlerts(spark, str(tmp_path / "job"))
+    for month, first_price in ((1, 9.0), (2, 8.0)):
+        listings.deliver(month, {"list_price": first_price}, *[{}] * 30)
+        finish(job.start(listings.stream))
+    assert rows(SnapshotTable(spark, str(tmp_path / "job/prices")).read([1]), "listing_key", "list_price") == [(1, 8.0)]
+
+
 def test_listings_that_can_no_longer_match_are_forgotten(spark, tmp_path, listings, sales):
-    job = ListingSaleMatches(spark, str(tmp_path / "job"), spread=1)
+    job = ListingSaleMatches(spark, str(tmp_path / "job"))
     held = []
     for month, listed, sold in ((1, range(20), 0), (9, [50], 1), (10, [51], 50), (11, [52], 2)):
         listings.deliver(month, *({"listing_key": key, "mls_status": "Active"} for key in listed))
         sales.deliver(month, {"listing_key": sold})
-        (query,) = job.start(listings.stream, sales.stream)
-        finish([query])
-        held.append(query.lastProgress.stateOperators[0].numRowsTotal)
+        finish(job.start(listings.stream, sales.stream))
+        held.append(job.remembered.read().count())
     assert rows(job.matches(), "listing_key", "days_waited") == [(0, 0), (50, 30)]
     assert held[0] == 21 and held[-1] <= 5
 
 
-def test_a_busy_key_gets_more_salts_and_every_pair_still_meets_once(spark, tmp_path, listings, sales, as_if_large):
-    job = ListingSaleMatches(spark, str(tmp_path / "job"), spread=1)
-    repeats, sold = [{"listing_key": -7, "mls_status": "Active"}] * 40, [{"listing_key": -7}] * 2
-    job.salt_busy_keys(record_table(spark, *repeats), record_table(spark, *sold))
-    listings.deliver(1, *repeats)
-    sales.deliver(1, *sold)
-    (query,) = job.start(listings.stream, sales.stream)
-    finish([query])
-    assert rows(job.matches(), "listing_row_id", "sold_row_id") == [(a, b) for a in range(1, 41) for b in (1, 2)]
-    assert query.lastProgress.stateOperators[0].numRowsTotal == 40 + 2 * 5
-    with pytest.raises(RuntimeError, match="can't change"):
-        job.salt_busy_keys(record_table(spark), record_table(spark))
+@pytest.mark.parametrize("stop_after", [(BatchTable, "append"), (SnapshotTable, "replace")])
+def test_every_pair_of_a_key_that_turns_busy_meets_once(spark, tmp_path, listings, sales, as_if_large, stop_after):
+    job, open_listing = ListingSaleMatches(spark, str(tmp_path / "job")), {"listing_key": -7, "mls_status": "Active"}
+    listings.deliver(1, open_listing)
+    sales.deliver(3, {"listing_key": -7})
+    finish(job.start(listings.stream, sales.stream))
+    listings.deliver(2, *[open_listing] * 39)
+    sales.deliver(4, *[{"listing_key": -7}] * 4)
+    run_until_just_after(*stop_after, lambda: job.start(listings.stream, sales.stream))
+    finish(job.start(listings.stream, sales.stream))
+    assert rows(job.matches(), "listing_row_id", "sold_row_id") == [(a, b) for a in range(1, 41) for b in range(1, 6)]
+
+
+def test_salts_follow_the_pairs_of_any_number_of_keys(spark, as_if_large):
+    """No side of a key has more rows than a group may, but each key has eight times as many pairs."""
+    sides = spark.range(120 * 16).selectExpr(
+        "id AS row_id", "id DIV 16 AS listing_key", "IF(id % 2 = 0, 'listing', 'sold') AS side"
+    )
+    cells = salted_pairs(sides).groupBy("listing_key", "listing_salt", "sold_salt").count().toPandas()
+    assert (cells.groupby("listing_key")["count"].sum() == 64).all() and cells.listing_key.nunique() == 120
+    assert cells.groupby("listing_key").size().min() > 1 and cells["count"].mean() < 8
 
 
 def test_the_live_summary_counts_a_repeated_batch_once(spark, tmp_path, listings, sales):
