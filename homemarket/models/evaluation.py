@@ -38,4 +38,4 @@ def area_under_roc(scored: DataFrame, outcome: str, probability: str) -> float |
     labelled = scored.selectExpr(f"double({outcome}) AS label", probability)
     if not labelled.selectExpr("min(label) < max(label)").first()[0]:
         return None
-    return BinaryClassificationEvaluator(rawPredictionCol=probability, numBins=100_000).evaluate(labelled)
+    return BinaryClassificationEvaluator(rawPredictionCol=probability, numBins=0).evaluate(labelled)

@@ -13,7 +13,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from homemarket.functions import quoted
@@ -24,6 +24,7 @@ from homemarket.sources.scratch import materialize, temporary_scratch
 log = logging.getLogger(__name__)
 
 _HASHED_FEATURES = 1 << 16
+_MOST_ITERATIONS = 2000
 
 
 def _measured(name: str, column: str, least: float, most: float, scaled: str) -> dict[str, str]:
@@ -88,16 +89,17 @@ class Predictor:
     def train(self, rows: DataFrame, path: str) -> None:
         """Fit the model to the rows and overwrite it at ``path``.
 
-        Labels more than three interquartile ranges outside the quartiles are typing errors as often as not. They are
-        not learnt from, and predictions stay within the range of those that are.
+        Every row with a label is learnt from. A label far from the median is a typing error as often as not, so it
+        gets Huber's weight: beyond three interquartile ranges, its pull on the fit grows no further.
         """
         folder = Location(rows.sparkSession, path)
         labelled = rows.withColumn("label", F.expr(f"double({self.label})")).where("label IS NOT NULL")
-        training = self._describe(labelled)
+        training, weight = self._describe(labelled)
         if training.row_count:
-            believable = labelled.where(F.col("label").between(training.least_label, training.most_label))
-            examples = materialize(self._with_features(believable, training).select("label", "features"))
+            examples = materialize(self._with_features(labelled, training).select("label", "features", weight))
             model = Pipeline(stages=[self._learner(self.prior_rows / training.row_count)]).fit(examples)
+            if model.stages[0].summary.totalIterations >= _MOST_ITERATIONS:
+                raise RuntimeError(f"learning {self.label} did not converge in {_MOST_ITERATIONS} iterations")
             model.write().overwrite().save(str(folder / "coefficients"))
         else:
             log.warning("There are no rows to learn %s from; all predictions will be alike", self.label)
@@ -119,18 +121,18 @@ class Predictor:
     def _day(self) -> str:
         return f"unix_date(date({self.trend}))" if self.trend else "0"
 
-    def _describe(self, labelled: DataFrame) -> _Training:
+    def _describe(self, labelled: DataFrame) -> tuple[_Training, Column]:
+        """What predictions need to know about the rows, and each row's ``weight``."""
         count, quartiles, least, most, middle_day = labelled.selectExpr(
             "count(*)",
-            "approx_percentile(label, array(0.25, 0.75), 100)",
+            "approx_percentile(label, array(0.25, 0.5, 0.75), 100)",
             "min(label)",
             "max(label)",
             f"approx_percentile({self._day}, 0.5, 100)",
         ).first()
-        margin = 3 * (quartiles[1] - quartiles[0]) if count else 0
-        if margin:
-            least, most = max(least, quartiles[0] - margin), min(most, quartiles[1] + margin)
-        return _Training(count, least, most, middle_day)
+        margin = 3 * (quartiles[2] - quartiles[0]) if count else 0
+        weight = margin / F.greatest(F.abs(F.col("label") - quartiles[1]), F.lit(margin)) if margin else F.lit(1.0)
+        return _Training(count, least, most, middle_day), weight.alias("weight")
 
     def _with_features(self, rows: DataFrame, training: _Training) -> DataFrame:
         features = dict(self.features)
@@ -142,7 +144,7 @@ class Predictor:
         return hasher.transform(on_all_cores(rows).withColumns(inputs))
 
     def _learner(self, penalty: float) -> LinearRegression | LogisticRegression:
-        options = {"regParam": penalty, "standardization": False, "maxIter": 50, "tol": 1e-4}
+        options = dict(regParam=penalty, standardization=False, weightCol="weight", maxIter=_MOST_ITERATIONS, tol=1e-4)
         if self.is_yes_or_no:
             return LogisticRegression(family="binomial", probabilityCol="_chances", **options)
         return LinearRegression(solver="l-bfgs", **options)

@@ -6,7 +6,6 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from homemarket import queries
 from homemarket.models import predictors
 from homemarket.models.anomalies import unusual_scores
 from homemarket.models.evaluation import area_under_roc
@@ -14,6 +13,7 @@ from homemarket.models.forecast import seasonal_forecast
 from homemarket.models.regression import least_squares, repeat_sales_index
 from homemarket.models.submarkets import Submarkets
 from homemarket.operators.cleaning import with_types
+from homemarket.queries.estimates import markets, predictions
 from homemarket.session import literal_table
 from tests.support import record_table, rows, sql_frame
 
@@ -45,7 +45,7 @@ def test_price_factors_equal_a_direct_fit(spark, warehouse):
     counties = {
         name: own for name, own in sql_frame(statement, warehouse).groupby("county_or_parish") if len(own) >= 30
     }
-    found = rows(queries.hedonic_price_factors(spark, warehouse))
+    found = rows(markets.hedonic_price_factors(spark, warehouse))
     assert [row[0] for row in found] == list(counties) != []
     for (_, count, *fitted), own in zip(found, counties.values()):
         inputs = [
@@ -78,7 +78,7 @@ def test_the_price_index_equals_a_fit_to_all_pairs(spark, warehouse):
             year(previous_close_day) || '-Q' || quarter(previous_close_day) AS earlier
         FROM {resales} WHERE later <> earlier"""
     counties = sql_frame(statement, warehouse).groupby("county_or_parish")
-    found = queries.repeat_sales_price_index(spark, warehouse).toPandas().groupby("county_or_parish")
+    found = markets.repeat_sales_price_index(spark, warehouse).toPandas().groupby("county_or_parish")
     assert found.ngroups == counties.ngroups > 0
     for county, pairs in counties:
         touching = pd.concat([pairs.earlier, pairs.later]).value_counts().sort_index()
@@ -105,7 +105,7 @@ def test_quarters_not_linked_to_the_base_are_left_out(spark):
 
 
 def test_price_estimates_beat_the_county_median(spark, sample_warehouse, sales):
-    found = by_row(queries.estimate_close_prices(spark, sample_warehouse))
+    found = by_row(predictions.estimate_close_prices(spark, sample_warehouse))
     training, later = (
         sales[(sales.close_price > 0) & period] for period in (sales.close_date < CUT, sales.close_date >= CUT)
     )
@@ -115,7 +115,7 @@ def test_price_estimates_beat_the_county_median(spark, sample_warehouse, sales):
 
 
 def test_predicted_days_beat_the_median(spark, sample_warehouse, sales):
-    found = by_row(queries.predict_days_on_market(spark, sample_warehouse))
+    found = by_row(predictions.predict_days_on_market(spark, sample_warehouse))
     usual = sales.days_on_market[(sales.days_on_market >= 0) & (sales.close_date < CUT)].median()
     model, baseline = (
         (np.log1p(days) - np.log1p(found.days_on_market)).abs().mean() for days in (found.predicted_days, usual)
@@ -124,7 +124,7 @@ def test_predicted_days_beat_the_median(spark, sample_warehouse, sales):
 
 
 def test_the_chance_of_selling_above_list_ranks_and_is_calibrated(spark, sample_warehouse):
-    scored = queries.predict_sale_above_list(spark, sample_warehouse)
+    scored = predictions.predict_sale_above_list(spark, sample_warehouse)
     found = by_row(scored)
     above, others = (found.probability[found.sold_above_list == outcome].to_numpy() for outcome in (True, False))
     by_all_pairs = (np.sign(above[:, None] - others) + 1).mean() / 2
@@ -134,7 +134,7 @@ def test_the_chance_of_selling_above_list_ranks_and_is_calibrated(spark, sample_
 
 
 def test_imputed_areas_beat_the_subtype_median(spark, sample_warehouse, sales):
-    found = by_row(queries.impute_living_area(spark, sample_warehouse))
+    found = by_row(predictions.impute_living_area(spark, sample_warehouse))
     training, holdout = (
         sales[(sales.living_area > 0) & period] for period in (sales.exported_at < CUT, sales.exported_at >= CUT)
     )
@@ -147,10 +147,10 @@ def test_imputed_areas_beat_the_subtype_median(spark, sample_warehouse, sales):
 @pytest.mark.parametrize(
     "query, column, most",
     [
-        (queries.estimate_close_prices, "estimated_price", 1e9),
-        (queries.predict_days_on_market, "predicted_days", 4000),
-        (queries.predict_sale_above_list, "probability", 1),
-        (queries.impute_living_area, "estimated_area", 90_000),
+        (predictions.estimate_close_prices, "estimated_price", 1e9),
+        (predictions.predict_days_on_market, "predicted_days", 4000),
+        (predictions.predict_sale_above_list, "probability", 1),
+        (predictions.impute_living_area, "estimated_area", 90_000),
     ],
 )
 def test_awkward_rows_get_sound_predictions(spark, awkward_warehouse, query, column, most):
@@ -169,8 +169,17 @@ def test_a_model_with_little_or_nothing_to_learn_from_still_predicts(spark, tmp_
         assert predictor.predict(sale, str(tmp_path), "guess").first().guess == pytest.approx(expected)
 
 
+def test_rare_dear_homes_are_learnt_from_and_a_typing_error_does_little_harm(spark, tmp_path):
+    ordinary = [{"close_price": 500_000.0 * 1.01 ** (n % 41 - 20)} for n in range(400)]
+    estate = {"close_price": 4e7, "city": "Cliff", "postal_code": "99999"}
+    training = with_types(record_table(spark, *ordinary, *[estate] * 40, {"close_price": 5e8}))
+    predictors.CLOSE_PRICE.train(training, str(tmp_path))
+    guesses = predictors.CLOSE_PRICE.predict(with_types(record_table(spark, {}, estate)), str(tmp_path), "guess")
+    assert rows(guesses, "guess") == [(pytest.approx(500_000, rel=0.02),), (pytest.approx(4e7, rel=0.35),)]
+
+
 def test_submarkets_are_tight_clusters(spark, sample_warehouse):
-    found = queries.cluster_postal_submarkets(spark, sample_warehouse).toPandas()
+    found = markets.cluster_postal_submarkets(spark, sample_warehouse).toPandas()
     points = np.log1p(found.filter(like="median_"))
     points = (points - points.mean()) / points.std(ddof=0)
     centres = points.groupby(found.submarket).mean()
@@ -187,7 +196,7 @@ def test_there_are_no_more_submarkets_than_distinct_places(spark):
 
 
 def test_the_forecast_is_as_good_as_last_year(spark, sample_warehouse, sales):
-    found = queries.forecast_county_sales(spark, sample_warehouse).toPandas()
+    found = markets.forecast_county_sales(spark, sample_warehouse).toPandas()
     closed = sales[(sales.close_price > 0) & sales.county_or_parish.notna()].close_date
     assert found.actual_sales.sum() == ((closed >= "2026-01-01") & (closed < "2026-07-01")).sum()
     assert found.last_year_sales.sum() == ((closed >= "2025-01-01") & (closed < "2025-07-01")).sum()
@@ -232,6 +241,6 @@ def test_an_odd_combination_of_ordinary_values_scores_highest(spark):
 
 
 def test_few_sales_are_unusual_and_all_of_them_pass_the_fences(spark, warehouse):
-    found = by_row(queries.score_unusual_sales(spark, warehouse))
+    found = by_row(predictions.score_unusual_sales(spark, warehouse))
     assert sorted(found.index) == sorted(sql_frame("FROM {typed_sales}", warehouse).row_id)
     assert found.passes_fences[found.is_unusual].all() and found.is_unusual.mean() < 0.05
