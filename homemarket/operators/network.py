@@ -10,18 +10,18 @@ from pyspark.sql import functions as F
 from homemarket.operators.aggregation import summarize
 from homemarket.operators.sizing import Measured, join_lookup, measure
 from homemarket.settings import MAX_GROUP_ROWS
-from homemarket.sources.scratch import materialize
+from homemarket.sources.scratch import ScratchTable, materialize
 
 _STEPS_PER_CYCLE = 10
 _MOST_CYCLES = 100
-_MOST_LEVELS = 20
-_MOST_MOVES_PER_LEVEL = 30
+_MOST_MOVES_PER_LEVEL = 1000
+_SHARE_MOVING = 0.75
 
 
-def _materialize_observed(table: DataFrame, aggregate: str) -> tuple[DataFrame, Any]:
+def _store_observed(place: ScratchTable, table: DataFrame, aggregate: str) -> tuple[DataFrame, Any]:
     """The stored table, and an aggregate over it that was computed while it was written."""
     observation = Observation()
-    stored = materialize(table.observe(observation, F.expr(f"{aggregate} AS value")))
+    stored = place.replace(table.observe(observation, F.expr(f"{aggregate} AS value")))
     return stored, observation.get["value"]
 
 
@@ -50,11 +50,11 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     products = ", ".join(f"sum({a} * {b})" for a, b in itertools.combinations_with_replacement(changes, 2))
     progress = f"array(max(abs({changes[-1]}) / greatest(s{steps[-1]}, 1)), {products})"
 
-    scores, least_change = nodes.table.selectExpr("node", "1D AS s0"), np.inf
+    scores, least_change, stored_scores = nodes.table.selectExpr("node", "1D AS s0"), np.inf, ScratchTable()
     for _ in range(_MOST_CYCLES):
         for step in steps:
             scores = _pass_scores(_on_routes(scores, nodes, routes), step)
-        scores, (change, *sums) = _materialize_observed(scores, progress)
+        scores, (change, *sums) = _store_observed(stored_scores, scores, progress)
         if change is None or change <= tolerance:
             scores = scores.selectExpr("node", f"s{steps[-1]} AS score")
             ((total,),) = scores.selectExpr("sum(score)").collect()
@@ -72,7 +72,7 @@ def _on_routes(scores: DataFrame, nodes: Measured, routes: Measured) -> DataFram
     if routes.row_count <= MAX_GROUP_ROWS.of(scores.sparkSession):
         return scores.join(routes.for_join(), "node")
     size = nodes.byte_count + 8 * len(scores.columns) * nodes.row_count
-    return routes.table.join(Measured(scores, nodes.row_count, size).for_join(), "node")
+    return join_lookup(routes.table, Measured(scores, nodes.row_count, size), ["node"], "inner")
 
 
 def _pass_scores(routed: DataFrame, step: int) -> DataFrame:
@@ -93,27 +93,27 @@ def _cancelling_weights(upper_triangle: list[float]) -> np.ndarray:
     return weights / weights.sum()
 
 
-def find_communities(links: DataFrame, least_gain: float = 0.01) -> DataFrame:
+def find_communities(links: DataFrame, least_gain: float = 1e-4) -> DataFrame:
     """Each ``node`` with its ``community``, named after one of its members. The direction of links is ignored.
 
     This is the Louvain method (Blondel et al., 2008) with simultaneous moves: nodes join the neighbouring community
-    that raises modularity most, then each community becomes a single node and the same is done again. A level ends when
-    all moves still open would together gain less than ``least_gain``.
+    that raises modularity most, then each community becomes a single node and the same is done again. A level has
+    converged when all moves still open would together gain less than ``least_gain``, and the last level is the one
+    that starts out so. A level that doesn't converge is an error.
     """
     # Every node is tied to itself, so that its own community is always among those it can choose.
     ties = links.selectExpr(
         "stack(4, source, target, weight, target, source, weight, source, source, 0L, target, target, 0L)"
         " AS (node, neighbour, weight)"
     )
-    members = None
-    for _ in range(_MOST_LEVELS):
-        ties = materialize(ties.groupBy("node", "neighbour").agg(F.expr("sum(weight) AS weight")))
+    members, stored_members, stored_ties = None, ScratchTable(), ScratchTable()
+    while True:
+        ties = stored_ties.replace(ties.groupBy("node", "neighbour").agg(F.expr("sum(weight) AS weight")))
         labels, has_moved = _move_nodes(ties, least_gain)
-        members = labels if members is None else _relabel(members, "community", labels)
+        members = stored_members.replace(labels if members is None else _relabel(members, "community", labels))
         if not has_moved:
-            break
+            return members
         ties = _relabel(_relabel(ties, "node", labels), "neighbour", labels)
-    return members
 
 
 def _relabel(table: DataFrame, column: str, labels: DataFrame) -> DataFrame:
@@ -122,42 +122,50 @@ def _relabel(table: DataFrame, column: str, labels: DataFrame) -> DataFrame:
 
 
 def _move_nodes(ties: DataFrame, least_gain: float) -> tuple[DataFrame, bool]:
-    """Communities found by moving single nodes, and whether any move was worth making."""
+    """Communities found by moving single nodes, and whether any move was worth making.
+
+    If all nodes moved at once, they would keep chasing each other. So a hash picks a share of them, along with the one
+    that gains most. Moves that together lower modularity are taken back and tried again with half the share.
+    """
     degrees = ties.groupBy("node").agg(F.expr("double(sum(weight)) AS degree"))
-    labels, total = _materialize_observed(degrees.withColumn("community", F.col("node")), "sum(degree)")
+    labels, total = _store_observed(ScratchTable(), degrees.withColumn("community", F.col("node")), "sum(degree)")
     if not total:
         return labels.select("node", "community"), False
     ties = materialize(join_lookup(ties, labels.drop("community"), ["node"], "inner"))
 
-    best = "max(struct(gain, is_own, community))"
+    # The nodes' gains from their own communities add up to modularity, but for a constant.
+    progress = "struct(sum(own.gain), 2 * sum(best.gain - own.gain), max_by(xxhash64(node), best.gain - own.gain))"
+    accepted, tried, best_quality, share = ScratchTable(), ScratchTable(), -np.inf, _SHARE_MOVING
     for move in range(_MOST_MOVES_PER_LEVEL):
-        volumes = labels.groupBy("community").agg(F.expr("sum(degree) AS volume"))
-        neighbours = join_lookup(labels.selectExpr("node AS neighbour", "community"), volumes, ["community"], "inner")
-        choices = (
-            join_lookup(ties, neighbours, ["neighbour"], "inner")
-            .groupBy("node", "degree", "community", "volume")
-            .agg(F.expr("sum(IF(node = neighbour, 0, weight)) AS tie"), F.expr("some(node = neighbour) AS is_own"))
-            .withColumn("gain", F.expr(f"tie - degree * (volume - IF(is_own, degree, 0)) / {total!r}D"))
-            .groupBy("node", "degree")
-            .agg(
-                F.expr(f"{best} AS best"),
-                F.expr(f"{best} FILTER (WHERE is_own OR (volume, community) > (degree, node)) AS best_larger"),
-                F.expr("max(struct(gain, community, volume)) FILTER (WHERE is_own) AS own"),
-            )
-            # Two lone nodes that chose each other would only swap places, so the smaller goes to the larger.
-            .withColumn("best", F.expr("IF(own.volume = degree, best_larger, best)"))
-        )
-        # If all nodes moved at once, they would keep chasing each other. A hash lets two in three move each time.
-        moved, gain = _materialize_observed(
-            choices.selectExpr(
-                "node",
-                "degree",
-                f"IF(pmod(xxhash64(node, {move}), 3) > 0, best.community, own.community) AS community",
-                "best.gain - own.gain AS gain",
-            ),
-            f"2 * sum(gain) / {total!r}D",
+        outcome, (quality, *outlook) = _store_observed(tried, _choices(ties, labels, total), progress)
+        if quality > best_quality:
+            choices, best_quality, (open_gain, keenest) = outcome, quality, outlook
+            accepted, tried, share = tried, accepted, min(2 * share, _SHARE_MOVING)
+        else:
+            share /= 2
+        if open_gain < least_gain * total:
+            return choices.select("node", "own.community"), move > 0
+        may_move = f"pmod(xxhash64(node, {move}), 1 << 30) < {share * 2**30!r}D OR xxhash64(node) = {keenest}"
+        labels = choices.selectExpr("node", "degree", f"IF({may_move}, best.community, own.community) AS community")
+    raise RuntimeError(f"the communities did not settle in {_MOST_MOVES_PER_LEVEL} moves")
+
+
+def _choices(ties: DataFrame, labels: DataFrame, total: float) -> DataFrame:
+    """Each node's ``own`` community and the ``best`` one around it, with what it would gain from either."""
+    best = "max(struct(gain, is_own, community))"
+    volumes = labels.groupBy("community").agg(F.expr("sum(degree) AS volume"))
+    neighbours = join_lookup(labels.selectExpr("node AS neighbour", "community"), volumes, ["community"], "inner")
+    return (
+        join_lookup(ties, neighbours, ["neighbour"], "inner")
+        .groupBy("node", "degree", "community", "volume")
+        .agg(F.expr("sum(IF(node = neighbour, 0, weight)) AS tie"), F.expr("some(node = neighbour) AS is_own"))
+        .withColumn("gain", F.expr(f"tie - degree * (volume - IF(is_own, degree, 0)) / {total!r}D"))
+        .groupBy("node", "degree")
+        .agg(
+            F.expr(f"{best} AS best"),
+            F.expr(f"{best} FILTER (WHERE is_own OR (volume, community) > (degree, node)) AS best_larger"),
+            F.expr("max(struct(gain, community, volume)) FILTER (WHERE is_own) AS own"),
         )
-        if gain < least_gain:
-            return labels.select("node", "community"), move > 0
-        labels = moved
-    return labels.select("node", "community"), True
+        # Two lone nodes that chose each other would only swap places, so the smaller goes to the larger.
+        .selectExpr("node", "degree", "own", "IF(own.volume = degree, best_larger, best) AS best")
+    )

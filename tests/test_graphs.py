@@ -5,9 +5,9 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from homemarket import queries
 from homemarket.operators.components import connected_components
 from homemarket.operators.network import find_communities, page_rank
+from homemarket.queries.offices import dealings
 from homemarket.session import literal_table
 from tests.support import rows, sql_frame
 
@@ -36,7 +36,7 @@ def solved_page_rank(links: pd.DataFrame) -> dict[str, float]:
 
 
 def test_office_ranks_equal_the_solved_system(spark, sample_warehouse):
-    deals, found = sql_frame(DEALS, sample_warehouse), queries.office_network_rank(spark, sample_warehouse).toPandas()
+    deals, found = sql_frame(DEALS, sample_warehouse), dealings.office_network_rank(spark, sample_warehouse).toPandas()
     assert dict(zip(found.office_name, found.score)) == pytest.approx(solved_page_rank(deals), rel=1e-8)
     listed = found[found.listed_sales > 0]
     assert dict(zip(listed.office_name, listed.listed_sales)) == deals.groupby("target").weight.sum().to_dict()
@@ -59,7 +59,7 @@ def test_planted_communities_are_found(spark):
 
 
 def test_offices_deal_within_their_community_far_more_than_by_chance(spark, sample_warehouse):
-    deals, found = sql_frame(DEALS, sample_warehouse), queries.office_communities(spark, sample_warehouse).toPandas()
+    deals, found = sql_frame(DEALS, sample_warehouse), dealings.office_communities(spark, sample_warehouse).toPandas()
     community = dict(zip(found.office_name, found.community))
     within = deals.weight[deals.source.map(community) == deals.target.map(community)].sum()
     by_chance = ((found.groupby("community").deals.sum() / found.deals.sum()) ** 2).sum()
@@ -68,6 +68,17 @@ def test_offices_deal_within_their_community_far_more_than_by_chance(spark, samp
     assert within / deals.weight.sum() - by_chance > 0.3
 
 
+def test_no_two_communities_would_gain_from_merging(spark):
+    draw = random.Random(2)
+    possible = itertools.combinations(range(90), 2)
+    pairs = [(a, b) for a, b in possible if draw.random() < (0.2 if a % 6 == b % 6 else 0.02)]
+    found = dict(rows(find_communities(literal_table(spark, [(str(a), str(b), 1) for a, b in pairs], LINKS))))
+    ends = pd.DataFrame([(found[str(a)], found[str(b)]) for pair in pairs for a, b in (pair, pair[::-1])])
+    shares = pd.crosstab(ends[0], ends[1]).to_numpy() / len(ends)
+    gains = 2 * (shares - np.outer(shares.sum(axis=0), shares.sum(axis=0)))
+    assert np.triu(gains, 1).max() < 1e-4 and np.trace(gains) / 2 > 0.45
+
+
 def test_networks_without_deals(spark, empty_warehouse):
-    assert rows(queries.office_network_rank(spark, empty_warehouse)) == []
-    assert rows(queries.office_communities(spark, empty_warehouse)) == []
+    assert rows(dealings.office_network_rank(spark, empty_warehouse)) == []
+    assert rows(dealings.office_communities(spark, empty_warehouse)) == []
