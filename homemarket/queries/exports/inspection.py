@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from homemarket.plans.export_reports import export_manifest, export_schema, replacement_changes
+from homemarket.plans.quarantine import QUARANTINE, quarantine
 from homemarket.queries.exports.restore import FIRST_LOAD_MONTHS, restore_exports
+from homemarket.sources.scratch import scratch_folder
 
 
 def export_file_manifest(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -19,3 +21,8 @@ def infer_export_schema(spark: SparkSession, warehouse: str) -> DataFrame:
 def replacement_file_changes(spark: SparkSession, warehouse: str) -> DataFrame:
     """The listings that each replacement file adds or removes, or whose price or position it corrects."""
     return replacement_changes(restore_exports(spark, warehouse))
+
+
+def quarantine_export_records(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Screen all exports, and return the cut-off and unreadable records with their file, position and faults."""
+    return quarantine(restore_exports(spark, warehouse), scratch_folder(spark, "screened")).datasets[QUARANTINE]
