@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from homemarket.operators.profiling import approx_percentiles, missing_report, value_counts
+from homemarket.operators.correlation import correlations
+from homemarket.operators.profiling import PROFILE_FIELDS, approx_percentiles, missing_report, value_counts
 from homemarket.plans.profile import CATEGORY_FIELDS, profile
 from homemarket.queries import inputs
 from homemarket.sources.scratch import scratch_folder
@@ -26,3 +27,8 @@ def property_type_counts(spark: SparkSession, warehouse: str) -> DataFrame:
 def missing_value_report(spark: SparkSession, warehouse: str) -> DataFrame:
     """Missing values per column of the residential rows, with the columns above 90 percent marked for removal."""
     return inputs.per_dataset(spark, warehouse, missing_report)
+
+
+def numeric_field_correlations(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Which of the nine key numbers move together, by value and, so that entry errors can't hide it, by rank."""
+    return inputs.per_dataset(spark, warehouse, lambda rows: correlations(rows, PROFILE_FIELDS))
