@@ -8,9 +8,9 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
-from homemarket import queries
 from homemarket.plans import end_to_end
 from homemarket.plans.clean import clean
+from homemarket.plans.districts import match_districts
 from homemarket.plans.enrich import enrich_rates
 from homemarket.plans.features import features
 from homemarket.plans.incremental import ExportStore
@@ -19,9 +19,12 @@ from homemarket.plans.job import JobResult
 from homemarket.plans.market_summary import publish_market_summary
 from homemarket.plans.outliers import outliers
 from homemarket.plans.profile import profile
+from homemarket.plans.publish import publish_with_export_headers
+from homemarket.plans.quarantine import quarantine
+from homemarket.queries.catalog import QUERIES
 from homemarket.schema import LISTING, SOLD
 from homemarket.session import get_session
-from homemarket.sources.datasets import FileFormat, save_dataset
+from homemarket.sources.datasets import FileFormat, load_dataset, save_dataset
 from homemarket.sources.exports import ExportFolder, month_span
 from homemarket.sources.scratch import temporary_scratch
 
@@ -35,7 +38,7 @@ def run_query(
     spark: SparkSession, name: str, warehouse: str, output: str | None = None, file_format: FileFormat = "parquet"
 ) -> None:
     """Run a ready-made query over the warehouse, and store its result or show its first rows."""
-    result = getattr(queries, name)(spark, warehouse)
+    result = QUERIES[name](spark, warehouse)
     if output is None:
         result.show(truncate=40)
     else:
@@ -44,21 +47,24 @@ def run_query(
 
 def list_queries() -> None:
     """List the ready-made queries."""
-    for name in queries.__all__:
-        print(f"{name}: {_summary(getattr(queries, name))}")
+    for name, query in QUERIES.items():
+        print(f"{name}: {_summary(query)}")
 
 
 COMMANDS: dict[str, Callable[..., JobResult | None]] = {
+    "quarantine": quarantine,
     "ingest": ingest,
     "profile": profile,
     "enrich": enrich_rates,
     "clean": clean,
     "features": features,
+    "match-districts": match_districts,
     "outliers": outliers,
     "market-summary": publish_market_summary,
     "run-to-market-summary": end_to_end.run_to_market_summary,
     "run-to-filtered-sales": end_to_end.run_to_filtered_sales,
     "run-to-rate-enriched": end_to_end.run_to_rate_enriched,
+    "publish-csv": publish_with_export_headers,
     "update-exports": update_exports,
     "query": run_query,
     "queries": list_queries,
@@ -68,22 +74,29 @@ COMMANDS: dict[str, Callable[..., JobResult | None]] = {
 _OPTIONS = {
     "exports": {"help": "folder of monthly CSV exports"},
     "prefix": {"help": "what comes before Listing or Sold in the exports' names"},
+    "single_line": {"action": "store_true", "help": "no CSV field holds a line break, so many tasks can share a file"},
     "months": {"nargs": 2, "metavar": ("FIRST", "LAST"), "help": "first and last month, as YYYYMM"},
     "datasets": {"nargs": "+", "choices": (LISTING, SOLD), "help": "datasets to load"},
     "listings": {"help": "listings, as Parquet or CSV"},
     "sales": {"help": "sales, as Parquet or CSV"},
     "rate_file": {"help": "weekly mortgage rates, as two-column CSV"},
-    "boundaries": {"help": "school districts, as a GeoJSON file"},
+    "boundaries": {"help": "school districts, as a GeoJSON file, a folder of them or a stored layer"},
+    "refresh": {"action": "store_true", "help": "convert the boundaries again even if they seem unchanged"},
     "layer_store": {"help": "folder that keeps the converted boundaries for later runs"},
     "on_overlap": {"choices": ("all", "first"), "help": "keep a sale once per district, or with its first only"},
     "multiple": {"type": float, "help": "interquartile ranges between a quartile and its fence"},
     "accuracy": {"type": int, "help": "use approximate quartiles, within 1 / ACCURACY of their rank"},
-    "name": {"choices": queries.__all__, "metavar": "NAME", "help": "the query to run"},
+    "name": {"choices": list(QUERIES), "metavar": "NAME", "help": "the query to run"},
     "warehouse": {"help": "folder of the warehouse's Parquet tables"},
     "output": {"help": "folder to write to"},
     "file_format": {"choices": ("parquet", "csv"), "help": "format of the datasets written"},
 }
-_COMPOSED = {"spark": {}, "folder": {"exports": True, "prefix": False}, "sources": {"listings": True, "sales": True}}
+_COMPOSED = {
+    "spark": {},
+    "folder": {"exports": True, "prefix": False, "single_line": False},
+    "sources": {"listings": True, "sales": True, "single_line": False},
+    "sales": {"sales": True, "single_line": False},
+}
 
 
 def _summary(function: Callable) -> str:
@@ -105,12 +118,16 @@ def _parser() -> argparse.ArgumentParser:
 
 def _arguments(function: Callable, options: dict) -> dict:
     parameters, arguments = inspect.signature(function).parameters, dict(options)
+    multiline = not arguments.pop("single_line", False)
+    for dataset in arguments.keys() & {"listings", "sales"}:
+        arguments[dataset] = load_dataset(get_session(), arguments[dataset], multiline)
     if "months" in parameters:
         arguments["months"] = month_span(*arguments["months"])
     if "sources" in parameters:
         arguments["sources"] = {LISTING: arguments.pop("listings"), SOLD: arguments.pop("sales")}
     if "folder" in parameters:
-        arguments["folder"] = ExportFolder(get_session(), arguments.pop("exports"), arguments.pop("prefix", ""))
+        path, prefix = arguments.pop("exports"), arguments.pop("prefix", "")
+        arguments["folder"] = ExportFolder(get_session(), path, prefix, multiline=multiline)
     if "spark" in parameters:
         arguments["spark"] = get_session()
     return arguments

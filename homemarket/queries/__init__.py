@@ -2,296 +2,5 @@
 
 A query that runs a job or keeps a table stores it in a new folder under ``spark.checkpoint.dir``, and its result reads
 from there. To keep such outputs in a place of your choice, call the job in ``plans`` or ``streaming`` directly.
+``catalog.QUERIES`` has all of them by name.
 """
-
-from homemarket.queries.districts.maps import comparable_sales, price_map_grid, sales_hotspots
-from homemarket.queries.districts.matching import (
-    district_changes_between_layers,
-    district_double_counts,
-    district_market_summary,
-    district_match_rate,
-    load_boundary_layers,
-    nearest_district_for_unmatched,
-    one_district_per_listing,
-)
-from homemarket.queries.estimates.markets import (
-    cluster_postal_submarkets,
-    forecast_county_sales,
-    hedonic_price_factors,
-    repeat_sales_price_index,
-)
-from homemarket.queries.estimates.predictions import (
-    estimate_close_prices,
-    impute_living_area,
-    predict_days_on_market,
-    predict_sale_above_list,
-    score_unusual_sales,
-)
-from homemarket.queries.exports.inspection import export_file_manifest, infer_export_schema, replacement_file_changes
-from homemarket.queries.exports.loads import (
-    add_new_export_months,
-    csv_handover_round_trip,
-    exports_to_filtered_sales,
-    exports_to_market_summary,
-    exports_to_rate_enriched,
-    ingest_monthly_exports,
-)
-from homemarket.queries.history.homes import relisting_spells, repeat_sale_pairs, resolve_home_identities
-from homemarket.queries.history.listings import (
-    listing_version_history,
-    reconcile_listings_with_sales,
-    upsert_current_listings,
-)
-from homemarket.queries.market.prices import city_price_trends, price_band_distribution, sold_above_below_list
-from homemarket.queries.market.summaries import (
-    approx_market_rollup,
-    market_rollup,
-    market_summary_without_repeats,
-    monthly_market_summary,
-    refresh_market_summary,
-)
-from homemarket.queries.market.supply import inventory_and_supply, listing_cohort_conversion, time_to_contract_curve
-from homemarket.queries.offices.dealings import (
-    frequent_office_pairs,
-    office_communities,
-    office_market_share,
-    office_network_rank,
-)
-from homemarket.queries.quality.audits import (
-    clean_and_flag_records,
-    export_quality_trend,
-    fill_and_parse_audit,
-    missing_coordinates_by_status,
-    quality_flag_counts,
-    review_sample_by_flag,
-    twin_column_mismatches,
-)
-from homemarket.queries.quality.profiles import (
-    approx_numeric_profile,
-    missing_value_report,
-    profile_residential_records,
-    property_type_counts,
-)
-from homemarket.queries.quality.repairs import fill_missing_coordinates, standardize_names
-from homemarket.queries.rates.affordability import mortgage_payment_by_city, rate_sensitivity_by_county
-from homemarket.queries.rates.enrichment import (
-    earliest_and_latest_sales,
-    enrich_with_mortgage_rates,
-    monthly_mortgage_rates,
-    rate_at_contract,
-    rate_coverage_check,
-)
-from homemarket.queries.sales.features import (
-    engineer_sale_features,
-    segments_by_county_area,
-    segments_by_office_pair,
-    segments_by_property_type,
-)
-from homemarket.queries.sales.outliers import (
-    approx_outlier_filter,
-    district_overlap_bias,
-    flag_and_filter_outliers,
-    iqr_fences,
-    local_price_outliers,
-    outlier_filter_impact,
-    price_entry_errors,
-    stage_row_counts,
-)
-from homemarket.queries.steps.cleaning import (
-    date_parse_failures,
-    fill_counts,
-    fill_defaults,
-    flag_any_outlier,
-    flag_coordinates,
-    flag_date_order,
-    flag_invalid_values,
-    flag_iqr_outliers,
-    flag_negative_durations,
-    high_missing_columns,
-    parse_dates,
-    parse_numbers,
-    row_counts,
-)
-from homemarket.queries.steps.deriving import (
-    core_metrics,
-    days_between,
-    join_back,
-    join_monthly_rate,
-    join_within,
-    make_points,
-    month_key,
-    month_label,
-    month_range,
-    positive_ratio,
-    round_half_even,
-    safe_divide,
-)
-from homemarket.queries.steps.reading import csv_scan, monthly_scan, union_by_name
-from homemarket.queries.steps.shaping import (
-    drop_listed_columns,
-    drop_null_rows,
-    drop_twin_columns,
-    filter_property_type,
-    filter_unflagged,
-    first_rows,
-    last_rows,
-    rename_columns,
-    select_present,
-    sort_by_keys,
-    sort_by_metric,
-)
-from homemarket.queries.steps.summarizing import (
-    dom_metrics,
-    join_metrics_outer,
-    new_listings,
-    price_metrics,
-    ratio_metrics,
-    zero_fill_counts,
-)
-from homemarket.queries.streams.replays import (
-    stream_clean_and_enrich_sales,
-    stream_export_files,
-    stream_first_report_of_sales,
-    stream_listing_sale_matches,
-    stream_market_summary,
-    stream_outlier_alerts,
-    stream_price_change_alerts,
-    stream_sales_pace,
-)
-
-__all__ = [
-    "add_new_export_months",
-    "approx_market_rollup",
-    "approx_numeric_profile",
-    "approx_outlier_filter",
-    "city_price_trends",
-    "clean_and_flag_records",
-    "cluster_postal_submarkets",
-    "comparable_sales",
-    "core_metrics",
-    "csv_handover_round_trip",
-    "csv_scan",
-    "date_parse_failures",
-    "days_between",
-    "district_changes_between_layers",
-    "district_double_counts",
-    "district_market_summary",
-    "district_match_rate",
-    "district_overlap_bias",
-    "dom_metrics",
-    "drop_listed_columns",
-    "drop_null_rows",
-    "drop_twin_columns",
-    "earliest_and_latest_sales",
-    "engineer_sale_features",
-    "enrich_with_mortgage_rates",
-    "estimate_close_prices",
-    "export_file_manifest",
-    "export_quality_trend",
-    "exports_to_filtered_sales",
-    "exports_to_market_summary",
-    "exports_to_rate_enriched",
-    "fill_and_parse_audit",
-    "fill_counts",
-    "fill_defaults",
-    "fill_missing_coordinates",
-    "filter_property_type",
-    "filter_unflagged",
-    "first_rows",
-    "flag_and_filter_outliers",
-    "flag_any_outlier",
-    "flag_coordinates",
-    "flag_date_order",
-    "flag_invalid_values",
-    "flag_iqr_outliers",
-    "flag_negative_durations",
-    "forecast_county_sales",
-    "frequent_office_pairs",
-    "hedonic_price_factors",
-    "high_missing_columns",
-    "impute_living_area",
-    "infer_export_schema",
-    "ingest_monthly_exports",
-    "inventory_and_supply",
-    "iqr_fences",
-    "join_back",
-    "join_metrics_outer",
-    "join_monthly_rate",
-    "join_within",
-    "last_rows",
-    "listing_cohort_conversion",
-    "listing_version_history",
-    "load_boundary_layers",
-    "local_price_outliers",
-    "make_points",
-    "market_rollup",
-    "market_summary_without_repeats",
-    "missing_coordinates_by_status",
-    "missing_value_report",
-    "month_key",
-    "month_label",
-    "month_range",
-    "monthly_market_summary",
-    "monthly_mortgage_rates",
-    "monthly_scan",
-    "mortgage_payment_by_city",
-    "nearest_district_for_unmatched",
-    "new_listings",
-    "office_communities",
-    "office_market_share",
-    "office_network_rank",
-    "one_district_per_listing",
-    "outlier_filter_impact",
-    "parse_dates",
-    "parse_numbers",
-    "positive_ratio",
-    "predict_days_on_market",
-    "predict_sale_above_list",
-    "price_band_distribution",
-    "price_entry_errors",
-    "price_map_grid",
-    "price_metrics",
-    "profile_residential_records",
-    "property_type_counts",
-    "quality_flag_counts",
-    "rate_at_contract",
-    "rate_coverage_check",
-    "rate_sensitivity_by_county",
-    "ratio_metrics",
-    "reconcile_listings_with_sales",
-    "refresh_market_summary",
-    "relisting_spells",
-    "rename_columns",
-    "repeat_sale_pairs",
-    "repeat_sales_price_index",
-    "replacement_file_changes",
-    "resolve_home_identities",
-    "review_sample_by_flag",
-    "round_half_even",
-    "row_counts",
-    "safe_divide",
-    "sales_hotspots",
-    "score_unusual_sales",
-    "segments_by_county_area",
-    "segments_by_office_pair",
-    "segments_by_property_type",
-    "select_present",
-    "sold_above_below_list",
-    "sort_by_keys",
-    "sort_by_metric",
-    "stage_row_counts",
-    "standardize_names",
-    "stream_clean_and_enrich_sales",
-    "stream_export_files",
-    "stream_first_report_of_sales",
-    "stream_listing_sale_matches",
-    "stream_market_summary",
-    "stream_outlier_alerts",
-    "stream_price_change_alerts",
-    "stream_sales_pace",
-    "time_to_contract_curve",
-    "twin_column_mismatches",
-    "union_by_name",
-    "upsert_current_listings",
-    "zero_fill_counts",
-]

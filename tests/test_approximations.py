@@ -3,8 +3,11 @@
 import numpy as np
 import pytest
 
-from homemarket import queries
 from homemarket.operators.sampling import frequent_combinations, stratified_sample
+from homemarket.queries.market import summaries
+from homemarket.queries.offices import dealings
+from homemarket.queries.quality import audits, profiles
+from homemarket.queries.sales import outliers
 from tests.support import rows, sql_frame
 
 
@@ -21,7 +24,7 @@ def assert_near_rank(values, estimate: float, probability: float, error: float)
 
 def test_approximate_percentiles(spark, warehouse):
     values = sql_frame("FROM {profiled_values}", warehouse).groupby(["dataset", "field"]).value
-    found = rows(queries.approx_numeric_profile(spark, warehouse))
+    found = rows(profiles.approx_numeric_profile(spark, warehouse))
     assert len(found) == 2 * 9 * 5
     for dataset, field, percent, count, estimate in found:
         assert count == values.get_group((dataset, field)).count()
@@ -29,7 +32,8 @@ def test_approximate_percentiles(spark, warehouse):
 
 
 def test_the_approximate_filter_reports_the_fences_it_used(spark, warehouse):
-    sales, found = sql_frame("FROM {typed_sales}", warehouse), queries.approx_outlier_filter(spark, warehouse).collect()
+    sales = sql_frame("FROM {typed_sales}", warehouse)
+    found = outliers.approx_outlier_filter(spark, warehouse).collect()
     removed = sales.close_price <= 0
     for row in found:
         assert_near_rank(sales[row.field], row.q1, 0.25, 0.001)
@@ -42,7 +46,8 @@ def test_the_approximate_filter_reports_the_fences_it_used(spark, warehouse):
 
 def test_merged_sketches(spark, warehouse):
     listings = sql_frame("SELECT *, year(listing_contract_date) AS year FROM {typed_listings}", warehouse)
-    groups, found = listings.groupby(["county_or_parish", "year"]), rows(queries.approx_market_rollup(spark, warehouse))
+    groups = listings.groupby(["county_or_parish", "year"])
+    found = rows(summaries.approx_market_rollup(spark, warehouse))
     assert len(found) == groups.ngroups
     for county, year, count, keys, offices, price in found:
         group = groups.get_group((county, year))
@@ -58,7 +63,7 @@ def test_merged_sketches(spark, warehouse):
 
 def test_frequent_office_pairs(spark, warehouse):
     exact = sql_frame("FROM {typed_sales}", warehouse).groupby(["list_office_name", "buyer_office_name"]).size()
-    found = rows(queries.frequent_office_pairs(spark, warehouse))
+    found = rows(dealings.frequent_office_pairs(spark, warehouse))
     assert {row[:2] for row in found} >= set(exact[exact >= 0.001 * exact.sum()].index)
     for seller, buyer, count, total in found:
         assert total == exact.sum() and exact[seller, buyer] >= 0.0005 * total >= abs(count - exact[seller, buyer])
@@ -73,7 +78,7 @@ def test_frequent_items_stand_out_of_a_tail_longer_than_the_sketch(spark):
 
 
 def test_the_review_sample_holds_flagged_rows_only(spark, warehouse):
-    flagged, sample = sql_frame("FROM {flagged_records}", warehouse), queries.review_sample_by_flag(spark, warehouse)
+    flagged, sample = sql_frame("FROM {flagged_records}", warehouse), audits.review_sample_by_flag(spark, warehouse)
     strata = sample.toPandas().groupby(["dataset", "flag"])
     assert strata.ngroups == 6
     for (dataset, flag), drawn in strata:

@@ -2,14 +2,15 @@ import json
 
 import pytest
 
-from homemarket import cli, queries
-from tests.deliveries import input_files
-from tests.support import write_files
+from homemarket import cli
+from homemarket.queries.catalog import QUERIES
+from tests.deliveries import export, input_files
+from tests.support import configured, rows, write_files
 
 
 def test_every_query_is_listed_with_its_purpose(capsys):
     cli.main(["queries"])
-    assert [line.split(": ")[0] for line in capsys.readouterr().out.splitlines()] == queries.__all__
+    assert [line.split(": ")[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)
 
 
 def test_missing_options_are_named(capsys):
@@ -26,6 +27,15 @@ def test_jobs_chain_by_their_folders(spark, tmp_path, capsys):
     assert json.loads(capsys.readouterr().out)["rows"] == {"flagged": 6, "filtered": 5}
 
 
+def test_a_large_file_without_line_breaks_is_read_by_many_tasks(spark, tmp_path):
+    exports = write_files(tmp_path / "in", {"Sold202401.csv": export(*range(1, 500))})
+    command = f"ingest --exports {exports} --months 202401 202401 --datasets sold --single-line --output {tmp_path}/a"
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": 10_000}):
+        cli.main(command.split())
+    assert len(list(tmp_path.glob("a/sold/*.parquet"))) >= 5
+    assert rows(spark.read.parquet(f"{tmp_path}/a/sold").groupBy("city").count()) == [("Peña", 499)]
+
+
 def test_a_query_is_stored_where_asked(spark, awkward_warehouse, tmp_path):
     cli.main(f"query --name standardize_names --warehouse {awkward_warehouse} --output {tmp_path}/names".split())
     assert spark.read.parquet(f"{tmp_path}/names").where("raw_name = 'ALDER'").first().standard_name == "Alder"
