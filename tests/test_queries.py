@@ -5,11 +5,11 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from homemarket import queries
+from homemarket.queries.catalog import QUERIES
 from homemarket.queries.definitions import sql_definition
 from tests.support import AS_IF_LARGE, WITHOUT_BROADCASTS, assert_matches_sql, configured, plan_of
 
-STATED = [name for name in queries.__all__ if sql_definition(getattr(queries, name))]
+STATED = [name for name, query in QUERIES.items() if sql_definition(query)]
 
 # The main outputs of the batch jobs, and the searches whose work depends on realistic data.
 ON_REALISTIC_DATA = [
@@ -27,6 +27,11 @@ ON_REALISTIC_DATA = [
     "sales_hotspots",
     "resolve_home_identities",
     "price_entry_errors",
+    "match_sales_to_stored_layers",
+    "market_figure_revisions",
+    "numeric_field_correlations",
+    "stabilize_small_group_ratios",
+    "refresh_market_summary",
 ]
 
 # Queries that work differently once groups are crowded or exports come in parts.
@@ -41,10 +46,37 @@ SIZE_DEPENDENT = [
     "local_price_outliers",
     "fill_missing_coordinates",
     "relisting_spells",
+    "profile_residential_records",
+    "flag_and_filter_outliers",
+    "segments_by_property_type",
+    "district_market_summary",
+    "district_overlap_bias",
+    "market_summary_without_repeats",
+    "price_map_grid",
+    "mortgage_payment_by_city",
+    "rate_sensitivity_by_county",
+    "listing_cohort_conversion",
+    "stabilize_small_group_ratios",
 ]
 
 # Queries that would broadcast a table that grows with the data, were it small enough.
-BROADCASTING = ["one_district_per_listing", "refresh_market_summary", "upsert_current_listings"]
+BROADCASTING = [
+    "one_district_per_listing",
+    "nearest_district_for_unmatched",
+    "refresh_market_summary",
+    "upsert_current_listings",
+    "stream_price_change_alerts",
+    "city_price_trends",
+    "price_band_distribution",
+    "sold_above_below_list",
+    "market_figure_revisions",
+    "numeric_field_correlations",
+    "comparable_sales",
+    "sales_hotspots",
+    "resolve_home_identities",
+    "standardize_names",
+    "office_market_share",
+]
 
 ON_NO_DATA = [
     "monthly_market_summary",
@@ -57,11 +89,21 @@ ON_NO_DATA = [
     "export_file_manifest",
     "sales_hotspots",
     "stream_first_report_of_sales",
+    "stream_listing_sale_matches",
+    "stream_price_change_alerts",
+    "refresh_market_summary",
+    "clean_and_flag_records",
+    "engineer_sale_features",
+    "comparable_sales",
+    "market_figure_revisions",
+    "numeric_field_correlations",
+    "stabilize_small_group_ratios",
+    "match_sales_to_stored_layers",
 ]
 
 
 def check(spark, name: str, warehouse: str) -> None:
-    query = getattr(queries, name)
+    query = QUERIES[name]
     result = query(spark, warehouse)
     assert not re.search("Cartesian|NestedLoop|BatchEvalPython", plan_of(result))
     assert_matches_sql(result, sql_definition(query), warehouse)
