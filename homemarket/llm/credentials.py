@@ -97,11 +97,9 @@ RULES = (
 )
 
 # Every report involves a strong part, an identifier or a named secret. Texts without any are passed over in bulk.
-_WORTH_A_LOOK = "|".join(
-    rule.pattern for rule in RULES if rule.strong or rule.role in (Role.IDENTIFIER, Role.SECRET)
-)
+_WORTH_A_LOOK = "|".join(rule.pattern for rule in RULES if rule.strong or rule.role in (Role.IDENTIFIER, Role.SECRET))
 _SCOPE_BREAK = re.compile(r"\n[^\S\n]*\n")
-_SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("linked", pa.bool_())]))
+_SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "linked": pa.bool_()}))
 
 
 class Span(NamedTuple):

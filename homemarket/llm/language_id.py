@@ -77,8 +77,9 @@ class ContextTree:
             contexts, escapes = branches[heads] >> 8, np.diff(heads, append=len(branches))
             if levels:
                 parent = levels[-1]
-                excluded = np.add.reduceat(parent.counts[_find(parent.branches, _last_bytes(branches, length))[0]], heads)
-                after_escape = parent.totals[_find(parent.contexts, _last_bytes(contexts, length - 1))[0]] - excluded
+                shorter_branches, _ = _find(parent.branches, _last_bytes(branches, length))
+                shorter_contexts, _ = _find(parent.contexts, _last_bytes(contexts, length - 1))
+                after_escape = parent.totals[shorter_contexts] - np.add.reduceat(parent.counts[shorter_branches], heads)
             else:
                 after_escape = 256 - escapes
             totals = np.add.reduceat(counts, heads) + escapes

@@ -117,7 +117,8 @@ class PassageSearch:
         words = Words.of(stretches["text"])
         shifts, is_open = stretches["start"].to_numpy() - words.offsets[:-1], words.begins_run(self.min_words)
         rows, first, end = _spans(stretches["passages"])
-        first, end = np.clip([first, end - self.min_words + 1] - shifts[rows], words.offsets[rows], words.offsets[rows + 1])
+        covered_starts = np.stack([first, end - self.min_words + 1]) - shifts[rows]
+        first, end = np.clip(covered_starts, words.offsets[rows], words.offsets[rows + 1])
         is_open[ranges(first, np.maximum(end - first, 0))] = False
         starts = np.flatnonzero(is_open)
         rows = words.owners[starts]
@@ -196,9 +197,9 @@ def repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch())
     stretches = materialize(corpus.exchange(prepare, np.minimum, f"{_PASSAGES}, text string"))
 
     candidates = stretches.where("source_id IS NOT NULL")
-    sources = with_ids(texts, candidates.selectExpr("source_id AS doc_id")).toDF("source_id", "source_text", "source_variant")
-    with_sources = salted_join(candidates, sources, ["source_id"], "inner")
-    verified = materialize(map_slices(with_sources, search.verify, _PASSAGES))
+    sources = with_ids(texts, candidates.selectExpr("source_id AS doc_id"))
+    paired = salted_join(candidates, sources.toDF("source_id", "source_text", "source_variant"), ["source_id"], "inner")
+    verified = materialize(map_slices(paired, search.verify, _PASSAGES))
     return verified.union(_exact_leftovers(stretches.where("source_id IS NULL"), verified, search))
 
 
@@ -216,10 +217,13 @@ def _exact_leftovers(familiar: DataFrame, verified: DataFrame, search: PassageSe
         .where("source_id < last_id")
         .drop("last_id")
     )
+
+    # Runs that start at consecutive words are merged into one passage.
+    place = "dense_rank() OVER (PARTITION BY doc_id, variant, source_id ORDER BY start)"
     return materialize(
         join_lookup(runs, firsts, ["fingerprint"], "inner")
         .where("source_id < doc_id")
-        .withColumn("chain", F.expr("start - dense_rank() OVER (PARTITION BY doc_id, variant, source_id ORDER BY start)"))
+        .withColumn("chain", F.expr(f"start - {place}"))
         .groupBy(*_TEXT_KEYS, "source_id", "chain")
         .agg(F.min("start").alias("start"), (F.max("start") + search.min_words).alias("end"))
         .select(*_TEXT_KEYS, "start", "end", "source_id")
@@ -227,7 +231,8 @@ def _exact_leftovers(familiar: DataFrame, verified: DataFrame, search: PassageSe
 
 
 def _per_text(passages: DataFrame) -> DataFrame:
-    return passages.groupBy(_TEXT_KEYS).agg(F.expr("sort_array(collect_set(struct(start, end, source_id))) AS passages"))
+    in_order = F.expr("sort_array(collect_set(struct(start, end, source_id)))")
+    return passages.groupBy(_TEXT_KEYS).agg(in_order.alias("passages"))
 
 
 def _spans(passages: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

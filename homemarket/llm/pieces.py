@@ -18,7 +18,7 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from homemarket.llm.arrays import list_array, list_parts, offsets_of, starts_run, struct_array
+from homemarket.llm.arrays import list_array, list_parts, starts_run, struct_array
 from homemarket.llm.documents import texts_of
 from homemarket.llm.tasks import sliced_udf
 from homemarket.llm.words import byte_flags, text_bytes

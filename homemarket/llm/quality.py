@@ -82,7 +82,8 @@ class Labeller:
     min_words: int = 1
 
     def vote(self) -> Column:
-        return F.expr(f"CASE WHEN n_words < {self.min_words} THEN 0 WHEN {self.bad} THEN -1 WHEN {self.good} THEN 1 ELSE 0 END")
+        opinion = f"CASE WHEN {self.bad} THEN -1 WHEN {self.good} THEN 1 ELSE 0 END"
+        return F.expr(f"IF(n_words < {self.min_words}, 0, {opinion})")
 
 
 LABELLERS = (
@@ -91,7 +92,7 @@ LABELLERS = (
     Labeller("letterless_words", "letterless_share > 0.25", "letterless_share < 0.1", min_words=5),
     Labeller("odd_word_ends", "plain_end_share < 0.75", "plain_end_share > 0.9", min_words=5),
     Labeller("function_words", "short_share NOT BETWEEN 0.1 AND 0.8", "short_share BETWEEN 0.2 AND 0.7", min_words=20),
-    Labeller("sentences", "sentence_share NOT BETWEEN 0.01 AND 0.5", "sentence_share BETWEEN 0.03 AND 0.25", min_words=40),
+    Labeller("stops", "sentence_share NOT BETWEEN 0.01 AND 0.5", "sentence_share BETWEEN 0.03 AND 0.25", min_words=40),
     Labeller("vocabulary", "distinct_share * sqrt(n_words) < 2", "distinct_share * sqrt(n_words) > 3", min_words=15),
     Labeller("repeated_phrases", "repeat_share > 0.5", "repeat_share < 0.2", min_words=10),
     Labeller("repeated_words", "stutter_share > 0.3", "stutter_share < 0.1", min_words=5),
@@ -135,7 +136,8 @@ class LabelModel:
         """The probability that each row of votes is about a good document."""
         for_good = np.log(self.right_on_good / (1 - self.right_on_bad))
         for_bad = np.log(self.right_on_bad / (1 - self.right_on_good))
-        return _sigmoid(np.log(self.good_share / (1 - self.good_share)) + (votes > 0) @ for_good - (votes < 0) @ for_bad)
+        prior = np.log(self.good_share / (1 - self.good_share))
+        return _sigmoid(prior + (votes > 0) @ for_good - (votes < 0) @ for_bad)
 
 
 def _feature_slots(words: Words, slots: int) -> np.ndarray:
@@ -205,10 +207,9 @@ class QualityClassifier:
         spark, slots = docs.sparkSession, 1 << hash_bits
         texts = texts_of(docs).select("text", F.xxhash64("text").alias("draw"))
         measured = texts.select("draw", sliced_udf(spark, measure_texts, _MEASURES)("text").alias("measures"))
-        votes = F.array(*(labeller.vote() for labeller in labellers))
-        voted = materialize(
-            measured.select("draw", "measures.*").select("draw", votes.alias("votes")).where("exists(votes, v -> v != 0)")
-        )
+        votes = F.array(*(labeller.vote() for labeller in labellers)).alias("votes")
+        voted = materialize(measured.select("*", "measures.*").select("draw", votes))
+        voted = voted.where("exists(votes, vote -> vote != 0)")
 
         def as_matrix(table: pa.Table) -> np.ndarray:
             return list_parts(table["votes"].combine_chunks())[1].reshape(len(table), len(labellers))

@@ -2,7 +2,7 @@
 
 A list entry has a ``pattern``, an ``action``, a ``category`` and the time ``effective_at``. A pattern is a host, which
 covers its subdomains, and may go on with a path, which covers everything below it. An entry holds until the next one
-for the same pattern. The actions are ``block`` and ``allow``; any other, such as ``remove``, just ends the entry before.
+for the same pattern. The actions are ``block`` and ``allow``; any other, like ``remove``, just ends the entry before.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -56,24 +56,21 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
         .groupBy("pattern", _period("valid_from").alias("period"), "valid_from")
         .agg(F.max("ruling").alias("ruling"))
     )
-    next_periods = (
-        changes.groupBy("pattern", "period")
-        .agg(F.min("valid_from").alias("opens"))
-        .select("pattern", "period", F.lead("opens").over(Window.partitionBy("pattern").orderBy("period")).alias("later"))
+    next_periods = changes.groupBy("pattern", "period").agg(
+        F.expr("lead(min(valid_from)) OVER (PARTITION BY pattern ORDER BY period) AS later")
     )
     in_period = Window.partitionBy("pattern", "period").orderBy("valid_from")
     return (
         changes.join(next_periods, ["pattern", "period"])
         .withColumn("valid_to", F.coalesce(F.lead("valid_from").over(in_period), "later"))
         .where("ruling.strength > 0")
-        .selectExpr(
-            "pattern", "IF(ruling.strength = 2, 'block', 'allow') AS action", "ruling.category", "valid_from", "valid_to"
-        )
+        .withColumn("action", F.expr("IF(ruling.strength = 2, 'block', 'allow')"))
+        .select("pattern", "action", "ruling.category", "valid_from", "valid_to")
     )
 
 
 def _probes(fetches: DataFrame, intervals: DataFrame) -> DataFrame:
-    """Each distinct fetch with every listed ``pattern`` that covers its URL. Only depths that the list has are tried."""
+    """Each distinct fetch with every listed ``pattern`` that covers its URL, up to the depths that the list has."""
     patterns = measure(intervals.select("pattern").distinct())
     most_labels, most_segments = patterns.table.selectExpr(
         "nvl(max(size(split(substring_index(pattern, '/', 1), '[.]'))), 1)", "nvl(max(size(split(pattern, '/'))), 1)"
@@ -111,7 +108,7 @@ def _as_of(probes: DataFrame, intervals: DataFrame) -> DataFrame:
 
 
 def _copies_per_period(intervals: DataFrame, periods: Measured) -> DataFrame:
-    overlaps = (F.col("period") >= _period("valid_from")) & (F.col("period") <= F.coalesce(_period("valid_to"), "period"))
+    overlaps = F.col("period").between(_period("valid_from"), F.coalesce(_period("valid_to"), "period"))
     return (
         join_lookup(intervals, periods, ["pattern"], "inner")
         .where(overlaps)
@@ -152,4 +149,5 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
         "listed_to": "timestamp_micros(entry.valid_to)",
     }
     own = [F.col("capture")[name].alias(name) for name in captures.columns if name.lower() not in added]
-    return join_lookup(parsed, measure(rulings), fetch).select(*own, *(F.expr(sql).alias(n) for n, sql in added.items()))
+    judged = join_lookup(parsed, measure(rulings), fetch)
+    return judged.select(*own, *(F.expr(value).alias(name) for name, value in added.items()))
