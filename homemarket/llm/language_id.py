@@ -121,31 +121,38 @@ class LanguageIdentifier:
     ) -> "LanguageIdentifier":
         """Learn from ``text`` and ``lang``, leaving out rows where either is null or the text is empty.
 
-        The trees are fitted on a sample, which bounds the model: per language, the ``texts_per_language`` texts of
-        lowest hash, and of a longer text ``excerpt_chars`` characters from a place picked by that hash. The
+        The trees are fitted on a sample, which bounds the model: per language, the ``texts_per_language`` distinct
+        texts of lowest hash, and of a longer text ``excerpt_chars`` characters from a place picked by that hash. The
         languages' shares are counted over all rows. More than ``max_languages`` labels are an error.
         """
         if not 1 <= order <= _MAX_ORDER:
             raise ValueError(f"order must be between 1 and {_MAX_ORDER}")
         ship_library(labelled.sparkSession)
         usable = labelled.select(labelled["lang"].cast("string"), valid_text()).where("lang IS NOT NULL AND text != ''")
-        sizes = dict(usable.groupBy("lang").count().take(max_languages + 1))
-        if len(sizes) > max_languages:
+        usable = usable.withColumn("draw", F.expr("shiftrightunsigned(xxhash64(text), 1)"))
+        census = usable.groupBy("lang").agg(F.count("*"), F.approx_count_distinct("draw")).take(max_languages + 1)
+        if len(census) > max_languages:
             raise ValueError(f"lang has more than {max_languages} values")
+        if not census:
+            return cls((), (), np.zeros(0), order)
+        languages, sizes, distinct_texts = zip(*sorted(census))
 
         def grow_tree(excerpts: pa.Table) -> pa.Table:
             tree = ContextTree.learn(excerpts["text"].combine_chunks(), order)
             return pa.table({"lang": [excerpts["lang"][0].as_py()], "tree": [pickle.dumps(tree)]})
 
-        start = f"CAST(pmod(xxhash64(text), greatest(length(text) - {excerpt_chars}, 0) + 1) AS int) + 1"
+        # Only about twice as many texts as wanted leave the scan, however large a language is.
+        highest_draws = F.lit([2.0**63 * (2 * texts_per_language + 20) / count for count in distinct_texts])
+        start = f"CAST(draw % (greatest(length(text) - {excerpt_chars}, 0) + 1) AS int) + 1"
         sample = (
-            usable.selectExpr("lang", "xxhash64(text) AS draw", f"substring(text, {start}, {excerpt_chars}) AS text")
+            usable.where(F.col("draw") <= F.map_from_arrays(F.lit(list(languages)), highest_draws)[F.col("lang")])
+            .selectExpr("lang", "draw", f"substring(text, {start}, {excerpt_chars}) AS text")
+            .distinct()
             .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
             .where(F.col("place") <= texts_per_language)
         )
         trees = dict(sample.groupBy("lang").applyInArrow(grow_tree, "lang string, tree binary").collect())
-        languages = tuple(sorted(trees))
-        prior_bits = -np.log2([sizes[language] / sum(sizes.values()) for language in languages])
+        prior_bits = -np.log2(np.divide(sizes, sum(sizes)))
         return cls(languages, tuple(pickle.loads(trees[language]) for language in languages), prior_bits, order)
 
     def code_lengths(self, texts: pa.Array) -> np.ndarray:
@@ -188,6 +195,11 @@ def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataF
 
 
 def keep_identified(docs: DataFrame, identifier: LanguageIdentifier, min_score: float = 0.5) -> DataFrame:
-    """The rows, unchanged, whose text has a learned language with a probability of ``min_score`` or more."""
+    """The rows, unchanged, whose text has a learned language with a probability of ``min_score`` or more.
+
+    If no language was learned, only the texts without a letter go.
+    """
+    if not identifier.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     score = identifier.of(docs.sparkSession, valid_text())["score"]
     return docs.where(score >= min_score if min_score > 0 else score > 0)

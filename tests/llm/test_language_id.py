@@ -75,7 +75,16 @@ def test_a_tie_goes_to_the_first_name_and_no_training_gives_und(spark):
     docs = documents(spark, ["same"])
     tied = LanguageIdentifier.learn(labelled(spark, ("b", "same"), ("a", "same")))
     assert tuple(identify_languages(docs, tied).first()) == (0, "a", 0.5)
-    assert tuple(identify_languages(docs, LanguageIdentifier.learn(labelled(spark))).first()) == (0, "und", 0)
+    untrained = LanguageIdentifier.learn(labelled(spark))
+    assert tuple(identify_languages(docs, untrained).first()) == (0, "und", 0)
+    assert [row.text for row in keep_identified(documents(spark, ["é", "1", None]), untrained).collect()] == ["é"]
+
+
+def test_copies_of_one_text_do_not_fill_the_sample(spark):
+    examples = labelled(spark, *[("xx", "z" * 11)] * 3000, *(("xx", word.ljust(11)) for word in prose(1, 500, "abc")))
+    (tree,) = LanguageIdentifier.learn(examples, texts_per_language=40).trees
+    counts = dict(zip(tree.levels[0].branches.tolist(), tree.levels[0].counts))
+    assert sum(counts.values()) == 40 * 11 and counts.get(ord("z"), 0) <= 11
 
 
 def test_bytes_that_are_not_utf8_are_taken(spark):
