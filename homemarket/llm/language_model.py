@@ -183,8 +183,12 @@ class _NgramBlock:
             contexts[ngram], suffixes[ngram], labels[ngram] = context, suffix, words[places]
             targets[ngram] = np.where(words[places] == end, end, ngram if length < order else suffix)
         arcs = np.flatnonzero(labels != _ROOT)
+        index = pd.Index(hash_pairs(contexts[arcs], labels[arcs]))
+        if not index.is_unique:
+            # Two contexts with one fingerprint are one state, and may each bring an arc for the same word.
+            arcs, index = arcs[~index.duplicated()], index.drop_duplicates()
         return BackoffAutomaton(
-            arcs=pd.Index(hash_pairs(contexts[arcs], labels[arcs])),
+            arcs=index,
             arc_weights=np.log10(probabilities[arcs]),
             arc_targets=targets[arcs],
             failure_weights=np.log10(1 - trust),

@@ -90,6 +90,13 @@ def test_the_texts_are_shuffled_once(spark, texts):
     assert (final_plan.count("- Exchange"), final_plan.count("ReusedExchange")) == (3, 1)
 
 
+def test_clashing_fingerprints_only_blur_the_score(spark, texts, monkeypatch):
+    monkeypatch.setattr(BlockedCorpus, "fingerprint_mask", np.uint64(0xFF << 56))
+    scores = by_id(score_texts(documents(spark, texts), F.lit(True)))
+    assert [row.base_score for row in scores] == pytest.approx([row[3] for row in expected_scores(texts, texts, 1)])
+    assert all(-math.inf < row.score < 0 for row in scores)
+
+
 def test_repeated_rows_count_each_time_and_a_null_condition_is_false(spark):
     texts = ["c", "a b", "a b", "a b", "a c"]
     scores = score_texts(documents(spark, texts, [None, 1, 1, 1, 2]), F.expr("doc_id = 1"))
