@@ -8,6 +8,7 @@ for the same pattern. The actions are ``block`` and ``allow``; any other, like `
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from homemarket.functions import as_instant
 from homemarket.operators.sizing import Measured, join_lookup, measure
 from homemarket.settings import MAX_GROUP_ROWS
 from homemarket.sources.scratch import materialize
@@ -29,8 +30,8 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
 
 def _micros(time: Column) -> Column:
     """Times without a zone are taken as UTC, so that the session's zone can't reorder them."""
-    without_zone = F.timestamp_diff("MICROSECOND", F.expr("TIMESTAMP_NTZ '1970-01-01'"), time.try_cast("timestamp_ntz"))
-    return F.when(F.typeof(time) == "timestamp", F.unix_micros(time.try_cast("timestamp"))).otherwise(without_zone)
+    with_zone, without_zone = time.try_cast("timestamp"), as_instant(time.try_cast("timestamp_ntz"))
+    return F.unix_micros(F.when(F.typeof(time) == "timestamp", with_zone).otherwise(without_zone))
 
 
 def _period(micros: str) -> Column:
