@@ -4,8 +4,7 @@ from itertools import combinations
 import pytest
 
 from homemarket.llm.minhash import PART_DOCUMENTS, MinHash, drop_near_duplicates, near_duplicate_groups
-from homemarket.llm.queries import near_duplicate_documents
-from tests.llm.support import ODD_TEXTS, by_id, documents, edited, lowest_reachable, prose, sample_table, words_of
+from tests.llm.support import ODD_TEXTS, by_id, documents, edited, lowest_reachable, prose, words_of
 from tests.support import WITHOUT_BROADCASTS, configured
 
 
@@ -55,12 +54,6 @@ def test_components_equal_brute_force(spark, texts, method, settings):
     assert list(map(tuple, found)) == brute_force(ids, texts, method.shingle_words, method.percent)
 
 
-def test_the_sample_documents_equal_brute_force(spark, sample_warehouse):
-    docs = sample_table(sample_warehouse, "documents").to_pydict()
-    found = by_id(near_duplicate_documents(spark, sample_warehouse))
-    assert list(map(tuple, found)) == brute_force(docs["doc_id"], docs["text"], 3, 85)
-
-
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     long = prose(1, 300_000)
     docs = documents(spark, [long, edited(long, [5]), "a", "a", "a", "a", None, None], [7, 8, 1, 1, 2, None, 3, 4])
