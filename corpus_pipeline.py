@@ -1,9 +1,11 @@
-"""From raw documents to token ids, in five stages.
+"""From raw documents to token ids, in five stages: ``python corpus_pipeline.py CORPUS OUTPUT``.
 
 Each stage is a function of a session, the documents that the stage before kept, and the corpus folder. All but the
 last return the columns they were given.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,8 @@ from homemarket.llm.language_id import LanguageIdentifier, keep_identified
 from homemarket.llm.minhash import drop_near_duplicates
 from homemarket.llm.pieces import encode_texts
 from homemarket.llm.queries import load_piece_model, read_corpus_table
-from homemarket.sources.scratch import materialize
+from homemarket.session import get_session
+from homemarket.sources.scratch import scratch_folder, temporary_scratch
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,8 +59,27 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each stage's result is stored as Parquet and read by the next."""
+    """Apply all stages to the folder's documents.
+
+    Each stage's result is stored as Parquet and read by the next. The tables it needed on the way are then removed.
+    """
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        folder = scratch_folder(spark, name)
+        with temporary_scratch():
+            stage(spark, docs, sf_dir).write.parquet(folder)
+        docs = spark.read.parquet(folder)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into token ids.")
+    parser.add_argument("corpus", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the token ids, as Parquet")
+    arguments = parser.parse_args()
+    with temporary_scratch():
+        run(get_session(), arguments.corpus).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
