@@ -11,6 +11,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from hypothesis import Phase, settings
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 
 from homemarket.functions import quoted
@@ -126,6 +127,18 @@ def ordered(tuples: Iterable[tuple]) -> list[tuple]:
     return sorted(tuples, key=key)
 
 
+def counting_reads(table: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The table, and a count of the rows that anything reads from it."""
+    rows_read = table.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    return table.mapInArrow(count, table.schema), rows_read
+
+
 def plan_of(table: DataFrame) -> str:
     return table._jdf.queryExecution().executedPlan().toString()
 

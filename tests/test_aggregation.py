@@ -9,7 +9,7 @@ from homemarket.operators.sizing import crowded_groups, join_lookup, measure, on
 from homemarket.session import literal_table
 from homemarket.settings import MAX_BROADCAST_BYTES
 from homemarket.sources.datasets import save_dataset
-from tests.support import configured, plan_of, rows
+from tests.support import configured, counting_reads, plan_of, rows
 
 PROBABILITIES = (0, 0.25, 0.5, 0.95, 1)
 QUANTILES = {f"q{number}": Quantile("x", probability) for number, probability in enumerate(PROBABILITIES)}
@@ -109,3 +109,9 @@ def test_a_salted_join_spreads_a_crowded_key_over_tasks(spark, without_broadcast
     joined = join_lookup(facts, spark.range(5).toDF("key"), ["key"])
     per_task = joined.selectExpr("spark_partition_id() AS task").groupBy("task").count()
     assert max(count for _, count in rows(per_task)) < 500
+
+
+def test_crowded_groups_read_their_source_twice(spark, as_if_large):
+    values, rows_read = counting_reads(spark.range(100).selectExpr("id < 3 AS is_small", "double(id) AS value"))
+    assert rows(summarize(values, ["is_small"], middle=Quantile("value", 0.5))) == [(False, 51), (True, 1)]
+    assert rows_read.value == 2 * 100

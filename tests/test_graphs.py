@@ -50,6 +50,12 @@ def test_page_rank_with_sinks_cycles_and_spread_out_links(spark, as_if_large):
     )
 
 
+def test_page_rank_with_a_hub_whose_scores_fit_no_broadcast(spark, without_broadcasts):
+    links = [("hub", f"leaf{n}", n + 1) for n in range(30)]
+    found = dict(rows(page_rank(literal_table(spark, links, LINKS)), "node", "score"))
+    assert found == pytest.approx(solved_page_rank(pd.DataFrame(links, columns=["source", "target", "weight"])))
+
+
 def test_planted_communities_are_found(spark):
     cliques = [[f"{town}{n}" for n in range(size)] for town, size in zip("abc", (4, 6, 9))]
     links = [(*pair, 3) for clique in cliques for pair in itertools.combinations(clique, 2)]

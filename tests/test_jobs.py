@@ -14,7 +14,7 @@ from homemarket.plans.market_summary import publish_market_summary
 from homemarket.schema import MissingColumnsError
 from homemarket.sources.exports import ExportFolder
 from tests.deliveries import export, input_files
-from tests.support import record_table, rows, write_files
+from tests.support import counting_reads, record_table, rows, write_files
 
 MONTHS = ["202401", "202402"]
 
@@ -59,6 +59,12 @@ def test_cleaning_checks_both_datasets_before_it_writes(spark, tmp_path):
     assert not (tmp_path / "out").exists()
 
 
+def test_cleaning_reads_a_dataset_once(spark, tmp_path):
+    records, rows_read = counting_reads(record_table(spark, {"close_price": 0.0}, {"close_date": "TBD"}))
+    report = clean(spark, {"sold": records}, str(tmp_path)).report
+    assert report["flags"]["sold"]["invalid_price_flag"] == 1 and rows_read.value == report["rows"]["sold"] == 2
+
+
 def test_jobs_can_hand_over_as_csv(spark, folder, tmp_path, caplog):
     ingest(folder, MONTHS, str(tmp_path / "a"), file_format="csv")
     combined = {dataset: str(tmp_path / "a" / dataset) for dataset in ("listing", "sold")}
