@@ -86,6 +86,7 @@ class Labeller:
         return F.expr(f"IF(n_words < {self.min_words}, 0, {opinion})")
 
 
+# Rules for prose in a Latin script with spaces between words. Other corpora should bring their own.
 LABELLERS = (
     Labeller("symbols", "symbol_share > 0.06", "symbol_share < 0.02"),
     Labeller("shouting", "upper_share > 0.3", "upper_share < 0.1", min_words=5),
