@@ -32,10 +32,10 @@ _BROKEN_BYTE = re.compile("[\udc80-\udcff]")
 # A text that any rewriting of characters or white space would change.
 _NORMALIZATION_PROBE = " A\ufb01  \uff42\te\u0301\n"
 
-# What a worker remembers between batches.
+# What a worker remembers between batches: words with their ids, and a prime number of slots for verdicts on pairs.
 _CACHED_WORDS = 400_000
-_CACHED_WORD_CHARS = 32
-_CACHED_PAIRS = 400_000
+_CACHED_WORD_BYTES = 32
+_PAIR_SLOTS = 1_048_573
 
 
 @dataclass(frozen=True)
@@ -93,8 +93,8 @@ class PieceEncoder:
         for piece, number in self._ids.items():
             self._matcher.add_word(piece, number)
         self._matcher.make_automaton()
-        self._compatible = lru_cache(_CACHED_PAIRS)(self._survive_merging)
-        self._known_words: dict[str, bytes] = {}
+        self._verdicts = array("q", [-1]) * _PAIR_SLOTS
+        self._known = pa.table({"word": pa.array([], pa.large_string()), "ids": pa.array([], pa.large_binary())})
 
     def _longest_proper_prefix(self, piece: str) -> int:
         return next((self._ids[piece[:k]] for k in range(len(piece) - 1, 0, -1) if piece[:k] in self._ids), _NO_PIECE)
@@ -108,6 +108,14 @@ class PieceEncoder:
             parts[place : place + 2] = [parts[place] + parts[place + 1]]
         return parts == expected
 
+    def _compatible(self, left: int, right: int) -> int:
+        """:meth:`_survive_merging`, remembered. A slot holds the last pair that fell on it, and that pair's verdict."""
+        pair = (left + 1) * len(self._lengths) + right
+        entry = self._verdicts[pair % _PAIR_SLOTS]
+        if entry >> 1 != pair:
+            entry = self._verdicts[pair % _PAIR_SLOTS] = pair << 1 | self._survive_merging(left, right)
+        return entry & 1
+
     def encode_word(self, word: str) -> list[int]:
         lengths = self._lengths
         longest = [_NO_PIECE] * (len(word) + 1)
@@ -141,11 +149,16 @@ class PieceEncoder:
                 candidate = next_shorter[candidate]
         return ids[1:]
 
-    def _learn_word(self, word: str) -> bytes:
-        packed = array("i", self.encode_word(word)).tobytes()
-        if len(self._known_words) < _CACHED_WORDS and len(word) <= _CACHED_WORD_CHARS:
-            self._known_words[word] = packed
-        return packed
+    def _packed_ids(self, words: pa.Array) -> pa.Array:
+        """The ids of each of these distinct words, as bytes. Words are remembered as long as there is room."""
+        places = pc.index_in(words, self._known["word"]).fill_null(-1).to_numpy().copy()
+        new_words = words.filter(places < 0)
+        new_ids = [array("i", self.encode_word(word)).tobytes() for word in new_words.to_numpy(zero_copy_only=False)]
+        table = pa.concat_tables([self._known, pa.table([new_words, new_ids], self._known.schema)]).combine_chunks()
+        places[places < 0] = np.arange(len(self._known), len(table))
+        if len(self._known) < _CACHED_WORDS:
+            self._known = table.filter(pc.less_equal(pc.binary_length(table["word"]), _CACHED_WORD_BYTES))
+        return table["ids"].take(places).combine_chunks()
 
     def _split(self, texts: pa.Array) -> tuple[np.ndarray, pa.DictionaryArray]:
         """Offsets and words. A word takes the spaces before it, and an ASCII byte that is in no piece stands alone."""
@@ -161,9 +174,7 @@ class PieceEncoder:
 
     def encode(self, texts: pa.Array, add_end: bool) -> pa.ListArray:
         word_offsets, words = self._split(texts)
-        known, learn = self._known_words.get, self._learn_word
-        packed = pa.array([known(word) or learn(word) for word in words.dictionary.to_numpy(False)], pa.large_binary())
-        byte_offsets, data = text_bytes(packed.take(words.indices))
+        byte_offsets, data = text_bytes(self._packed_ids(words.dictionary).take(words.indices))
         offsets, ids = byte_offsets[word_offsets] // 4, data.view(np.int32)
         if add_end:
             offsets, ids = offsets + np.arange(len(offsets)), np.insert(ids, offsets[1:], self._model.end_id)

@@ -4,7 +4,7 @@ import hashlib
 import io
 import threading
 import zipfile
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import closing
 from itertools import pairwise
 from pathlib import Path
@@ -68,17 +68,30 @@ def _slices(columns: Iterable[pa.Array]) -> Iterator[slice]:
 
 
 def sliced_udf(spark: SparkSession, function: Callable[..., pa.Array], result: str) -> Callable[..., Column]:
-    """A column function from one that maps Arrow arrays to an array of the same length."""
+    """A column function from one that maps Arrow arrays to an array of the same length.
+
+    Each slice's result is sent off as soon as it is ready, since results can be several times as large as their texts.
+    """
     ship_library(spark)
     result_type = DataType.fromDDL(result)
     arrow_type = to_arrow_type(result_type)
 
-    def on_slices(*columns: pa.Array) -> pa.Array:
-        parts = [function(*(column[rows] for column in columns)).cast(arrow_type) for rows in _slices(columns)]
-        return pa.concat_arrays(parts)
+    def on_slices(columns: Sequence[pa.Array]) -> Iterator[pa.Array]:
+        for rows in _slices(columns):
+            yield function(*(column[rows] for column in columns)).cast(arrow_type)
+
+    def of_one_column(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return (result for column in batches for result in on_slices([column]))
+
+    def of_several_columns(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        return (result for columns in batches for result in on_slices(columns))
+
+    def call(*arguments: Column | str) -> Column:
+        udf = F.arrow_udf(of_one_column if len(arguments) == 1 else of_several_columns, result_type)
+        # The mark stops Spark from copying the call into filters and so computing it twice.
+        return udf.asNondeterministic()(*arguments)
 
-    # The mark stops Spark from copying the call into filters and so computing it twice.
-    return F.arrow_udf(on_slices, result_type).asNondeterministic()
+    return call
 
 
 def map_slices(table: DataFrame, function: Callable[[pa.RecordBatch], dict], result: str) -> DataFrame:
