@@ -59,5 +59,15 @@ def list_parts(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     return offsets_of(lists.value_lengths().fill_null(0).to_numpy()), lists.flatten().to_numpy(zero_copy_only=False)
 
 
+def matrix_array(matrix: np.ndarray) -> pa.ListArray:
+    """An Arrow list column with a list for each row."""
+    return list_array(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
+
+
+def as_matrix(lists: pa.ListArray) -> np.ndarray:
+    """An Arrow column of one or more lists of equal length, as rows."""
+    return lists.flatten().to_numpy().reshape(len(lists), -1)
+
+
 def struct_array(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))

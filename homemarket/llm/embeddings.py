@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from homemarket.llm.arrays import list_parts, owners_of, ranges
+from homemarket.llm.arrays import as_matrix, list_parts, owners_of, ranges
 from homemarket.llm.tasks import map_slices
 from homemarket.llm.tiles import compare_in_tiles, lowest_connected
 from homemarket.llm.words import hash_pairs
@@ -107,9 +107,9 @@ def list_decode(scores: np.ndarray, cap: float) -> tuple[np.ndarray, np.ndarray,
     return rows, directions, (top - allowance)[rows] + slack
 
 
-def _as_matrix(embeddings: pa.ListArray) -> np.ndarray:
+def _scaled(embeddings: pa.ListArray) -> np.ndarray:
     """Vectors of one length in double precision, scaled by powers of two so that no square overflows."""
-    vectors = embeddings.flatten().to_numpy().astype(np.float64).reshape(len(embeddings), -1)
+    vectors = as_matrix(embeddings).astype(np.float64)
     return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
 
 
@@ -118,7 +118,7 @@ def _buckets(vectors: pa.RecordBatch, filters: CapFilters, cap: float) -> dict:
     rows, buckets = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
     for length in np.unique(lengths):
         alike = np.flatnonzero(lengths == length)
-        passing, passed = filters.passed(_as_matrix(vectors["embedding"].take(alike)), cap)
+        passing, passed = filters.passed(_scaled(vectors["embedding"].take(alike)), cap)
         rows.append(alike[passing])
         buckets.append(hash_pairs(families[rows[-1]], passed))
     rows, buckets = np.concatenate(rows), np.concatenate(buckets).view(np.int64)
@@ -147,7 +147,7 @@ def _count_links(tile: pa.RecordBatch, left: slice, right: slice, min_cosine: fl
     is_new = ~_met_earlier(tile["earlier"], left, right)
     if not is_new.any():
         return None
-    vectors = _as_matrix(tile["embedding"])
+    vectors = _scaled(tile["embedding"])
     norms = np.linalg.norm(vectors, axis=1)
     linked = is_new & (vectors[left] @ vectors[right].T / np.outer(norms[left], norms[right]) >= min_cosine)
     one, other = np.nonzero(np.triu(linked, 1) if left == right else linked)

@@ -20,7 +20,16 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from homemarket.llm.arrays import list_array, list_parts, list_sums, offsets_of, ranges, starts_run
+from homemarket.llm.arrays import (
+    as_matrix,
+    list_array,
+    list_parts,
+    list_sums,
+    matrix_array,
+    offsets_of,
+    ranges,
+    starts_run,
+)
 from homemarket.llm.documents import texts_of, with_ids, without_ids
 from homemarket.llm.tasks import map_slices
 from homemarket.llm.tiles import compare_in_tiles, lowest_connected
@@ -87,39 +96,49 @@ class MinHash:
             row[filled] = np.minimum.reduceat(np.multiply(shingles, multiplier, out=hashed), offsets[filled])
         return minima >> 16
 
+    def buckets(self, minima: np.ndarray) -> pa.ListArray:
+        """Each set's bucket in each band: a hash of the band's number and its minima."""
+        buckets = np.arange(self.bands, dtype=np.uint64)[:, None]
+        for rows in np.split(minima, self.band_rows):
+            buckets = hash_pairs(buckets, rows)
+        return matrix_array(buckets.view(np.int64).T)
+
     def sketch(self, docs: pa.RecordBatch) -> dict:
-        """Each document's set size, a 128-bit digest of its set, and its bucket in each band."""
+        """Each document's set size, a 128-bit digest of its set, and its buckets."""
         offsets, shingles = self.shingle_sets(docs["text"])
-        buckets = np.repeat(np.arange(self.bands, dtype=np.uint64), len(docs)).reshape(self.bands, len(docs))
-        for rows in np.split(self.minima(offsets, shingles), self.band_rows):
-            buckets = hash_pairs(buckets, rows)
         return {
             "doc_id": docs["doc_id"],
             "n_shingles": np.diff(offsets),
             "digest": [xxhash.xxh3_128_digest(shingles[start:end]) for start, end in pairwise(offsets.tolist())],
-            "buckets": list_array(np.arange(len(docs) + 1) * self.bands, buckets.T.ravel().view(np.int64)),
+            "buckets": self.buckets(self.minima(offsets, shingles)),
         }
 
     def full_sets(self, docs: pa.RecordBatch) -> dict:
-        """Each document's shingles, and a signature with one byte of each minimum."""
+        """Each document's buckets, a signature with one byte of each minimum, and its shingles."""
         offsets, shingles = self.shingle_sets(docs["text"])
-        signatures = self.minima(offsets, shingles).T.astype(np.int8)
+        minima = self.minima(offsets, shingles)
         return {
             "doc_id": docs["doc_id"],
-            "signature": list_array(np.arange(len(docs) + 1) * signatures.shape[1], signatures.ravel()),
+            "buckets": self.buckets(minima),
+            "signature": matrix_array(minima.astype(np.int8).T),
             "shingles": list_array(offsets, shingles.view(np.int64)),
         }
 
     def links(self, tile: pa.RecordBatch, left: slice, right: slice) -> dict | None:
-        """Enough confirmed links to connect all that are similar across the two sides and not yet connected."""
+        """Enough confirmed links to connect all that are similar across the two sides and not yet connected.
+
+        A pair that shares several buckets is left to the lowest of them.
+        """
         rows, components = np.arange(len(tile)), tile["component"].to_numpy()
-        signatures = tile["signature"].flatten().to_numpy().reshape(len(tile), -1)
+        buckets, signatures, here = as_matrix(tile["buckets"]), as_matrix(tile["signature"]), tile["bucket"][0].as_py()
+        is_lower = (buckets < here) & (here in buckets[0])
         offsets, shingles = list_parts(tile["shingles"])
         numbers, distinct = pd.factorize(shingles)
         sizes, is_own = np.diff(offsets), np.zeros(len(distinct), bool)
         linked = []
         for row in rows[left]:
             others = rows[right][(rows[right] > row) & (components[right] != components[row])]
+            others = others[~((buckets[others] == buckets[row]) & is_lower[row]).any(axis=1)]
             others = others[(signatures[others] == signatures[row]).sum(axis=1) >= self.least_agreement]
             if len(others):
                 own = numbers[offsets[row] : offsets[row + 1]]
@@ -138,8 +157,8 @@ def near_duplicate_groups(docs: DataFrame, method: MinHash = MinHash()) -> DataF
 
     Words lie between ASCII white space, with A to Z lower-cased, and shingles are compared by 64-bit hashes. A text
     with too few words has them all as its one shingle. A null text, or one without words, has none and is linked with
-    nothing. So is a row with a null id, whose component is null. Rows that share an id are one document: all are
-    returned, with the same component.
+    nothing. So is a row with a null id, whose component is null. Repeated rows are all returned, with the same
+    component. Different texts that were given one id are each linked under that id.
     """
     texts = texts_of(docs)
     sketches = materialize(
@@ -194,7 +213,7 @@ def _shared_buckets(sketches: DataFrame) -> DataFrame:
 
 
 def _components(texts: DataFrame, members: DataFrame, method: MinHash) -> DataFrame:
-    schema = "doc_id bigint, signature array<tinyint>, shingles array<bigint>"
+    schema = "doc_id bigint, buckets array<bigint>, signature array<tinyint>, shingles array<bigint>"
     sets = materialize(map_slices(with_ids(texts, members), method.full_sets, schema))
 
     def confirm(places: DataFrame) -> DataFrame:
