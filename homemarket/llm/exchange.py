@@ -14,7 +14,7 @@ from typing import Protocol
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from homemarket.llm.arrays import offsets_of, starts_run
@@ -27,7 +27,7 @@ BLOCK_BYTES = Setting("spark.homemarket.llm.blockBytes", 4 << 20)
 # A sender cuts its keys into at most this many packets. More blocks take more hops, so packets never get tiny.
 MAX_FAN_OUT = Setting("spark.homemarket.llm.maxFanOut", 1024)
 
-_PACKETS = "receiver bigint, sender bigint, payload binary"
+_PACKETS = "receiver int, sender int, payload binary"
 _BLOCKS_PER_TASK = 4
 _ROW_BYTES = 16
 _LOW_BITS = 16
@@ -83,8 +83,8 @@ class BlockedCorpus:
             return pa.table(block.finish(_totals(block.values, replies)), schema)
 
         # Rows that are alike in every column reach the worker once, so that no number of them overfills a block.
-        block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(self.block_count))
-        dealt = self.docs.withColumn("block", block).repartition(routes.tasks, "block")
+        block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(self.block_count)).cast("int")
+        dealt = self.docs.withColumn("block", block).repartitionById(routes.tasks, "block")
         blocks = dealt.groupBy(dealt.columns).agg(F.count("*").alias("repeats")).groupBy("block")
         replies = _answer(blocks.applyInArrow(offer, _PACKETS), routes, combine, hop=1)
         return blocks.cogroup(routes.inboxes(replies)).applyInArrow(finish, result)
@@ -112,9 +112,8 @@ class _Routes:
         payloads = [_pack_offer(keys[a:b], values[a:b]) for a, b in zip(cuts, [*cuts[1:], len(keys)])]
         return {"receiver": receivers, "sender": np.full(len(cuts), sender), "payload": payloads}
 
-    def inboxes(self, packets: DataFrame):
-        renamed = packets.select(*(F.col(name).alias(name) for name in packets.columns))
-        return renamed.repartition(self.tasks, "receiver").groupBy("receiver")
+    def inboxes(self, packets: DataFrame) -> GroupedData:
+        return packets.repartitionById(self.tasks, "receiver").groupBy("receiver")
 
 
 def _answer(offers: DataFrame, routes: _Routes, combine: np.ufunc, hop: int) -> DataFrame:
