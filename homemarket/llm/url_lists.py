@@ -91,10 +91,12 @@ def _probes(fetches: DataFrame, intervals: DataFrame) -> DataFrame:
 def _as_of(probes: DataFrame, intervals: DataFrame) -> DataFrame:
     """The probes whose pattern had an entry in force at their time, with that ``entry``.
 
-    Probes and intervals are sorted together by time within each pattern and period. Where a period has too many
-    probes for one task they are spread over salts, each with a copy of the period's intervals.
+    Probes and intervals are sorted together by time within each pattern and period. Where a period has more
+    than one task's share of the probes, they are spread over salts, each with a copy of the period's intervals.
     """
-    limit = MAX_GROUP_ROWS.of(probes.sparkSession)
+    spark = probes.sparkSession
+    fair_share = probes.count() // int(spark.conf.get("spark.sql.shuffle.partitions")) + 1
+    limit = min(fair_share, MAX_GROUP_ROWS.of(spark))
     periods = measure(probes.groupBy("pattern", "period").agg(F.expr(f"ceil(count(*) / {limit}) AS salts")))
     salted = join_lookup(probes, periods, ["pattern", "period"]).withColumn(
         "salt", F.expr("pmod(xxhash64(host, path, time), salts)")
