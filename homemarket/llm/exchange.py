@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from homemarket.llm.arrays import offsets_of, starts_run
-from homemarket.llm.tasks import arrow_schema, ship_library
+from homemarket.llm.tasks import arrow_schema, map_slices
 from homemarket.settings import Setting
 
 # The text that a worker holds at once.
@@ -70,21 +70,22 @@ class BlockedCorpus:
     def exchange(self, prepare: Callable[[pa.RecordBatch], Block], combine: np.ufunc, result: str) -> DataFrame:
         """The rows of every block's ``finish``, with the blocks' values combined per key by a sum or a minimum."""
         spark = self.docs.sparkSession
-        ship_library(spark)
         routes = _Routes.between(self.block_count, MAX_FAN_OUT.of(spark), spark.sparkContext.defaultParallelism)
         packets, schema = arrow_schema(_PACKETS), arrow_schema(result)
 
         def offer(key: tuple, docs: pa.Table) -> pa.Table:
-            block = prepare(_as_batch(docs))
+            block = prepare(_expanded(docs))
             return pa.table(routes.packets(key[0].as_py(), 0, block.keys, block.values), packets)
 
         def finish(docs: pa.Table, replies: pa.Table) -> pa.Table:
-            block = prepare(_as_batch(docs))
+            block = prepare(_expanded(docs))
             return pa.table(block.finish(_totals(block.values, replies)), schema)
 
         # Rows that are alike in every column reach the worker once, so that no number of them overfills a block.
         block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(self.block_count)).cast("int")
-        dealt = self.docs.withColumn("block", block).repartitionById(routes.tasks, "block")
+        numbered = self.docs.withColumn("block", block)
+        columns = ", ".join(f"{name} {'binary' if name == 'text' else kind}" for name, kind in numbered.dtypes)
+        dealt = map_slices(numbered, _compressed, columns).repartitionById(routes.tasks, "block")
         blocks = dealt.groupBy(dealt.columns).agg(F.count("*").alias("repeats")).groupBy("block")
         replies = _answer(blocks.applyInArrow(offer, _PACKETS), routes, combine, hop=1)
         return blocks.cogroup(routes.inboxes(replies)).applyInArrow(finish, result)
@@ -165,8 +166,19 @@ def _totals(offered: np.ndarray, replies: pa.Table) -> np.ndarray:
     return offered + np.concatenate([np.zeros(0, np.int64), *gaps])
 
 
-def _as_batch(table: pa.Table) -> pa.RecordBatch:
-    return table.combine_chunks().to_batches()[0]
+def _compressed(docs: pa.RecordBatch) -> dict:
+    """Prose takes a third less room under Zstandard, text by text, than under the shuffle's default codec."""
+    return _with_texts(docs, zstandard.ZstdCompressor().compress, pa.binary())
+
+
+def _expanded(docs: pa.Table) -> pa.RecordBatch:
+    (whole,) = docs.combine_chunks().to_batches()
+    return pa.record_batch(_with_texts(whole, zstandard.ZstdDecompressor().decompress, pa.string()))
+
+
+def _with_texts(docs: pa.RecordBatch, convert: Callable[[bytes], bytes], kind: pa.DataType) -> dict:
+    texts = [text and convert(text) for text in docs["text"].cast(pa.large_binary()).to_pylist()]
+    return dict(zip(docs.column_names, docs.columns), text=pa.array(texts, kind))
 
 
 def _pack_offer(keys: np.ndarray, values: np.ndarray) -> bytes:
