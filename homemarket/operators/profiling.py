@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from homemarket.functions import quoted, round_half_even, text_literal
 from homemarket.operators.aggregation import Quantile, summarize_each
 from homemarket.operators.cleaning import parse_numbers
-from homemarket.operators.sizing import for_sketching
+from homemarket.operators.sizing import for_sketching, join_lookup, reads_little
 from homemarket.operators.tables import select_present, stack
+from homemarket.sources.scratch import materialize
 
 # The numbers that describe a home and its sale.
 PROFILE_FIELDS = (
@@ -26,6 +27,8 @@ PROFILE_FIELDS = (
 PERCENTILES = (25, 50, 75, 90, 95)
 HIGH_MISSING_PERCENT = 90
 
+_BY_FREQUENCY = "ORDER BY row_count DESC, category"
+
 
 def row_counts(stages: Mapping[str, DataFrame]) -> DataFrame:
     """Rows and columns of each named table."""
@@ -38,17 +41,40 @@ def row_counts(stages: Mapping[str, DataFrame]) -> DataFrame:
 
 def value_counts(table: DataFrame, fields: Sequence[str]) -> DataFrame:
     """For each text field, its non-null values with their count, share and rank, most frequent first."""
-    return (
+    counts = (
         table.unpivot([], list(fields), "field", "category")
         .where("category IS NOT NULL")
         .groupBy("field", "category")
         .agg(F.expr("count(*) AS row_count"))
+    )
+    if not reads_little(table):
+        return _ranked_in_slices(counts)
+    return counts.selectExpr(
+        "*",
+        "row_count / sum(row_count) OVER (PARTITION BY field) AS share",
+        f"bigint(row_number() OVER (PARTITION BY field {_BY_FREQUENCY})) AS frequency_rank",
+    )
+
+
+def _ranked_in_slices(counts: DataFrame) -> DataFrame:
+    """Free text has about as many values as rows, so each task ranks one range and adds the sizes of those before."""
+    ranges = counts.repartitionByRange("field", F.desc("row_count"), "category")
+    sliced = materialize(ranges.withColumn("slice", F.spark_partition_id()))
+    slices = (
+        sliced.groupBy("field", "slice")
+        .agg(F.expr("count(*) AS categories"), F.expr("sum(row_count) AS slice_rows"))
         .selectExpr(
-            "*",
-            "row_count / sum(row_count) OVER (PARTITION BY field) AS share",
-            "bigint(row_number() OVER (PARTITION BY field ORDER BY row_count DESC, category)) AS frequency_rank",
+            "field",
+            "slice",
+            "sum(categories) OVER (PARTITION BY field ORDER BY slice) - categories AS ranked_before",
+            "sum(slice_rows) OVER (PARTITION BY field) AS field_rows",
         )
     )
+    return join_lookup(sliced, slices, ["field", "slice"], "inner").selectExpr(
+        *counts.columns,
+        "row_count / field_rows AS share",
+        f"ranked_before + row_number() OVER (PARTITION BY field, slice {_BY_FREQUENCY}) AS frequency_rank",
+    )
 
 
 def value_measures(table: DataFrame) -> dict[str, str]:

@@ -1,9 +1,11 @@
+from collections import Counter
+
 import numpy as np
 import pandas as pd
 
 from homemarket.operators import profiling
 from homemarket.session import literal_table
-from tests.support import plan_of, rows
+from tests.support import AS_IF_LARGE, configured, counting_reads, plan_of, rows
 
 
 def test_the_threshold_applies_to_the_percentage_as_shown(spark):
@@ -40,3 +42,18 @@ def test_each_report_is_one_scan(spark, sample_warehouse):
         lambda t: profiling.value_counts(t, ["city", "mls_status"]),
     )
     assert [plan_of(report(sales)).count("FileScan") for report in reports] == [1, 1, 1]
+
+
+def test_many_categories_are_ranked_in_slices_from_one_reading(spark):
+    values = [(f"street {n * n % 401}", None if n % 9 == 0 else f"kind {n % 4}") for n in range(1500)]
+    expected = []
+    for field, column in zip(("address", "kind"), zip(*values)):
+        counts = Counter(filter(None, column))
+        for rank, value in enumerate(sorted(counts, key=lambda value: (-counts[value], value)), start=1):
+            expected.append((field, value, counts[value], counts[value] / counts.total(), rank))
+    table, rows_read = counting_reads(literal_table(spark, values, "address string, kind string"))
+    with configured(spark, AS_IF_LARGE):
+        ranked = profiling.value_counts(table, ["address", "kind"])
+        assert rows(ranked) == sorted(expected) and rows_read.value == len(values)
+        assert all("slice#" in line for line in plan_of(ranked).splitlines() if "row_number" in line)
+        assert rows(profiling.value_counts(table.limit(0), ["kind"])) == []
