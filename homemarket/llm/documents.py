@@ -1,9 +1,10 @@
 """Picking documents by id, without moving their texts unless the ids are too many to broadcast."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from homemarket.llm.tasks import SLICE_BYTES, valid_text
-from homemarket.operators.sizing import measure
+from homemarket.operators.sizing import measure, salted_join
 from homemarket.sources.metadata import inputs_of
 
 
@@ -31,5 +32,9 @@ def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def _join_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    listed = measure(ids.selectExpr("doc_id AS listed_id").distinct()).for_join()
-    return docs.join(listed, docs["doc_id"] == listed["listed_id"], how)
+    """If the texts must be shuffled, those with a null or a much repeated id are spread over many tasks."""
+    listed = measure(ids.selectExpr("doc_id AS listed_id").distinct())
+    if listed.fits_broadcast:
+        return docs.join(listed.for_join(), docs["doc_id"] == listed.table["listed_id"], how)
+    keyed = docs.select(docs["doc_id"].alias("listed_id"), F.struct("*").alias("row"))
+    return salted_join(keyed, listed.table, ["listed_id"], how).select("row.*")
