@@ -17,7 +17,8 @@ import zstandard
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from homemarket.llm.arrays import offsets_of, starts_run
+from homemarket.llm.arrays import starts_run
+from homemarket.llm.packing import PACKED, pack_lists, unpack_lists
 from homemarket.llm.tasks import arrow_schema, map_slices
 from homemarket.settings import Setting
 
@@ -25,19 +26,18 @@ from homemarket.settings import Setting
 BLOCK_BYTES = Setting("spark.homemarket.llm.blockBytes", 4 << 20)
 
 # A sender cuts its keys into at most this many packets. More blocks take more hops, so packets never get tiny.
-MAX_FAN_OUT = Setting("spark.homemarket.llm.maxFanOut", 1024)
+MAX_FAN_OUT = Setting("spark.homemarket.llm.maxFanOut", 16_384)
 
-_PACKETS = "receiver int, sender int, payload binary"
+_PACKETS = f"receiver int, sender int, {PACKED}"
 _BLOCKS_PER_TASK = 4
 _ROW_BYTES = 16
-_LOW_BITS = 16
 
 
 class Block(Protocol):
     """What an operator makes of a block of documents. It must not depend on their order."""
 
     keys: np.ndarray
-    """Distinct unsigned 64-bit hashes, ascending."""
+    """Unsigned 64-bit hashes, ascending. Those cut by :attr:`BlockedCorpus.fingerprint_mask` take least room."""
 
     values: np.ndarray
     """The block's own value for each key."""
@@ -69,13 +69,11 @@ class BlockedCorpus:
 
     def exchange(self, prepare: Callable[[pa.RecordBatch], Block], combine: np.ufunc, result: str) -> DataFrame:
         """The rows of every block's ``finish``, with the blocks' values combined per key by a sum or a minimum."""
-        spark = self.docs.sparkSession
-        routes = _Routes.between(self.block_count, MAX_FAN_OUT.of(spark), spark.sparkContext.defaultParallelism)
-        packets, schema = arrow_schema(_PACKETS), arrow_schema(result)
+        routes, schema = _Routes.of(self), arrow_schema(result)
 
         def offer(key: tuple, docs: pa.Table) -> pa.Table:
             block = prepare(_expanded(docs))
-            return pa.table(routes.packets(key[0].as_py(), 0, block.keys, block.values), packets)
+            return routes.packets(key[0].as_py(), 0, block.keys, block.values)
 
         def finish(docs: pa.Table, replies: pa.Table) -> pa.Table:
             block = prepare(_expanded(docs))
@@ -98,20 +96,39 @@ class _Routes:
     fan_out: int
     hops: int
     tasks: int
+    spare_bits: int
 
     @classmethod
-    def between(cls, blocks: int, max_fan_out: int, cores: int) -> "_Routes":
-        hops = max(math.ceil(math.log(blocks, max_fan_out)), 1)
-        return cls(max(math.ceil(blocks ** (1 / hops)), 2), hops, max(cores, blocks // _BLOCKS_PER_TASK))
-
-    def packets(self, sender: int, hop: int, keys: np.ndarray, values: np.ndarray) -> dict:
+    def of(cls, corpus: BlockedCorpus) -> "_Routes":
+        spark, blocks = corpus.docs.sparkSession, corpus.block_count
+        hops = max(math.ceil(math.log(blocks, MAX_FAN_OUT.of(spark))), 1)
+        return cls(
+            fan_out=max(math.ceil(blocks ** (1 / hops)), 2),
+            hops=hops,
+            tasks=max(spark.sparkContext.defaultParallelism, blocks // _BLOCKS_PER_TASK),
+            spare_bits=64 - int(corpus.fingerprint_mask).bit_count(),
+        )
+
+    def packets(self, sender: int, hop: int, keys: np.ndarray, values: np.ndarray) -> pa.Table:
+        """Sorted keys are stored as steps. The bits that a fingerprint leaves empty go apart."""
         place = self.fan_out ** (self.hops - 1 - hop)
         range_width = (1 << 64) // self.fan_out**self.hops + 1
         prefixes = (keys // np.uint64(range_width * place)).astype(np.int64)
         cuts = np.flatnonzero(starts_run(prefixes))
         receivers = sender + (prefixes[cuts] % self.fan_out - sender // place % self.fan_out) * place
-        payloads = [_pack_offer(keys[a:b], values[a:b]) for a, b in zip(cuts, [*cuts[1:], len(keys)])]
-        return {"receiver": receivers, "sender": np.full(len(cuts), sender), "payload": payloads}
+        high = keys >> self.spare_bits
+        steps = np.diff(high, prepend=np.uint64(0))
+        steps[cuts] = high[cuts]
+        rows = np.column_stack([steps, keys - (high << self.spare_bits), values.view(np.uint64)])
+        return _addressed(pack_lists(rows, np.append(cuts, len(keys))), receivers, sender)
+
+    def contents(self, packets: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The keys and values of the packets, and where each packet begins."""
+        rows, offsets = unpack_lists(packets, 3)
+        steps, spare, values = rows.T
+        high, firsts = np.cumsum(steps), offsets[:-1]
+        high -= np.repeat(high[firsts] - steps[firsts], np.diff(offsets))
+        return high << self.spare_bits | spare, values.astype(np.int64), offsets
 
     def inboxes(self, packets: DataFrame) -> GroupedData:
         return packets.repartitionById(self.tasks, "receiver").groupBy("receiver")
@@ -119,19 +136,18 @@ class _Routes:
 
 def _answer(offers: DataFrame, routes: _Routes, combine: np.ufunc, hop: int) -> DataFrame:
     """A reply to each offer. Before the last hop, a receiver passes its merged offers on and waits for their totals."""
-    packets = arrow_schema(_PACKETS)
 
     def reply(inbox: pa.Table) -> pa.Table:
-        merged = _Merged(inbox, combine)
-        return pa.table(merged.finish(merged.values), packets)
+        merged = _Merged(inbox, routes, combine)
+        return merged.finish(merged.values)
 
     def pass_on(inbox: pa.Table) -> pa.Table:
-        merged = _Merged(inbox, combine)
-        return pa.table(routes.packets(inbox["receiver"][0].as_py(), hop, merged.keys, merged.values), packets)
+        merged = _Merged(inbox, routes, combine)
+        return routes.packets(inbox["receiver"][0].as_py(), hop, merged.keys, merged.values)
 
     def pass_back(inbox: pa.Table, replies: pa.Table) -> pa.Table:
-        merged = _Merged(inbox, combine)
-        return pa.table(merged.finish(_totals(merged.values, replies)), packets)
+        merged = _Merged(inbox, routes, combine)
+        return merged.finish(_totals(merged.values, replies))
 
     inboxes = routes.inboxes(offers)
     if hop == routes.hops:
@@ -143,27 +159,31 @@ def _answer(offers: DataFrame, routes: _Routes, combine: np.ufunc, hop: int) ->
 class _Merged:
     """The offers that reached one receiver, combined per key."""
 
-    def __init__(self, inbox: pa.Table, combine: np.ufunc):
-        keys, values = zip(*map(_unpack_offer, inbox["payload"].to_pylist()))
-        self._inbox, self._offsets = inbox, offsets_of(list(map(len, keys)))
-        keys, self._offered = np.concatenate(keys), np.concatenate(values)
+    def __init__(self, inbox: pa.Table, routes: _Routes, combine: np.ufunc):
+        self._inbox = inbox
+        keys, self._offered, self._offsets = routes.contents(inbox)
         self._order = np.argsort(keys)
         keys = keys[self._order]
         self._is_first = starts_run(keys)
         self.keys = keys[self._is_first]
         self.values = combine.reduceat(self._offered[self._order], np.flatnonzero(self._is_first))
 
-    def finish(self, totals: np.ndarray) -> dict:
-        """A reply says how far each total is from the value offered, which is mostly zero."""
-        gaps = -self._offered
-        gaps[self._order] += totals[np.cumsum(self._is_first) - 1]
-        payloads = [_pack(part[None]) for part in np.split(gaps, self._offsets[1:-1])]
-        return {"receiver": self._inbox["sender"], "sender": self._inbox["receiver"], "payload": payloads}
+    def finish(self, totals: np.ndarray) -> pa.Table:
+        """A reply has the bits in which each total differs from the value offered, which are mostly none."""
+        changes = self._offered.copy()
+        changes[self._order] ^= totals[np.cumsum(self._is_first) - 1]
+        packed = pack_lists(changes.view(np.uint64)[:, None], self._offsets)
+        return _addressed(packed, receivers=self._inbox["sender"], sender=self._inbox["receiver"][0].as_py())
 
 
 def _totals(offered: np.ndarray, replies: pa.Table) -> np.ndarray:
-    gaps = [_unpack(payload, 1)[0] for payload in replies.sort_by("sender")["payload"].to_pylist()]
-    return offered + np.concatenate([np.zeros(0, np.int64), *gaps])
+    changes, _ = unpack_lists(replies.sort_by("sender"), 1)
+    return offered ^ changes.ravel().view(np.int64)
+
+
+def _addressed(packed: pa.Table, receivers: np.ndarray | pa.ChunkedArray, sender: int) -> pa.Table:
+    addresses = np.asarray(receivers, np.int32), np.full(len(packed), sender, np.int32)
+    return pa.table([*addresses, *packed.columns], names=["receiver", "sender", *packed.column_names])
 
 
 def _compressed(docs: pa.RecordBatch) -> dict:
@@ -179,35 +199,3 @@ def _expanded(docs: pa.Table) -> pa.RecordBatch:
 def _with_texts(docs: pa.RecordBatch, convert: Callable[[bytes], bytes], kind: pa.DataType) -> dict:
     texts = [text and convert(text) for text in docs["text"].cast(pa.large_binary()).to_pylist()]
     return dict(zip(docs.column_names, docs.columns), text=pa.array(texts, kind))
-
-
-def _pack_offer(keys: np.ndarray, values: np.ndarray) -> bytes:
-    """Sorted keys are stored as steps. Their low bits go apart, since those of a fingerprint are all but empty."""
-    high, low = (keys >> _LOW_BITS).view(np.int64), keys.astype(np.int16)
-    return _pack(np.stack([np.diff(high, prepend=0), low, values]))
-
-
-def _unpack_offer(payload: bytes) -> tuple[np.ndarray, np.ndarray]:
-    steps, low, values = _unpack(payload, 3)
-    return np.cumsum(steps).view(np.uint64) << _LOW_BITS | low.astype(np.uint16), values.copy()
-
-
-def _pack(columns: np.ndarray) -> bytes:
-    """Compress integers one byte position at a time, so that each position gets a code table of its own."""
-    unsigned = (columns << 1 ^ columns >> 63).astype("<i8", copy=False)
-    planes = np.ascontiguousarray(unsigned.view(np.uint8).reshape(len(columns), -1, 8).transpose(0, 2, 1))
-    used = planes.any(axis=2)
-    used[:, 0] = True
-    packer = zstandard.ZstdCompressor(level=1).compressobj(size=int(used.sum()) * columns.shape[1])
-    blocks = [packer.compress(plane) + packer.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes[used]]
-    return b"".join([np.packbits(used).tobytes(), *blocks, packer.flush()])
-
-
-def _unpack(payload: bytes, column_count: int) -> np.ndarray:
-    used = np.unpackbits(np.frombuffer(payload, np.uint8, column_count)).reshape(column_count, 8)
-    planes = np.frombuffer(zstandard.decompress(payload[column_count:]), np.uint8).reshape(int(used.sum()), -1)
-    digits = np.zeros((column_count, planes.shape[1], 8), np.uint8)
-    for plane, column, position in zip(planes, *np.nonzero(used)):
-        digits[column, :, position] = plane
-    unsigned = digits.view("<u8")[..., 0]
-    return (unsigned >> 1).view(np.int64) ^ -(unsigned & 1).view(np.int64)

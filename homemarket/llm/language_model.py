@@ -21,7 +21,8 @@ from homemarket.llm.tasks import valid_text
 from homemarket.llm.words import Words, hash_pairs
 from homemarket.sources.scratch import materialize
 
-# A word's key is odd. A longer n-gram's key is a fingerprint plus twice its length. The empty n-gram has the key 0.
+# The keys of words and of the empty n-gram are odd. A longer n-gram's key is a fingerprint, which is even.
+_EMPTY = np.uint64(1)
 _END = np.uint64(0x8000_0000_0000_0001)
 _MAX_ORDER = 7
 _ROOT = 0
@@ -132,7 +133,7 @@ class _NgramBlock:
         times = np.concatenate([[0], np.repeat(self._trained_on * self._repeats, self._lengths)])
 
         # The n-grams are numbered by length. `_ending_at[k]` has the one of k + 1 tokens at each place, or the root.
-        keys, counts = [np.zeros(1, np.uint64)], [times.sum(keepdims=True)]
+        keys, counts = [np.array([_EMPTY])], [times.sum(keepdims=True)]
         self._ending_at = np.full((order, len(stream)), _ROOT, np.int32)
         hashes, places = stream, np.arange(len(stream))
         for length in range(1, order + 1):
@@ -140,7 +141,7 @@ class _NgramBlock:
                 goes_on = (places + 1 < len(stream)) & ((stream[places] != _END) | (length == 2))
                 places = places[goes_on] + 1
                 hashes = hash_pairs(hashes[goes_on], stream[places])
-            numbers, distinct = pd.factorize(hashes if length == 1 else hashes & mask | np.uint64(2 * length))
+            numbers, distinct = pd.factorize(hashes if length == 1 else hashes & mask)
             self._ending_at[length - 1, places] = numbers + sum(map(len, keys))
             keys.append(distinct)
             counts.append(np.bincount(numbers, times[places], len(distinct)).astype(np.int64))
