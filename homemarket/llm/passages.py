@@ -5,9 +5,10 @@ a node at ``centre`` spanning ``left`` to ``right`` stands for all that lie with
 Only the few nodes wide enough for a passage matter.
 
 1. Each such window is matched to the first document that has a window with the same minimum.
-2. An interval join finds where the windows of enough hash functions point to the same document.
-3. Those stretches are verified against that document's text.
-4. A stretch whose windows point to documents that hold only bits of it is settled by exact fingerprints.
+2. An interval join finds the stretches whose windows have been seen before under enough hash functions.
+3. They are verified against each document that several of those windows point to.
+4. Those documents may hold only bits of a stretch. Then its true source has been seen before too, so the stretches
+   that remain are searched among themselves, exactly and allowing for an edit.
 
 Nothing is compared pairwise, so a passage costs the same per copy however many copies there are.
 """
@@ -26,9 +27,10 @@ from pyspark.sql import functions as F
 from homemarket.llm.arrays import covered_at_least, interleave, offsets_of, owners_of, ranges, starts_run
 from homemarket.llm.documents import texts_of, with_ids
 from homemarket.llm.exchange import BlockedCorpus
+from homemarket.llm.gapped_runs import SHINGLES, TEXT_KEYS, repeated_runs
 from homemarket.llm.tasks import map_slices, sliced_udf, valid_text
 from homemarket.llm.words import Words, hash_pairs, hash_runs, mix
-from homemarket.operators.sizing import join_lookup, measure, salted_join
+from homemarket.operators.sizing import measure, salted_join
 from homemarket.sources.scratch import materialize
 
 # Equal hashes are ranked by their scrambled position, which keeps the tree of a repetitive text shallow.
@@ -36,8 +38,6 @@ _SCRAMBLE = 0x9E3779B1
 _UNSCRAMBLE = pow(_SCRAMBLE, -1, 1 << 32)
 _HIGH_HALF = np.uint64(0xFFFF_FFFF_0000_0000)
 
-# A text is named by its id and its hash, in case different texts were given one id.
-_TEXT_KEYS = ["doc_id", "variant"]
 _PASSAGES = "doc_id bigint, variant bigint, start bigint, end bigint, source_id bigint"
 
 
@@ -68,8 +68,9 @@ def scrambled(positions: np.ndarray) -> np.ndarray:
 class PassageSearch:
     """A passage has ``min_words`` words or more, and is compared by its shingles of ``shingle_words`` words.
 
-    It is a candidate where ``min_agreeing`` of ``hash_functions`` minima point to one earlier document. At a
-    ``similarity`` of 0.8, the defaults make that so for 99 percent of the runs of ``min_words`` words.
+    It is a candidate where earlier documents have ``min_agreeing`` of its ``hash_functions`` minima. At a
+    ``similarity`` of 0.8, the defaults find over 98 percent of the runs of ``min_words`` words, whichever other
+    documents hold bits of them. A longer passage has many such runs.
     """
 
     min_words: int = 50
@@ -92,6 +93,16 @@ class PassageSearch:
         """The shingles that two shortest passages share at the given Jaccard similarity."""
         return math.ceil(round(2 * self.width * self.similarity / (1 + self.similarity), 9))
 
+    @property
+    def least_pointing(self) -> int:
+        """The minima that make a document worth verifying against. A single one is mostly a common phrase."""
+        return min(2, self.min_agreeing, self.hash_functions - self.min_agreeing + 1)
+
+    @property
+    def gaps(self) -> range:
+        """How many shingles in a row one edit can take from a shortest passage that stays similar."""
+        return range(self.shingle_words - 1, self.width - self.least_shared + 1)
+
     def verify(self, stretches: pa.RecordBatch) -> dict:
         """The passages within candidate stretches of which every shortest run shares enough with the source text."""
         source_ids = stretches["source_id"].to_numpy()
@@ -109,22 +120,29 @@ class PassageSearch:
         shared = np.flatnonzero(found)
         first, end = shared[found_before[first]], shared[found_before[end] - 1] + self.shingle_words
         shift = (stretches["start"].to_numpy() - words.offsets[:-1])[rows]
-        carried = {name: stretches[name].take(rows) for name in (*_TEXT_KEYS, "source_id")}
+        carried = {name: stretches[name].take(rows) for name in (*TEXT_KEYS, "source_id")}
         return carried | {"start": first + shift, "end": end + shift}
 
-    def fingerprints(self, stretches: pa.RecordBatch) -> dict:
-        """A hash of every shortest passage in the stretches that doesn't lie within one of their ``passages``."""
+    def unsettled_shingles(self, stretches: pa.RecordBatch) -> dict:
+        """The shingles of every shortest passage in the stretches that their ``passages`` don't cover whole."""
         words = Words.of(stretches["text"])
-        shifts, is_open = stretches["start"].to_numpy() - words.offsets[:-1], words.begins_run(self.min_words)
+        shifts, is_open = stretches["start"].to_numpy() - words.offsets[:-1], words.begins_run(self.shingle_words)
         rows, first, end = _spans(stretches["passages"])
-        covered_starts = np.stack([first, end - self.min_words + 1]) - shifts[rows]
-        first, end = np.clip(covered_starts, words.offsets[rows], words.offsets[rows + 1])
+        covered = np.stack([first, end - self.shingle_words + 1]) - shifts[rows]
+        first, end = np.clip(covered, words.offsets[rows], words.offsets[rows + 1])
         is_open[ranges(first, np.maximum(end - first, 0))] = False
-        starts = np.flatnonzero(is_open)
-        rows = words.owners[starts]
-        return {name: stretches[name].take(rows) for name in _TEXT_KEYS} | {
-            "start": starts + shifts[rows],
-            "fingerprint": hash_runs(words.hashes, self.min_words)[starts].view(np.int64),
+
+        starts, open_before = np.flatnonzero(words.begins_run(self.min_words)), offsets_of(is_open)
+        starts = starts[open_before[starts + self.width] > open_before[starts]]
+        first, end, _ = covered_at_least(1, starts, starts + self.width, words.owners[starts])
+        places, shingles = ranges(first, end - first), hash_runs(words.hashes, self.shingle_words).view(np.int64)
+        rows = words.owners[places]
+        return {name: stretches[name].take(rows) for name in TEXT_KEYS} | {
+            "place": places + shifts[rows],
+            "shingle": shingles[places],
+            "before": shingles.take(places - 1, mode="clip").astype(np.int32),
+            "after": shingles.take(places + 1, mode="clip").astype(np.int32),
+            "is_open": is_open[places],
         }
 
 
@@ -148,7 +166,7 @@ class _WindowBlock:
         np.minimum.at(self.values, self._key_numbers, self._ids)
 
     def finish(self, totals: np.ndarray) -> dict:
-        """Candidate stretches with their ``source_id``, and without one those that have mostly been seen before."""
+        """Candidate stretches with their ``source_id``, and without one all those that have been seen before."""
         search, words = self._search, self._words
         sources = totals[self._key_numbers]
         later = sources < self._ids
@@ -156,15 +174,16 @@ class _WindowBlock:
 
         # A window stands for the shortest passages that start in this interval.
         intervals = np.maximum(left, centre - search.width + 1), np.minimum(centre, right - search.width) + 1
-        agreed = self._stretches(*covered_at_least(search.min_agreeing, *intervals, sources), margin=search.width)
+        seen = covered_at_least(search.min_agreeing, *intervals, np.zeros_like(sources))
+        familiar = self._stretches(*seen, margin=0)
 
-        # A passage that is first here under `min_agreeing` hash functions makes all its copies candidates. Any other
-        # repeated passage has been seen before under the remaining ones, in every document that holds it.
-        most = search.hash_functions - search.min_agreeing + 1
-        familiar = self._stretches(*covered_at_least(most, *intervals, np.zeros_like(sources)), margin=0)
+        # A source that isn't familiar itself is the first with most of its minima, so its copies point to it.
+        starts, ends, sources = covered_at_least(search.least_pointing, *intervals, sources)
+        is_seen = np.searchsorted(seen[1], starts, side="right") < np.searchsorted(seen[0], ends)
+        agreed = self._stretches(starts[is_seen], ends[is_seen], sources[is_seen], margin=search.width)
         first, end, sources = (np.concatenate(column) for column in zip(agreed, familiar))
         rows = words.owners[first]
-        return {name: self._docs[name].take(rows) for name in _TEXT_KEYS} | {
+        return {name: self._docs[name].take(rows) for name in TEXT_KEYS} | {
             "start": first - words.offsets[rows],
             "end": end - words.offsets[rows],
             "source_id": pa.array(sources, mask=np.arange(len(rows)) >= len(agreed[0])),
@@ -199,40 +218,24 @@ def repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch())
     candidates = stretches.where("source_id IS NOT NULL")
     sources = with_ids(texts, candidates.selectExpr("source_id AS doc_id"))
     paired = salted_join(candidates, sources.toDF("source_id", "source_text", "source_variant"), ["source_id"], "inner")
-    verified = materialize(map_slices(paired, search.verify, _PASSAGES))
-    return verified.union(_exact_leftovers(stretches.where("source_id IS NULL"), verified, search))
+    confirmed = map_slices(paired, search.verify, _PASSAGES)
+    verified = materialize(confirmed.groupBy(*TEXT_KEYS, "start", "end").agg(F.min("source_id").alias("source_id")))
+    return verified.union(_leftovers(stretches.where("source_id IS NULL"), verified, search))
 
 
-def _exact_leftovers(familiar: DataFrame, verified: DataFrame, search: PassageSearch) -> DataFrame:
-    """Exact repeats among the familiar stretches' shortest passages that no verified passage covers."""
+def _leftovers(familiar: DataFrame, verified: DataFrame, search: PassageSearch) -> DataFrame:
+    """Repeats among the familiar stretches' shortest passages that the verified passages don't cover."""
     covered = measure(_per_text(verified.withColumn("source_id", F.lit(0))))
-    still_open = familiar.join(covered.for_join(), _TEXT_KEYS, "left").where(
+    still_open = familiar.join(covered.for_join(), TEXT_KEYS, "left").where(
         "NOT coalesce(exists(passages, p -> p.start <= start AND p.end >= end), false)"
     )
-    schema = "doc_id bigint, variant bigint, start bigint, fingerprint bigint"
-    runs = materialize(map_slices(still_open, search.fingerprints, schema))
-    firsts = (
-        runs.groupBy("fingerprint")
-        .agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id"))
-        .where("source_id < last_id")
-        .drop("last_id")
-    )
-
-    # Runs that start at consecutive words are merged into one passage.
-    place = "dense_rank() OVER (PARTITION BY doc_id, variant, source_id ORDER BY start)"
-    return materialize(
-        join_lookup(runs, firsts, ["fingerprint"], "inner")
-        .where("source_id < doc_id")
-        .withColumn("chain", F.expr(f"start - {place}"))
-        .groupBy(*_TEXT_KEYS, "source_id", "chain")
-        .agg(F.min("start").alias("start"), (F.max("start") + search.min_words).alias("end"))
-        .select(*_TEXT_KEYS, "start", "end", "source_id")
-    )
+    runs = repeated_runs(map_slices(still_open, search.unsettled_shingles, SHINGLES), search.least_shared, search.gaps)
+    return materialize(runs.withColumn("end", F.col("end") + search.shingle_words - 1))
 
 
 def _per_text(passages: DataFrame) -> DataFrame:
     in_order = F.expr("sort_array(collect_set(struct(start, end, source_id)))")
-    return passages.groupBy(_TEXT_KEYS).agg(in_order.alias("passages"))
+    return passages.groupBy(TEXT_KEYS).agg(in_order.alias("passages"))
 
 
 def _spans(passages: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -270,7 +273,7 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     return (
         texts_of(docs)
         .withColumn("variant", F.xxhash64("text"))
-        .join(measure(_per_text(passages)).for_join(), _TEXT_KEYS, "left")
+        .join(measure(_per_text(passages)).for_join(), TEXT_KEYS, "left")
         .select("doc_id", cut_out("text", "passages").alias("cut"), "passages")
         .selectExpr("doc_id", "cut.*", "coalesce(passages, array()) AS passages")
     )

@@ -96,13 +96,18 @@ def sliced_udf(spark: SparkSession, function: Callable[..., pa.Array], result: s
 
 def map_slices(table: DataFrame, function: Callable[[pa.RecordBatch], dict], result: str) -> DataFrame:
     """The rows that ``function`` makes, as a dictionary of columns, from each slice of the table."""
+    return flat_map_slices(table, lambda rows: [function(rows)], result)
+
+
+def flat_map_slices(table: DataFrame, function: Callable[[pa.RecordBatch], Iterable[dict]], result: str) -> DataFrame:
+    """:func:`map_slices` for a function that hands over a large result in several batches."""
     ship_library(table.sparkSession)
     schema = arrow_schema(result)
 
     def on_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in _slices(batch.columns):
-                yield pa.RecordBatch.from_pydict(function(batch[rows]), schema)
+                yield from (pa.RecordBatch.from_pydict(columns, schema) for columns in function(batch[rows]))
 
     return table.mapInArrow(on_slices, result)
 

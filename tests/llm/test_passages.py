@@ -65,6 +65,26 @@ def test_a_repeat_is_found_when_earlier_documents_hold_only_bits_of_it(spark):
     assert [row.removed_words for row in found] == [0] * (len(found) - 1) + [70]
 
 
+def bits_of(passage, share, draw):
+    """A text for each of that share of the passage's shingles, just long enough to have a window."""
+    starts = [start for start in range(len(passage) - 4) if draw.random() < share]
+    return [passage[start : start + 5] * 10 for start in starts]
+
+
+@pytest.mark.parametrize("share_seen, least_found", [(1.0, 30), (0.5, 29)])
+def test_a_near_copy_is_found_when_earlier_documents_hold_only_bits_of_it(spark, share_seen, least_found):
+    draw, passages = random.Random(3), [prose(seed, 70) for seed in range(30)]
+    bits = [bit for passage in passages for bit in bits_of(passage, share_seen, draw)]
+    edits = [(["replaced"], 36), (["inserted"], 35), ([], 36)] * 10
+    near_copies = [passage[:35] + new + passage[resumed:] for passage, (new, resumed) in zip(passages, edits)]
+    too_far = [edited(passage, [22, 46]) for passage in passages]
+    found = deduplicate(spark, [*bits, *passages, *too_far, *near_copies])
+
+    assert not any(row.removed_words for row in found[:-30])
+    assert sum(row.text == "" for row in found[-30:]) >= least_found
+    assert all(passage.source_id == row.doc_id - 60 for row in found[-30:] for passage in row.passages)
+
+
 def test_no_long_run_survives_twice_in_a_patchwork(spark):
     draw, patches = random.Random(5), [prose(seed, 12 + 3 * seed) for seed in range(12)]
     texts = [" ".join(word for patch in draw.choices(patches, k=6) for word in patch) for _ in range(80)]
