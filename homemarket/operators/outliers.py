@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from homemarket.functions import any_of, is_true, quoted
 from homemarket.operators.aggregation import Quantile, median, summarize, summarize_each
-from homemarket.operators.sizing import for_sketching, join_lookup
+from homemarket.operators.sampling import sketch_quantiles
+from homemarket.operators.sizing import join_lookup
 from homemarket.operators.tables import drop_null_rows
 from homemarket.schema import require_columns
 
@@ -55,19 +56,20 @@ def iqr_bounds(
 ) -> DataFrame:
     """Quartiles and fences of each field, over the whole table or per group of ``keys``.
 
-    The quartiles are exact unless ``accuracy`` is given; then one pass finds them within ``1 / accuracy`` of their
-    rank.
+    The quartiles are exact unless ``accuracy`` is given; then one pass finds them within about ``1 / accuracy`` of
+    their rank.
     """
     require_columns(table, fields, "outlier detection")
-
-    def quartile(field: str, probability: float) -> Quantile | str:
-        return f"approx_percentile({field}, {probability}, {accuracy})" if accuracy else Quantile(field, probability)
-
-    measures = {
-        field: {"value_count": f"count({field})", "q1": quartile(field, 0.25), "q3": quartile(field, 0.75)}
-        for field in fields
-    }
-    return _with_fences(summarize_each(for_sketching(table) if accuracy else table, "field", measures, keys), multiple)
+    if accuracy:
+        sketched = sketch_quantiles(table, fields, (0.25, 0.75), accuracy, keys)
+        quartiles = sketched.selectExpr("* EXCEPT (estimates)", "estimates[0] AS q1", "estimates[1] AS q3")
+    else:
+        measures = {
+            field: {"value_count": f"count({field})", "q1": Quantile(field, 0.25), "q3": Quantile(field, 0.75)}
+            for field in fields
+        }
+        quartiles = summarize_each(table, "field", measures, keys)
+    return _with_fences(quartiles, multiple)
 
 
 def fix_fences(bounds: DataFrame) -> list[Fences]:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from homemarket.functions import quoted, round_half_even, text_literal
 from homemarket.operators.aggregation import Quantile, summarize_each
 from homemarket.operators.cleaning import parse_numbers
-from homemarket.operators.sizing import for_sketching, join_lookup, reads_little
+from homemarket.operators.sampling import sketch_quantiles
+from homemarket.operators.sizing import join_lookup, reads_little
 from homemarket.operators.tables import select_present, stack
 from homemarket.sources.scratch import materialize
 
@@ -140,19 +141,11 @@ def numeric_summary(table: DataFrame, fields: Sequence[str] = PROFILE_FIELDS) ->
 
 
 def approx_percentiles(table: DataFrame, fields: Sequence[str] = PROFILE_FIELDS, accuracy: int = 10_000) -> DataFrame:
-    """The percentiles of :func:`numeric_summary` from a single pass, each within ``1 / accuracy`` of its rank."""
+    """The percentiles of :func:`numeric_summary` from a single pass, each about ``1 / accuracy`` from its rank."""
     numbers = parse_numbers(select_present(table, fields), fields)
     percents = ", ".join(map(str, PERCENTILES))
-    probabilities = ", ".join(f"{percent / 100}D" for percent in PERCENTILES)
-    measures = {
-        field: {
-            "value_count": f"count({quoted(field)})",
-            "estimates": f"approx_percentile({quoted(field)}, array({probabilities}), {accuracy})",
-        }
-        for field in numbers.columns
-    }
     return (
-        summarize_each(for_sketching(numbers), "field", measures)
+        sketch_quantiles(numbers, numbers.columns, [percent / 100 for percent in PERCENTILES], accuracy)
         .selectExpr(
             "field", "value_count", f"explode(map_from_arrays(array({percents}), estimates)) AS (pct, estimate)"
         )

@@ -5,13 +5,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from homemarket.operators.aggregation import summarize
+from homemarket.functions import quoted
+from homemarket.operators.aggregation import summarize, summarize_each
 from homemarket.operators.sizing import for_sketching
 from homemarket.operators.tables import drop_null_rows
+from homemarket.sources.scratch import materialize
 
 # A distinct-count sketch has 2 ** 14 registers (error under 1%); a quantile sketch keeps ranks to about 0.35%.
 _DISTINCT_SKETCH_BITS = 14
 _QUANTILE_SKETCH_SIZE = 800
+_QUANTILE_SKETCH_SIZES = range(8, 65_536)
+
+# The tasks' sketches are first merged in this many branches, so that no task has to merge them all.
+_BRANCHES = 100
 
 
 def stratified_sample(rows: DataFrame, strata: Sequence[str], row_id: str, size: int, seed: int = 0) -> DataFrame:
@@ -35,18 +41,47 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], row_id: str, size:
     )
 
 
+def _sketch_branches(rows: DataFrame, keys: Sequence[str], **sketches: str) -> DataFrame:
+    branched = for_sketching(rows).withColumn("_branch", F.spark_partition_id() % _BRANCHES)
+    return summarize(branched, [*keys, "_branch"], **sketches)
+
+
+def sketch_quantiles(
+    table: DataFrame, fields: Sequence[str], probabilities: Sequence[float], accuracy: int, keys: Sequence[str] = ()
+) -> DataFrame:
+    """Per group and ``field``, the ``value_count`` and the ``estimates`` of the quantiles, from a single pass.
+
+    An estimate is a value of the field, within ``1 / accuracy`` of its rank 99 times in 100 and hardly ever twice as
+    far. Up to ``3 * accuracy`` values it is exact. A field without values has null for its estimates.
+    """
+    if (size := 3 * accuracy) not in _QUANTILE_SKETCH_SIZES:
+        raise ValueError(f"accuracy must be between 3 and {_QUANTILE_SKETCH_SIZES[-1] // 3}")
+    names = {field: f"_sketch{number}" for number, field in enumerate(fields)}
+    sketches = {name: f"kll_sketch_agg_double(double({quoted(field)}), {size})" for field, name in names.items()}
+    merges = {field: {"sketch": f"kll_merge_agg_double({name}, {size})"} for field, name in names.items()}
+    ranks = ", ".join(f"{probability}D" for probability in probabilities)
+    return summarize_each(_sketch_branches(table, keys, **sketches), "field", merges, keys).selectExpr(
+        *keys,
+        "field",
+        "kll_sketch_get_n_double(sketch) AS value_count",
+        f"IF(value_count > 0, kll_sketch_get_quantile_double(sketch, array({ranks})), NULL) AS estimates",
+    )
+
+
 def frequent_combinations(rows: DataFrame, columns: Sequence[str], least_share: float) -> DataFrame:
     """The combinations of texts in at least this share of the rows, with ``approx_rows`` and ``total_rows``.
 
     Each task keeps a frequent-items sketch of fixed size, so the long tail is never shuffled. Counts are off by at most
     a quarter of the share; nothing under half the share is reported. Rows with a null are left out.
     """
-    tracked, reported = int(16 / least_share), int(2 / least_share) + 1
-    top = f"approx_top_k(to_json(array({', '.join(columns)})), {reported}, {tracked})"
+    tracked = int(24 / least_share)
+    top = f"approx_top_k(to_json(array({', '.join(columns)})), {tracked}, {tracked})"
+    branches = materialize(_sketch_branches(drop_null_rows(rows, columns), [], top=top, row_count="count(*)"))
+    (total_rows,) = branches.selectExpr("coalesce(sum(row_count), 0)").first()
     values = (f"from_json(item, 'array<string>')[{position}] AS {column}" for position, column in enumerate(columns))
     return (
-        summarize(for_sketching(drop_null_rows(rows, columns)), [], top=top, total_rows="count(*)")
-        .selectExpr("inline(top)", "total_rows")
+        summarize(branches.selectExpr("inline(top)"), ["item"], count="sum(count)")
+        .withColumn("total_rows", F.lit(total_rows).cast("long"))
         .where(f"count >= {0.75 * least_share!r}D * total_rows")
         .selectExpr(*values, "count AS approx_rows", "total_rows")
     )

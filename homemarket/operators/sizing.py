@@ -52,7 +52,7 @@ def materialize_if_large(table: DataFrame) -> DataFrame:
 
 
 def for_sketching(rows: DataFrame) -> DataFrame:
-    """Each task makes a sketch and one task merges them all, so a huge input is read by fewer, longer tasks."""
+    """Each task makes a sketch that must be shuffled and merged, so a huge input is read by fewer, longer tasks."""
     return rows.coalesce(_MOST_SKETCHES)
 
 

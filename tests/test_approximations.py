@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from homemarket.operators.sampling import frequent_combinations, stratified_sample
+from homemarket.operators.sampling import frequent_combinations, sketch_quantiles, stratified_sample
 from homemarket.queries.market import summaries
 from homemarket.queries.offices import dealings
 from homemarket.queries.quality import audits, profiles
@@ -77,6 +77,17 @@ def test_frequent_items_stand_out_of_a_tail_longer_than_the_sketch(spark):
     assert found == pytest.approx({"hot": 20_000, "warm": 800}, abs=150)
 
 
+def test_sketches_of_more_tasks_than_branches_keep_their_error_bounds(spark):
+    table = spark.range(0, 1_000_000, numPartitions=120).selectExpr(
+        "id AS rising", "double(NULL) AS absent", "IF(id % 90 = 0, 'thin', IF(id < 15000, 'local', string(id))) AS x"
+    )
+    found = {row.field: row for row in sketch_quantiles(table, ["rising", "absent"], [0.25, 0.9], 2000).collect()}
+    assert found["rising"].value_count == 1_000_000 and tuple(found["absent"]) == ("absent", 0, None)
+    assert found["rising"].estimates == pytest.approx([250_000, 900_000], abs=1000)
+    frequent = dict(rows(frequent_combinations(table, ["x"], 0.01), "x", "approx_rows"))
+    assert frequent == pytest.approx({"thin": 11_112, "local": 14_833}, abs=2500)
+
+
 def test_the_review_sample_holds_flagged_rows_only(spark, warehouse):
     flagged, sample = sql_frame("FROM {flagged_records}", warehouse), audits.review_sample_by_flag(spark, warehouse)
     strata = sample.toPandas().groupby(["dataset", "flag"])
