@@ -88,6 +88,13 @@ def test_sketches_of_more_tasks_than_branches_keep_their_error_bounds(spark):
     assert frequent == pytest.approx({"thin": 11_112, "local": 14_833}, abs=2500)
 
 
+def test_sketches_of_empty_tables(spark, empty_warehouse):
+    assert rows(profiles.approx_numeric_profile(spark, empty_warehouse)) == []
+    assert rows(dealings.frequent_office_pairs(spark, empty_warehouse)) == []
+    fences = outliers.approx_outlier_filter(spark, empty_warehouse).collect()
+    assert [(row.value_count, row.q1, row.upper_fence, row.kept_rows) for row in fences] == [(0, None, None, 0)] * 3
+
+
 def test_the_review_sample_holds_flagged_rows_only(spark, warehouse):
     flagged, sample = sql_frame("FROM {flagged_records}", warehouse), audits.review_sample_by_flag(spark, warehouse)
     strata = sample.toPandas().groupby(["dataset", "flag"])
