@@ -11,8 +11,9 @@ from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from homemarket.llm.arrays import offsets_of, owners_of, starts_run
@@ -24,28 +25,37 @@ from homemarket.sources.scratch import materialize
 TEXT_KEYS = ["doc_id", "variant"]
 
 # `before` and `after` are short hashes of the neighbouring shingles. An open shingle isn't known to be a repeat yet.
-SHINGLES = "doc_id bigint, variant bigint, place bigint, shingle bigint, before int, after int, is_open boolean"
-_RUNS = "doc_id bigint, variant bigint, start bigint, end bigint, fingerprint bigint"
+# One that is `only_source` lies too far from any open shingle to share a run with it.
+SHINGLES = """doc_id bigint, variant bigint, place bigint, shingle bigint, before int, after int, is_open boolean,
+    only_source boolean"""
+_RUNS = "doc_id bigint, variant bigint, start bigint, end bigint, fingerprint bigint, is_open boolean"
 
 
 def repeated_runs(shingles: DataFrame, size: int, gaps: range) -> DataFrame:
     """Where a text has ``size`` shingles, in a row but for one of the ``gaps``, that an earlier document has too.
 
-    ``shingles`` has the columns of :data:`SHINGLES`. Runs without an open shingle take no part. Returns the text's
-    keys, the places ``start`` and ``end`` (exclusive) and ``source_id``; overlapping runs of one source are merged.
+    ``shingles`` has the columns of :data:`SHINGLES`. Any run can be a source, but only those with an open shingle are
+    reported. Returns the text's keys, the places ``start`` and ``end`` (exclusive) and ``source_id``; overlapping runs
+    of one source are merged.
     """
     fingerprint = partial(_fingerprints, size=size, gaps=gaps)
-    runs = materialize(flat_map_slices(_shared_per_text(shingles).where(F.size("shared") >= size), fingerprint, _RUNS))
+    texts = materialize(_shared_per_text(shingles).where(F.size("shared") >= size))
+    with_open = texts.where("exists(shared, s -> s.is_open)")
+    runs = materialize(flat_map_slices(with_open, partial(fingerprint, settled=False), _RUNS))
+    settled = flat_map_slices(texts, partial(fingerprint, settled=True), _RUNS)
+    if (wanted := measure(runs.select("fingerprint").distinct())).fits_broadcast:
+        settled = settled.join(wanted.for_join(), "fingerprint", "semi")
     firsts = (
-        runs.groupBy("fingerprint")
-        .agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id"))
+        runs.unionByName(settled)
+        .groupBy("fingerprint")
+        .agg(F.min("doc_id").alias("source_id"), F.expr("max(doc_id) FILTER (WHERE is_open) AS last_id"))
         .where("source_id < last_id")
         .drop("last_id")
     )
     in_order = Window.partitionBy(*TEXT_KEYS, "source_id").orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        join_lookup(runs, firsts, ["fingerprint"], "inner")
+        join_lookup(runs.drop("is_open"), firsts, ["fingerprint"], "inner")
         .where("source_id < doc_id")
         .withColumn("lies_apart", F.col("start") >= reached)
         .withColumn("chain", F.count_if("lies_apart").over(in_order))
@@ -56,30 +66,45 @@ def repeated_runs(shingles: DataFrame, size: int, gaps: range) -> DataFrame:
 
 
 def _shared_per_text(shingles: DataFrame) -> DataFrame:
-    """Each text's shingles that another document has too, in order, and whether texts fork or merge at them."""
+    """Each text's shingles that can tie an open run to a source, in order, and whether texts fork or merge there.
+
+    A shingle is sought if it is open in a document other than its first. Only a run with one can be a source.
+    A text that is only a source needs a gap just where it parts from one that isn't.
+    """
+
+    def agreed(side: str) -> Column:
+        neighbour = f"IF(only_source, NULL, {side})"
+        return F.expr(f"IF(min({neighbour}) = max({neighbour}), min({neighbour}), NULL) AS agreed_{side}")
+
     shared = (
         shingles.groupBy("shingle")
         .agg(
-            F.expr("min(doc_id) < max(doc_id) AS is_shared"),
+            F.expr("min(doc_id) < max(IF(only_source, NULL, doc_id)) AS is_shared"),
+            F.expr("(min(doc_id) < max(IF(is_open, doc_id, NULL))) IS TRUE AS is_sought"),
             F.expr("min(after) < max(after) AS forks"),
             F.expr("min(before) < max(before) AS merges"),
+            agreed("after"),
+            agreed("before"),
         )
         .where("is_shared")
         .drop("is_shared")
     )
     return (
-        join_lookup(shingles.drop("before", "after"), measure(shared), ["shingle"], "inner")
+        join_lookup(shingles, measure(shared), ["shingle"], "inner")
+        .withColumn("forks", F.expr("forks AND (only_source AND after = agreed_after) IS NOT TRUE"))
+        .withColumn("merges", F.expr("merges AND (only_source AND before = agreed_before) IS NOT TRUE"))
         .groupBy(TEXT_KEYS)
-        .agg(F.expr("sort_array(collect_list(struct(place, shingle, is_open, forks, merges))) AS shared"))
+        .agg(F.expr("sort_array(collect_list(struct(place, shingle, is_open, is_sought, forks, merges))) AS shared"))
+        .where("exists(shared, s -> s.is_sought)")
     )
 
 
-def _fingerprints(texts: pa.RecordBatch, size: int, gaps: range) -> Iterator[dict]:
-    """The runs without a gap, and then those with one after 1, 2, ... shingles, which keeps each batch small."""
+def _fingerprints(texts: pa.RecordBatch, size: int, gaps: range, settled: bool) -> Iterator[dict]:
+    """The open or the settled runs: without a gap, then with one after 1, 2, ... shingles, to keep batches small."""
     rows = owners_of(texts["shared"].value_lengths().to_numpy())
     fields = texts["shared"].flatten().flatten()
-    places, shingles, is_open, forks, merges = (field.to_numpy(zero_copy_only=False) for field in fields)
-    sums, open_before = offsets_of(shingles), offsets_of(is_open)
+    places, shingles, is_open, is_sought, forks, merges = (field.to_numpy(zero_copy_only=False) for field in fields)
+    sums, open_before, sought_before = offsets_of(shingles), offsets_of(is_open), offsets_of(is_sought)
 
     # A streak is a row of shared shingles at consecutive places. `behind` and `ahead` count a shingle's own streak.
     numbers, addresses = np.arange(len(rows)), rows << 32 | places
@@ -93,9 +118,14 @@ def _fingerprints(texts: pa.RecordBatch, size: int, gaps: range) -> Iterator[dic
             "start": places[first],
             "end": places[end - 1] + 1,
             "fingerprint": sums[gap_start] - sums[first] + sums[end] - sums[gap_end],
+            "is_open": open_before[end] > open_before[first],
         }
-        has_open = open_before[end] > open_before[first]
-        return {name: column[has_open] for name, column in columns.items()}
+        needed = np.flatnonzero((columns["is_open"] != settled) & (sought_before[end] > sought_before[first]))
+        if settled:
+            # Of the settled runs with one fingerprint, only that of the first document can be a source.
+            needed = needed[np.argsort(columns["doc_id"][needed], kind="stable")]
+            needed = needed[~pd.Index(columns["fingerprint"][needed]).duplicated()]
+        return {name: column[needed] for name, column in columns.items()}
 
     unbroken = np.flatnonzero(ahead >= size)
     yield runs(unbroken, unbroken, unbroken)

@@ -7,8 +7,8 @@ Only the few nodes wide enough for a passage matter.
 1. Each such window is matched to the first document that has a window with the same minimum.
 2. An interval join finds the stretches whose windows have been seen before under enough hash functions.
 3. They are verified against each document that several of those windows point to.
-4. Those documents may hold only bits of a stretch. Then its true source has been seen before too, so the stretches
-   that remain are searched among themselves, exactly and allowing for an edit.
+4. Those documents may hold only bits of a stretch, or an older revision. Then its true source has been seen before
+   too, so what remains is looked for in all the stretches of step 2, exactly and allowing for an edit.
 
 Nothing is compared pairwise, so a passage costs the same per copy however many copies there are.
 """
@@ -123,8 +123,8 @@ class PassageSearch:
         carried = {name: stretches[name].take(rows) for name in (*TEXT_KEYS, "source_id")}
         return carried | {"start": first + shift, "end": end + shift}
 
-    def unsettled_shingles(self, stretches: pa.RecordBatch) -> dict:
-        """The shingles of every shortest passage in the stretches that their ``passages`` don't cover whole."""
+    def marked_shingles(self, stretches: pa.RecordBatch) -> dict:
+        """All shingles of the stretches. Those that their ``passages`` don't cover are open."""
         words = Words.of(stretches["text"])
         shifts, is_open = stretches["start"].to_numpy() - words.offsets[:-1], words.begins_run(self.shingle_words)
         rows, first, end = _spans(stretches["passages"])
@@ -135,14 +135,17 @@ class PassageSearch:
         starts, open_before = np.flatnonzero(words.begins_run(self.min_words)), offsets_of(is_open)
         starts = starts[open_before[starts + self.width] > open_before[starts]]
         first, end, _ = covered_at_least(1, starts, starts + self.width, words.owners[starts])
-        places, shingles = ranges(first, end - first), hash_runs(words.hashes, self.shingle_words).view(np.int64)
-        rows = words.owners[places]
+        only_source = np.ones(len(is_open), bool)
+        only_source[ranges(first, end - first)] = False
+        places = np.flatnonzero(words.begins_run(self.shingle_words))
+        rows, shingles = words.owners[places], hash_runs(words.hashes, self.shingle_words).view(np.int64)
         return {name: stretches[name].take(rows) for name in TEXT_KEYS} | {
             "place": places + shifts[rows],
             "shingle": shingles[places],
             "before": shingles.take(places - 1, mode="clip").astype(np.int32),
             "after": shingles.take(places + 1, mode="clip").astype(np.int32),
             "is_open": is_open[places],
+            "only_source": only_source[places],
         }
 
 
@@ -224,12 +227,10 @@ def repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch())
 
 
 def _leftovers(familiar: DataFrame, verified: DataFrame, search: PassageSearch) -> DataFrame:
-    """Repeats among the familiar stretches' shortest passages that the verified passages don't cover."""
+    """The shortest passages that the verified ones don't cover and that any earlier familiar stretch holds."""
     covered = measure(_per_text(verified.withColumn("source_id", F.lit(0))))
-    still_open = familiar.join(covered.for_join(), TEXT_KEYS, "left").where(
-        "NOT coalesce(exists(passages, p -> p.start <= start AND p.end >= end), false)"
-    )
-    runs = repeated_runs(map_slices(still_open, search.unsettled_shingles, SHINGLES), search.least_shared, search.gaps)
+    stretches = familiar.join(covered.for_join(), TEXT_KEYS, "left")
+    runs = repeated_runs(map_slices(stretches, search.marked_shingles, SHINGLES), search.least_shared, search.gaps)
     return materialize(runs.withColumn("end", F.col("end") + search.shingle_words - 1))
 
 

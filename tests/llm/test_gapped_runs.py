@@ -50,6 +50,12 @@ def test_the_runs_are_those_that_trying_every_gap_finds(spark, settings):
         assert source_id < doc_id and sum(shingle in texts[source_id] for shingle in texts[doc_id][start:end]) >= SIZE
 
 
+def test_the_first_settled_run_is_a_source_and_only_open_runs_are_reported(spark):
+    table = [(n, 0, place, place**3, 0, 0, n == 4, n != 4) for n in (3, 2, 4, 5) for place in range(20)]
+    found = repeated_runs(literal_table(spark, table, SHINGLES), SIZE, GAPS).collect()
+    assert list(map(tuple, found)) == [(4, 0, 0, 20, 2)]
+
+
 def test_settled_shingles_and_an_empty_table_give_no_runs(spark):
     settled = [(doc_id, 0, place, place**3, 0, 0, False) for doc_id in (1, 2) for place in range(20)]
     for table in (settled, []):

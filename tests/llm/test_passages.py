@@ -85,6 +85,17 @@ def test_a_near_copy_is_found_when_earlier_documents_hold_only_bits_of_it(spark,
     assert all(passage.source_id == row.doc_id - 60 for row in found[-30:] for passage in row.passages)
 
 
+def test_each_revision_in_a_chain_is_a_near_copy_of_the_one_before(spark):
+    originals = [prose(seed, 60) for seed in range(30)]
+    seconds = [edited(words, [20], seed) for seed, words in enumerate(originals)]
+    thirds = [edited(words, [40], 100 + seed) for seed, words in enumerate(seconds)]
+    fourths = [edited(words, [30], 200 + seed) for seed, words in enumerate(thirds)]
+    found = deduplicate(spark, [*originals, *seconds, *thirds, *fourths])
+
+    assert [row.removed_words >= 50 for row in found] == [False] * 30 + [True] * 90
+    assert all(passage.source_id == row.doc_id - 30 for row in found for passage in row.passages)
+
+
 def test_no_long_run_survives_twice_in_a_patchwork(spark):
     draw, patches = random.Random(5), [prose(seed, 12 + 3 * seed) for seed in range(12)]
     texts = [" ".join(word for patch in draw.choices(patches, k=6) for word in patch) for _ in range(80)]
