@@ -2,6 +2,7 @@
 
 The items are indexed and sent to the executors, so the corpus is never shuffled. Words are compared without case and
 ASCII punctuation. The index terms are pairs of neighbouring words, which unrelated passages rarely share.
+Long quotes are also looked up by their hashes, since a quote of an item's common terms may score too low.
 """
 
 import math
@@ -16,11 +17,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from homemarket.llm.arrays import covered_at_least, owners_of, ranges
+from homemarket.llm.arrays import covered_at_least, list_sums, offsets_of, owners_of, ranges
 from homemarket.llm.bm25 import Bm25Index
 from homemarket.llm.documents import texts_of
 from homemarket.llm.tasks import sliced_udf, valid_text
-from homemarket.llm.words import WHITE_SPACE_AND_PUNCTUATION, Words, hash_runs
+from homemarket.llm.words import WHITE_SPACE_AND_PUNCTUATION, Words, hash_pairs, hash_runs
 from homemarket.settings import Setting
 from homemarket.sources.scratch import materialize
 
@@ -44,13 +45,16 @@ class LeakRule:
     A passage retrieves the item if it reaches ``min_score`` of the BM25 score that a part of the item gives itself.
     A word of the item is then covered if it lies in a run of three that the text has near those passages. The item
     has leaked if ``min_overlap`` of its question, of its answer or of both together is covered, and that makes
-    ``min_words`` words or the whole item. Items under ``min_item_words`` occur by chance and are not looked for.
+    ``min_words`` words or the whole item. It has also leaked, whatever the score and the share, if the text quotes
+    ``quote_words`` of its words in a row. Items under ``min_item_words`` occur within texts by chance, so they leak
+    only into a text that has no other words.
     """
 
     min_score: float = 0.3
     min_overlap: float = 0.5
     min_words: int = 13
     min_item_words: int = 8
+    quote_words: int = 50
 
     def is_met(self, covered: np.ndarray, question_words: int) -> bool:
         least = min(self.min_words, len(covered))
@@ -71,6 +75,17 @@ def _covered(part: np.ndarray, nearby: np.ndarray) -> np.ndarray:
     return np.convolve(np.isin(own, others), np.ones(width)) > 0
 
 
+def _quotes(words: Words, rule: LeakRule) -> tuple[np.ndarray, np.ndarray]:
+    """The text and the hash of each run of ``quote_words`` words, and of each whole text under ``min_item_words``."""
+    places = np.flatnonzero(words.begins_run(rule.quote_words))
+    short = np.flatnonzero((words.counts > 0) & (words.counts < rule.min_item_words))
+    counts = words.counts[short]
+    numbered = hash_pairs(ranges(np.zeros_like(counts), counts), words.hashes[ranges(words.offsets[short], counts)])
+    runs = hash_runs(words.hashes, rule.quote_words)[places].view(np.int64)
+    wholes = list_sums(numbered.view(np.int64), offsets_of(counts))
+    return np.concatenate([words.owners[places], short]), np.concatenate([runs, wholes])
+
+
 class BenchmarkIndex:
     """Items as word hashes, and a BM25 index of stretches of each question, each answer and both together."""
 
@@ -96,6 +111,20 @@ class BenchmarkIndex:
         self._terms, self._index = pd.Index(distinct), Bm25Index.build(terms, entries)
         self._entry_items = np.repeat(words.owners[starts], entry_counts)
 
+        owners, quotes = _quotes(words, rule)
+        distinct, self._quote_counts = np.unique(quotes, return_counts=True)
+        self._quotes, self._quote_items = pd.Index(distinct), owners[np.argsort(quotes)]
+        self._quote_offsets = offsets_of(self._quote_counts)
+
+    def _quoted(self, words: Words) -> np.ndarray:
+        """Each pair of a text and an item that it quotes, as one number."""
+        rows, quotes = _quotes(words, self._rule)
+        numbers, base = self._quotes.get_indexer(quotes), len(self._quotes) + 1
+        rows, numbers = np.divmod(pd.unique((rows * base + numbers)[numbers >= 0]), base)
+        counts = self._quote_counts[numbers]
+        items = self._quote_items[ranges(self._quote_offsets[numbers], counts)]
+        return pd.unique(np.repeat(rows, counts) * len(self._ids) + items)
+
     def _retrieve(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The first word of the passage, the item and the score of everything that any passage retrieves."""
         terms = self._terms.get_indexer(hash_runs(words.hashes, _TERM_WORDS))
@@ -114,25 +143,30 @@ class BenchmarkIndex:
         passages, items, scores = self._retrieve(words)
         rows = np.searchsorted(words.offsets, passages, side="right") - 1
         pairs = rows * len(self._ids) + items
-        best_scores = pd.Series(scores).groupby(pairs).max()
+        best_scores = pd.Series(scores).groupby(pairs).max().clip(upper=1.0)
 
         # The rest of an item may lie as far from a retrieving passage as the item is long.
         margins = np.diff(self._offsets)[items]
         first = np.maximum(passages - margins, words.offsets[rows])
         end = np.minimum(passages + 2 * _STRIDE + margins, words.offsets[rows + 1])
-        found = [[] for _ in range(len(texts))]
+
+        # A quoted item is compared with the whole text, as no passage need have retrieved it.
+        quoted = self._quoted(words)
+        rows, pairs = quoted // len(self._ids), np.concatenate([pairs, quoted])
+        first, end = np.concatenate([first, words.offsets[rows]]), np.concatenate([end, words.offsets[rows + 1]])
+        found, quoted = [[] for _ in range(len(texts))], set(quoted)
         for pair, stretches in groupby(zip(*covered_at_least(1, first, end, pairs)), key=lambda stretch: stretch[2]):
             row, item = divmod(pair, len(self._ids))
-            overlaps = self._verify(item, np.concatenate([words.hashes[start:stop] for start, stop, _ in stretches]))
-            if overlaps:
-                found[row].append((self._ids[item], min(best_scores[pair], 1.0), *overlaps))
+            nearby = np.concatenate([words.hashes[start:stop] for start, stop, _ in stretches])
+            if overlaps := self._verify(item, nearby, pair in quoted):
+                found[row].append((self._ids[item], best_scores.get(pair), *overlaps))
         return pa.array(found, pa.list_(pa.struct(_MATCH_FIELDS)))
 
-    def _verify(self, item: int, nearby: np.ndarray) -> list[float | None] | None:
+    def _verify(self, item: int, nearby: np.ndarray, is_quoted: bool) -> list[float | None] | None:
         """The covered shares of the question and the answer, if the item has leaked."""
         whole, cut = self._hashes[self._offsets[item] : self._offsets[item + 1]], self._question_words[item]
         covered = _covered(whole, nearby) | np.concatenate([_covered(part, nearby) for part in np.split(whole, [cut])])
-        if not self._rule.is_met(covered, cut):
+        if not (is_quoted or self._rule.is_met(covered, cut)):
             return None
         return [part.mean() if len(part) else None for part in np.split(covered, [cut])]
 
@@ -176,8 +210,9 @@ def find_contamination(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakR
 
     ``items`` has ``item_id``, ``question`` and ``answer``; a null part is empty, and items that are alike go by their
     lowest id. A match has the ``item_id``, the best ``bm25`` share, and the ``question_overlap`` and
-    ``answer_overlap``, null for a part without words. A null or empty text matches nothing, as does any text if there
-    are no items. Repeated rows and null ids are returned as they come.
+    ``answer_overlap``, null for a part without words. ``bm25`` is null for a quoted item that no passage retrieved. A
+    null or empty text matches nothing, as does any text if there are no items. Repeated rows and null ids are returned
+    as they come.
     """
     found = _with_matches(texts_of(docs), items, rule)
     return found.selectExpr("doc_id", "size(matches) > 0 AS contaminated", "matches")

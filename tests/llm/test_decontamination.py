@@ -59,9 +59,12 @@ def test_leaks_are_found_wherever_they_lie_and_clean_texts_are_not(spark, index_
         (question + prose(7, 50), (1, 1.0, 0.0)),
         (prose(7, 50) + answer, (1, 0.0, 1.0)),
         (essay[:300], (2, 0.6, 0.0)),
+        (essay[:100], (2, 0.2, 0.0)),
         (brief, (3, 1.0, None)),
+        ("Two words", (4, 1.0, 1.0)),
     ]
-    clean = [sorted(question + answer), question[:10] + prose(8, 90), essay[:100], brief[:7], *ODD_TEXTS]
+    clean = [sorted(question + answer), question[:10] + prose(8, 90), essay[:49], brief[:7], "Just two words"]
+    clean += [text for text in ODD_TEXTS if text != "Two words"]
     docs = documents(spark, [*(text for text, _ in leaks), *clean])
     with configured(spark, {INDEX_BYTES.key: index_bytes}):
         found, kept = by_id(find_contamination(docs, items)), drop_contaminated(docs, items)
@@ -70,6 +73,15 @@ def test_leaks_are_found_wherever_they_lie_and_clean_texts_are_not(spark, index_
     assert kept.columns == docs.columns and [row.doc_id for row in by_id(kept)] == list(range(len(leaks), len(found)))
 
 
+def test_a_long_quote_is_a_leak_even_if_its_terms_are_too_common_to_retrieve_it(spark):
+    common = prose(1, 50)
+    essay = prose(2, 230) + common + prose(3, 220)
+    others = [(n, prose(n, 100) + common[:30] + prose(100 + n, 100) + common[25:], None) for n in range(10, 60)]
+    docs = documents(spark, [prose(4, 33) + common + prose(5, 20), common[:49], common[49:]])
+    found = by_id(find_contamination(docs, benchmark(spark, (1, essay, None), *others)))
+    assert [list(map(tuple, row.matches)) for row in found] == [[(1, None, 0.1, None)], [], []]
+
+
 def test_empty_tables_and_repeated_rows(spark):
     item = prose(1, 20)
     docs, items = documents(spark, [item] * 3, [None, 1, 1]), benchmark(spark, (None, item, None))
