@@ -1,7 +1,7 @@
 """Finding secrets in texts, including those that show only when the parts of a credential stand together.
 
 Strong patterns are always reported. A short password or a random-looking word proves little, and neither does a user
-name or a host. They are reported only when an interval join finds a complementary part nearby in the same scope,
+name or a host. They are reported only when an interval join finds a complementary part anywhere in the same scope,
 which is a run of lines without a blank one.
 """
 
@@ -23,8 +23,6 @@ from pyspark.sql import DataFrame
 from homemarket.llm.documents import texts_of
 from homemarket.llm.tasks import sliced_udf, valid_text
 
-DEFAULT_REACH = 200
-
 
 class Role(Enum):
     IDENTIFIER = auto()
@@ -133,8 +131,9 @@ def _parts(text: str) -> Iterator[tuple[Rule, int, int]]:
                 yield rule, start, end
 
 
-def find_spans(text: str, reach: int = DEFAULT_REACH) -> list[Span]:
+def find_spans(text: str, reach: int | None = None) -> list[Span]:
     """The spans to report in one text, by start and then in the order of :data:`RULES`."""
+    reach = len(text) if reach is None else reach
     breaks = [match.start() for match in _SCOPE_BREAK.finditer(text)]
     parts = [(rule, start, end, bisect_right(breaks, start)) for rule, start, end in _parts(text)]
     grouped = defaultdict(list)
@@ -155,14 +154,14 @@ def _suspects(texts: pa.Array) -> pa.BooleanArray:
     return pc.match_substring_regex(texts, _WORTH_A_LOOK).fill_null(False)
 
 
-def _scan(texts: pa.Array, reach: int) -> pa.Array:
+def _scan(texts: pa.Array, reach: int | None) -> pa.Array:
     spans = [()] * len(texts)
     for row in np.flatnonzero(_suspects(texts)):
         spans[row] = find_spans(texts[row].as_py(), reach)
     return pa.array(spans, _SPANS)
 
 
-def _redact_text(text: str, reach: int, replacement: str) -> str:
+def _redact_text(text: str, reach: int | None, replacement: str) -> str:
     kept, done = [], 0
     for span in find_spans(text, reach):
         if span.start >= done:
@@ -171,25 +170,25 @@ def _redact_text(text: str, reach: int, replacement: str) -> str:
     return replacement.join([*kept, text[done:]])
 
 
-def _redact(texts: pa.Array, reach: int, replacement: str) -> pa.Array:
+def _redact(texts: pa.Array, reach: int | None, replacement: str) -> pa.Array:
     suspects = _suspects(texts)
     redacted = [_redact_text(text, reach, replacement) for text in texts.filter(suspects).to_pylist()]
     return pc.replace_with_mask(texts, suspects, pa.array(redacted, texts.type))
 
 
-def scan_secrets(docs: DataFrame, reach: int = DEFAULT_REACH) -> DataFrame:
+def scan_secrets(docs: DataFrame, reach: int | None = None) -> DataFrame:
     """Every row's ``doc_id`` and the ``spans`` found in its whole text.
 
     A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points from 0, and says whether it is
-    ``linked`` to a complementary part at most ``reach`` characters away. Spans of different kinds may overlap. A null
-    or empty text has none. Repeated rows and null ids are returned as they come.
+    ``linked`` to a complementary part in its scope, at most ``reach`` characters away if that is given. Spans of
+    different kinds may overlap. A null or empty text has none. Repeated rows and null ids are returned as they come.
     """
     result = "array<struct<kind string, start int, end int, linked boolean>>"
     scan = sliced_udf(docs.sparkSession, partial(_scan, reach=reach), result)
     return texts_of(docs).select("doc_id", scan("text").alias("spans"))
 
 
-def redact_secrets(docs: DataFrame, reach: int = DEFAULT_REACH, replacement: str = "[REDACTED]") -> DataFrame:
+def redact_secrets(docs: DataFrame, reach: int | None = None, replacement: str = "[REDACTED]") -> DataFrame:
     """All rows and columns, with each span of :func:`scan_secrets` replaced. A null text stays null."""
     redact = sliced_udf(docs.sparkSession, partial(_redact, reach=reach, replacement=replacement), "string")
     return docs.withColumn("text", redact(valid_text()))

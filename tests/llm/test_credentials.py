@@ -26,7 +26,7 @@ CASES = {
     f"{ACCESS} {RANDOM}": [("access", ACCESS), ("random", RANDOM)],
     f"{ACCESS}\n \n{RANDOM}": [("access", ACCESS)],
     f"{ACCESS}{' ' * 200}{RANDOM}": [("access", ACCESS), ("random", RANDOM)],
-    f"{ACCESS}{' ' * 201}{RANDOM}": [("access", ACCESS)],
+    f"{ACCESS}{' ' * 201}{RANDOM}": [("access", ACCESS), ("random", RANDOM)],
     "login: ann\npwd: tulip7": [("account", "ann"), ("password", "tulip7")],
     "user=ann password=${FROM_ENV}": [],
     "host=db.example.test:5432 password='longer-one!x'": [
@@ -83,6 +83,13 @@ def test_redaction_replaces_overlapping_spans_once_and_leaves_the_rest(spark):
     assert [row.text for row in by_id(redacted)] == ['é token = "#" and #.', *ODD_TEXTS]
 
 
+def test_parts_link_across_a_long_block_but_not_beyond_it(spark):
+    options = "retries: 3\n" * 1000
+    docs = documents(spark, [f"login: ann\n{options}pwd: tulip7\n\npwd: daisy8"])
+    assert [span.kind for span in scan_secrets(docs).first().spans] == ["account", "password"]
+    assert redact_secrets(docs, replacement="#").first().text == f"login: #\n{options}pwd: #\n\npwd: daisy8"
+
+
 def test_counts_and_digests(spark, sample_warehouse, tmp_path):
     texts = [*sample_table(sample_warehouse, "documents")["text"].to_pylist(), *CASES, None]
     pq.write_table(pa.table({"doc_id": range(len(texts)), "text": texts}), tmp_path / "documents.parquet")
