@@ -22,6 +22,7 @@ from homemarket.sources.scratch import scratch_folder, temporary_scratch
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null or have no letter, and those for which no language is likelier than the rest together.
 
+    Texts that their likeliest language encodes far worse than its own, such as gibberish and unknown scripts, go too.
     The languages are learned from the labels of the folder's documents. Without any, all texts with a letter stay.
     """
     return keep_identified(docs, LanguageIdentifier.learn(read_corpus_table(spark, sf_dir, "documents")))

@@ -25,6 +25,12 @@ UNDETERMINED = "und"
 _PADDING = 0xFF
 _MAX_ORDER = 7
 
+# What one rare name may cost, so that it doesn't make a text of a few words foreign.
+_SPARE_BITS = 64
+
+# Numbers, keys and addresses are costly in every language.
+_NO_WORD = r"[!-~]*[0-9@/_=][!-~]*\s*"
+
 
 def _windows(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     """Offsets, and each byte with the ``order`` bytes before it as one number. Some windows end in padding."""
@@ -103,12 +109,16 @@ class ContextTree:
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """A context tree per language, in the order of the languages' names, and the bits it takes to name each."""
+    """A context tree per language, in the order of the languages' names, and the bits it takes to name each.
+
+    ``usual_rates`` has the bits per byte that suffice for nine in ten held-out texts of each language.
+    """
 
     languages: tuple[str, ...]
     trees: tuple[ContextTree, ...]
     prior_bits: np.ndarray
     order: int
+    usual_rates: tuple[float, ...] = ()
 
     @classmethod
     def learn(
@@ -138,8 +148,9 @@ class LanguageIdentifier:
         languages, sizes, distinct_texts = zip(*sorted(census))
 
         def grow_tree(excerpts: pa.Table) -> pa.Table:
-            tree = ContextTree.learn(excerpts["text"].combine_chunks(), order)
-            return pa.table({"lang": [excerpts["lang"][0].as_py()], "tree": [pickle.dumps(tree)]})
+            texts = excerpts.sort_by("draw")["text"].combine_chunks()
+            model = ContextTree.learn(texts, order), cls._usual_rate(texts, order)
+            return pa.table({"lang": [excerpts["lang"][0].as_py()], "model": [pickle.dumps(model)]})
 
         # Only about twice as many texts as wanted leave the scan, however large a language is.
         highest_draws = F.lit([2.0**63 * (2 * texts_per_language + 20) / count for count in distinct_texts])
@@ -151,9 +162,21 @@ class LanguageIdentifier:
             .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
             .where(F.col("place") <= texts_per_language)
         )
-        trees = dict(sample.groupBy("lang").applyInArrow(grow_tree, "lang string, tree binary").collect())
+        models = dict(sample.groupBy("lang").applyInArrow(grow_tree, "lang string, model binary").collect())
+        trees, usual_rates = zip(*(pickle.loads(models[language]) for language in languages))
         prior_bits = -np.log2(np.divide(sizes, sum(sizes)))
-        return cls(languages, tuple(pickle.loads(trees[language]) for language in languages), prior_bits, order)
+        return cls(languages, trees, prior_bits, order, usual_rates)
+
+    @classmethod
+    def _usual_rate(cls, texts: pa.Array, order: int) -> float:
+        """Each half of the texts is encoded by a tree of the other half. A single text leaves none to hold out."""
+        if len(texts) < 2:
+            return np.inf
+        halves, rates = (texts[::2], texts[1::2]), []
+        for learned, held_out in (halves, halves[::-1]):
+            bits = cls(("",), (ContextTree.learn(learned, order),), np.zeros(1), order).code_lengths(held_out)
+            rates.append(bits[:, 0] / pc.binary_length(held_out).to_numpy())
+        return float(np.quantile(np.concatenate(rates), 0.9))
 
     def code_lengths(self, texts: pa.Array) -> np.ndarray:
         """The bits of each whole text (rows) in each language (columns). Each distinct window is looked up once."""
@@ -167,20 +190,35 @@ class LanguageIdentifier:
             lengths[:, column] = np.add.reduceat(bits[numbers], offsets[:-1])
         return lengths
 
-    def identify(self, texts: pa.Array) -> pa.StructArray:
-        """The ``lang_pred`` and ``score`` of each text."""
+    def _foreign(self, texts: pa.Array, choices: np.ndarray, bits: np.ndarray, max_ratio: float) -> np.ndarray:
+        """The numbers of the texts that take too many ``bits`` in their chosen languages, also by their words alone."""
+        limits = max_ratio * np.take(self.usual_rates, choices)
+        costly = np.flatnonzero(bits > limits * pc.binary_length(texts).to_numpy() + _SPARE_BITS)
+        if not len(costly):
+            return costly
+        words = pc.replace_substring_regex(texts.take(costly), _NO_WORD, "")
+        bits = self.code_lengths(words)[np.arange(len(costly)), choices[costly]]
+        fits = bits <= limits[costly] * np.maximum(pc.binary_length(words).to_numpy(), 1) + _SPARE_BITS
+        return costly[~(fits & np.asarray(pc.match_substring_regex(words, r"\pL")))]
+
+    def identify(self, texts: pa.Array, max_ratio: float | None = None) -> pa.StructArray:
+        """The ``lang_pred`` and ``score`` of each text. Above ``max_ratio`` times the usual rate, it is ``und``."""
         choices, scores = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
         lettered = np.flatnonzero(pc.match_substring_regex(texts, r"\pL").fill_null(False))
         if self.languages and len(lettered):
-            bits = self.code_lengths(texts.take(lettered)) + self.prior_bits
-            choices[lettered] = bits.argmin(axis=1)
+            texts = texts.take(lettered)
+            bits = self.code_lengths(texts) + self.prior_bits
+            choices[lettered] = best = bits.argmin(axis=1)
             scores[lettered] = 1 / np.exp2(bits.min(axis=1, keepdims=True) - bits).sum(axis=1)
+            if max_ratio is not None:
+                foreign = lettered[self._foreign(texts, best, bits.min(axis=1) - self.prior_bits[best], max_ratio)]
+                choices[foreign], scores[foreign] = len(self.languages), 0
         return struct_array(lang_pred=pa.array([*self.languages, UNDETERMINED]).take(choices), score=scores)
 
-    def of(self, spark: SparkSession, text: Column) -> Column:
+    def of(self, spark: SparkSession, text: Column, max_ratio: float | None = None) -> Column:
         """:meth:`identify` as a column."""
-        model = spark.sparkContext.broadcast(self)
-        return sliced_udf(spark, lambda texts: model.value.identify(texts), "lang_pred string, score double")(text)
+        model, result = spark.sparkContext.broadcast(self), "lang_pred string, score double"
+        return sliced_udf(spark, lambda texts: model.value.identify(texts, max_ratio), result)(text)
 
 
 def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
@@ -194,12 +232,16 @@ def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataF
     return texts_of(docs).select("doc_id", guess.alias("guess")).select("doc_id", "guess.*")
 
 
-def keep_identified(docs: DataFrame, identifier: LanguageIdentifier, min_score: float = 0.5) -> DataFrame:
+def keep_identified(
+    docs: DataFrame, identifier: LanguageIdentifier, min_score: float = 0.5, max_ratio: float = 2.0
+) -> DataFrame:
     """The rows, unchanged, whose text has a learned language with a probability of ``min_score`` or more.
 
-    If no language was learned, only the texts without a letter go.
+    Some language is likeliest even for gibberish. So a text also goes if it takes over ``max_ratio`` times the bits
+    per byte of that language's held-out texts, both with and without its numbers, keys and addresses. A language that
+    was learned from a single text has no such limit. If no language was learned, only the texts without a letter go.
     """
     if not identifier.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    score = identifier.of(docs.sparkSession, valid_text())["score"]
+    score = identifier.of(docs.sparkSession, valid_text(), max_ratio)["score"]
     return docs.where(score >= min_score if min_score > 0 else score > 0)

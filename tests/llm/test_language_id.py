@@ -80,6 +80,18 @@ def test_a_tie_goes_to_the_first_name_and_no_training_gives_und(spark):
     assert [row.text for row in keep_identified(documents(spark, ["é", "1", None]), untrained).collect()] == ["é"]
 
 
+@pytest.mark.parametrize("languages", [["en"], ["de", "en"]])
+def test_gibberish_and_unseen_scripts_go_but_own_texts_stay(spark, sample_warehouse, languages):
+    sample = sample_table(sample_warehouse, "documents").to_pylist()
+    own = [(doc["lang"], doc["text"]) for doc in sample if doc["lang"] in languages and len(doc["text"]) > 200]
+    identifier = LanguageIdentifier.learn(labelled(spark, *own[50:]))
+    # The token and the gibberish are made up for the test.
+    staying = [*(text for _, text in own[:50]), f"token = {'0123456789abcdef' * 4} {own[0][1][:60]}"]
+    foreign = [prose(1, 40, "абвгдежзиклмн"), "日本語のテキストは2つ", prose(2, 40), "q7Zk2MadeUp9xW4bT1nV8cR5" * 5]
+    kept = keep_identified(documents(spark, [*staying, *foreign]), identifier)
+    assert [row.text for row in by_id(kept)] == staying
+
+
 def test_copies_of_one_text_do_not_fill_the_sample(spark):
     examples = labelled(spark, *[("xx", "z" * 11)] * 3000, *(("xx", word.ljust(11)) for word in prose(1, 500, "abc")))
     (tree,) = LanguageIdentifier.learn(examples, texts_per_language=40).trees
