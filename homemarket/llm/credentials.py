@@ -51,12 +51,15 @@ class Rule:
     strong: bool = False
     accepts: Callable[[str], bool] = bool
 
-    def spans(self, text: str) -> Iterator[tuple[int, int]]:
-        """Leftmost matches that don't overlap, less those that are too short or not accepted."""
+    def spans(self, text: str) -> Iterator[tuple[int, int, int]]:
+        """Leftmost matches that don't overlap, less those that are too short or not accepted.
+
+        Each is given as the start and end of its span, and the start of the whole match.
+        """
         pattern = re.compile(self.pattern, re.ASCII)
         for match in pattern.finditer(text):
             if len(value := match[pattern.groups]) >= self.min_chars and self.accepts(value):
-                yield match.span(pattern.groups)
+                yield *match.span(pattern.groups), match.start()
 
 
 # What examples and templates put in the place of a secret.
@@ -97,7 +100,11 @@ RULES = (
 # Every report involves a strong part, an identifier or a named secret. Texts without any are passed over in bulk.
 _WORTH_A_LOOK = "|".join(rule.pattern for rule in RULES if rule.strong or rule.role in (Role.IDENTIFIER, Role.SECRET))
 _SCOPE_BREAK = re.compile(r"\n[^\S\n]*\n")
-_SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "linked": pa.bool_()}))
+_SPANS = pa.list_(
+    pa.struct(
+        {"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "linked": pa.bool_(), "match_start": pa.int32()}
+    )
+)
 
 
 class Span(NamedTuple):
@@ -105,6 +112,7 @@ class Span(NamedTuple):
     start: int
     end: int
     linked: bool
+    match_start: int
 
 
 class _Intervals:
@@ -121,32 +129,32 @@ class _Intervals:
         return reaches_from_left or after < len(self._starts) and self._starts[after] <= end + reach
 
 
-def _parts(text: str) -> Iterator[tuple[Rule, int, int]]:
+def _parts(text: str) -> Iterator[tuple[Rule, int, int, int]]:
     """All strong parts, and the weak ones that add a character to what earlier rules found."""
     taken = bytearray(len(text))
     for rule in RULES:
-        for start, end in rule.spans(text):
+        for start, end, match_start in rule.spans(text):
             if rule.strong or taken.find(0, start, end) >= 0:
                 taken[start:end] = b"\1" * (end - start)
-                yield rule, start, end
+                yield rule, start, end, match_start
 
 
 def find_spans(text: str, reach: int | None = None) -> list[Span]:
     """The spans to report in one text, by start and then in the order of :data:`RULES`."""
     reach = len(text) if reach is None else reach
     breaks = [match.start() for match in _SCOPE_BREAK.finditer(text)]
-    parts = [(rule, start, end, bisect_right(breaks, start)) for rule, start, end in _parts(text)]
+    parts = [(rule, start, *rest, bisect_right(breaks, start)) for rule, start, *rest in _parts(text)]
     grouped = defaultdict(list)
-    for rule, start, end, scope in parts:
+    for rule, start, end, _, scope in parts:
         grouped[scope, rule.role].append((start, end))
     intervals = {group: _Intervals(members) for group, members in grouped.items()}
 
     spans = []
-    for rule, start, end, scope in parts:
+    for rule, start, end, match_start, scope in parts:
         others = (intervals[scope, role] for role in _COMPLEMENTS[rule.role] if (scope, role) in intervals)
         linked = any(other.has_neighbour(start, end, reach) for other in others)
         if rule.strong or linked:
-            spans.append(Span(rule.kind, start, end, linked))
+            spans.append(Span(rule.kind, start, end, linked, match_start))
     return sorted(spans, key=lambda span: span.start)
 
 
@@ -182,8 +190,11 @@ def scan_secrets(docs: DataFrame, reach: int | None = None) -> DataFrame:
     A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points from 0, and says whether it is
     ``linked`` to a complementary part in its scope, at most ``reach`` characters away if that is given. Spans of
     different kinds may overlap. A null or empty text has none. Repeated rows and null ids are returned as they come.
+
+    A span covers the value that is to be hidden. ``match_start`` is where its whole pattern begins, which for an
+    assignment is at the name.
     """
-    result = "array<struct<kind string, start int, end int, linked boolean>>"
+    result = "array<struct<kind string, start int, end int, linked boolean, match_start int>>"
     scan = sliced_udf(docs.sparkSession, partial(_scan, reach=reach), result)
     return texts_of(docs).select("doc_id", scan("text").alias("spans"))
 

@@ -82,7 +82,17 @@ def near_duplicate_documents(spark: SparkSession, corpus: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, corpus: str) -> DataFrame:
-    """Each document's secrets: counts and a digest of those that strong patterns find, and the spans of all."""
+    """Each document's secrets: counts and a digest of those that strong patterns find, and the spans of all.
+
+    A strong pattern is reported with its whole match, so an assignment's span runs from its name to its value's end.
+    """
+    strong = [rule.kind for rule in RULES if rule.strong]
+
+    def reported(span: Column) -> Column:
+        start = F.when(span["kind"].isin(*strong), span["match_start"]).otherwise(span["start"])
+        order = F.array_position(F.lit([rule.kind for rule in RULES]), span["kind"])
+        others = (span[field].alias(field) for field in ("kind", "end", "linked"))
+        return F.struct(start.alias("start"), order.alias("order"), *others)
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
@@ -90,8 +100,8 @@ def secret_findings(spark: SparkSession, corpus: str) -> DataFrame:
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    strong = [rule.kind for rule in RULES if rule.strong]
-    return scan_secrets(read_corpus_table(spark, corpus, "documents")).select(
+    found = scan_secrets(read_corpus_table(spark, corpus, "documents"))
+    return found.withColumn("spans", F.sort_array(F.transform("spans", reported))).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in strong),
         F.sha2(listed(of_kinds(*strong)), 256).alias("base_sha256"),

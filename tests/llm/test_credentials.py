@@ -45,11 +45,11 @@ CASES = {
 }
 
 
-def strong_spans(text):
+def strong_spans(text, whole_matches=False):
     assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     rules = [("assign", assign, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]+", 0, 32)]
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, pattern, group, least in rules
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -94,7 +94,21 @@ def test_counts_and_digests(spark, sample_warehouse, tmp_path):
     texts = [*sample_table(sample_warehouse, "documents")["text"].to_pylist(), *CASES, None]
     pq.write_table(pa.table({"doc_id": range(len(texts)), "text": texts}), tmp_path / "documents.parquet")
     for row, text in zip(by_id(secret_findings(spark, str(tmp_path))), texts, strict=True):
-        kinds, listed = [span[0] for span in strong_spans(text)], [":".join(map(str, s)) for s in strong_spans(text)]
+        spans = strong_spans(text, whole_matches=True)
+        kinds, listed = [span[0] for span in spans], [":".join(map(str, span)) for span in spans]
         assert (row.n_assign, row.n_access, row.n_hex) == tuple(map(kinds.count, ("assign", "access", "hex")))
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
         assert set(listed) <= set(row.spans.split(","))
+
+
+def test_an_assignment_is_reported_from_its_name_on(spark, tmp_path):
+    expected = {
+        f'é🙂 token = "{HEX}"': "assign:3:44,hex:12:44",
+        f"{HEX}api_key={ACCESS}": "hex:0:33,assign:32:60,access:40:60",
+        f"{ACCESS}TOKEN=abcdefgh": "access:0:25,assign:20:34",
+        "token=abcdefg": "",
+    }
+    pq.write_table(pa.table({"doc_id": range(len(expected)), "text": list(expected)}), tmp_path / "documents.parquet")
+    found = by_id(secret_findings(spark, str(tmp_path)))
+    assert [row.base_sha256 for row in found] == [hashlib.sha256(s.encode()).hexdigest() for s in expected.values()]
+    assert found[0].spans == "assign:3:44,hex:12:44"
