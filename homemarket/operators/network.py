@@ -1,6 +1,7 @@
 """Importance and communities in a weighted network, given as rows of ``source``, ``target`` and ``weight``."""
 
 import itertools
+from dataclasses import replace
 from typing import Any
 
 import numpy as np
@@ -36,50 +37,78 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     iteration ends when one step changes no score by more than ``tolerance`` of itself.
     """
     links = materialize(links)
-    ends = links.selectExpr("stack(2, source, 0L, weight, target, weight, 0L) AS (node, weight_in, weight_out)")
-    nodes = measure(summarize(ends, ["node"], weight_in="sum(weight_in)", weight_out="sum(weight_out)"))
-    shares = join_lookup(links.withColumnRenamed("source", "node"), nodes, ["node"], "inner").selectExpr(
-        "node", "target", f"{damping!r}D * weight / weight_out AS share"
+    ends = links.selectExpr(
+        "stack(2, source, 0L, weight, 1, target, weight, 0L, 0) AS (node, weight_in, weight_out, links_out)"
     )
-    # A link without a share from each node to itself carries its earlier scores through a step.
-    loops = nodes.table.selectExpr("node", "node AS target", "double(NULL) AS share")
-    routes = measure(shares.unionByName(loops).hint("rebalance", "target"))
+    most_rows = MAX_GROUP_ROWS.of(links.sparkSession)
+    parts = f"int(sum(links_out) DIV {most_rows} + 1)"
+    nodes = summarize(ends, ["node"], weight_in="sum(weight_in)", weight_out="sum(weight_out)", parts=parts)
+    nodes = measure(nodes.withColumn("number", F.monotonically_increasing_id()))
+    routes = materialize(_routes(links, nodes, damping))
+    ((route_count,),) = routes.selectExpr("coalesce(sum(size(routes)), 0)").collect()
+    are_few = route_count <= most_rows and measure(routes).fits_broadcast
 
     steps = range(1, _STEPS_PER_CYCLE + 1)
     changes = [f"(s{step} - s{step - 1})" for step in steps]
     products = ", ".join(f"sum({a} * {b})" for a, b in itertools.combinations_with_replacement(changes, 2))
     progress = f"array(max(abs({changes[-1]}) / greatest(s{steps[-1]}, 1)), {products})"
 
-    scores, least_change, stored_scores = nodes.table.selectExpr("node", "1D AS s0"), np.inf, ScratchTable()
+    scores = nodes.table.selectExpr("number", "parts", "1D AS s0")
+    least_change, stored_scores = np.inf, ScratchTable()
     for _ in range(_MOST_CYCLES):
         for step in steps:
-            scores = _pass_scores(_on_routes(scores, nodes, routes), step)
+            scores = _pass_scores(_on_routes(scores, routes, are_few), step)
         scores, (change, *sums) = _store_observed(stored_scores, scores, progress)
         if change is None or change <= tolerance:
-            scores = scores.selectExpr("node", f"s{steps[-1]} AS score")
+            scores = scores.selectExpr("number", f"s{steps[-1]} AS score")
             ((total,),) = scores.selectExpr("sum(score)").collect()
-            return nodes.table.join(scores, "node").withColumn("score", F.col("score") / total)
+            scored = nodes.table.join(scores.hint("merge"), "number").drop("number", "parts")
+            return scored.withColumn("score", F.col("score") / total)
         # Plain steps always converge, so they take over for a cycle whenever extrapolation has not helped.
         weights = _cancelling_weights(sums) if change < least_change else np.eye(len(steps))[-1]
         least_change = min(least_change, change)
         combined = " + ".join(f"{float(weight)!r}D * s{step}" for weight, step in zip(weights, steps))
-        scores = scores.selectExpr("node", f"{combined} AS s0")
+        scores = scores.selectExpr("number", "parts", f"{combined} AS s0")
     raise RuntimeError(f"PageRank did not reach a tolerance of {tolerance}")
 
 
-def _on_routes(scores: DataFrame, nodes: Measured, routes: Measured) -> DataFrame:
-    """A few routes are broadcast once for a whole cycle. Many stay spread out, and the scores go to them."""
-    if routes.row_count <= MAX_GROUP_ROWS.of(scores.sparkSession):
-        return scores.join(routes.for_join(), "node")
-    size = nodes.byte_count + 8 * len(scores.columns) * nodes.row_count
-    return join_lookup(routes.table, Measured(scores, nodes.row_count, size), ["node"], "inner")
+def _routes(links: DataFrame, nodes: Measured, damping: float) -> DataFrame:
+    """Per node's ``number`` and ``part``, its ``routes``: each ``target`` with the ``share`` of the score it gets.
+
+    Numbers are cheaper to shuffle than names. The links of a hub are dealt into its ``parts``, for several tasks.
+    """
+    sources = replace(nodes, table=nodes.table.selectExpr("node AS source", "number", "parts", "weight_out"))
+    targets = replace(nodes, table=nodes.table.selectExpr("struct(node) AS target", "number AS target_number"))
+    # Inside a struct, a null target joins like any other.
+    links = join_lookup(links.withColumn("target", F.expr("struct(target AS node)")), sources, ["source"], "inner")
+    shares = join_lookup(links, targets, ["target"], "inner").selectExpr(
+        "number",
+        "pmod(hash(target_number), parts) AS part",
+        "target_number AS target",
+        f"{damping!r}D * weight / weight_out AS share",
+    )
+    # A link without a share from each node to itself carries its earlier scores through a step.
+    loops = nodes.table.selectExpr("number", "0 AS part", "number AS target", "double(NULL) AS share")
+    listed = F.expr("collect_list(struct(target, share)) AS routes")
+    return shares.unionByName(loops).groupBy("number", "part").agg(listed)
+
+
+def _on_routes(scores: DataFrame, routes: DataFrame, are_few: bool) -> DataFrame:
+    """A few routes are broadcast once for a whole cycle. Many are shuffled once for it, and the scores go to them.
+
+    The scores are never broadcast: they change with every step, so each step would send them all through the driver.
+    """
+    copies = scores.withColumn("part", F.expr("explode(sequence(0, parts - 1))"))
+    routed = copies.join(routes.hint("broadcast" if are_few else "merge"), ["number", "part"])
+    return routed.selectExpr(*scores.columns, "inline(routes)")
 
 
 def _pass_scores(routed: DataFrame, step: int) -> DataFrame:
     """Per node, its scores from ``s0`` up to the step before, and the new one as ``s{step}``."""
     kept = (F.expr(f"sum(s{earlier}) FILTER (WHERE share IS NULL) AS s{earlier}") for earlier in range(step))
     received = F.expr(f"1 + coalesce(sum(share * s{step - 1}), 0) AS s{step}")
-    return routed.groupBy(F.expr("target AS node")).agg(*kept, received)
+    parts = F.expr("max(parts) FILTER (WHERE share IS NULL) AS parts")
+    return routed.groupBy(F.expr("target AS number")).agg(parts, *kept, received)
 
 
 def _cancelling_weights(upper_triangle: list[float]) -> np.ndarray:

@@ -5,11 +5,12 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from homemarket.operators import network
 from homemarket.operators.components import connected_components
 from homemarket.operators.network import find_communities, page_rank
 from homemarket.queries.offices import dealings
 from homemarket.session import literal_table
-from tests.support import rows, sql_frame
+from tests.support import plan_of, rows, sql_frame
 
 LINKS = "source string, target string, weight bigint"
 DEALS = """
@@ -56,6 +57,20 @@ def test_page_rank_with_a_hub_whose_scores_fit_no_broadcast(spark, without_broad
     assert found == pytest.approx(solved_page_rank(pd.DataFrame(links, columns=["source", "target", "weight"])))
 
 
+def test_the_steps_of_a_large_page_rank_broadcast_nothing(spark, as_if_large, monkeypatch):
+    plans, store = [], network._store_observed
+
+    def store_noting_the_plan(place, table, aggregate):
+        plans.append(plan_of(table))
+        return store(place, table, aggregate)
+
+    monkeypatch.setattr(network, "_store_observed", store_noting_the_plan)
+    links = [*(("hub", f"leaf{n}", n + 1) for n in range(20)), ("leaf0", "leaf1", 2), ("root", "hub", 1)]
+    found = dict(rows(page_rank(literal_table(spark, links, LINKS)), "node", "score"))
+    assert found == pytest.approx(solved_page_rank(pd.DataFrame(links, columns=["source", "target", "weight"])))
+    assert plans and not any("BroadcastExchange" in plan for plan in plans)
+
+
 def test_planted_communities_are_found(spark):
     cliques = [[f"{town}{n}" for n in range(size)] for town, size in zip("abc", (4, 6, 9))]
     links = [(*pair, 3) for clique in cliques for pair in itertools.combinations(clique, 2)]
