@@ -3,32 +3,44 @@
 Pairing each sale with all others within the radius would be quadratic in a busy town. Instead:
 
 * Sales at the same spot on the same day are searched for once, and only the few that can win a tie are candidates.
-* The candidates lie in boxes, at first one per grid cell and period. A crowded box is cut in four, again and again.
-* A search follows the cuts. A box with enough sales in the search's window bounds how far it has to reach, and it
+* The candidates lie in boxes, at first one per grid cell. A crowded box is cut in sixteen, again and again.
+* Each search looks in its own box first and keeps its best few. For most, no other box is near enough to matter.
+* The others follow the cuts. Boxes with enough sales in the search's window bound how far it has to reach, and it
   drops the boxes beyond that, and those without any sale in its window.
 
-So a search ends at a few small boxes, wherever the crowds are, and no box holds many sales.
+So no box holds many sales, and a search moves a few rows between tasks however dense the sales around it are.
 """
 
+import itertools
 import math
 from dataclasses import dataclass
 
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructField, StructType
 
-from homemarket.functions.geometry import MEAN_EARTH_RADIUS_METRES, great_circle_metres
-from homemarket.operators.sizing import join_lookup, measure
+from homemarket.functions.geometry import MEAN_EARTH_RADIUS_METRES
+from homemarket.operators import neighbours
+from homemarket.operators.neighbours import TIE_METRES, nearest_in_box
+from homemarket.operators.sizing import Measured, join_lookup, measure
 from homemarket.operators.tables import union_by_name
+from homemarket.settings import MAX_GROUP_ROWS
 from homemarket.sources.scratch import materialize
 
+# The helper travels with its tasks, so the library need not be installed on the executors.
+cloudpickle.register_pickle_by_value(neighbours)
+
 _METRES_PER_DEGREE = math.radians(MEAN_EARTH_RADIUS_METRES)
 
-# Distances tie if they are equal to the millimetre, so a search must reach a little beyond its bound.
-_TIE_METRES = 0.002
+# Sales that lie closer together than this are in one place, which no cut would part.
+_LEAST_DEGREES = 1e-13
 
 # A spot is searched for once, under its lowest row id.
 _SPOT = ["property_sub_type", "latitude", "longitude", "day"]
-_SEARCH = ["row_id", *_SPOT]
+_SEARCH = ["row_id", *_SPOT, "is_shared"]
+_PROBE = [*_SEARCH, "home", "box", "is_cut"]
 
 
 @dataclass(frozen=True)
@@ -41,112 +53,183 @@ class ComparableRule:
 
     @property
     def cell_degrees(self) -> float:
-        """The side of the grid's cells: a power of two that suits the whole radius."""
-        return 2.0 ** math.ceil(math.log2(1.5 * self.within_metres / _METRES_PER_DEGREE))
+        """The side of the grid's cells: a power of two, so wide that few searches reach over its borders."""
+        return 2.0 ** math.ceil(math.log2(24 * self.within_metres / _METRES_PER_DEGREE))
 
 
-def find_comparables(sales: DataFrame, rule: ComparableRule = ComparableRule(), crowd: int = 128) -> DataFrame:
+def find_comparables(sales: DataFrame, rule: ComparableRule = ComparableRule(), crowd: int = 65_536) -> DataFrame:
     """Each sale's nearest earlier sales of its subtype, ranked by distance in millimetres, then by lowest row id.
 
     ``sales`` needs a unique ``row_id`` and non-null ``property_sub_type``, ``close_date``, ``close_price`` and
     coordinates away from the poles and the date line. ``crowd`` is the number of sales above which a box is cut; it
-    affects only speed.
+    affects only speed and the memory of a task.
     """
     day = F.expr("unix_date(date(close_date))")
     sales = materialize(sales.withColumn("day", day).select("row_id", "close_price", *_SPOT))
-    rank = "row_number() OVER (PARTITION BY row_id ORDER BY rint(distance_m * 1000), comp_row_id)"
-    nearest = (
-        candidate_pairs(sales, rule, crowd)
-        .where(f"day - comp_day BETWEEN 1 AND {rule.within_days}")
-        .where(f"abs(latitude - comp_latitude) * {_METRES_PER_DEGREE!r}D <= reach")
-        .withColumn("distance_m", great_circle_metres("latitude", "longitude", "comp_latitude", "comp_longitude"))
-        .where(f"distance_m <= least(reach, {rule.within_metres!r}D)")
-        .withColumn("comp_rank", F.expr(rank))
-        .where(f"comp_rank <= {rule.count}")
-        .selectExpr(
-            *_SPOT,
-            "bigint(comp_rank) AS comp_rank",
-            "comp_row_id",
-            "comp_close_price",
-            "distance_m",
-            "bigint(day - comp_day) AS days_before",
-        )
-    )
-    found = join_lookup(sales.drop("close_price"), nearest, _SPOT, "inner")
-    return found.select("row_id", "comp_rank", "comp_row_id", "comp_close_price", "distance_m", "days_before")
+    pairs = candidate_pairs(sales, rule, crowd)
+    rank = "bigint(row_number() OVER (PARTITION BY row_id ORDER BY rint(distance_m * 1000), comp_row_id))"
+    merged = pairs.where("NOT is_settled").withColumn("comp_rank", F.expr(rank)).where(f"comp_rank <= {rule.count}")
+    nearest = pairs.where("is_settled").unionByName(merged)
+
+    comp = ["comp_rank", "comp_row_id", "comp_close_price", "distance_m", "days_before"]
+    of_spots = nearest.where("is_shared").groupBy(*_SPOT).agg(F.collect_list(F.struct(*comp)).alias("comps"))
+    shared = join_lookup(sales, of_spots, _SPOT, "inner").selectExpr("row_id", "inline(comps)")
+    return nearest.where("NOT is_shared").select("row_id", *comp).unionByName(shared)
 
 
 def candidate_pairs(sales: DataFrame, rule: ComparableRule, crowd: int) -> DataFrame:
-    """Each search with every sale in the boxes that it can't rule out. ``sales`` has the ``day`` as a number."""
-    tie_order = F.expr(f"row_number() OVER (PARTITION BY {', '.join(_SPOT)} ORDER BY row_id)")
-    own_box = _box_name(_grid_line("longitude", rule), _grid_line("latitude", rule), f"floor(day / {rule.within_days})")
+    """Each search with the best few sales of every box that it can't rule out. ``sales`` has the ``day`` as a number.
+
+    ``comp_rank`` counts within the ``box``. A search ``is_settled`` if it had no need to look beyond its own box, and
+    it ``is_shared`` if it stands for several sales.
+    """
+    at_spot = f"OVER (PARTITION BY {', '.join(_SPOT)} ORDER BY row_id)"
     candidates = materialize(
-        sales.withColumn("tie_order", tie_order).where(f"tie_order <= {rule.count}").withColumn("box", own_box)
+        sales.dropna(subset=_SPOT)
+        .withColumn("tie_order", F.expr(f"row_number() {at_spot}"))
+        .where(f"tie_order <= {max(rule.count, 2)}")
+        .withColumn("is_shared", F.expr(f"lead(tie_order) {at_spot} IS NOT NULL"))
+        .selectExpr(*_SEARCH, "close_price", "tie_order = 1 AS is_search")
     )
-    probes = _first_probes(candidates.where("tie_order = 1").select(_SEARCH), rule)
-    quarter = "2 * int(latitude - south > north - latitude) + int(longitude - west > east - longitude)"
-    last_probes, last_boxes = [], []
-    while True:
-        boxes = measure(_describe_boxes(candidates, rule, crowd))
-        probes = materialize(_within_reach(join_lookup(probes, boxes, ["box"], "inner"), rule))
-        boxed = join_lookup(candidates, boxes, ["box"], "inner")
-        last_probes.append(probes.where("NOT is_cut"))
-        last_boxes.append(boxed.where("NOT is_cut"))
-        if probes.where("is_cut").isEmpty():
-            break
-        cut = boxed.where("is_cut").withColumn("box", F.expr(f"concat(box, {quarter})"))
-        candidates = materialize(cut.select(candidates.columns))
-        quarters = ", ".join(f"concat(box, {number})" for number in range(4))
-        probes = probes.where("is_cut").selectExpr(*_SEARCH, "reach", f"explode(array({quarters})) AS box")
-
-    described = ("row_id", "close_price", "latitude", "longitude", "day")
-    targets = union_by_name(last_boxes).selectExpr("box", *(f"{column} AS comp_{column}" for column in described))
-    probes = union_by_name(last_probes).withColumn("reach", F.expr("min(reach) OVER (PARTITION BY row_id)"))
-    return join_lookup(probes.where("nearest <= reach"), measure(targets), ["box"], "inner")
-
-
-def _grid_line(degrees: str, rule: ComparableRule) -> str:
-    return f"floor(({degrees}) / {rule.cell_degrees!r}D)"
-
-
-def _box_name(x: str, y: str, period: str) -> Column:
-    """Each cut adds a digit to this name."""
-    return F.expr(f"concat_ws('/', property_sub_type, {x}, {y}, {period}, '')")
-
-
-def _first_probes(searches: DataFrame, rule: ComparableRule) -> DataFrame:
-    """One row per search and grid box that its whole radius and window reach into."""
-
-    def lines(degrees: str, span: str) -> Column:
-        first, last = (_grid_line(f"{degrees} {sign} {span}", rule) for sign in "-+")
-        return F.expr(f"explode(sequence({first}, {last}))")
-
-    reach, days = rule.within_metres + _TIE_METRES, rule.within_days
-    north_span = f"{reach / _METRES_PER_DEGREE!r}D"
+    levels = _cut_boxes(candidates, rule, crowd)
+    uncut = measure(union_by_name([boxes.table for boxes in levels]).where("NOT is_cut").select("box").distinct())
+    at_depths = candidates.withColumn("depth", F.expr(f"explode(sequence(0, {len(levels) - 1}))"))
+    boxed = join_lookup(at_depths.withColumn("box", _own_box("depth", rule)), uncut, ["box"], "left_semi")
+
+    at_home = materialize(_search_own_boxes(boxed, rule))
+    probes = _probes(at_home.where("NOT is_settled"), levels, rule)
+    away = materialize(_search_probed_boxes(probes, boxed, rule).withColumn("is_settled", F.lit(False)))
     return (
-        searches.withColumn("x", lines("longitude", f"{north_span} / cos(radians(abs(latitude) + {north_span}))"))
-        .withColumn("y", lines("latitude", north_span))
-        .withColumn("period", F.expr(f"explode(sequence(floor((day - {days}) / {days}), floor((day - 1) / {days})))"))
-        .select(*_SEARCH, F.lit(reach).alias("reach"), _box_name("x", "y", "period").alias("box"))
+        at_home.unionByName(away)
+        .selectExpr(*_SEARCH, "box", "is_settled", "posexplode(comps) AS (place, comp)")
+        .selectExpr(*_SEARCH, "box", "is_settled", "place + 1L AS comp_rank", "comp.*")
     )
 
 
+def _grid_line(degrees: str, depth: int | str, rule: ComparableRule) -> str:
+    return f"floor(({degrees}) / {rule.cell_degrees!r}D * shiftleft(1L, 2 * {depth}))"
+
+
+def _box_name(depth: int | str, x: str, y: str) -> Column:
+    return F.expr(f"concat_ws('/', property_sub_type, {depth}, {x}, {y})")
+
+
+def _own_box(depth: int | str, rule: ComparableRule) -> Column:
+    return _box_name(depth, _grid_line("longitude", depth, rule), _grid_line("latitude", depth, rule))
+
+
+def _lines_in_reach(depth: int | str, rule: ComparableRule) -> list[list[str]]:
+    """The first and last column of the grid that a search reaches into, and its first and last row."""
+    north_span = f"reach / {_METRES_PER_DEGREE!r}D"
+    spans = {"longitude": f"{north_span} / cos(radians(abs(latitude) + {north_span}))", "latitude": north_span}
+    return [[_grid_line(f"{degrees} {sign} {span}", depth, rule) for sign in "-+"] for degrees, span in spans.items()]
+
+
+def _cut_boxes(candidates: DataFrame, rule: ComparableRule, crowd: int) -> list[Measured]:
+    """The boxes at each depth, with the ``parent`` that they were cut from. A cell of the grid is its own parent."""
+    levels, inside = [], candidates.withColumn("parent", _own_box(0, rule))
+    for depth in itertools.count():
+        levels.append(measure(_describe_boxes(inside.withColumn("box", _own_box(depth, rule)), rule, crowd)))
+        cut = levels[-1].table.where("is_cut").selectExpr("box AS parent")
+        if cut.isEmpty():
+            return levels
+        inside = candidates.withColumn("parent", _own_box(depth, rule))
+        inside = join_lookup(inside, measure(cut.distinct()), ["parent"], "left_semi")
+
+
+def _with_comps(searches: DataFrame, sales: DataFrame) -> StructType:
+    """The columns that :func:`nearest_in_box` returns."""
+    comp = "comp_row_id {row_id}, comp_close_price {close_price}, distance_m double, days_before bigint"
+    comps = ArrayType(StructType.fromDDL(comp.format_map(dict(sales.dtypes))))
+    return StructType([StructField(field.name, field.dataType) for field in searches.schema]).add("comps", comps)
+
+
+def _search_own_boxes(boxed: DataFrame, rule: ComparableRule) -> DataFrame:
+    """Each search with the ``comps`` in its own box, the ``reach`` that they leave, and whether that stays inside."""
+    limits, reach = (rule.count, rule.within_metres, rule.within_days), rule.within_metres + TIE_METRES
+    columns = [*_SEARCH, "box", "depth"]
+
+    def search(sales: pa.Table) -> pa.Table:
+        searches = sales.filter(sales["is_search"]).select(columns)
+        return nearest_in_box(searches.append_column("reach", pa.repeat(reach, len(searches))), sales, *limits)
+
+    bound = f"least(reach, get(comps, {rule.count - 1}).distance_m + {TIE_METRES}D)"
+    stays_inside = " AND ".join(f"{first} = {last}" for first, last in _lines_in_reach("depth", rule))
+    return (
+        boxed.repartition(_task_count(boxed), "box")
+        .groupBy("box")
+        .applyInArrow(search, _with_comps(boxed.select(*columns, F.lit(reach).alias("reach")), boxed))
+        .withColumn("reach", F.expr(bound))
+        .withColumn("is_settled", F.expr(stays_inside))
+        .drop("depth")
+    )
+
+
+def _search_probed_boxes(probes: DataFrame, boxed: DataFrame, rule: ComparableRule) -> DataFrame:
+    """Each probe that finds ``comps`` in its box. Many probes of one box are dealt out to copies of it."""
+    limits, most_probes = (rule.count, rule.within_metres, rule.within_days), MAX_GROUP_ROWS.of(probes.sparkSession)
+
+    def search(searches: pa.Table, sales: pa.Table) -> pa.Table:
+        return nearest_in_box(searches, sales, *limits)
+
+    copies = measure(probes.groupBy("box").agg(F.expr(f"ceil(count(*) / {most_probes}) AS copies")))
+    searches = join_lookup(probes, copies, ["box"], "inner").selectExpr(
+        "box", "pmod(xxhash64(row_id), copies) AS copy", *_SEARCH, "reach"
+    )
+    sales = join_lookup(boxed, copies, ["box"], "inner").selectExpr(
+        "box AS own_box", "explode(sequence(0L, copies - 1)) AS own_copy", "row_id", "close_price", *_SPOT[1:]
+    )
+    tasks = _task_count(boxed)
+    return (
+        searches.repartition(tasks, "box", "copy")
+        .groupBy("box", "copy")
+        .cogroup(sales.repartition(tasks, "own_box", "own_copy").groupBy("own_box", "own_copy"))
+        .applyInArrow(search, _with_comps(searches, sales))
+        .where("size(comps) > 0")
+        .drop("copy")
+    )
+
+
+def _task_count(table: DataFrame) -> int:
+    """Searching costs far more than its bytes suggest, so its partitions are fixed and Spark doesn't merge them."""
+    spark = table.sparkSession
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
+def _probes(searches: DataFrame, levels: list[Measured], rule: ComparableRule) -> DataFrame:
+    """Each search with every uncut ``box`` but its own that may hold one of its comparables."""
+    x, y = (F.expr(f"explode(sequence({first}, {last}))") for first, last in _lines_in_reach(0, rule))
+    probes = searches.withColumn("x", x).withColumn("y", y)
+    probes = probes.select(*_SEARCH, "reach", F.col("box").alias("home"), _box_name(0, "x", "y").alias("parent"))
+    periods = f"sequence(floor((day - {rule.within_days}) / {rule.within_days}), floor((day - 1) / {rule.within_days}))"
+    ended = []
+    for boxes in levels:
+        probes = probes.withColumn("period", F.expr(f"explode({periods})"))
+        probes = join_lookup(probes, boxes, ["parent", "period"], "inner").where("box != home")
+        probes = materialize(_within_reach(probes, rule))
+        ended.append(probes.where("NOT is_cut"))
+        probes = probes.where("is_cut").selectExpr(*_SEARCH, "reach", "home", "box AS parent")
+    return ended[0] if len(ended) == 1 else materialize(_nearest_boxes(union_by_name(ended), rule))
+
+
 def _describe_boxes(candidates: DataFrame, rule: ComparableRule, crowd: int) -> DataFrame:
-    """Each box's edges around its sales, whether it is cut, and the days of its first few and last few sales."""
+    """Per box and period, the edges around its sales and the days of the first and last few, and whether it is cut."""
     edges = {"south": "min", "north": "max", "west": "min", "east": "max"}
     outermost = [F.expr(f"{end}({edge}) AS {edge}") for edge, end in edges.items()]
     days = f"sort_array(flatten(collect_list(array_repeat(day, int(least(sales, {rule.count}))))))"
+    in_box = "OVER (PARTITION BY box)"
+    extent = f"greatest(max(north) {in_box} - min(south) {in_box}, max(east) {in_box} - min(west) {in_box})"
     return (
-        candidates.select("box", "day", "latitude", "latitude", "longitude", "longitude")
-        .toDF("box", "day", *edges)
-        .groupBy("box", "day")
+        candidates.select("parent", "box", "day", "latitude", "latitude", "longitude", "longitude")
+        .toDF("parent", "box", "day", *edges)
+        .groupBy("parent", "box", "day")
         .agg(F.expr("count(*) AS sales"), *outermost)
-        .groupBy("box")
+        .groupBy("parent", "box", F.expr(f"floor(day / {rule.within_days}) AS period"))
         .agg(F.expr("sum(sales) AS sales"), F.expr(f"{days} AS days"), *outermost)
         .selectExpr(
-            "box",
+            *("parent", "box", "period", "sales"),
             *edges,
-            f"sales > {crowd} AND (south < north OR west < east) AS is_cut",
+            f"sum(sales) {in_box} > {crowd} AND {extent} > {_LEAST_DEGREES!r}D AS is_cut",
             "days[0] AS first_day",
             "element_at(days, -1) AS last_day",
             f"try_element_at(days, {rule.count}) AS enough_by_day",
@@ -179,14 +262,22 @@ def _within_reach(probes: DataFrame, rule: ComparableRule) -> DataFrame:
     )
     since = f"day - {rule.within_days}"
     has_enough = f"first_day >= {since} AND enough_by_day < day OR last_day < day AND enough_from_day >= {since}"
+    sure_sales = f"IF({has_enough}, {rule.count}, IF(first_day >= {since} AND last_day < day, sales, 1))"
+    in_window = probes.where(f"first_day < day AND last_day >= {since}").selectExpr(
+        *_PROBE, "reach", f"{nearest} AS nearest", f"{farthest} AS farthest", f"{sure_sales} AS sure_sales"
+    )
+    return _nearest_boxes(in_window.where("nearest <= reach"), rule)
+
+
+def _nearest_boxes(probes: DataFrame, rule: ComparableRule) -> DataFrame:
+    """One row per search and box, up to the ``reach`` within which its boxes together are sure to hold enough sales."""
+    so_far = "sum(sure_sales) OVER (PARTITION BY row_id ORDER BY farthest)"
+    bound = f"least(reach, IF(so_far >= {rule.count}, farthest + {TIE_METRES}D, NULL))"
+    merged = {"nearest": "min", "farthest": "max", "sure_sales": "sum"}
     return (
-        probes.where(f"first_day < day AND last_day >= {since}")
-        .selectExpr(
-            *(*_SEARCH, "box", "is_cut"),
-            f"{nearest} AS nearest",
-            f"least(reach, IF({has_enough}, {farthest} + {_TIE_METRES}D, NULL)) AS reach",
-        )
-        .where("nearest <= reach")
-        .withColumn("reach", F.expr("min(reach) OVER (PARTITION BY row_id)"))
+        probes.withColumn("so_far", F.expr(so_far))
+        .withColumn("reach", F.expr(f"min({bound}) OVER (PARTITION BY row_id)"))
         .where("nearest <= reach")
+        .groupBy(*_PROBE, "reach")
+        .agg(*(F.expr(f"{function}({column}) AS {column}") for column, function in merged.items()))
     )

@@ -1,9 +1,11 @@
 from datetime import datetime, timedelta
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from homemarket.operators.comparables import ComparableRule, candidate_pairs, find_comparables
+from homemarket.operators.neighbours import nearest_in_box
 from homemarket.session import literal_table
 from tests.support import rows
 
@@ -56,3 +58,23 @@ def test_two_tight_clusters_a_day_apart_are_not_paired_in_full(spark):
     few, many = pairs_per_box(2000), pairs_per_box(8000)
     assert sum(many) < 6 * sum(few) and sum(many) < 100 * 4000
     assert max(many) <= 32 * 4000
+
+
+def test_a_search_in_a_dense_town_yields_little_more_than_its_comparables(spark):
+    size = 20_000
+    sales = spark.range(size).selectExpr(
+        *("id AS row_id", "1D AS close_price", "'House' AS property_sub_type", "int(id % 400) AS day"),
+        "34.01D + rand(1) * 0.04D AS latitude",
+        "-118.05D + rand(2) * 0.04D AS longitude",
+    )
+    assert 4.9 * size < candidate_pairs(sales, ComparableRule(), crowd=8000).count() < 6 * size
+
+
+def test_a_box_with_millions_of_ties_picks_the_lowest_row_ids():
+    day = np.repeat(np.arange(900), 5)
+    row_id = np.random.default_rng(5).permutation(len(day))
+    alike = {"latitude": 34.0, "longitude": -118.0, "close_price": 1.0, "reach": 2000.0}
+    sales = pa.table({"row_id": row_id, "day": day} | {name: [value] * len(day) for name, value in alike.items()})
+    found = nearest_in_box(sales, sales, 5, 2000.0, 180)["comps"].to_pylist()
+    expected = [sorted(row_id[(day < own) & (day >= own - 180)].tolist())[:5] for own in day]
+    assert [[comp["comp_row_id"] for comp in comps] for comps in found] == expected
