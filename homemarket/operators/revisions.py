@@ -1,6 +1,7 @@
 """How published figures moved as late and corrected reports came in."""
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,11 +9,13 @@ from pyspark.sql import functions as F
 from homemarket.functions import round_half_even
 from homemarket.operators.aggregation import summarize
 from homemarket.operators.history import one_row_per_export
-from homemarket.operators.sizing import join_lookup
+from homemarket.operators.sizing import join_lookup, measure
+from homemarket.operators.tables import drop_null_rows
 from homemarket.sources.scratch import materialize
 
-# The prices in a band differ by less than one percent.
-_BAND = "floor(ln(close_price) * 128)"
+# Ever narrower bands, each within one of those before: all prices, prices within 14 and 0.2 percent, and one price.
+_FINE_BAND = "floor(ln(close_price) * 512)"
+_BANDS = ("0L", f"shiftright({_FINE_BAND}, 6)", _FINE_BAND, "close_price")
 
 
 def with_validity(records: DataFrame) -> DataFrame:
@@ -30,25 +33,29 @@ def figure_revisions(sales: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per group, a row for each export that changed its ``closed_sales`` or its exact ``median_close_price``.
 
     ``sales`` has a positive ``close_price`` and the columns of :func:`with_validity`. The sales are not copied for
-    every export: running counts per price band tell which band holds each export's median, and only the sales in
-    that band are looked at again.
+    every export: running counts per wide price band tell which band holds each export's median, and only that band is
+    split further. So an export is paired with a few dozen bands at a time, not with every price band of its group.
     """
-    keys, group = list(keys), ", ".join(keys)
-    spans = materialize(
-        summarize(sales, [*keys, "close_price", "since", "until"], sales="count(*)").selectExpr("*", f"{_BAND} AS band")
-    )
-    changes = spans.selectExpr(*keys, "band", "stack(2, since, sales, until, -sales) AS (changed_at, change)")
+    keys = list(keys)
+    figure, in_time = [*keys, "exported_at"], f"OVER (PARTITION BY {', '.join(keys)} ORDER BY exported_at)"
+    changes = sales.selectExpr(*keys, "close_price", "stack(2, since, 1, until, -1) AS (changed_at, change)")
     changes = materialize(
-        summarize(changes.where("changed_at IS NOT NULL"), [*keys, "band", "changed_at"], change="sum(change)")
+        summarize(changes.where("changed_at IS NOT NULL"), [*keys, "close_price", "changed_at"], change="sum(change)")
+    )
+    exports = summarize(changes.withColumnRenamed("changed_at", "exported_at"), figure, sales_change="sum(change)")
+    exports = materialize(
+        drop_null_rows(exports, keys).withColumn("closed_sales", F.expr(f"sum(sales_change) {in_time}"))
+    )
+    middles = exports.where("closed_sales > 0").selectExpr(
+        *figure, "posexplode(array((closed_sales - 1) DIV 2, closed_sales DIV 2)) AS (side, rank)", "0L AS band"
     )
-    exports = changes.selectExpr(*keys, "changed_at AS exported_at").distinct()
-    medians = _medians(spans, _middle_bands(changes, exports, keys), keys)
+    for band, part in pairwise(_BANDS):
+        middles = _narrowed(middles, changes.selectExpr("*", f"{band} AS band", f"{part} AS part"), keys)
+    lower, upper = (f"min(band) FILTER (WHERE side = {side})" for side in (0, 1))
+    medians = summarize(middles, figure, median_close_price=round_half_even(f"{lower} / 2 + {upper} / 2"))
 
-    in_time = f"OVER (PARTITION BY {group} ORDER BY exported_at)"
     return (
-        exports.join(medians, [*keys, "exported_at"], "left")
-        .fillna({"closed_sales": 0})
-        .withColumn("sales_change", F.expr(f"closed_sales - lag(closed_sales, 1, 0) {in_time}"))
+        join_lookup(exports, measure(medians), figure)
         .withColumn("earlier_median", F.expr(f"lag(median_close_price) {in_time}"))
         .where("sales_change != 0 OR median_close_price IS DISTINCT FROM earlier_median")
         .withColumn("revision_no", F.expr(f"bigint(row_number() {in_time})"))
@@ -56,30 +63,17 @@ def figure_revisions(sales: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _middle_bands(changes: DataFrame, exports: DataFrame, keys: list[str]) -> DataFrame:
-    """For the lower and the upper ``side`` of each export's median, its band and its ``rank`` from 0 in that band."""
-    at_export = f"PARTITION BY {', '.join(keys)}, exported_at"
-    so_far = changes.join(exports, keys).where("changed_at <= exported_at")
-    return (
-        summarize(so_far, [*keys, "exported_at", "band"], size="sum(change)")
-        .withColumn("below", F.expr(f"sum(size) OVER ({at_export} ORDER BY band) - size"))
-        .withColumn("closed_sales", F.expr(f"sum(size) OVER ({at_export})"))
-        .selectExpr("*", "posexplode(array((closed_sales - 1) DIV 2, closed_sales DIV 2)) AS (side, middle)")
-        .where("middle >= below AND middle < below + size")
-        .selectExpr(*keys, "exported_at", "closed_sales", "side", "band", "middle - below AS rank")
-    )
+def _narrowed(middles: DataFrame, changes: DataFrame, keys: list[str]) -> DataFrame:
+    """The middles, each moved into the ``part`` of its band that holds it.
 
-
-def _medians(spans: DataFrame, middles: DataFrame, keys: list[str]) -> DataFrame:
-    figure = [*keys, "exported_at", "closed_sales"]
-    in_band = join_lookup(spans, middles, [*keys, "band"], "inner").where(
-        "since <= exported_at AND (until IS NULL OR exported_at < until)"
-    )
-    up_to_price = f"sum(sales) OVER (PARTITION BY {', '.join(figure)}, side ORDER BY close_price)"
-    from_the_middle = (
-        summarize(in_band, [*figure, "side", "rank", "close_price"], sales="sum(sales)")
-        .withColumn("up_to_price", F.expr(up_to_price))
-        .where("up_to_price > rank")
+    A middle is the lower or the upper ``side`` of an export's median, with its ``band`` and its ``rank`` from 0 in it.
+    """
+    middle = [*keys, "exported_at", "side"]
+    changes = summarize(changes, [*keys, "band", "part", "changed_at"], change="sum(change)")
+    so_far = join_lookup(changes, measure(middles), [*keys, "band"], "inner").where("changed_at <= exported_at")
+    return (
+        summarize(so_far, [*middle, "rank", "part"], size="sum(change)")
+        .withColumn("below", F.expr(f"sum(size) OVER (PARTITION BY {', '.join(middle)} ORDER BY part) - size"))
+        .where("rank >= below AND rank < below + size")
+        .selectExpr(*middle, "rank - below AS rank", "part AS band")
     )
-    lower, upper = (f"min(close_price) FILTER (WHERE side = {side})" for side in (0, 1))
-    return summarize(from_the_middle, figure, median_close_price=round_half_even(f"{lower} / 2 + {upper} / 2"))
