numeric_field_correlations: take means and spreads from value counts

Symptom: Correlating nine fields cost 495 CPU seconds a GB, nearly all of it in the JVM.
Evidence: The last pass took about 85% of the CPU; it copied each row into 36 structs and ran eleven grouped aggregates on every copy.
Fix: Store the value counts once and take each pair's count, means and spreads from them, so the rows only add up two centred products per pair.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 978 -> 308 s, shuffle 0.05 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.41 GB, longest task 41 -> 5 s, peak JVM execution memory of a task 309 -> 308 MB; at 6 GB of input CPU 4433 -> 681 s, shuffle 0.11 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 2.87 -> 2.23 GB, longest task 214 -> 10 s, peak JVM execution memory of a task 406 -> 405 MB; with hot keys, at 1 GB of input CPU 988 -> 343 s, shuffle 0.05 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.41 GB, longest task 38 -> 5 s, peak JVM execution memory of a task 309 -> 308 MB.

@@ -3,11 +3,11 @@
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from homemarket.functions import quoted
-from homemarket.operators.aggregation import summarize
+from homemarket.operators.aggregation import summarize, summarize_each
 from homemarket.operators.cleaning import parse_numbers
 from homemarket.operators.quantiles import LOGARITHMIC_BIN
 from homemarket.operators.sizing import Measured, join_lookup, on_all_cores
@@ -15,7 +15,8 @@ from homemarket.schema import require_columns
 from homemarket.session import literal_table
 from homemarket.sources.scratch import materialize
 
-_POINT = "struct<pair: int, a: double, b: double, rank_a: double, rank_b: double>"
+_PAIR = "pair string, field_a string, field_b string, pair_count bigint, value_spreads double, rank_spreads double"
+_NO_ROWS = Row(row_count=0, mean=0.0, value_spread=0.0, rank_spread=0.0)
 
 
 def correlations(table: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -23,58 +24,91 @@ def correlations(table: DataFrame, fields: Sequence[str]) -> DataFrame:
 
     A pair uses the rows where both fields are finite, and is ranked among just those; equal values share their mean
     rank. Both correlations are null if either field is constant there.
+
+    Means and spreads follow from the counts of each field's values, so the rows only add up two products per pair.
     """
     spark, fields = table.sparkSession, sorted(fields)
     require_columns(table, fields, "correlating")
     numbers = range(len(fields))
     values = parse_numbers(on_all_cores(table.select(*map(quoted, fields))), fields)
     rows = materialize(values.toDF(*(f"value{n}" for n in numbers)))
-    ranks = materialize(_ranks_by_partner(rows))
+    partners = [f"with{n}" for n in numbers]
+    counts = materialize(_counts_by_partner(rows, partners))
+    ranks = materialize(_ranks_by_partner(counts, partners))
 
     # Dividing by the largest value changes no correlation, and keeps the squares from overflowing.
-    extents = summarize(ranks, ["field"], values="count(*)", largest="max(abs(value))").collect()
-    counts, scales = {n: count for n, count, _ in extents}, {n: largest for n, _, largest in extents}
+    extents = summarize(counts, ["field"], values="count(*)", largest="max(abs(value))").collect()
+    sizes, largest = {n: size for n, size, _ in extents}, {n: value for n, _, value in extents}
+    scales = [largest.get(n) or 1.0 for n in numbers]
     for n in numbers:
         own = ranks.where(f"field = {n}").selectExpr(f"value AS value{n}", f"ranks AS ranks{n}")
-        size = counts.get(n, 0)
+        size = sizes.get(n, 0)
         rows = join_lookup(rows, Measured(own, size, size * 8 * (len(fields) + 4)), [f"value{n}"])
-    rows = rows.withColumns({f"value{n}": F.col(f"value{n}") / (scales.get(n) or 1.0) for n in numbers})
-
-    def pearson(a: str, b: str) -> str:
-        covariance = f"try_divide(covar_pop({a}, {b}), stddev_pop({a}) * stddev_pop({b}))"
-        return f"IF(min(rank_a) < max(rank_a) AND min(rank_b) < max(rank_b), {covariance}, NULL)"
+    rows = rows.withColumns({f"value{n}": F.col(f"value{n}") / scales[n] for n in numbers})
 
-    pairs = list(enumerate(combinations(numbers, 2)))
-    points = ", ".join(
-        f"struct({pair}, value{a}, value{b}, ranks{a}[{b}], ranks{b}[{a}])::{_POINT}" for pair, (a, b) in pairs
+    moments = _moments_by_partner(counts, partners, scales)
+    pairs, products = [], {}
+    for a, b in combinations(numbers, 2):
+        pair, x, y = f"{a}-{b}", moments.get((a, b), _NO_ROWS), moments.get((b, a), _NO_ROWS)
+        mean_rank = (x.row_count + 1) / 2
+        products[pair] = {
+            "value_products": f"sum((value{a} - {x.mean!r}D) * (value{b} - {y.mean!r}D))",
+            "rank_products": f"sum((ranks{a}[{b}] - {mean_rank!r}D) * (ranks{b}[{a}] - {mean_rank!r}D))",
+        }
+        spreads = (x.value_spread * y.value_spread, x.rank_spread * y.rank_spread)
+        pairs.append((pair, fields[a], fields[b], x.row_count, *spreads))
+    found = literal_table(spark, pairs, _PAIR).join(summarize_each(rows, "pair", products), "pair")
+    return found.selectExpr(
+        "field_a",
+        "field_b",
+        "pair_count",
+        # A rounded mean can leave a constant field with a tiny spread of values, but never of ranks.
+        "IF(rank_spreads > 0, try_divide(value_products, value_spreads), NULL) AS value_correlation",
+        "try_divide(rank_products, rank_spreads) AS rank_correlation",
     )
-    found = summarize(
-        rows.selectExpr(f"inline(array({points}))").where("a IS NOT NULL AND b IS NOT NULL"),
-        ["pair"],
-        pair_count="count(*)",
-        value_correlation=pearson("a", "b"),
-        rank_correlation=pearson("rank_a", "rank_b"),
+
+
+def _counts_by_partner(rows: DataFrame, partners: Sequence[str]) -> DataFrame:
+    """For each ``field`` by number and each ``value`` of it, how many of its rows also have each other field."""
+    cells = rows.selectExpr("*", f"posexplode(array({', '.join(rows.columns)})) AS (field, value)")
+    return summarize(
+        cells.where("value IS NOT NULL"),
+        ["field", "value"],
+        **{partner: f"count({column})" for partner, column in zip(partners, rows.columns)},
     )
-    names = [(pair, fields[a], fields[b]) for pair, (a, b) in pairs]
-    named = literal_table(spark, names, "pair int, field_a string, field_b string")
-    return named.join(found, "pair", "left").fillna({"pair_count": 0}).drop("pair")
 
 
-def _ranks_by_partner(rows: DataFrame) -> DataFrame:
+def _ranks_by_partner(counts: DataFrame, partners: Sequence[str]) -> DataFrame:
     """For each ``field`` by number and each ``value`` of it, its mean ``ranks`` among the rows with each other field.
 
     The running counts go first over narrow bins of values and then within each bin, so no task sorts a whole field.
     """
-    partners = [f"with{n}" for n in range(len(rows.columns))]
-    cells = rows.selectExpr("*", f"posexplode(array({', '.join(rows.columns)})) AS (field, value)")
-    counts = summarize(
-        cells.where("value IS NOT NULL"),
-        ["field", "value"],
-        **{partner: f"count({column})" for partner, column in zip(partners, rows.columns)},
-    ).selectExpr("*", f"{LOGARITHMIC_BIN} AS bin")
+    counts = counts.selectExpr("*", f"{LOGARITHMIC_BIN} AS bin")
     bins = summarize(counts, ["field", "bin"], **{partner: f"sum({partner})" for partner in partners}).selectExpr(
         "field", "bin", *(f"sum({p}) OVER (PARTITION BY field ORDER BY bin) - {p} AS below_{p}" for p in partners)
     )
     in_bin = "OVER (PARTITION BY field, bin ORDER BY value)"
     ranks = ", ".join(f"below_{p} + sum({p}) {in_bin} - ({p} - 1) / 2D" for p in partners)
     return counts.join(bins, ["field", "bin"]).selectExpr("field", "value", f"array({ranks}) AS ranks")
+
+
+def _moments_by_partner(counts: DataFrame, partners: Sequence[str], scales: list[float]) -> dict[tuple[int, int], Row]:
+    """For each field and partner that share rows, the ``row_count`` and the scaled field's ``mean`` in those rows.
+
+    ``value_spread`` and ``rank_spread`` are the roots of its summed squared deviations there. For ranks that sum is
+    (n^3 - sum(ties^3)) / 12, here in a form that stays precise when nearly all rows are tied.
+    """
+    keys = ["field", "partner"]
+    cells = (
+        counts.selectExpr("field", "value", f"posexplode(array({', '.join(partners)})) AS (partner, ties)")
+        .where("ties > 0")
+        .withColumn("value", F.col("value") / F.lit(scales)[F.col("field")])
+    )
+    means = summarize(cells, keys, row_count="sum(ties)", mean="sum(ties * value) / sum(ties)")
+    moments = summarize(
+        cells.join(F.broadcast(means), keys),
+        means.columns,
+        value_spread="sqrt(sum(ties * pow(value - mean, 2)))",
+        rank_spread="sqrt(sum(double(ties) * (row_count - ties) * (row_count + ties)) / 12)",
+    )
+    return {(row.field, row.partner): row for row in moments.collect()}
