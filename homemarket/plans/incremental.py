@@ -16,7 +16,7 @@ from homemarket.plans.upserts import UpsertTable
 from homemarket.schema import DATASETS
 from homemarket.session import concurrently
 from homemarket.sources.exports import ExportFile, ExportFolder, month_of_file, standing_files
-from homemarket.sources.scratch import materialize, temporary_scratch
+from homemarket.sources.scratch import checkpoint, materialize, temporary_scratch
 from homemarket.sources.snapshots import BatchTable, SnapshotTable
 
 log = logging.getLogger(__name__)
@@ -88,22 +88,30 @@ class CurrentListings:
         self.unkeyed = BatchTable(spark, f"{path}/unkeyed")
 
     def merge(self, records: DataFrame, batch: str) -> None:
-        """Insert new keys and update known ones. Rows without a key go to ``unkeyed``, under the batch's name."""
+        """Insert new keys and update known ones. Rows without a key go to ``unkeyed``, under the batch's name.
+
+        The records are read twice: for an outline of their keys, export times and unkeyed rows, and to be merged.
+        """
+        keyed = "listing_key IS NOT NULL"
+        outline = records.selectExpr("listing_key", "exported_at", f"IF({keyed}, NULL, struct(*)) AS unkeyed")
+        # The first batch has nothing to look up, so its outline is used only once.
+        if self._table.exists:
+            outline = checkpoint(outline)
         concurrently(
             self._spark,
             {
-                "keyed": lambda: self._upsert(records.where("listing_key IS NOT NULL")),
-                "unkeyed": lambda: self.unkeyed.append(records.where("listing_key IS NULL"), batch),
+                "keyed": lambda: self._upsert(records.where(keyed), outline.where(keyed).drop("unkeyed")),
+                "unkeyed": lambda: self.unkeyed.append(outline.where("listing_key IS NULL").select("unkeyed.*"), batch),
             },
         )
 
-    def _upsert(self, records: DataFrame) -> None:
+    def _upsert(self, records: DataFrame, outline: DataFrame) -> None:
         rows = records.withColumn("first_exported_at", F.col("exported_at"))
         if not self._table.exists:
             self._table.replace(self._latest(rows), self._QUARTER)
             return
-        keys = measure(rows.select("listing_key").distinct()).for_join()
-        involved = union_by_name([rows, self._table.read().join(keys, "listing_key", "semi")])
+        keys = measure(outline.select("listing_key").distinct()).for_join()
+        involved = union_by_name([outline, self._table.read().join(keys, "listing_key", "semi")])
         quarters = [quarter for (quarter,) in involved.selectExpr(self._QUARTER).distinct().collect()]
         stored = self._table.read(quarters)
         known, unchanged = (stored.join(keys, "listing_key", how) for how in ("semi", "anti"))

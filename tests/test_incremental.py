@@ -11,7 +11,7 @@ from homemarket.plans.upserts import UpsertTable
 from homemarket.sources.exports import ExportFolder
 from homemarket.sources.files import Journal
 from homemarket.sources.snapshots import BatchTable, SnapshotTable
-from tests.support import record_table, rows, write_files
+from tests.support import counting_reads, record_table, rows, write_files
 
 MONTHS = ["202401", "202402", "202403"]
 
@@ -89,6 +89,26 @@ def test_a_merge_rewrites_only_quarters_with_news(spark, tmp_path):
     ) == ["part=20241", "part=20242", "part=20251"]
 
 
+def test_a_merge_reads_its_batch_twice(spark, tmp_path):
+    table = CurrentListings(spark, str(tmp_path))
+    for batch in ("first", "second"):
+        records, rows_read = counting_reads(record_table(spark, {}, {}, {"listing_key": None}))
+        table.merge(records, batch)
+        assert rows_read.value == 2 * 3
+
+
+def test_repeated_rows_are_merged_with_a_key_and_all_kept_without(spark, tmp_path):
+    keyed, unkeyed = {"row_id": 1, "listing_key": 1}, {"row_id": 2, "listing_key": None}
+    records = record_table(spark, keyed, keyed, unkeyed, unkeyed, unkeyed | {"city": None, "exported_at": None})
+    records = records.selectExpr("*", "city AS `City.1`")
+    aside = records.where("listing_key IS NULL")
+    table = CurrentListings(spark, str(tmp_path))
+    for name, batch in {"first": records, "empty": records.limit(0), "unkeyed": aside, "again": records}.items():
+        table.merge(batch, name)
+        assert rows(table.read(), "listing_key", "row_id", "City.1") == [(1, 1, "Alder")]
+        assert rows(table.unkeyed.read(records.schema, [name])) == ([] if name == "empty" else rows(aside))
+
+
 def test_a_refresh_recomputes_the_groups_it_touches_once(spark, tmp_path):
     def events(*sales: dict):
         return market_events(record_table(spark), record_table(spark, *sales))
