relisting_spells: cut only crowded homes into slices

Symptom: Joining up relistings wrote 85 MB of shuffle and read 109 MB for 0.05 GB of input.
Evidence: After the shuffle by listing key, every listing went through a sampled range shuffle and two hash shuffles that only a crowded address needs.
Fix: Count rows per hash bucket of the home first; ordinary homes then take one narrow shuffle and only crowded ones are sliced, with nothing broadcast.
Effect: at 1 GB of input CPU 316 -> 284 s, shuffle 0.85 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.26 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 151 -> 84 MB; at 6 GB of input CPU 873 -> 634 s, shuffle 5.01 -> 2.51 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 1.53 GB, longest task 15 -> 6 s, peak JVM execution memory of a task 537 -> 268 MB; with hot keys, at 1 GB of input CPU 320 -> 285 s, shuffle 0.85 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.26 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 151 -> 84 MB.

@@ -6,9 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from homemarket.functions import home_key, quoted
+from homemarket.operators.sizing import reads_little
+from homemarket.settings import MAX_GROUP_ROWS
 
 EXPORT_ORDER = ("exported_at", "row_id")
 
+_HOME = ("postal_code", "address")
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
+# A bucket holds so small a part of a task's rows that ordinary homes don't add up to a crowded one.
+_HOME_BUCKETS_PER_PARTITION = 256
+
 
 def latest_rows(
     table: DataFrame, keys: Sequence[str] = ("listing_key",), order: Sequence[str] = EXPORT_ORDER, **aggregates: str
@@ -126,33 +134,25 @@ def resale_pairs(sales: DataFrame) -> DataFrame:
 def listing_spells(listings: DataFrame, longest_gap_days: int = 30) -> DataFrame:
     """Join up the listings of a home that was taken off the market unsold and soon listed again.
 
-    A placeholder address can hold a large share of all listings, so no window covers all listings of a home. The sorted
-    listings are cut into even slices and joined up within each. Only the first and last spell of a home in a slice can
-    continue in another, and a second pass joins those.
+    One window covers all listings of a home, unless the home is crowded: a placeholder address can hold a large share
+    of all listings. Only such homes take the further shuffles of :func:`_join_in_slices`.
     """
-    singles = (
-        current_versions(listings)
+    current = (
+        _with_home(current_versions(listings))
         .where("listing_contract_date IS NOT NULL AND days_on_market >= 0")
-        .withColumn("home", home_key())
-        .where("home IS NOT NULL")
         .selectExpr(
-            "home",
+            *_HOME,
             "date(listing_contract_date) AS start_day",
-            "listing_key AS first_listing_key",
-            """struct(
-                listing_key,
-                mls_status,
-                unix_date(date(listing_contract_date)) + double(floor(days_on_market)) AS end_day
-            ) AS last""",
-            "1L AS listing_count",
-            "floor(days_on_market) AS cumulative_days",
+            "listing_key",
+            "mls_status",
+            "floor(days_on_market) AS days",
         )
     )
-    sliced = singles.repartitionByRange("home", "start_day", "first_listing_key")
-    within_slices = _join_spells(sliced.withColumn("scope", F.spark_partition_id()), longest_gap_days)
-    is_outermost = "spell IN (1, max(spell) OVER (PARTITION BY home, scope))"
-    rescoped = within_slices.withColumn("scope", F.expr(f"IF({is_outermost}, NULL, first_listing_key)"))
-    return _join_spells(rescoped, longest_gap_days).selectExpr(
+    by_home, crowded = _split_off_crowded(current, _with_home(listings))
+    spells = _join_spells(_single_spells(by_home), _HOME, longest_gap_days)
+    if crowded is not None:
+        spells = spells.unionByName(_join_in_slices(_single_spells(crowded), longest_gap_days))
+    return spells.selectExpr(
         "first_listing_key",
         "last.listing_key AS last_listing_key",
         "start_day",
@@ -162,16 +162,69 @@ def listing_spells(listings: DataFrame, longest_gap_days: int = 30) -> DataFrame
     )
 
 
-def _join_spells(spells: DataFrame, longest_gap_days: int) -> DataFrame:
-    """Join the successive spells of a home that have the same ``scope``, numbering the results as ``spell``."""
+def _with_home(listings: DataFrame) -> DataFrame:
+    """The listings that have a home, with its ``postal_code`` and ``address`` in normal form."""
+    at_homes = listings.withColumn("home", home_key()).where("home IS NOT NULL")
+    return at_homes.withColumns({part: F.col(f"home.{part}") for part in _HOME})
+
+
+def _split_off_crowded(current: DataFrame, exports: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The current listings of ordinary homes, partitioned by home, and those of crowded homes if there are any.
+
+    A home is crowded if it has more rows than a group may, or than one task's fair share. All exported rows are counted
+    by a hash bucket of their home, so no address is shuffled; the other homes of a crowded bucket are split off too.
+    """
+    if reads_little(exports):
+        return current.repartition(*_HOME), None
+    spark = exports.sparkSession
+    partitions = int(spark.conf.get(_INITIAL_PARTITIONS, None) or spark.conf.get("spark.sql.shuffle.partitions"))
+    bucket = F.pmod(F.xxhash64(*_HOME), F.lit(partitions * _HOME_BUCKETS_PER_PARTITION))
+    sizes = exports.groupBy(bucket.alias("bucket")).count()
+    fair_share = sizes.select(F.sum("count") / partitions).scalar()
+    limit = F.least(fair_share, F.lit(MAX_GROUP_ROWS.of(spark)))
+    crowded = [row.bucket for row in sizes.where(F.col("count") > limit).collect()]
+
+    # Left to choose the number of tasks, Spark would go by the narrow rows' bytes and give each task more to sort.
+    by_home = current.where(~bucket.isin(crowded)).repartition(partitions, *_HOME)
+    return by_home, current.where(bucket.isin(crowded)) if crowded else None
+
+
+def _single_spells(listings: DataFrame) -> DataFrame:
+    """Each listing as a spell of its own."""
+    return listings.selectExpr(
+        *_HOME,
+        "start_day",
+        "listing_key AS first_listing_key",
+        "struct(listing_key, mls_status, unix_date(start_day) + double(days) AS end_day) AS last",
+        "1L AS listing_count",
+        "days AS cumulative_days",
+    )
+
+
+def _join_in_slices(spells: DataFrame, longest_gap_days: int) -> DataFrame:
+    """Join the successive spells of each home without a window over the whole home.
+
+    The sorted spells are cut into even slices and joined up within each. Only the first and last spell of a home in a
+    slice can continue in another, and a second pass joins those.
+    """
+    keys = (*_HOME, "scope")
+    sliced = spells.repartitionByRange(*_HOME, "start_day", "first_listing_key")
+    within_slices = _join_spells(sliced.withColumn("scope", F.spark_partition_id()), keys, longest_gap_days)
+    is_outermost = f"spell IN (1, max(spell) OVER (PARTITION BY {', '.join(keys)}))"
+    rescoped = within_slices.withColumn("scope", F.expr(f"IF({is_outermost}, NULL, first_listing_key)"))
+    return _join_spells(rescoped, keys, longest_gap_days).drop("scope")
+
+
+def _join_spells(spells: DataFrame, keys: Sequence[str], longest_gap_days: int) -> DataFrame:
+    """Join the successive spells that have the same ``keys``, numbering the results as ``spell``."""
     order = "start_day, first_listing_key"
-    in_order = f"PARTITION BY home, scope ORDER BY {order}"
+    in_order = f"PARTITION BY {', '.join(keys)} ORDER BY {order}"
     is_soon = f"unix_date(start_day) - before.end_day <= {longest_gap_days}"
     continues = f"before.mls_status IS DISTINCT FROM 'Closed' AND {is_soon}"
     return (
         spells.withColumn("before", F.expr(f"lag(last) OVER ({in_order})"))
         .withColumn("spell", F.expr(f"count_if(({continues}) IS NOT TRUE) OVER ({in_order})"))
-        .groupBy("home", "scope", "spell")
+        .groupBy(*keys, "spell")
         .agg(
             F.expr("min(start_day) AS start_day"),
             F.expr(f"min_by(first_listing_key, struct({order})) AS first_listing_key"),

@@ -1,8 +1,10 @@
 from datetime import date, datetime, timedelta
 
+import pytest
+
 from homemarket.operators import history
 from homemarket.operators.cleaning import with_types
-from tests.support import configured, record_table, rows
+from tests.support import AS_IF_LARGE, configured, plan_of, record_table, rows
 
 JANUARY, FEBRUARY, MARCH, APRIL = (datetime(2025, month, 28) for month in (1, 2, 3, 4))
 
@@ -51,3 +53,42 @@ def test_spells_continue_across_slices(spark, as_if_large):
         (23, 50, 28, 279),
         (51, 100, 50, 500),
     ]
+
+
+@pytest.mark.parametrize("settings", [{}, AS_IF_LARGE])
+def test_ordinary_homes_are_shuffled_once_by_key_and_once_by_home(spark, settings):
+    listings = with_types(record_table(spark, *({"unparsed_address": f"{n % 10} Main St"} for n in range(30))))
+    with configured(spark, settings):
+        assert plan_of(history.listing_spells(listings)).count("Exchange") == 2
+
+
+@pytest.mark.parametrize("settings", [{}, AS_IF_LARGE])
+def test_odd_listings_beside_a_crowded_home(spark, settings):
+    """The addresses and the unreadable date are made up for the test."""
+    listings = [
+        {"listing_key": 1, "row_id": 1},
+        {"listing_key": 1, "row_id": 1},
+        {"listing_key": 2, "unparsed_address": " 1  MAIN st", "mls_status": None},
+        {"listing_key": 3, "days_on_market": 0.9},
+        {"listing_key": 4, "exported_at": JANUARY},
+        {"listing_key": 4, "unparsed_address": "2 Main St"},
+        {"listing_key": 5, "exported_at": JANUARY},
+        {"listing_key": 5, "unparsed_address": None},
+        {"listing_key": 6, "unparsed_address": " "},
+        {"listing_key": 7, "postal_code": None},
+        {"listing_key": 8, "listing_contract_date": "TBD"},
+        {"listing_key": 9, "days_on_market": -0.5},
+        {"listing_key": None},
+        *({"listing_key": key, "unparsed_address": "Unknown"} for key in range(101, 121)),
+    ]
+    expired = {"unparsed_address": "1 Main St", "mls_status": "Expired", "days_on_market": 10.0}
+    table = with_types(record_table(spark, *(expired | listing for listing in listings)))
+    with configured(spark, settings):
+        spells = history.listing_spells(table)
+        assert ("rangepartitioning" in plan_of(spells)) == bool(settings)
+        assert rows(spells, "first_listing_key", "last_listing_key", "listing_count", "cumulative_days") == [
+            (1, 3, 3, 20),
+            (4, 4, 1, 10),
+            (101, 120, 20, 200),
+        ]
+        assert rows(history.listing_spells(table.limit(0))) == []
